@@ -103,6 +103,27 @@ def repeat_winner_streaks(
     )
 
 
+def winner_rotation(spark: SparkSession, source_dir: PathLike, min_turns: int = 2) -> DataFrame:
+    """Pairs of firms that keep handing a buyer's next award to each other, in both directions.
+
+    That is how a ring shares out work. `handover_share` is the pair's part of all the times that
+    one of the buyer's awards followed another.
+    """
+    awards = Records(spark, source_dir).awards("buyer", "contract_day", KEY, "sole_winner").dropna()
+    in_order = OrderedGroups.of(shared(awards, KEY), ["buyer"], ["contract_day", KEY])
+    handovers = in_order.numbered(carry=["sole_winner"]).selectExpr(
+        "buyer", "group_size", "previous.sole_winner AS giver", "sole_winner AS taker"
+    )
+    firms = (F.expr("least(giver, taker) AS firm_a"), F.expr("greatest(giver, taker) AS firm_b"))
+    pairs = handovers.where("giver <> taker").groupBy("buyer", *firms)
+    turns = pairs.agg(
+        F.expr("count_if(giver < taker) AS a_to_b"),
+        F.expr("count_if(giver > taker) AS b_to_a"),
+        F.expr("count(*) / (max(group_size) - 1) AS handover_share"),
+    )
+    return turns.where(F.least("a_to_b", "b_to_a") >= min_turns)
+
+
 def bidder_peak_workload(
     spark: SparkSession, source_dir: PathLike, max_period_days: int = 3650
 ) -> DataFrame:

@@ -18,6 +18,8 @@ from bidlake.plans.specs import AOC_DETAILS, KEY
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
 
+# A purchase above this value needs approval from higher up.
+APPROVAL_LIMIT = 500_000
 DIGITS = range(1, 10)
 # The fiscal year runs from April to March.
 FISCAL_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
@@ -26,7 +28,7 @@ FISCAL_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
 def split_purchases(
     spark: SparkSession,
     source_dir: PathLike,
-    approval_limit: float = 500_000,
+    approval_limit: float = APPROVAL_LIMIT,
     span_days: int = 30,
     min_awards: int = 3,
 ) -> DataFrame:
@@ -55,6 +57,27 @@ def split_purchases(
     return spans.where((F.col("awards") >= min_awards) & (F.col("total_value") > approval_limit))
 
 
+def values_below_limit(
+    spark: SparkSession,
+    source_dir: PathLike,
+    approval_limit: float = APPROVAL_LIMIT,
+    margin: float = 50_000,
+) -> DataFrame:
+    """Buyers' awards just under the approval limit against those just over it.
+
+    Honest values fall on either side about equally often. `z_score` says by how many standard
+    deviations the side that needs no approval is ahead.
+    """
+    awards = Records(spark, source_dir).awards("buyer", "value").dropna()
+    excess = F.col("value") - approval_limit
+    near = awards.where((excess > -margin) & (excess <= margin))
+    buyers = near.groupBy("buyer").agg(
+        F.count_if(excess <= 0).alias("just_under"), F.count_if(excess > 0).alias("just_over")
+    )
+    z_score = F.expr("(just_under - just_over) / sqrt(just_under + just_over)")
+    return buyers.withColumn("z_score", z_score)
+
+
 def duplicate_awards(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     """Awards posted under several keys, and the money that the extra copies add to totals."""
     same = ["tender", "contract_day", "value", "winners"]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.errors import ChecksumError
 from bidlake.sources.files import with_hashes
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.scrape import Scrape
@@ -18,10 +19,6 @@ log = logging.getLogger(__name__)
 NAMES_IN_MESSAGE = 5
 
 
-class ChecksumError(RuntimeError):
-    """A source file is not the one that the publisher listed."""
-
-
 def listed_checksums(lines: DataFrame) -> DataFrame:
     """`file_name` and `expected_sha256` from lines of 'hash  name'; a name's last line counts."""
     words = lines.selectExpr("line_no", r"regexp_extract_all(line_text, r'\S+', 0) AS words")

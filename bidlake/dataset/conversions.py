@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bidlake.dataset.convert import ConversionOptions, build_table, build_tree, convert_tree
 from bidlake.operators.reuse import union_all
 from bidlake.plans.conversion import publication_time
+from bidlake.plans.records import Records
 from bidlake.plans.specs import (
     AOC_DETAILS,
     AOC_TENDERS,
@@ -15,6 +16,8 @@ from bidlake.plans.specs import (
     TABLES,
     TENDER_DETAILS,
     TENDERS,
+    YEAR_LABEL,
+    TableSpec,
 )
 from bidlake.session import concurrently, report_frame
 from bidlake.sources import provenance
@@ -135,6 +138,27 @@ def convert_smoke_run(
     )
 
 
+def preview_partitions(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+    """The partitions that a conversion would write, with their rows and scrape times.
+
+    Nothing is written. `table_share` shows ahead of a long run whether one label dominates.
+    """
+    records = Records(spark, source_dir)
+
+    def labelled(spec: TableSpec) -> DataFrame:
+        columns = [YEAR_LABEL, "scraped_at"] if "scraped_at" in spec.columns else [YEAR_LABEL]
+        return records.converted(spec, *columns).withColumn("table_name", F.lit(spec.name))
+
+    rows = union_all(map(labelled, TABLES))
+    partitions = rows.groupBy("table_name", YEAR_LABEL).agg(
+        F.count("*").alias("row_count"),
+        F.min("scraped_at").alias("scraped_at_min"),
+        F.max("scraped_at").alias("scraped_at_max"),
+    )
+    share = F.expr("row_count / sum(row_count) OVER (PARTITION BY table_name)")
+    return partitions.withColumn("table_share", share)
+
+
 def stored_provenance(spark: SparkSession, tree: PathLike) -> DataFrame:
     """The provenance found in a tree: one row per partition, one text column per entry."""
     tables = open_tables(Location.of(spark, tree))

@@ -8,8 +8,9 @@ tried in smaller groups, so that one bad partition does not hold back the others
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,15 @@ from bidlake.dataset.outcomes import (
     TableOutcome,
     error_text,
 )
-from bidlake.plans.conversion import convert_rows
+from bidlake.errors import RowCountError
+from bidlake.plans.conversion import convert_rows, raw_rows_where
 from bidlake.plans.specs import KEY, PERIOD_LABEL, YEAR_LABEL, TableSpec, choose_tables
 from bidlake.session import concurrently
 from bidlake.sources import provenance
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.scrape import Scrape
 from bidlake.sources.scratch import output_location
-from bidlake.sources.tree import ConvertedTable, PartitionContent, RowCountError
+from bidlake.sources.tree import ConvertedTable, PartitionContent
 from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, FileFormat
 
 log = logging.getLogger(__name__)
@@ -72,10 +74,11 @@ class ConversionOptions:
 
 @dataclass(frozen=True)
 class TableWrite:
-    """One run that brings a table's converted `rows` into the tree."""
+    """One run that brings a table's kept `raw` rows into the tree by way of `convert`."""
 
     table: ConvertedTable
-    rows: DataFrame
+    raw: DataFrame
+    convert: Callable[[DataFrame], DataFrame]
     file_format: FileFormat = FileFormat()
     origin: Mapping[str, object] = field(default_factory=dict)
 
@@ -88,20 +91,26 @@ class TableWrite:
             for label, content in skipped.items()
         ]
         if missing_rows := source_rows - sum(outcome.rows for outcome in outcomes):
-            pending = self.rows.where(~F.col(self.table.label_column).isin(list(skipped)))
-            outcomes += self._write_all(pending if skipped else self.rows, missing_rows)
+            pending = self._rows_of(skipped, wanted=False) if skipped else self.raw
+            outcomes += self._write_all(pending, missing_rows)
 
         # What is left of an earlier run goes, unless it is finished and could not be renewed.
         current = {o.label for o in outcomes if o.status != FAILED or o.label in finished}
         self.table.drop(set(self.table.labels()) - current)
         return TableOutcome(self.table.spec.name, source_rows, sorted(outcomes))
 
+    def _rows_of(self, labels: Iterable[str], wanted: bool = True) -> DataFrame:
+        label = self.table.label_column
+        among = F.col(label).isin(list(labels))
+        return raw_rows_where(self.raw, self.table.spec, label, among if wanted else ~among)
+
     def _write_all(self, rows: DataFrame, row_count: int) -> list[PartitionOutcome]:
         try:
             return self._write(rows, row_count)
         except JOB_ERRORS as error:
             log.warning("%s: trying labels apart after %s", self.table.root, error_text(error))
-        sizes = rows.groupBy(self.table.label_column).count()
+        label = self.table.label_column
+        sizes = convert_rows(rows, self.table.spec, columns=[label]).groupBy(label).count()
         return self._write_in_halves(sorted(sizes.collect()))
 
     def _write_in_halves(self, sizes: list[tuple[str, int]]) -> list[PartitionOutcome]:
@@ -110,9 +119,8 @@ class TableWrite:
         middle = len(sizes) // 2
         for half in filter(None, (sizes[:middle], sizes[middle:])):
             labels, counts = zip(*half)
-            rows = self.rows.where(F.col(self.table.label_column).isin(*labels))
             try:
-                outcomes += self._write(rows, sum(counts))
+                outcomes += self._write(self._rows_of(labels), sum(counts))
             except JOB_ERRORS as error:
                 if len(half) > 1:
                     outcomes += self._write_in_halves(half)
@@ -122,7 +130,8 @@ class TableWrite:
 
     def _write(self, rows: DataFrame, row_count: int) -> list[PartitionOutcome]:
         with self.table.staging() as staged:
-            contents = self.table.stage(staged, rows, self.file_format, lambda _: self.origin)
+            converted = self.convert(rows)
+            contents = self.table.stage(staged, converted, self.file_format, lambda _: self.origin)
             if (written := sum(content.row_count for content in contents.values())) != row_count:
                 raise RowCountError(f"expected {row_count} rows but wrote {written}")
             outcomes = [self._outcome(label, content) for label, content in contents.items()]
@@ -140,15 +149,18 @@ def _convert_table(
     scrape: Scrape, table: ConvertedTable, options: ConversionOptions, gate: ChecksumGate | None
 ) -> TableOutcome:
     spec = table.spec
-    kept, source_file = scrape.kept(spec.name), scrape.location(spec.name).name
+    source_file = scrape.location(spec.name).name
     origin = {"source_url": scrape.folder, "source_db": source_file, **options.provenance}
     if gate and (source_hash := gate.confirmed_hash(source_file)):
         origin["source_db_sha256"] = source_hash
+    counted, raw = scrape.kept(spec.name), scrape.for_parsing(spec.name)
     if options.row_limit:
-        kept = kept.limit(options.row_limit)
+        counted = raw = counted.limit(options.row_limit)
         origin[provenance.ROW_LIMIT] = options.row_limit
-    rows = convert_rows(kept, spec, scrape.dictionary, (*spec.columns, table.label_column))
-    return TableWrite(table, rows, options.file_format, origin).run(kept.count(), options.force)
+    columns = (*spec.columns, table.label_column)
+    convert = partial(convert_rows, spec=spec, dictionary=scrape.dictionary, columns=columns)
+    write = TableWrite(table, raw, convert, options.file_format, origin)
+    return write.run(counted.count(), options.force)
 
 
 def _check_request(tree: Location, specs: Iterable[TableSpec], options: ConversionOptions) -> None:

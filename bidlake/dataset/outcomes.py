@@ -7,9 +7,9 @@ from dataclasses import asdict, dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from bidlake.errors import ConversionError, RowCountError
 from bidlake.sources import provenance
 from bidlake.sources.locations import Location
-from bidlake.sources.tree import RowCountError
 
 WRITTEN = "written"
 SKIPPED = "skipped"
@@ -19,10 +19,6 @@ FAILED = "failed"
 JOB_ERRORS = (Py4JJavaError, PySparkException, OSError, RowCountError)
 
 
-class ConversionError(RuntimeError):
-    """Not every kept source row arrived in the tree."""
-
-
 def error_text(error: Exception) -> str:
     """An error's message without the Java stack trace that Spark appends to it."""
     message = str(error).partition("\n\tat ")[0].strip()

@@ -58,21 +58,26 @@ def _recompress_alike(
         equal = [label for label in after if after[label].digest == before[label].digest]
         table.copy_provenance(equal, staged)
         table.commit(staged, equal)
-    return [
-        {
+
+    def describe(label: str) -> dict:
+        figures = {
             "table_name": table.spec.name,
             "year_label": label,
             "rows_before": before[label].rows,
-            "rows_after": after[label].rows,
-            "keys_after": after[label].key_count,
-            "content_equal": label in equal,
-            "codec_after": new_files[label].codec,
             "bytes_before": old_files[label].size_bytes,
-            "bytes_after": new_files[label].size_bytes,
-            "size_ratio": new_files[label].size_bytes / old_files[label].size_bytes,
+            "content_equal": label in equal,
         }
-        for label in sorted(before)
-    ]
+        if label in after:
+            figures |= {
+                "rows_after": after[label].rows,
+                "keys_after": after[label].key_count,
+                "codec_after": new_files[label].codec,
+                "bytes_after": new_files[label].size_bytes,
+                "size_ratio": new_files[label].size_bytes / old_files[label].size_bytes,
+            }
+        return figures
+
+    return [describe(label) for label in sorted(before)]
 
 
 def _recompress_table(table: ConvertedTable, file_format: FileFormat) -> list[dict]:
@@ -103,7 +108,7 @@ def recompress_tree(
         "recompressed %d partitions from %d to %d bytes",
         len(partitions),
         sum(partition["bytes_before"] for partition in partitions),
-        sum(partition["bytes_after"] for partition in partitions),
+        sum(partition.get("bytes_after", 0) for partition in partitions),
     )
     return report_frame(
         spark,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bidlake.dataset.convert import ConversionOptions, convert_tree
 from bidlake.dataset.manifest import Manifest, write_manifest
 from bidlake.dataset.mirror import OK, check_mirror, copy_table
+from bidlake.errors import ReleaseError
 from bidlake.quality.validate import validate_tree
 from bidlake.session import concurrently, report_frame
 from bidlake.sources.locations import Location, PathLike
@@ -26,10 +27,6 @@ from bidlake.sources.scratch import output_location
 from bidlake.sources.tree import open_tables
 
 
-class ReleaseError(RuntimeError):
-    """The published files are not the ones that were validated."""
-
-
 class _Release:
     def __init__(self, folder: Location, source_dir: PathLike, options: ConversionOptions):
         self.spark, self.source_dir, self.options = folder.spark, source_dir, options

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.errors import LandingError
 from bidlake.operators.digests import content_digest
 from bidlake.operators.reuse import union_all
 from bidlake.plans.specs import AOC_TENDERS, SOURCE_SCHEMAS
@@ -17,10 +18,6 @@ from bidlake.sources.scratch import output_location
 FORMATS = (CSV, JSONL)
 
 
-class LandingError(RuntimeError):
-    """A landing folder does not give back the rows that were exported into it."""
-
-
 def load_text_landing(
     spark: SparkSession,
     source_dir: PathLike,

@@ -31,12 +31,12 @@ def search_records(
     wanted = F.concat(F.lit(" "), normal_form(F.lit(phrase)), F.lit(" "))
     shown = (KEY, "tender_id", YEAR_LABEL, "state")
 
-    def searchable(spec: TableSpec) -> DataFrame:
-        return records.converted(spec, *shown, spec.search_column).selectExpr(
-            f"'{spec.name}' AS table_name", *shown, f"{spec.search_column} AS searched_text"
-        )
+    def hits(spec: TableSpec) -> DataFrame:
+        text = spec.search_column
+        found = records.matching(spec, text, padded_form(text).contains(wanted), *shown, text)
+        return found.selectExpr(f"'{spec.name}' AS table_name", *shown, f"{text} AS searched_text")
 
-    return union_all(map(searchable, TABLES)).where(padded_form("searched_text").contains(wanted))
+    return union_all(map(hits, TABLES))
 
 
 def tender_lifecycle(spark: SparkSession, source_dir: PathLike) -> DataFrame:

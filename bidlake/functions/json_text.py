@@ -23,12 +23,11 @@ def json_members(text: Column | str) -> Column:
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
     items = F.from_json(framed, "array<map<string,string>>", _STRICT)
 
-    def only_item(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull()
-        return F.when(complete, F.get(parsed, 0))
+    def is_complete(parsed: Column) -> Column:
+        return (F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull()
 
-    # The one-item transform gives the parse a name, so that it runs once and not per use.
-    return F.get(F.transform(F.array(items), only_item), 0)
+    # Filtering a one-item array gives the parse a name, so that it runs once and not per use.
+    return F.get(F.get(F.filter(F.array(items), is_complete), 0), 0)
 
 
 def is_json_value(text: Column | str) -> Column:

@@ -17,7 +17,6 @@ from bidlake.sources.scratch import materialize, output_location
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("buyer", "contract_day", "tender_type", "tender_description", "completion_period_days")
 # A word has to be seen in about this many awards before half of its effect is believed.
 PRIOR_AWARDS = 20
 MAX_PERIOD_DAYS = 3650
@@ -38,6 +37,13 @@ class ContractValueModel(TokenModel):
     """Ridge regression of the value's logarithm on buyer, year, type, period and description."""
 
     model_class = LinearRegressionModel
+    inputs = (
+        "buyer",
+        "contract_day",
+        "tender_type",
+        "tender_description",
+        "completion_period_days",
+    )
 
     @staticmethod
     def tokens() -> Column:
@@ -51,7 +57,7 @@ class ContractValueModel(TokenModel):
 
     @classmethod
     def train(cls, rows: DataFrame) -> ContractValueModel:
-        """Learn from rows with the `INPUTS` and a positive `award_value`.
+        """Learn from rows with the `inputs` and a positive `award_value`.
 
         Values that typing or cleaning put far outside the quartiles are drawn in to a fence, so
         that they do not drag the fit.
@@ -62,13 +68,13 @@ class ContractValueModel(TokenModel):
         low, median, high = spread or (0.0, 0.0, 0.0)
         fences = [low - 1.5 * (high - low), high + 1.5 * (high - low)]
         estimator = LinearRegression(
-            regParam=PRIOR_AWARDS / max(count, 1), standardization=False, maxIter=40, tol=1e-3
+            regParam=PRIOR_AWARDS / max(count, 1), standardization=False, maxIter=20, tol=1e-3
         )
         fenced = rows.withColumn("label", _within(F.col("label"), *fences))
         return cls._fit(estimator, fenced, count, log_median=median)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `expected_value`, which is always positive and finite."""
+        """Replace each row's `inputs` by its `expected_value`, always positive and finite."""
         expected = F.exp(_within(F.col("prediction"), -MAX_LOG_VALUE, MAX_LOG_VALUE))
         return self._predict(rows, "expected_value", expected, F.lit(1.0))
 
@@ -81,13 +87,13 @@ def estimate_contract_value(
     spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `ContractValueModel`, and give every valued award its expected value."""
-    awards = Records(spark, source_dir).awards(KEY, "value", *INPUTS).where("value IS NOT NULL")
-    examples = awards.select(
-        KEY, split_name().alias("split_name"), F.col("value").alias("award_value"), *INPUTS
+    awards = Records(spark, source_dir).awards(KEY, "value", *ContractValueModel.inputs)
+    examples = ContractValueModel.encode(awards.where("value IS NOT NULL")).select(
+        KEY, split_name().alias("split_name"), F.col("value").alias("award_value"), "features"
     )
     examples = materialize(examples, "examples")
     model = ContractValueModel.train(examples.where(TRAIN))
-    scored = model.score(examples).drop(*INPUTS)
+    scored = model.score(examples)
 
     def median_error(log_guess: Column) -> Column:
         return F.percentile_approx(F.abs(F.log("award_value") - log_guess), 0.5)

@@ -26,6 +26,8 @@ class SectorModel(TokenModel):
     """Naive Bayes over the words of a row's `text`. Training takes one pass."""
 
     model_class = NaiveBayesModel
+    inputs = ("text",)
+    hash_slots = 1 << 14
 
     @staticmethod
     def tokens() -> Column:
@@ -42,7 +44,7 @@ class SectorModel(TokenModel):
         return cls._fit(NaiveBayes(smoothing=0.05), labelled, sum(sizes.values()), sectors=sectors)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the `predicted_sector` of each row's `text`."""
+        """Replace each row's `text` by its `predicted_sector`."""
         sector = F.get(text_array(self.card["sectors"]), F.col("prediction").cast("int"))
         return self._predict(rows, "predicted_sector", sector, F.lit(None).cast("string"))
 
@@ -63,9 +65,9 @@ def predict_sector(
     spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `SectorModel`, and predict for every notice and award that has a text."""
-    texts = materialize(_texts(Records(spark, source_dir)), "texts")
+    texts = materialize(SectorModel.encode(_texts(Records(spark, source_dir))), "texts")
     model = SectorModel.train(texts.where(TRAIN))
-    scored = model.score(texts).drop("text")
+    scored = model.score(texts)
     (accuracy,) = scored.where(TEST).selectExpr("avg(int(predicted_sector <=> sector))").first()
     log.info("sector accuracy on held-out notices: %s", accuracy)
     model.save(output_location(spark, model_path, "sector-model"), test_accuracy=accuracy)

@@ -19,7 +19,6 @@ from bidlake.sources.scratch import materialize, output_location
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("buyer", "tender_type", "tender_description", "published_day")
 # The penalty stands for the belief that one word moves the log-odds by about this much.
 WORD_EFFECT = 0.1
 
@@ -28,6 +27,7 @@ class SingleBidModel(TokenModel):
     """Logistic regression over the buyer, the tender type, the month and the description."""
 
     model_class = LogisticRegressionModel
+    inputs = ("buyer", "tender_type", "tender_description", "published_day")
 
     @staticmethod
     def tokens() -> Column:
@@ -40,19 +40,19 @@ class SingleBidModel(TokenModel):
 
     @classmethod
     def train(cls, rows: DataFrame) -> SingleBidModel:
-        """Learn from rows with the `INPUTS` and `single_bid`."""
+        """Learn from rows with the `inputs` and `single_bid`."""
         count = rows.count()
         estimator = LogisticRegression(
             family="binomial",
             regParam=WORD_EFFECT**-2 / max(count, 1),
             standardization=False,
-            maxIter=40,
+            maxIter=20,
             tol=1e-4,
         )
         return cls._fit(estimator, rows.withColumn("label", F.expr("int(single_bid)")), count)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `risk`, the chance of a single bid."""
+        """Replace each row's `inputs` by its `risk`, the chance of a single bid."""
         return self._predict(rows, "risk", vector_to_array(F.col("probability"))[1], F.lit(0.5))
 
 
@@ -67,13 +67,13 @@ def predict_single_bid(
     spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `SingleBidModel`, and give every award with a number of bids its risk."""
-    awards = Records(spark, source_dir).awards(KEY, "bids", *INPUTS).where("bids IS NOT NULL")
-    examples = awards.select(
-        KEY, split_name().alias("split_name"), F.expr("bids = 1 AS single_bid"), *INPUTS
+    awards = Records(spark, source_dir).awards(KEY, "bids", *SingleBidModel.inputs)
+    examples = SingleBidModel.encode(awards.where("bids IS NOT NULL")).select(
+        KEY, split_name().alias("split_name"), F.expr("bids = 1 AS single_bid"), "features"
     )
     examples = materialize(examples, "examples")
     model = SingleBidModel.train(examples.where(TRAIN))
-    scored = model.score(examples).drop(*INPUTS)
+    scored = materialize(model.score(examples), "risks")
     area = _area_under_roc(scored.where(TEST))
     log.info("area under the ROC curve on held-out awards: %s", area)
     model.save(output_location(spark, model_path, "single-bid-model"), test_area_under_roc=area)

@@ -6,6 +6,8 @@ and scoring is a single pass without a join.
 
 from __future__ import annotations
 
+import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -21,8 +23,7 @@ from bidlake.sources.locations import Location, PathLike
 TRAIN = "split_name = 'train'"
 TEST = "split_name = 'test'"
 
-MIN_FEATURE_BITS = 14
-MAX_FEATURE_BITS = 18
+MIN_ROWS_PER_TASK = 10_000
 
 
 def split_name() -> Column:
@@ -41,35 +42,46 @@ def tag_tokens(name: str, value: Column, weight: int) -> Column:
     return F.array_repeat(F.concat_ws("=", F.lit(name), value), weight)
 
 
-def _hashed(rows: DataFrame, tokens: Column, size: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=size)
-    return hasher.transform(rows.withColumn("_tokens", tokens))
-
-
 @dataclass(frozen=True)
-class TokenModel:
+class TokenModel(ABC):
     """Subclasses say which tokens a row has. `fitted` is None if there was nothing to learn."""
 
     fitted: Model | None
     card: dict
 
     model_class: ClassVar[type[Model]]
+    inputs: ClassVar[tuple[str, ...]]
+    hash_slots: ClassVar[int] = 1 << 16
 
     @staticmethod
+    @abstractmethod
     def tokens() -> Column:
-        raise NotImplementedError
+        """An array of text, made from the `inputs` alone."""
 
     @classmethod
-    def _fit(cls, estimator: Estimator, labelled: DataFrame, train_rows: int, **card) -> Self:
-        size = 1 << min(max(train_rows.bit_length() - 2, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        fitted = estimator.fit(_hashed(labelled, cls.tokens(), size)) if train_rows else None
-        return cls(fitted, {"train_rows": train_rows, "features": size, **card})
+    def encode(cls, rows: DataFrame) -> DataFrame:
+        """Replace the `inputs` by `features`. Rows that are used several times are encoded once."""
+        if "features" in rows.columns:
+            return rows
+        hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=cls.hash_slots)
+        hashed = hasher.transform(rows.withColumn("_tokens", cls.tokens()))
+        return hashed.drop("_tokens", *cls.inputs)
 
-    def _predict(self, rows: DataFrame, name: str, prediction: Column, default: Column) -> DataFrame:
+    @classmethod
+    def _fit(cls, estimator: Estimator, labelled: DataFrame, train_rows: int, **card) -> Self:
+        fitted = None
+        if train_rows:
+            # Each task sends a whole model's worth of numbers per pass, so it should have work.
+            tasks = math.ceil(train_rows / MIN_ROWS_PER_TASK)
+            fitted = estimator.fit(cls.encode(labelled).coalesce(tasks))
+        return cls(fitted, {"train_rows": train_rows, **card})
+
+    def _predict(self, rows: DataFrame, name: str, answer: Column, default: Column) -> DataFrame:
+        encoded = self.encode(rows)
+        others = encoded.drop("features").columns
         if self.fitted is None:
-            return rows.withColumn(name, default)
-        scored = self.fitted.transform(_hashed(rows, self.tokens(), self.card["features"]))
-        return scored.select(*rows.columns, prediction.alias(name))
+            return encoded.select(*others, default.alias(name))
+        return self.fitted.transform(encoded).select(*others, answer.alias(name))
 
     def save(self, folder: Location, **test_figures: float | None) -> None:
         """Store the model in a new folder, with its figures on held-out rows in `card.json`."""

@@ -34,6 +34,12 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _one_task_per_slice(rows: DataFrame) -> DataFrame:
+    """Hashing would now and then put several slices of the largest group into the same task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, _SLICE)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, which must leave no ties within a group."""
@@ -70,7 +76,8 @@ class OrderedGroups:
             "_is_last": F.lead(_SLICE).over(inside).isNull(),
         }
         pieces = (
-            self._sliced.withColumns(marks)
+            _one_task_per_slice(self._sliced)
+            .withColumns(marks)
             .withColumn("_piece", F.count_if("_starts").over(inside))
             .groupBy(*self.keys, _SLICE, "_piece", *same)
             .agg(F.max("_is_last").alias("_is_last"), *combined)
@@ -102,7 +109,7 @@ class OrderedGroups:
         so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
         whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         borders = F.broadcast(self._borders(rows, size, shown))
-        return lookup(rows, borders, [*self.keys, _SLICE]).select(
+        return lookup(_one_task_per_slice(rows), borders, [*self.keys, _SLICE]).select(
             *self.rows.columns,
             (F.sum(size).over(so_far) + F.zeroifnull("_before")).alias("position"),
             F.coalesce("_total", F.sum(size).over(whole)).alias("group_size"),
@@ -122,7 +129,11 @@ class OrderedGroups:
             rows.join(F.broadcast(ends), _SLICE)
             .where((group == F.col("_low")) | (group == F.col("_high")))
             .groupBy(*self.keys, _SLICE)
-            .agg(F.sum(size).alias("_size"), F.min(shown).alias("_head"), F.max(shown).alias("_tail"))
+            .agg(
+                F.sum(size).alias("_size"),
+                F.min(shown).alias("_head"),
+                F.max(shown).alias("_tail"),
+            )
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

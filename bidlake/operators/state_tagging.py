@@ -57,7 +57,9 @@ class StateDictionary:
     def _entries(self) -> DataFrame:
         """Every name and spelling, even a repeated one or one that points to no state."""
         names, synonyms = self._tables
-        spellings = names.selectExpr("state_name AS spelling", "state_name", "list_pos", "0 AS kind")
+        spellings = names.selectExpr(
+            "state_name AS spelling", "state_name", "list_pos", "0 AS kind"
+        )
         spellings = spellings.unionByName(synonyms.withColumn("kind", F.lit(1)))
         return spellings.withColumn("needle", ascii_upper("spelling")).selectExpr(
             "needle",

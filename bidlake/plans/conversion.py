@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidlake.functions import times
 from bidlake.functions.json_text import json_members, number_member
 from bidlake.functions.numbers import typed
+from bidlake.operators.reuse import evaluated_once
 from bidlake.operators.state_tagging import StateDictionary
 from bidlake.plans.specs import (
     KEY,
@@ -122,3 +123,9 @@ def convert_rows(
         rows = rows.withColumn("published_at", publication_time(spec))
         rows = rows.withColumn(PERIOD_LABEL, times.quarter_label(F.col("published_at")))
     return rows.selectExpr(*columns)
+
+
+def raw_rows_where(rows: DataFrame, spec: TableSpec, column: str, condition: Column) -> DataFrame:
+    """The raw rows whose converted `column` meets a condition. No other column is worked out."""
+    tested = convert_rows(rows.selectExpr("*", "struct(*) AS raw"), spec, columns=(column, "raw"))
+    return evaluated_once(tested).where(condition).select("raw.*")

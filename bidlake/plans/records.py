@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.numbers import if_positive
 from bidlake.functions.text import empty_to_null, firm_names, normal_form, sole_firm_name
-from bidlake.functions.times import scrape_time, sound_day, sound_time
+from bidlake.functions.times import scrape_time, sound_day, sound_time, year_label
 from bidlake.operators.reuse import evaluated_once
-from bidlake.plans.conversion import convert_rows
-from bidlake.plans.specs import AOC_DETAILS, AOC_TENDERS, TENDER_DETAILS, TENDERS, TableSpec
+from bidlake.plans.conversion import convert_rows, raw_rows_where
+from bidlake.plans.specs import (
+    AOC_DETAILS,
+    AOC_TENDERS,
+    TENDER_DETAILS,
+    TENDERS,
+    YEAR_LABEL,
+    TableSpec,
+)
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.scrape import Scrape
 from bidlake.sources.tree import ConvertedTable
@@ -91,10 +98,21 @@ class Records:
 
     def converted(self, spec: TableSpec, *columns: str) -> DataFrame:
         """The named converted columns, or all of them and the year label."""
-        stored = ConvertedTable(self._folder, spec)
+        stored = ConvertedTable.open(self._folder, spec)
         if stored.labels():
-            return stored.read_declared().select(*columns or "*")
-        return convert_rows(self._scrape.kept(spec.name), spec, self._scrape.dictionary, columns)
+            rows = stored.read_declared()
+            if stored.label_column != YEAR_LABEL:
+                rows = rows.withColumn(YEAR_LABEL, year_label(F.col("year")))
+            return rows.select(*columns or (*spec.columns, YEAR_LABEL))
+        raw = self._scrape.for_parsing(spec.name)
+        return convert_rows(raw, spec, self._scrape.dictionary, columns)
+
+    def matching(self, spec: TableSpec, tested: str, condition: Column, *columns: str) -> DataFrame:
+        """Like `converted`, for the few rows that meet a condition on the column `tested`."""
+        if ConvertedTable.open(self._folder, spec).labels():
+            return self.converted(spec).where(condition).select(*columns)
+        raw = raw_rows_where(self._scrape.for_parsing(spec.name), spec, tested, condition)
+        return convert_rows(raw, spec, self._scrape.dictionary, columns)
 
     def awards(self, *names: str) -> DataFrame:
         return self._facts(AOC_DETAILS, AWARD_FACTS, names)

@@ -9,6 +9,7 @@ from bidlake.dataset.convert import build_tree
 from bidlake.functions.hashing import row_hash, seeded_draw
 from bidlake.operators.ordering import first_per_group
 from bidlake.operators.reuse import union_all
+from bidlake.operators.sampling import least_draws
 from bidlake.plans.conversion import convert_rows
 from bidlake.plans.specs import DETAIL_TABLES, KEY, TABLES, TEST_KEY, YEAR_LABEL, TableSpec
 from bidlake.sources.locations import Location, PathLike
@@ -88,8 +89,7 @@ def sample_detail_rows(
     scrape, order = Scrape(spark, source_dir), ["draw", KEY]
 
     def drawn(spec: TableSpec) -> DataFrame:
-        pages = scrape.kept(spec.name).withColumn("draw", seeded_draw(KEY, seed))
-        sample = pages.orderBy(*order).limit(size)
+        sample = least_draws(scrape.kept(spec.name), seeded_draw(KEY, seed), size, KEY)
         labelled = convert_rows(sample, spec, columns=(*order, YEAR_LABEL, "raw_json"))
         return labelled.selectExpr(_table_name(spec), "*")
 

@@ -29,8 +29,8 @@ def _differs(column: str) -> str:
 def with_bad_columns(pages: DataFrame, spec: TableSpec) -> DataFrame:
     """Each converted page's key and JSON with `bad_columns`, the sorted names that disagree."""
     columns = sorted(field.column for field in spec.fields)
-    names = ", ".join(f"IF({_differs(column)}, '{column}', '')" for column in columns)
-    bad_columns = f"array_remove(array({names}), '') AS bad_columns"
+    names = ", ".join(f"IF({_differs(column)}, '{column}', NULL)" for column in columns)
+    bad_columns = f"array_compact(array({names})) AS bad_columns"
     return evaluated_once(_with_expected(pages, spec).selectExpr(KEY, bad_columns, "raw_json"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import build_tree
 from bidlake.dataset.outcomes import JOB_ERRORS, error_text
+from bidlake.operators.sampling import least_draws
 from bidlake.plans.specs import KEY, TableSpec, choose_tables
 from bidlake.quality.round_trip import EXAMPLES, with_bad_columns
 from bidlake.session import concurrently, report_frame, together
@@ -130,21 +131,8 @@ class QualityReport:
         )
 
 
-def _draw_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly `size` stored rows, or all if there are fewer.
-
-    The draw is made on the keys alone. The wide rows are then read only from the files that hold
-    a drawn key, so the cost of the sample does not grow with the table.
-    """
-    rows = rows.selectExpr("*", "_metadata.file_path AS file", f"xxhash64({seed}, {KEY}) AS draw")
-    drawn = rows.select("file", "draw").orderBy("draw").limit(size)
-    files, last_draw = drawn.agg(F.collect_set("file"), F.max("draw")).first()
-    in_sample = F.col("file").isin(files) & (F.col("draw") <= F.lit(last_draw))
-    return rows.where(in_sample).orderBy("draw").limit(size)
-
-
 def _check_sample(rows: DataFrame, spec: TableSpec, size: int, seed: int) -> SampleCheck:
-    verdicts = with_bad_columns(_draw_sample(rows, size, seed), spec)
+    verdicts = with_bad_columns(least_draws(rows, F.xxhash64(F.lit(seed), KEY), size, KEY), spec)
     example = f"IF(size(bad_columns) > 0, struct({KEY}, bad_columns), NULL)"
     figures = verdicts.selectExpr(
         "count(*) AS sample_size",

@@ -10,6 +10,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -63,6 +64,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self._path.getParent().toString(), self.spark, self._fs, self._path_class)
 
+    @property
+    def local_path(self) -> Path | None:
+        """The path for the operating system, if this is on a mounted disk."""
+        return Path(self.uri.removeprefix("file:")) if self.uri.startswith("file:") else None
+
     @cached_property
     def _path(self) -> Any:
         return self._path_class(self.uri)
@@ -73,6 +79,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def file_size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def subfolder_names(self) -> list[str]:
         if not self.is_folder():
             return []

@@ -10,13 +10,20 @@ from bidlake.plans.conversion import is_kept
 from bidlake.plans.specs import SOURCE_SCHEMAS
 from bidlake.sources.landing import CSV, JSONL, read_landing
 from bidlake.sources.locations import Location, PathLike
+from bidlake.sources.sqlite import find_snapshot, read_snapshot
 
 DICTIONARY_DOCUMENT = "states.json"
 
+# Spark gives a scan task 4 MB of a file at least. Parsing is so much slower than scanning that
+# a far smaller share already keeps a task busy.
+SCAN_BYTES_PER_TASK = 4 << 20
+PARSE_BYTES_PER_TASK = 256 << 10
+
 
 class Scrape:
     """Finds a table as the file or folder `<name>.parquet`, `<name>.jsonl` or `<name>.csv`.
 
+    Failing that, it looks for the table in the folder's SQLite files, `*.db` or `*.sqlite`.
     The state dictionary is the tables `state_names` and `state_synonyms`, or a `states.json`.
     """
 
@@ -29,6 +36,8 @@ class Scrape:
         for suffix in ("parquet", JSONL, CSV):
             if (candidate := self.folder / f"{name}.{suffix}").exists():
                 return candidate
+        if (mount := self.folder.local_path) and (snapshot := find_snapshot(mount, name)):
+            return self.folder / snapshot.name
         raise FileNotFoundError(f"{self.folder} holds no table named {name}")
 
     def table(self, name: str) -> DataFrame:
@@ -37,12 +46,22 @@ class Scrape:
         suffix = location.name.rpartition(".")[2]
         if suffix == "parquet":
             return self.spark.read.schema(schema).parquet(str(location))
-        return read_landing(self.spark, location, suffix, schema)
+        if suffix in (JSONL, CSV):
+            return read_landing(self.spark, location, suffix, schema)
+        return read_snapshot(self.spark, location.local_path, name, schema)
 
     def kept(self, name: str) -> DataFrame:
         """The real records of a table. The filter reaches the scan."""
         return self.table(name).where(is_kept())
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """The real records, dealt out to the cores that the scan of one small file leaves idle."""
+        rows, location = self.kept(name), self.location(name)
+        size = 0 if location.is_folder() else location.file_size()
+        tasks = min(size // PARSE_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        scan_tasks = size // SCAN_BYTES_PER_TASK + 1
+        return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows
+
     def _dictionary_tables(self) -> tuple[DataFrame, DataFrame]:
         if (document := self.folder / DICTIONARY_DOCUMENT).exists():
             return read_dictionary_document(self.spark, document)

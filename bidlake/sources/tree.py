@@ -9,16 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlake.errors import RowCountError
 from bidlake.plans.specs import PERIOD_LABEL, TABLES, YEAR_LABEL, TableSpec
 from bidlake.session import concurrently
 from bidlake.sources import provenance
 from bidlake.sources.locations import Location
 from bidlake.sources.partitioned import PartitionedTable
-from bidlake.sources.writers import FileFormat
-
-
-class RowCountError(RuntimeError):
-    """A job stored more or fewer rows than it was given."""
+from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, FileFormat
 
 
 @dataclass(frozen=True)
@@ -134,13 +131,8 @@ class ConvertedTable(PartitionedTable):
         concurrently(self.spark, describe, contents)
         return contents
 
-    def rewrite(
-        self,
-        row_changes: Mapping[str, int],
-        rows: DataFrame,
-        file_format: FileFormat = FileFormat(),
-    ) -> None:
-        """Replace some partitions by `rows`, with fresh provenance that keeps their origin.
+    def rewrite(self, row_changes: Mapping[str, int], rows: DataFrame) -> None:
+        """Replace some partitions by `rows`, keeping the table's origin and its ZSTD level.
 
         `row_changes` names the labels and how many rows each is meant to gain or lose. If the
         new files say otherwise, nothing is replaced. A label left without rows is dropped.
@@ -149,6 +141,7 @@ class ConvertedTable(PartitionedTable):
             return
         stored = self.provenance()
         sibling = next(filter(None, stored.values()), {})
+        file_format = FileFormat(int(sibling.get("zstd_level") or DEFAULT_ZSTD_LEVEL))
         before = dict(self.read_declared(row_changes).groupBy(self.label_column).count().collect())
         expected = {label: before.get(label, 0) + change for label, change in row_changes.items()}
         with self.staging() as staged:

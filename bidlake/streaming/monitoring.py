@@ -113,7 +113,8 @@ class ListingPageMatches(StreamJob):
 
     def _judge(self, days: set[str], arrived: DataFrame) -> DataFrame:
         columns = (KEY, "listed_at", "day")
-        listings = self.table.read(days, self.schema).select(*columns).union(arrived.select(*columns))
+        stored = self.table.read(days, self.schema)
+        listings = stored.select(*columns).union(arrived.select(*columns))
         pages = self.pages.read(days | _shifted(days, 1), self.page_schema).drop("day")
         in_time = "(detailed_at BETWEEN listed_at AND listed_at + INTERVAL 24 HOURS) IS TRUE"
         paired = lookup(listings, pages, [KEY]).withColumn("matched", F.expr(in_time))
@@ -150,7 +151,8 @@ class WorkerSessions(StreamJob):
         return PartitionedTable(self.folder / "table", "bucket")
 
     def writer(self, listings: DataFrame) -> DataStreamWriter:
-        listings = convert_rows(listings, TENDERS, columns=("partition_id", "scraped_at", YEAR_LABEL))
+        columns = ("partition_id", "scraped_at", YEAR_LABEL)
+        listings = convert_rows(listings, TENDERS, columns=columns)
         timed = evaluated_once(listings.withColumn("scraped_at", scrape_time("scraped_at")))
         moments = timed.where("scraped_at IS NOT NULL").selectExpr(
             "partition_id",

@@ -64,10 +64,13 @@ class CurrentTenders(StreamJob):
         return PartitionedTable(self.folder / "table", YEAR_LABEL)
 
     def writer(self, visits: DataFrame) -> DataStreamWriter:
-        keys = visits.groupBy(KEY).agg(newest_visit().alias("visit"), F.count("*").alias("deliveries"))
+        keys = visits.groupBy(KEY).agg(
+            newest_visit().alias("visit"), F.count("*").alias("deliveries")
+        )
         columns = (*TENDERS.columns, "arrival_no", "deliveries", YEAR_LABEL)
         newest = keys.select(KEY, "visit.*", "deliveries")
-        return upsert_into(convert_rows(newest, TENDERS, self.dictionary, columns), self.table, [KEY])
+        converted = convert_rows(newest, TENDERS, self.dictionary, columns)
+        return upsert_into(converted, self.table, [KEY])
 
     def result(self) -> DataFrame:
         return self.table.read(schema=f"{TENDERS.schema}, arrival_no bigint, deliveries bigint")
