@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions.hashing import set_hash
 from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import union_all
 from bidlake.plans.records import Records
@@ -51,9 +52,8 @@ def officer_winner_ties(spark: SparkSession, source_dir: PathLike, crowd: int =
     apart. The result is exact either way.
     """
     officers, winners = _tender_parties(Records(spark, source_dir), crowd)
-    circle = "sum(CAST(xxhash64(tender) AS DECIMAL(28, 0))) FILTER (WHERE crowded) AS circle"
-    desks = officers.groupBy(*_OFFICER).agg(F.count("*").alias("awarded_tenders"), F.expr(circle))
-    members = desks.where("circle IS NOT NULL").select(*_OFFICER, "circle")
+    desks = officers.groupBy(*_OFFICER).agg(F.count("*").alias("awarded_tenders"))
+    members = officers.where("crowded").groupBy(*_OFFICER).agg(set_hash("tender").alias("circle"))
 
     circle_tenders = lookup(officers.where("crowded"), members, _OFFICER, "inner")
     circle_tenders = circle_tenders.select("circle", "tender").distinct()
@@ -70,7 +70,7 @@ def officer_winner_ties(spark: SparkSession, source_dir: PathLike, crowd: int =
         F.expr("count_if(in_circle IS NULL) AS winners"), _leader("own + coalesce(in_circle, 0)")
     )
 
-    parts = union_all([lookup(desks, circles, ["circle"]), beyond_circle])
+    parts = union_all([desks, lookup(members, circles, ["circle"]), beyond_circle])
     tallies = parts.groupBy(*_OFFICER).agg(
         F.max("awarded_tenders").alias("awarded_tenders"),
         F.sum("winners").alias("winners"),

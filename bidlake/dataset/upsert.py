@@ -87,7 +87,8 @@ def diff_releases(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     Users of the old release need to download only the partitions that are not the 'same'.
     """
     scrape = Scrape(spark, source_dir)
-    old = materialize(convert_rows(scrape.kept(TENDERS.name), TENDERS, scrape.dictionary), "old")
+    converted = convert_rows(scrape.for_parsing(TENDERS.name), TENDERS, scrape.dictionary)
+    old = materialize(converted, "old-release")
     visits = scrape.table("tender_rescrapes")
     new = _merged(old, _accepted_visits(old, visits, scrape.dictionary, YEAR_LABEL))
     return compare_partitions(old, new, YEAR_LABEL)

@@ -17,6 +17,15 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
 
 
+def set_hash(*columns: str) -> Column:
+    """Aggregate rows to a text that depends on which rows there are, but not on their order.
+
+    Row hashes are summed exactly. Unlike an exclusive or, the sum notices a doubled row.
+    """
+    hashed = row_hash(columns)
+    return F.concat_ws("|", *(F.sum(hashed[half].cast("decimal(28)")) for half in ("high", "low")))
+
+
 def seeded_draw(key: Column | str, seed: int) -> Column:
     """A repeatable pseudo-random place for a key, which any engine with MD5 can recompute."""
     return F.md5(F.concat(F.lit(f"{seed}|"), key))

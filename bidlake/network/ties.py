@@ -1,11 +1,11 @@
-"""Networks of firms and buyers: shared addresses, joint awards, and weight in the whole."""
+"""Networks of firms and buyers: shared addresses, and weight in the whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.operators.graphs import connected_components, degrees, k_core, link_by, page_rank
+from bidlake.operators.graphs import connected_components, link_by, page_rank
 from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import shared
 from bidlake.plans.records import Records
@@ -50,50 +50,3 @@ def buyer_bidder_rank(
         "count",
     )
     return page_rank(edges, steps, damping).select("node.*", "degree", "score")
-
-
-def _seats(records: Records) -> DataFrame:
-    """One row per `winner` and `team`, a set of firms that won `awards` awards together."""
-    joint = records.awards("winners").where("size(winners) > 1")
-    teams = joint.groupBy("winners").agg(F.count("*").alias("awards"))
-    named = teams.selectExpr(
-        "*", "unhex(md5(array_join(winners, ','))) AS team", "size(winners) AS team_size"
-    )
-    return named.selectExpr("team", "awards", "team_size", "explode(winners) AS winner")
-
-
-def _partners(seats: DataFrame) -> DataFrame:
-    """The pairs of firms (`winner`, `partner`) that share at least two awards.
-
-    Two such firms share a team that won twice, or two teams. So they meet in some team other than
-    the largest one-off team of either, and each firm can sit that one out. A huge one-off award
-    is then never expanded into its pairs; pairs that met once are only looked up in it.
-    """
-    one_off = seats.where("awards = 1").groupBy("winner")
-    largest = one_off.agg(F.expr("max_by(team, struct(team_size, team)) AS largest"))
-    active = lookup(seats, largest, ["winner"]).where("team IS DISTINCT FROM largest")
-    active = shared(active.select("team", "awards", "winner", "largest"), "team", "winner")
-    others = active.selectExpr("team", "winner AS partner", "largest AS partner_largest")
-    met = (
-        lookup(active, others, ["team"], "inner")
-        .where("winner < partner")
-        .groupBy("winner", "partner", "largest", "partner_largest")
-        .agg(F.sum("awards").alias("awards"))
-    )
-    for firm, team in (("partner", "largest"), ("winner", "partner_largest")):
-        seated = seats.selectExpr(f"winner AS {firm}", f"team AS {team}", f"true AS in_{team}")
-        met = lookup(met, seated, [firm, team])
-    return met.where("awards > 1 OR in_largest OR in_partner_largest").select("winner", "partner")
-
-
-def joint_award_cores(spark: SparkSession, source_dir: PathLike, k: int = 3) -> DataFrame:
-    """The tight circles of firms in which each keeps winning together with `k` others or more."""
-    seats = materialize(_seats(Records(spark, source_dir)), "seats")
-    partners = materialize(_partners(seats), "partners")
-    joint_awards = seats.groupBy("winner").agg(F.sum("awards").alias("joint_awards"))
-    return (
-        degrees(partners)
-        .toDF("winner", "partners")
-        .join(degrees(k_core(partners, k)).toDF("winner", "core_partners"), "winner")
-        .join(joint_awards, "winner")
-    )

@@ -120,38 +120,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """Each `node` of two-column edges with its `degree`."""
-    ends = edges.select(F.explode(F.array(*edges.columns)).alias("node"))
-    return ends.groupBy("node").agg(F.count("*").alias("degree"))
+    """Each `node` with its `degree`. An edge (`a`, `b`) adds `to_a` and `to_b` to its ends."""
+    ends = edges.selectExpr("stack(2, a, to_a, b, to_b) AS (node, gain)")
+    return ends.groupBy("node").agg(F.sum("gain").alias("degree"))
+
+
+def _peel(edges: pa.Table, k: int) -> pa.Table:
+    """Drop the edges at hand whose ends fall below k. Drops elsewhere only lower degrees more."""
+    nodes, first, second = _number_nodes(edges)
+    degree = np.zeros(len(nodes), np.int64)
+    degree[first], degree[second] = edges["a_degree"], edges["b_degree"]
+    to_first, to_second = edges["to_a"].to_numpy(), edges["to_b"].to_numpy()
+    left = np.arange(edges.num_rows)
+    while (loose := np.minimum(degree[first[left]], degree[second[left]]) < k).any():
+        dropped, left = left[loose], left[~loose]
+        np.subtract.at(degree, first[dropped], to_first[dropped])
+        np.subtract.at(degree, second[dropped], to_second[dropped])
+    return edges.drop_columns(["a_degree", "b_degree"]).take(left)
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
-    """The edges among the largest set of nodes in which every node has `k` neighbours or more.
+    """The edges among the largest set of nodes in which every node has a degree of `k` or more.
 
-    `edges` has two columns and holds each undirected edge once.
+    `edges` has the columns `a`, `b`, `to_a` and `to_b`, as for `degrees`. The last two are 1 in a
+    plain graph, and more where a node stands for several.
     """
 
     def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Removals elsewhere only lower degrees further, so what falls below k here is out.
         for chunk in _chunks(batches):
-            nodes, first, second = _number_nodes(chunk)
-            degree = np.zeros(len(nodes), np.int64)
-            degree[first], degree[second] = chunk["a_degree"], chunk["b_degree"]
-            left = np.arange(chunk.num_rows)
-            while (loose := np.minimum(degree[first[left]], degree[second[left]]) < k).any():
-                np.subtract.at(degree, np.concatenate([first[left[loose]], second[left[loose]]]), 1)
-                left = left[~loose]
-            yield from chunk.select(["a", "b"]).take(left).to_batches()
+            yield from _peel(chunk, k).to_batches()
 
     def step(current: DataFrame) -> DataFrame:
         counts, annotated = degrees(current), current
         for end in ("a", "b"):
             annotated = lookup(annotated, counts.toDF(end, f"{end}_degree"), [end], "inner")
-        return annotated.mapInArrow(peel, current.schema)
+        return annotated.hint("rebalance", "a").mapInArrow(peel, current.schema)
 
-    return _until_settled(
-        edges.toDF("a", "b"), step, lambda current: degrees(current).where(F.col("degree") < k)
-    )
+    return _until_settled(edges, step, lambda current: degrees(current).where(F.col("degree") < k))
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -78,12 +78,18 @@ def state_text(spec: TableSpec) -> Column:
 
 
 @cache
-def _time_columns(spec: TableSpec) -> dict[str, Column]:
+def _parsed_times(spec: TableSpec) -> dict[str, Column]:
     columns = {name + PARSED_SUFFIX: times.portal_time(name) for name in spec.portal_times}
-    columns |= {name + PARSED_SUFFIX: times.scrape_time(name) for name in spec.scrape_times}
-    if spec.published_column:
-        columns["year"] = F.year(publication_time(spec)).cast("bigint")
-    return columns
+    return columns | {name + PARSED_SUFFIX: times.scrape_time(name) for name in spec.scrape_times}
+
+
+def _with_year(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add `published_at` and its `year`. A text that has been parsed is not parsed again."""
+    published = publication_time(spec)
+    if (companion := spec.published_column + PARSED_SUFFIX) in rows.columns:
+        published = F.coalesce(companion, published)
+    rows = rows.withColumn("published_at", published)
+    return rows.withColumn("year", F.expr("bigint(year(published_at))"))
 
 
 def _inputs(spec: TableSpec, columns: Iterable[str]) -> set[str]:
@@ -113,14 +119,15 @@ def convert_rows(
     needed = _inputs(spec, columns)
     if spec.fields:
         rows = flatten(rows, [field for field in spec.fields if field.column in needed])
-    if parsed := {name: rule for name, rule in _time_columns(spec).items() if name in needed}:
+    if parsed := {name: rule for name, rule in _parsed_times(spec).items() if name in needed}:
         rows = rows.withColumns(parsed)
+    if "year" in needed and spec.published_column:
+        rows = _with_year(rows, spec)
     if "state" in needed:
         rows = dictionary.tag(rows, state_text(spec))
     if YEAR_LABEL in needed:
         rows = rows.withColumn(YEAR_LABEL, times.year_label(F.col("year")))
     if PERIOD_LABEL in needed:
-        rows = rows.withColumn("published_at", publication_time(spec))
         rows = rows.withColumn(PERIOD_LABEL, times.quarter_label(F.col("published_at")))
     return rows.selectExpr(*columns)
 

@@ -18,7 +18,7 @@ from bidlake.dataset import (
 )
 from bidlake.explore import across_tables, stored, summaries
 from bidlake.models import anomalies, contract_value, peer_groups, sector, single_bid
-from bidlake.network import identities, ties
+from bidlake.network import identities, joint_awards, ties
 from bidlake.quality import keys, profiles, validate
 from bidlake.sketches import estimates
 from bidlake.states import diagnostics, retag
@@ -63,7 +63,7 @@ ANALYSES = (
     identities.resolve_bidder_identities,
     ties.linked_bidder_groups,
     ties.buyer_bidder_rank,
-    ties.joint_award_cores,
+    joint_awards.joint_award_cores,
     estimates.approx_distinct_winners,
     estimates.approx_value_quantiles,
     estimates.approx_frequent_winners,

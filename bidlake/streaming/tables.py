@@ -21,7 +21,7 @@ class ConvertedAwardPages(StreamJob):
     reads = (AOC_DETAILS.name,)
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        converted = convert_rows(pages, AOC_DETAILS, self.dictionary)
+        converted = convert_rows(pages, AOC_DETAILS, self.dictionary).hint("rebalance", YEAR_LABEL)
         return append_to(converted, self.folder / "table").partitionBy(YEAR_LABEL)
 
     def result(self) -> DataFrame:
@@ -32,12 +32,12 @@ class ConvertedAwardPages(StreamJob):
 class DistinctAwardListings(StreamJob):
     """Append each award listing the first time that it is seen, however late a repeat comes.
 
-    The state holds a 128-bit hash per listing. Repeats are dropped first within each of a few
+    The state holds a 128-bit hash per listing. Repeats are dropped first within each of many
     lanes and then across them, so that a flood of copies does not all go to one task.
     """
 
     reads = (AOC_TENDERS.name,)
-    lanes = 64
+    lanes = 1024
     visit_columns = ("sl_no", "detail_url", "partition_id")
 
     def writer(self, listings: DataFrame) -> DataStreamWriter:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from bidlake.network.identities import resolve_bidder_identities
-from bidlake.network.ties import joint_award_cores
+from bidlake.network.joint_awards import joint_award_cores
 from tests.builders import award, write_scrape
 from tests.compare import assert_matches_sql
 
@@ -58,3 +58,11 @@ def test_a_huge_joint_award_still_counts_towards_partnerships(spark, tmp_path):
     pages = [award(f"k{n}", selected_bidders=",".join(team)) for n, team in enumerate(teams)]
     source = write_scrape(tmp_path, aoc_details=pages)
     assert assert_matches_sql(joint_award_cores(spark, source), joint_award_cores, source).num_rows
+
+
+def test_a_huge_team_that_wins_twice_is_not_expanded_into_pairs(spark, tmp_path):
+    panel = ",".join(f"Firm {n}" for n in range(30_000))
+    teams = [panel, panel, "Firm 0, Outsider", "Outsider, Firm 0"]
+    pages = [award(f"k{n}", selected_bidders=team) for n, team in enumerate(teams)]
+    core = joint_award_cores(spark, write_scrape(tmp_path, aoc_details=pages)).collect()
+    assert Counter(row[1:] for row in core) == {(29_999, 29_999, 2): 29_999, (30_000, 29_999, 4): 1}

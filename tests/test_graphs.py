@@ -40,7 +40,8 @@ def test_the_core_is_what_peeling_leaves(spark, k):
     while size != len(expected):
         size, degree = len(expected), Counter(itertools.chain(*expected))
         expected = [(a, b) for a, b in expected if min(degree[a], degree[b]) >= k]
-    assert sorted(k_core(frame(spark, edges, "a int, b int"), k).collect()) == sorted(expected)
+    graph = frame(spark, edges, "a int, b int").selectExpr("*", "1 AS to_a", "1 AS to_b")
+    assert sorted(k_core(graph, k).select("a", "b").collect()) == sorted(expected)
 
 
 def test_page_rank_equals_the_plain_iteration(spark):
