@@ -91,8 +91,9 @@ def repeat_winner_streaks(
         "value AS total_value",
     )
     in_order = OrderedGroups.of(shared(single_awards, "first_award"), ["buyer"], ["first_award"])
-    streaks = in_order.runs(["winner"], {"last_day": F.max, "awards": F.sum, "total_value": F.sum})
-    return streaks.rows.where(F.col("awards") >= min_awards).selectExpr(
+    measures = {"last_day": F.max, "awards": F.sum, "total_value": F.sum}
+    streaks = in_order.runs(["winner"], measures, having=f"awards >= {min_awards}")
+    return streaks.rows.selectExpr(
         f"first_award.{KEY} AS first_id",
         "buyer",
         "winner",

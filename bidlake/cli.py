@@ -9,6 +9,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.dataset import bounds, mirror, reproduce
@@ -288,6 +289,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return 0 if args.run(spark or build_session(), args) else 1
-    except (CheckFailed, OSError, ValueError) as error:
+    except (CheckFailed, AnalysisException, OSError, ValueError) as error:
         log.error("%s", error)
         return 1

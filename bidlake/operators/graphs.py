@@ -20,6 +20,7 @@ from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import shared
 from bidlake.sources.scratch import materialize, scratch_folder
 
+EDGES_PER_TASK = 250_000
 EDGES_IN_MEMORY = 1_000_000
 RANK_STEPS_PER_WRITE = 5
 
@@ -37,6 +38,11 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _task_count(edges: DataFrame) -> int:
+    """The more of a chain one task holds, the more of it is settled in a single step."""
+    return edges.count() // EDGES_PER_TASK + 1
+
+
 def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sorted nodes of the first two columns, and both columns as places among them."""
     ends = edges.columns[:2]
@@ -154,7 +160,8 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         counts, annotated = degrees(current), current
         for end in ("a", "b"):
             annotated = lookup(annotated, counts.toDF(end, f"{end}_degree"), [end], "inner")
-        return annotated.hint("rebalance", "a").mapInArrow(peel, current.schema)
+        dealt = annotated.repartition(_task_count(current), "a", "b")
+        return dealt.mapInArrow(peel, current.schema)
 
     return _until_settled(edges, step, lambda current: degrees(current).where(F.col("degree") < k))
 

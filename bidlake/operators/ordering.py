@@ -59,12 +59,16 @@ class OrderedGroups:
         return self._sliced.drop(_SLICE)
 
     def runs(
-        self, same: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+        self,
+        same: Sequence[str],
+        measures: Mapping[str, Callable[[str], Column]],
+        having: str = "true",
     ) -> OrderedGroups:
         """Merge each run of neighbouring rows that agree in the columns `same`, nulls included.
 
         `measures` says how the other columns combine, by `min`, `max` or `sum`. A run takes the
-        least value of each order column, so order by a single column or struct.
+        least value of each order column, so order by a single column or struct. Only the runs
+        that meet the condition `having` are kept.
         """
         measures = {**dict.fromkeys(self.order, F.min), **measures}
         combined = [combine(name).alias(name) for name, combine in measures.items()]
@@ -83,8 +87,9 @@ class OrderedGroups:
             .agg(F.max("_is_last").alias("_is_last"), *combined)
         )
 
-        # A slice's first and last piece meet those of the other slices; the rest stay apart.
+        # A slice's first and last piece meet those of the other slices; the rest are whole runs.
         pieces = pieces.withColumn("_apart", F.expr(f"IF(_piece = 1 OR _is_last, NULL, {_SLICE})"))
+        pieces = pieces.where(f"_apart IS NULL OR ({having})")
         across = Window.partitionBy(*self.keys, "_apart").orderBy(_SLICE, "_piece")
         carries_on = (F.col("_piece") == 1) & facts.eqNullSafe(F.lag(facts).over(across))
         runs = (
@@ -93,7 +98,7 @@ class OrderedGroups:
             .groupBy(*self.keys, "_apart", "_run", *same)
             .agg(F.min(_SLICE).alias(_SLICE), *combined)
         )
-        return OrderedGroups(runs.drop("_apart", "_run"), self.keys, self.order)
+        return OrderedGroups(runs.where(having).drop("_apart", "_run"), self.keys, self.order)
 
     def numbered(self, weight: str = "1", carry: Sequence[str] = ()) -> DataFrame:
         """Add each row's standing in its group.

@@ -88,6 +88,7 @@ class TableCheck:
 
 @dataclass(frozen=True)
 class QualityReport:
+    source: Location
     tree: Location
     sample_size: int
     seed: int
@@ -100,6 +101,7 @@ class QualityReport:
     def document(self) -> dict:
         return {
             "as_of": utc_now(),
+            "source_url": str(self.source),
             "parquet_root": str(self.tree),
             "sample_size": self.sample_size,
             "sample_seed": self.seed,
@@ -183,7 +185,7 @@ def validate_tree(
             return TableCheck(table.spec.name, error=error_text(error))
 
     checks = concurrently(spark, check, open_tables(tree, specs))
-    report = QualityReport(tree, sample_size, seed, checks)
+    report = QualityReport(scrape.folder, tree, sample_size, seed, checks)
     Location.of(spark, report_path or tree / REPORT_NAME).write_json(report.document())
     return report
 

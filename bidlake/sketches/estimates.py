@@ -1,11 +1,15 @@
-"""Distinct firms, value percentiles and frequent winners, each in one pass and bounded memory."""
+"""Distinct firms, value percentiles and frequent winners, each in one pass and bounded memory.
+
+A task's sketch of a group takes some tens of kilobytes, and a large scan has a million tasks. The
+sketches are therefore merged first within lanes of tasks and then across the lanes.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.plans.records import Records
@@ -15,10 +19,15 @@ from bidlake.sources.scratch import materialize
 
 # 2^14 registers take at most 16 kB and give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
-# A percentile's place among the values is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a percentile's place by under 0.15% in 99 cases of 100.
+KLL_SIZE = 2_000
 # With m counters, a count is off by at most 3.5 / m of all wins.
 FREQUENT_COUNTERS = 10_000
+LANES = 256
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % LANES).alias("lane")
 
 
 def winner_sketches(
@@ -26,10 +35,13 @@ def winner_sketches(
 ) -> DataFrame:
     """Store the number of awards and a HyperLogLog sketch of their winners per state and year."""
     wins = Records(spark, source_dir).wins("state", YEAR_LABEL)
-    sketches = wins.groupBy("state", YEAR_LABEL).agg(
+    lanes = wins.groupBy("state", YEAR_LABEL, _lane()).agg(
         F.expr("count_if(winner_no = 0) AS awards"),
         F.hll_sketch_agg("winner", HLL_REGISTER_BITS).alias("winners"),
     )
+    sketches = lanes.groupBy("state", YEAR_LABEL).agg(
+        F.sum("awards").alias("awards"), F.hll_union_agg("winners").alias("winners")
+    )
     return materialize(sketches, "winner-sketches", target)
 
 
@@ -55,14 +67,20 @@ def approx_value_quantiles(
 ) -> DataFrame:
     """Typical and extreme contract values per state, without sorting the values."""
     awards = Records(spark, source_dir).awards("state", "value").where("value IS NOT NULL")
-    shares = [percentile / 100 for percentile in percentiles]
-    states = awards.groupBy("state").agg(
+    lanes = awards.groupBy("state", _lane()).agg(
         F.count("*").alias("awards"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("estimates"),
+        F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"),
     )
-    estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    states = lanes.groupBy("state").agg(
+        F.sum("awards").alias("awards"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares).alias("values"),
+    )
+    estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
     return states.select("*", estimates.alias("percentile", "approx_value")).select(
         "state", "percentile", "awards", "min_value", "max_value", "approx_value"
     )
@@ -71,14 +89,20 @@ def approx_value_quantiles(
 def approx_frequent_winners(
     spark: SparkSession, source_dir: PathLike, min_share: float = 0.005
 ) -> DataFrame:
-    """Every firm that holds `min_share` of all wins, and perhaps some just short of it.
-
-    Each task keeps one frequent-items sketch, and only the sketches are shuffled.
-    """
+    """Every firm that holds `min_share` of all wins, and perhaps some just short of it."""
     cut_off = min_share - 3.5 / FREQUENT_COUNTERS
     if cut_off < min_share / 2:
         raise ValueError(f"a share of {min_share} is too small for {FREQUENT_COUNTERS} counters")
-    top = f"approx_top_k(winner, {math.ceil(1 / cut_off)}, {FREQUENT_COUNTERS}) AS top"
-    sketch = Records(spark, source_dir).wins().selectExpr(top, "count(*) AS total_wins")
+    wins = Records(spark, source_dir).wins()
+    lanes = wins.groupBy(_lane()).agg(
+        F.expr(f"approx_top_k_accumulate(winner, {FREQUENT_COUNTERS}) AS sketch"),
+        F.count("*").alias("wins"),
+    )
+    merged = f"approx_top_k_combine(sketch, {FREQUENT_COUNTERS})"
+    # Grouping by a constant gives no row without wins; an empty sketch could not be read.
+    sketch = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / cut_off)}) AS top"),
+        F.sum("wins").alias("total_wins"),
+    )
     counted = sketch.selectExpr("inline(top) AS (winner, approx_wins)", "total_wins")
     return counted.where(F.col("approx_wins") >= F.col("total_wins") * cut_off)

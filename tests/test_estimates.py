@@ -89,3 +89,10 @@ def test_frequent_winners_are_all_found_and_closely_counted(spark, scrape, award
     for row in rows:
         assert row.total_wins == total and wins[row.winner] >= 0.004 * total
         assert row.approx_wins == pytest.approx(wins[row.winner], abs=0.001 * total)
+
+
+@pytest.mark.parametrize(
+    "estimate", [approx_distinct_winners, approx_value_quantiles, approx_frequent_winners]
+)
+def test_without_awards_there_is_nothing_to_estimate(spark, tmp_path, estimate):
+    assert estimate(spark, write_scrape(tmp_path)).isEmpty()

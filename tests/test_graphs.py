@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from bidlake.operators import graphs
 from bidlake.operators.graphs import connected_components, k_core, page_rank
 from tests.builders import frame
 
@@ -29,7 +30,8 @@ def test_components_follow_long_chains_and_hubs(spark, configure):
 
 
 @pytest.mark.parametrize("k", [2, 3, 9])
-def test_the_core_is_what_peeling_leaves(spark, k):
+def test_the_core_is_what_peeling_leaves(spark, monkeypatch, k):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 20)
     luck = random.Random(6)
     clique = itertools.combinations(range(5), 2)
     strip = [(n, n + step) for n in range(4, 14) for step in (1, 2)]
