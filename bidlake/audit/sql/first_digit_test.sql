@@ -8,6 +8,7 @@ counted AS (
     FROM buyers
 )
 SELECT buyer, awards, digit_counts,
-       list_sum([(digit_counts[d] - expected[d]) ** 2 / expected[d] FOR d IN range(1, 10)]) AS chi_square,
+       list_sum([(digit_counts[d] - expected[d]) ** 2 / expected[d] FOR d IN range(1, 10)])
+           AS chi_square,
        list_position(digit_counts, list_max(digit_counts)) AS top_digit
 FROM counted

@@ -14,7 +14,8 @@ versions AS (
     SELECT internal_id, status, closes_at, min(seen_at) AS valid_from, count(*) AS visits
     FROM (
         SELECT *, row_number() OVER (PARTITION BY internal_id ORDER BY seen_at)
-                - row_number() OVER (PARTITION BY internal_id, status, closes_at ORDER BY seen_at) AS run
+                - row_number() OVER (PARTITION BY internal_id, status, closes_at ORDER BY seen_at)
+                    AS run
         FROM counted
     )
     GROUP BY internal_id, status, closes_at, run

@@ -110,8 +110,12 @@ class TableWrite:
         except JOB_ERRORS as error:
             log.warning("%s: trying labels apart after %s", self.table.root, error_text(error))
         label = self.table.label_column
-        sizes = convert_rows(rows, self.table.spec, columns=[label]).groupBy(label).count()
-        return self._write_in_halves(sorted(sizes.collect()))
+        labelled = convert_rows(rows, self.table.spec, columns=[label])
+        sizes = sorted(labelled.groupBy(label).count().collect())
+        if sum(size for _, size in sizes) != row_count:
+            stale = "the finished partitions come from other source rows; convert with force"
+            return [PartitionOutcome(name, FAILED, error=stale) for name, _ in sizes]
+        return self._write_in_halves(sizes)
 
     def _write_in_halves(self, sizes: list[tuple[str, int]]) -> list[PartitionOutcome]:
         """Close in on the labels that cannot be written, in few passes over the source."""

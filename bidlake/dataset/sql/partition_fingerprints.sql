@@ -1,7 +1,7 @@
 WITH numbers AS (
     SELECT table_name, year_label,
-           [coalesce(part, '<null>') FOR part IN [internal_id, tender_id, scraped_at, state, raw_json]]
-               AS parts,
+           [internal_id, tender_id, scraped_at, state, raw_json] AS cells,
+           [coalesce(cell, '<null>') FOR cell IN cells] AS parts,
            ('0x' || md5(array_to_string(parts, '|'))[:15])::BIGINT AS number
     FROM kept_rows WHERE table_name IN ('aoc_details', 'tender_details')
 )

@@ -15,5 +15,7 @@ peeled AS (
     QUALIFY stays
 )
 FROM (SELECT winner, count(*) AS partners FROM partners GROUP BY winner)
-JOIN (SELECT winner, count(*) AS core_partners FROM peeled WHERE settled GROUP BY winner) USING (winner)
-JOIN (SELECT winner, count(*) AS joint_awards FROM wins WHERE len(winners) > 1 GROUP BY winner) USING (winner)
+JOIN (SELECT winner, count(*) AS core_partners FROM peeled WHERE settled GROUP BY winner)
+    USING (winner)
+JOIN (SELECT winner, count(*) AS joint_awards FROM wins WHERE len(winners) > 1 GROUP BY winner)
+    USING (winner)

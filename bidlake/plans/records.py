@@ -108,9 +108,9 @@ class Records:
         return convert_rows(raw, spec, self._scrape.dictionary, columns)
 
     def matching(self, spec: TableSpec, tested: str, condition: Column, *columns: str) -> DataFrame:
-        """Like `converted`, for the few rows that meet a condition on the column `tested`."""
+        """Like `converted`, for only the rows that meet a condition on the column `tested`."""
         if ConvertedTable.open(self._folder, spec).labels():
-            return self.converted(spec).where(condition).select(*columns)
+            return self.converted(spec).where(condition).select(*columns or "*")
         raw = raw_rows_where(self._scrape.for_parsing(spec.name), spec, tested, condition)
         return convert_rows(raw, spec, self._scrape.dictionary, columns)
 

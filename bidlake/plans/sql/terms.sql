@@ -1,6 +1,7 @@
 -- The converted tables and the cleaned awards and notices, for the cross-check statements.
 WITH spellings AS (
-    SELECT translate(spelling, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS needle,
+    SELECT translate(spelling, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        AS needle,
            state_name AS state, kind, list_pos
     FROM (
         SELECT state_name AS spelling, state_name, 0 AS kind, list_pos FROM state_names
@@ -12,7 +13,8 @@ WITH spellings AS (
 ),
 needles AS (
     SELECT needle, state,
-           row_number() OVER (ORDER BY length(needle) DESC, kind, list_pos, needle, state) AS needle_rank
+           row_number() OVER (ORDER BY length(needle) DESC, kind, list_pos, needle, state)
+               AS needle_rank
     FROM spellings
 ),
 award_pages AS (
@@ -114,10 +116,11 @@ all_visits AS (
 all_tenders AS (SELECT * EXCLUDE (arrival_no) FROM all_visits WHERE arrival_no IS NULL),
 all_tender_details AS (
     SELECT internal_id, tender_id, scraped_at, @scrape_time(scraped_at) AS scraped_at_parsed,
-           year(@portal_time(epublished_date)) AS year, state, tender_reference_number, tender_title,
-           organisation_name, organisation_type, tender_category, tender_type, product_category,
-           product_sub_category, epublished_date, bid_opening_date, bid_submission_start_date,
-           bid_submission_end_date, doc_download_start_date, doc_download_end_date,
+           year(@portal_time(epublished_date)) AS year, state, tender_reference_number,
+           tender_title, organisation_name, organisation_type, tender_category, tender_type,
+           product_category, product_sub_category, epublished_date, bid_opening_date,
+           bid_submission_start_date, bid_submission_end_date, doc_download_start_date,
+           doc_download_end_date,
            @amount(emd_text) AS emd_amount, @amount(fee_text) AS tender_fee_amount, location,
            address, contact_officer_name, work_description, tender_document_url,
            details_json AS raw_json, @year_label(year) AS year_label

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT internal_id, 'contract_value' AS column_name, contract_value_text AS text FROM award_pages
+    SELECT internal_id, 'contract_value' AS column_name, contract_value_text AS text
+        FROM award_pages
     UNION ALL SELECT internal_id, 'num_bids_received', bids_text FROM award_pages
     UNION ALL SELECT internal_id, 'completion_period_days', period_text FROM award_pages
     UNION ALL SELECT internal_id, 'emd_amount', emd_text FROM tender_pages

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,18 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidlake.functions.hashing import row_hash
-from bidlake.functions.json_text import text_array
+from bidlake.functions.times import UNPARSED
 from bidlake.sources.files import new_file
 from bidlake.sources.locations import Location, file_writer
 
 DEFAULT_ZSTD_LEVEL = 9
 MAX_ZSTD_LEVEL = 22
 ROWS_PER_FILE = 2_000_000
+SALTS = 12
 
 # The repeatable layout. Changing any of these changes the bytes of a rebuilt tree.
 ORDERED_ROWS_PER_FILE = 1_000_000
 ORDERED_ROWS_PER_GROUP = 100_000
-ORDERED_COPIES_PER_FILE = 1_000
+ORDERED_COPIES_PER_BUNDLE = 1_000
 # High ZSTD levels are slow, so even a small partition is cut into a few files written at once.
 ORDERED_SMALL_FILES = 8
 ORDERED_ROWS_PER_SMALL_FILE = 2_500
@@ -57,17 +59,23 @@ class FileFormat:
         return {"compression": "zstd", "parquet.compression.codec.zstd.level": str(self.zstd_level)}
 
 
+def gathered_by_label(rows: DataFrame, label_column: str) -> DataFrame:
+    """Shuffle rows so that a small label makes one file and a large one is cut over many tasks.
+
+    Rows without a readable date often outnumber all others, so they are salted from the start.
+    """
+    salt = F.expr(f"IF({label_column} = '{UNPARSED}', pmod(hash({rows.columns[0]}), {SALTS}), 0)")
+    return rows.withColumn("_salt", salt).hint("rebalance", label_column, "_salt").drop("_salt")
+
+
 def write_partitions(
     rows: DataFrame, folder: Location, label_column: str, file_format: FileFormat
 ) -> None:
-    """Write rows into the new `folder`, under `<label_column>=<label>`.
-
-    Rebalancing gathers a small label into one file and cuts a large one over many tasks.
-    """
+    """Write rows into the new `folder`, under `<label_column>=<label>`."""
     if file_format.order_by:
         _write_repeatably(rows, folder, label_column, file_format)
         return
-    writer = file_writer(rows.hint("rebalance", label_column)).partitionBy(label_column)
+    writer = file_writer(gathered_by_label(rows, label_column)).partitionBy(label_column)
     writer.options(**file_format.options, maxRecordsPerFile=ROWS_PER_FILE).parquet(str(folder))
 
 
@@ -76,32 +84,39 @@ def _file_count(rows: int) -> int:
     return max(small_files, math.ceil(rows / ORDERED_ROWS_PER_FILE))
 
 
-def _in_file_order(rows: DataFrame, label_column: str, order_by: str) -> DataFrame:
-    """The rows with the `file_name` that their content picks, sorted within each file.
+def _bundles(rows: DataFrame, most_copies: int) -> DataFrame:
+    """Rows that stand for so many `_copies`, with a `_bundle` number among their equals.
 
-    Identical rows would all pick one file, so they are counted first and dealt out in bundles.
+    Identical rows would all pick the same file, so a flood of them is cut into bundles.
     """
+    size = ORDERED_COPIES_PER_BUNDLE
+    if most_copies <= size:
+        return rows.selectExpr("*", "0L AS _bundle", "1L AS _copies")
+    equals = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = equals.selectExpr("*", f"explode(sequence(0, (_copies - 1) DIV {size})) AS _bundle")
+    return bundles.withColumn("_copies", F.expr(f"least(_copies - _bundle * {size}, {size})"))
+
+
+def _in_file_order(rows: DataFrame, label_column: str, order_by: str) -> DataFrame:
+    """The rows with the `file_name` that their content picks, sorted within each file."""
     columns = [name for name in rows.columns if name != label_column]
-    sizes = dict(rows.groupBy(label_column).count().collect())
-    file_counts = F.map_from_arrays(
-        text_array(list(sizes)), text_array([str(_file_count(n)) for n in sizes.values()])
-    )
-    bundles = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    bundles = bundles.withColumn(
-        "_first", F.expr(f"explode(sequence(0, _copies - 1, {ORDERED_COPIES_PER_FILE}))")
-    )
-    file_no = F.pmod(
-        F.xxhash64(row_hash(columns), "_first"), file_counts[F.col(label_column)].cast("int")
-    )
+    keys = rows.groupBy(label_column, order_by).count()
+    sizes = keys.groupBy(label_column).agg(F.sum("count"), F.max("count")).collect()
+    file_counts = {label: _file_count(row_count) for label, row_count, _ in sizes}
+    most_copies = max((most_per_key for _, _, most_per_key in sizes), default=0)
+
+    files = F.from_json(F.lit(json.dumps(file_counts)), "map<string, int>")[F.col(label_column)]
+    file_no = F.pmod(F.xxhash64(row_hash(columns), "_bundle"), files)
     file_name = F.format_string(f"{label_column}=%s/part-%05d.parquet", label_column, file_no)
+    # Small files share a task, and beyond those each full-sized file adds one.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism * 3
+    tasks += sum(row_count for _, row_count, _ in sizes) // ORDERED_ROWS_PER_FILE
     return (
-        bundles.withColumn("file_name", file_name)
-        .repartition(max(1, sum(map(_file_count, sizes.values()))), "file_name")
+        _bundles(rows, most_copies)
+        .withColumn("file_name", file_name)
+        .repartition(min(tasks, sum(file_counts.values()) or 1), "file_name")
         .sortWithinPartitions("file_name", order_by, *columns)
-        .withColumn(
-            "_copy",
-            F.expr(f"explode(sequence(1, least(_copies - _first, {ORDERED_COPIES_PER_FILE})))"),
-        )
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
         .select("file_name", *columns)
     )
 

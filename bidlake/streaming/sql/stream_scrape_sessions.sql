@@ -7,7 +7,8 @@ WITH marked AS (
 SELECT partition_id, min(seen_at) AS session_start, max(seen_at) AS session_end,
        count(*) AS listings, count(*) FILTER (year IS NULL) AS unparsed
 FROM (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY partition_id ORDER BY seen_at) AS session_no
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY partition_id ORDER BY seen_at)
+        AS session_no
     FROM marked
 )
 GROUP BY partition_id, session_no

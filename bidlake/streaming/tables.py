@@ -12,6 +12,7 @@ from bidlake.plans.conversion import convert_rows
 from bidlake.plans.specs import AOC_DETAILS, AOC_TENDERS, KEY, TENDERS, YEAR_LABEL
 from bidlake.sources.locations import PathLike
 from bidlake.sources.partitioned import PartitionedTable
+from bidlake.sources.writers import gathered_by_label
 from bidlake.streaming.jobs import StreamJob, append_to, upsert_into
 
 
@@ -21,7 +22,7 @@ class ConvertedAwardPages(StreamJob):
     reads = (AOC_DETAILS.name,)
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        converted = convert_rows(pages, AOC_DETAILS, self.dictionary).hint("rebalance", YEAR_LABEL)
+        converted = gathered_by_label(convert_rows(pages, AOC_DETAILS, self.dictionary), YEAR_LABEL)
         return append_to(converted, self.folder / "table").partitionBy(YEAR_LABEL)
 
     def result(self) -> DataFrame:

@@ -139,6 +139,14 @@ def test_rows_that_a_finished_partition_lacks_fail_the_run(spark, convert, sourc
         convert_tenders(spark, source, tmp_path / "tree")
 
 
+def test_partitions_from_two_versions_of_a_source_are_not_mixed(convert, source, stored):
+    convert()
+    write_scrape(source, tenders=[*LISTINGS, listing("late", 2019), listing("new", 2024)])
+    assert statuses(convert())["2024"] == "failed"
+    assert not (stored / "year_label=2024").exists()
+    assert convert(force=True).stored_rows == 7
+
+
 def test_a_trial_run_is_not_taken_for_finished_work(convert):
     assert convert(row_limit=3).stored_rows == 3
     full = convert()
