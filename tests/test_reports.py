@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bidlake.audit.money import value_outliers
@@ -20,18 +22,27 @@ EXACT_ANALYSES = [
     for name in STATED
     if REPORTS[name] in ANALYSES and PARTIAL_MARK not in cross_check_sql(REPORTS[name])
 ]
+CASES = [(name, "awkward") for name in STATED] + [(name, "sample") for name in EXACT_ANALYSES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_scrape, sample_scrape):
+    """The selected cases, run a few at a time. On so few rows, planning is most of the work."""
+    folders = {"awkward": awkward_scrape, "sample": sample_scrape}
 
+    def compare(name: str, scrape: str):
+        report, folder = REPORTS[name], folders[scrape]
+        return assert_matches_sql(report(spark, folder), report, folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_scrape, name):
-    report = REPORTS[name]
-    assert assert_matches_sql(report(spark, awkward_scrape), report, awkward_scrape).num_rows
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_ANALYSES)
-def test_on_the_sample_scrape(spark, sample_scrape, name):
-    report = REPORTS[name]
-    assert assert_matches_sql(report(spark, sample_scrape), report, sample_scrape).num_rows
+@pytest.mark.parametrize(("name", "scrape"), CASES)
+def test_a_report_gives_the_rows_of_its_statement(request, comparisons, name, scrape):
+    assert comparisons[request.node.nodeid].result().num_rows, f"{name} finds nothing in {scrape}"
 
 
 @pytest.mark.parametrize("crowd", [0, 3])
