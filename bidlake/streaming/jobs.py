@@ -6,8 +6,10 @@ checkpoint and its tables together in one folder of its own.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +37,36 @@ _INBOX_OPTIONS = {
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     "maxFileAge": "36500d",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A query takes its number of state stores from the session at the moment that it starts."""
+    with _starting:
+        usual = int(spark.conf.get(_PARTITIONS))
+        spark.conf.set(_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 class StreamJob(ABC):
-    """A Structured Streaming query from the inbox to a stored table."""
+    """A Structured Streaming query from the inbox to a stored table.
+
+    Each state store writes files in every batch, even if it is empty. `max_partitions` keeps a
+    small stream from getting as many of them as the session has shuffle partitions.
+    """
 
     reads: ClassVar[tuple[str, ...]]
 
-    def __init__(self, folder: Location, dictionary: StateDictionary):
+    def __init__(
+        self, folder: Location, dictionary: StateDictionary, max_partitions: int | None = None
+    ):
         self.spark, self.folder, self.dictionary = folder.spark, folder, dictionary
+        self.max_partitions = max_partitions
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -57,7 +80,8 @@ class StreamJob(ABC):
         """Start or resume the query. `trigger` is that of `DataStreamWriter.trigger`."""
         streams = [self._read(Location.of(self.spark, inbox), table) for table in self.reads]
         writer = self.writer(*streams).option("checkpointLocation", str(self.folder / "checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _partitions_at_most(self.spark, self.max_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: PathLike) -> None:
         """Work off what has arrived since the last run, and stop."""
@@ -73,7 +97,9 @@ class StreamJob(ABC):
         and is restarted from its checkpoint.
         """
         scrape, space = Scrape(spark, source_dir), scratch_folder(spark, "backfill")
-        job, inbox = cls(space / "job", scrape.dictionary), space / "inbox"
+        scan_tasks = sum(scrape.table(table).rdd.getNumPartitions() for table in cls.reads)
+        tasks = max(scan_tasks, spark.sparkContext.defaultParallelism)
+        job, inbox = cls(space / "job", scrape.dictionary, tasks), space / "inbox"
 
         def cut(table: str) -> None:
             rows = scrape.table(table).withColumn("delivery", F.floor(F.rand(0) * deliveries))

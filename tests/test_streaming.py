@@ -60,6 +60,14 @@ def test_a_repeat_is_dropped_across_restarts(feed):
     assert listings.deliver(*columns, aoc_tenders=later) == [("a", 2020), ("a", None)]
 
 
+def test_a_small_stream_gets_few_state_stores(spark, feed, tmp_path):
+    listings, usual = feed(DistinctAwardListings), spark.conf.get("spark.sql.shuffle.partitions")
+    listings.job.max_partitions = 2
+    assert listings.deliver("internal_id", aoc_tenders=[{"internal_id": "a"}]) == [("a",)]
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_late_visit_counts_but_does_not_replace_a_newer_one(feed):
     tenders = feed(CurrentTenders)
     columns = ("internal_id", "arrival_no", "year_label", "deliveries")
