@@ -3,31 +3,57 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidlake.functions.text import matched_part
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "bidlake:end"
+# Drawn anew by each process, so that no page can contain it. It never reaches a result.
+_MARK = f"m{uuid.uuid4().hex}"
+
+_MAY_HOLD_NUMBER = r'"\s*+:\s*+[-\d\[]'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Give a value a name, so that it is worked out once and not per use."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _object_members(text: Column) -> Column:
+    """Spark stops reading after the first value and so accepts trailing junk.
+
+    The text is therefore parsed as the first item of a list, and counts only if the parser then
+    arrives at a known second item.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":""}}]'))
+
+    def if_complete(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_MARK].isNotNull(), F.get(items, 0))
+
+    return _let(F.from_json(framed, "array<map<string,string>>", _STRICT), if_complete)
 
 
 def json_members(text: Column | str) -> Column:
     """The top-level members as a map of text; null unless `text` is one complete JSON object.
 
-    Spark stops reading after the first value and so accepts trailing junk. The text is therefore
-    parsed as the first item of a list, and counts only if the parser then arrives at a known
-    second item. Looking a repeated key up in the map gives its first value.
+    Looking a repeated key up in the map gives its first value. Numbers keep their spelling: the
+    parser would turn 12345678.50 into '1.23456785E7', so they pass through it as marked strings.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
-    items = F.from_json(framed, "array<map<string,string>>", _STRICT)
+    text = F.col(text) if isinstance(text, str) else text
+    marked = F.regexp_replace(text, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2{_MARK}"')
 
-    def is_complete(parsed: Column) -> Column:
-        return (F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull()
+    def unmarked(members: Column) -> Column:
+        return F.transform_values(members, lambda _, v: F.regexp_replace(v, f'"?{_MARK}"?', ""))
 
-    # Filtering a one-item array gives the parse a name, so that it runs once and not per use.
-    return F.get(F.get(F.filter(F.array(items), is_complete), 0), 0)
+    def read(has_number: Column) -> Column:
+        parsed = _object_members(F.when(has_number, marked).otherwise(text))
+        return _let(parsed, lambda found: F.when(has_number, unmarked(found)).otherwise(found))
+
+    return _let(text.rlike(_MAY_HOLD_NUMBER), read)
 
 
 def is_json_value(text: Column | str) -> Column:
@@ -36,19 +62,6 @@ def is_json_value(text: Column | str) -> Column:
     return F.size(members).eqNullSafe(1)
 
 
-def number_member(members: Column, text: Column, key: str) -> Column:
-    """A member's text, with a bare decimal number spelled as it is in `text`.
-
-    The parser respells 12345678.50 as '1.23456785E7', which cleaning would read as about 1.23.
-    """
-    parsed = members[key]
-    quoted_key = json.dumps(key, ensure_ascii=False).replace("\\E", "\\E\\\\E\\Q")
-    written = matched_part(text, rf"\Q{quoted_key}\E\s*:\s*(-?\d[\d.eE+-]*)")
-    looks_respelled = parsed.rlike(r"^-?\d++\.\d++(E-?\d++)?\z")
-    same_number = written.try_cast("double") == parsed.try_cast("double")
-    return F.when(looks_respelled & same_number, written).otherwise(parsed)
-
-
 def text_array(values: list[str]) -> Column:
     """A constant array of text, built with one call however many values there are."""
     return F.from_json(F.lit(json.dumps(values)), "array<string>")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions import times
 from bidlake.functions.hashing import row_hash
-from bidlake.functions.json_text import is_json_value, json_members, number_member
+from bidlake.functions.json_text import is_json_value, json_members
 from bidlake.functions.numbers import clean_amount, clean_count, typed
 from bidlake.functions.text import firm_names, normal_form, number_shape, sole_firm_name, time_shape
 from bidlake.session import report_frame
@@ -138,13 +138,19 @@ def test_json_values_of_any_kind_are_told_from_junk(check):
     check(is_json_value, dict.fromkeys(values, True) | dict.fromkeys(junk, False))
 
 
-def test_a_bare_decimal_keeps_its_spelling(check):
+def test_a_bare_number_keeps_its_spelling(check):
     cases = {
         '{"Sum (Rs.)": 12345678.50}': "12345678.50",
         '{"Sum (Rs.)": "1.5", "b": {"Sum (Rs.)": 7.0}}': "1.5",
         '{"Sum (Rs.)": "1.5E3"}': "1.5E3",
+        '{"Sum (Rs.)": -0, "Sum (Rs.)": 2}': "-0",
+        '{"Sum (Rs.)":1e+5\n}': "1e+5",
+        '{"Sum (Rs.)": [1.50, "2.50", {"n": 3.0}]}': '[1.50,"2.50",{"n":3.0}]',
+        r'{"n": 1, "Sum (Rs.)": "say \": 1.10, \\"}': 'say ": 1.10, \\',
+        '{"a": "%s", "Sum (Rs.)": 0.10}' % (r"\"1," * 100_000): "0.10",
     }
-    check(lambda text: number_member(json_members(text), text, "Sum (Rs.)"), cases)
+    broken = ['{"Sum (Rs.)": 01.5}', '{"Sum (Rs.)": 1.}', '{"Sum (Rs.)": 1, 2.0: 3}']
+    check(lambda text: json_members(text)["Sum (Rs.)"], cases | dict.fromkeys(broken))
 
 
 def test_the_normal_form_keeps_only_ascii_words(check):
