@@ -19,6 +19,10 @@ class ConversionError(CheckFailed):
     """Not every kept source row arrived in the tree."""
 
 
+class IncompleteTreeError(CheckFailed):
+    """A table lacks rows of its source, so an answer from it would mislead."""
+
+
 class LandingError(CheckFailed):
     """A landing folder does not give back the rows that were exported into it."""
 

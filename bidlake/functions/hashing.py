@@ -17,6 +17,11 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
 
 
+def row_checksum(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns, in a type in which any number of them add up exactly."""
+    return row_hash(columns)["high"].cast("decimal(28)")
+
+
 def set_hash(*columns: str) -> Column:
     """Aggregate rows to a text that depends on which rows there are, but not on their order.
 

@@ -16,7 +16,7 @@ def least_draws(rows: DataFrame, draw: Column, size: int, tie_break: str) -> Dat
     """
     order = ("draw", tie_break)
     rows = rows.withColumn("draw", draw)
-    if len(rows.inputFiles()) > size:
+    if len(rows._jdf.inputFiles()) > size:
         file = F.col("_metadata.file_path")
         drawn = rows.select(*order, file.alias("file")).orderBy(*order).limit(size)
         rows = rows.where(file.isin(drawn.agg(F.collect_set("file")).first()[0]))

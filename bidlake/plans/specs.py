@@ -184,10 +184,14 @@ TENDER_DETAILS = _detail_table(
 TABLES = (AOC_TENDERS, AOC_DETAILS, TENDERS, TENDER_DETAILS)
 DETAIL_TABLES = (AOC_DETAILS, TENDER_DETAILS)
 
+# Award pages that the main scrape missed. They are not converted, but some audits pool them.
+BACKLOG = "aoc_backlog"
+
 # Declared schemas of everything that a scrape folder can hold.
 SOURCE_SCHEMAS = {
     **{spec.name: spec.source_schema for spec in TABLES},
     "tender_rescrapes": f"arrival_no bigint, {TENDERS.source_schema}",
+    BACKLOG: "page_no bigint, tender_id string, scraped_at string, details_json string",
     "export_files": "file_name string, content binary",
     "checksum_lines": "line_no bigint, line_text string",
     "state_names": "state_name string, state_code string, state_type string, list_pos bigint",

@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
+BYTES_PER_TASK = 1 << 30
+# What a file of unknown size is taken to weigh.
+USUAL_FILE_BYTES = 128 << 20
 
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -53,8 +56,17 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     store.move(unfinished, path)
 
 
-def _for_each_file(files: DataFrame, work: Callable[[dict], dict], added: str) -> DataFrame:
-    """Add the columns that `work` returns for each row; the rows name a file in `uri`."""
+def _reading_tasks(files: DataFrame) -> int:
+    """How many tasks it takes to read the files whole, going by their `size_bytes` if listed."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.lit(USUAL_FILE_BYTES)
+    return (files.agg(F.sum(size)).first()[0] or 0) // BYTES_PER_TASK
+
+
+def _for_each_file(
+    files: DataFrame, work: Callable[[dict], dict], added: str, tasks: int = 0
+) -> DataFrame:
+    """Set the columns that `work` returns for each row; the rows name a file in `uri`."""
+    files = files.drop(*StructType.fromDDL(added).names)
     schema = StructType(files.schema.fields + StructType.fromDDL(added).fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -64,7 +76,7 @@ def _for_each_file(files: DataFrame, work: Callable[[dict], dict], added: str) -
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
     # The rows are tiny and the work is not, so the task count must not follow their size.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(tasks, files.sparkSession.sparkContext.defaultParallelism)
     return files.repartition(tasks, "uri").mapInArrow(run, schema)
 
 
@@ -81,7 +93,7 @@ def _hash(file: dict) -> dict:
 
 def with_hashes(files: DataFrame) -> DataFrame:
     """Add each file's `size_bytes` and `sha256`; both are null if the file is absent."""
-    return _for_each_file(files, _hash, "size_bytes bigint, sha256 string")
+    return _for_each_file(files, _hash, "size_bytes bigint, sha256 string", _reading_tasks(files))
 
 
 def _footer(file: dict) -> dict:
@@ -90,18 +102,26 @@ def _footer(file: dict) -> dict:
     groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
     codecs = {group.column(n).compression for group in groups for n in range(group.num_columns)}
     layout = ", ".join(f"{field.name} {field.type}" for field in footer.schema.to_arrow_schema())
-    return {"row_count": footer.num_rows, "codec": ",".join(sorted(codecs)), "layout": layout}
+    # Engines file their own notes under names with a dot or a colon.
+    entries = [
+        (name.decode(), value.decode(errors="replace"))
+        for name, value in (footer.metadata or {}).items()
+        if re.fullmatch(rb"\w+", name)
+    ]
+    codec = ",".join(sorted(codecs))
+    return {"row_count": footer.num_rows, "codec": codec, "layout": layout, "entries": entries}
 
 
 def with_footers(files: DataFrame) -> DataFrame:
-    """Add what each Parquet file says of itself: `row_count`, `codec` and column `layout`."""
-    return _for_each_file(files, _footer, "row_count bigint, codec string, layout string")
+    """Add what each Parquet footer says: `row_count`, `codec`, column `layout` and `entries`."""
+    added = "row_count bigint, codec string, layout string, entries map<string, string>"
+    return _for_each_file(files, _footer, added)
 
 
 def with_hashes_and_rows(files: DataFrame) -> DataFrame:
-    """Add each Parquet file's `row_count`, `size_bytes` and `sha256` in one visit."""
-    added = "row_count bigint, size_bytes bigint, sha256 string"
-    return _for_each_file(files, lambda file: _footer(file) | _hash(file), added)
+    """Add each Parquet file's `row_count`, `size_bytes`, `sha256` and `entries` in one visit."""
+    added = "row_count bigint, size_bytes bigint, sha256 string, entries map<string, string>"
+    return _for_each_file(files, lambda f: _footer(f) | _hash(f), added, _reading_tasks(files))
 
 
 def _copy(file: dict) -> dict:
@@ -112,5 +132,5 @@ def _copy(file: dict) -> dict:
 
 def copy_files(files: DataFrame) -> int:
     """Copy each `uri` to its `target_uri` byte for byte, and return the bytes copied."""
-    copied = _for_each_file(files.select("uri", "target_uri"), _copy, "copied_bytes bigint")
+    copied = _for_each_file(files, _copy, "copied_bytes bigint", _reading_tasks(files))
     return copied.agg(F.sum("copied_bytes")).first()[0] or 0

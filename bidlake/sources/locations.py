@@ -1,6 +1,6 @@
 """Folders and small documents on any file system that the session can reach.
 
-Only an `OwnFolder`, which this run made under a fresh random name, can be removed.
+Only an `OwnFolder`, which this run made itself, can be removed.
 """
 
 from __future__ import annotations
@@ -82,11 +82,27 @@ class Location:
     def file_size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def stamp(self) -> str:
+        """The time of change, files and bytes here. If it differs later, something was changed."""
+        content = self._fs.getContentSummary(self._path)
+        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{changed_at}|{content.getFileCount()}|{content.getLength()}"
+
     def subfolder_names(self) -> list[str]:
+        return self._names(folders=True)
+
+    def file_names(self) -> list[str]:
+        return self._names(folders=False)
+
+    def _names(self, folders: bool) -> list[str]:
         if not self.is_folder():
             return []
         entries = self._fs.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(each.getPath().getName() for each in entries if each.isDirectory() == folders)
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
@@ -128,7 +144,12 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this run made for its own use."""
+    """A folder that this run made, with all that is in it."""
+
+    @staticmethod
+    def written_at(place: Location) -> OwnFolder:
+        """For the caller that has itself just written the whole folder at this place."""
+        return OwnFolder(place.uri, place.spark, place._fs, place._path_class)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

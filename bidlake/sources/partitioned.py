@@ -1,10 +1,10 @@
-"""A Parquet table with one folder per label, whose partitions are replaced whole.
+"""A Parquet table with one folder per label, whose partitions are replaced whole or added to.
 
     <table>/<label_column>=<label>/   the partitions
     <table>/_staging/                 new partitions while they are written
     <table>/_pending.json             a change that is decided but not fully moved into place
     <table>/_changes/                 the changes that are done
-    <table>/_superseded/              replaced partitions, kept until their owner expires them
+    <table>/_superseded/              replaced partitions; see `retention` for when they go
 
 A change counts from the moment that `_pending.json` is written. If the job stops after that,
 readers here already see the new partitions, and the next writer finishes moving them. A table
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,32 +25,56 @@ from pyspark.sql.types import StructType
 
 from bidlake.session import report_frame
 from bidlake.sources.locations import Location
+from bidlake.sources.retention import own_partitions
 from bidlake.sources.writers import FileFormat, write_partitions
 
 _DATA_FILES = {"pathGlobFilter": "*.parquet"}
 
 
+def _move_files(source: Location, target: Location) -> None:
+    """Move a folder's data files, and let its JSON documents take the place of their namesakes."""
+    for name in source.file_names():
+        if name.endswith(".json"):
+            (target / name).write_json((source / name).read_json())
+        else:
+            (source / name).move_to(target / name)
+
+
 class PartitionedTable:
-    """Labels are text, and there are few enough of them to list: years, quarters or days."""
+    """Labels are text, and there are few enough of them to list: years, quarters or days.
 
-    def __init__(self, root: Location, label_column: str):
+    Folders are named after the label column, unless another tool used a `folder_key` of its own.
+    """
+
+    def __init__(self, root: Location, label_column: str, folder_key: str | None = None):
         self.spark = root.spark
         self.root = root
         self.label_column = label_column
+        self.folder_key = folder_key or label_column
         self._pending = root / "_pending.json"
+        self._superseded = root / "_superseded"
+
+    def _alike(self, root: Location) -> PartitionedTable:
+        return PartitionedTable(root, self.label_column, self.folder_key)
 
     def folder(self, label: str) -> Location:
-        return self.root / f"{self.label_column}={label}"
+        return self.root / f"{self.folder_key}={label}"
 
     def folders(self) -> dict[str, Location]:
         """Where each partition is to be read now, in label order."""
-        prefix = f"{self.label_column}="
+        return {label: places[0] for label, places in self._places().items()}
+
+    def _places(self) -> dict[str, list[Location]]:
+        """A label has a second place only while files are being added to it."""
+        prefix = f"{self.folder_key}="
         names = [name for name in self.root.subfolder_names() if name.startswith(prefix)]
-        found = {name.removeprefix(prefix): self.root / name for name in names}
+        found = {name.removeprefix(prefix): [self.root / name] for name in names}
         if change := self._pending.read_json():
-            staged = PartitionedTable(self.root / change["staged"], self.label_column).folders()
+            staged = self._alike(self.root / change["staged"]).folders()
             found = {label: found[label] for label in found.keys() - set(change["drop"])}
-            found |= {label: staged[label] for label in staged.keys() & set(change["install"])}
+            found |= {label: [staged[label]] for label in staged.keys() & set(change["install"])}
+            for label in change.get("extend", ()):
+                found[label].append(staged[label])
         return dict(sorted(found.items()))
 
     def labels(self) -> list[str]:
@@ -65,25 +90,35 @@ class PartitionedTable:
         """
         paths = self._paths(labels)
         columns = StructType.fromDDL(schema) if schema else self._merged_schema(paths)
-        columns.add(self.label_column, "string")
+        labelled = StructType(list(columns)).add(self.label_column, "string")
         if not paths:
-            return report_frame(self.spark, [], columns.toDDL())
-        scans = (
-            self.spark.read.schema(columns)
-            .options(**_DATA_FILES, **options, basePath=base)
-            .parquet(*folders)
-            for base, folders in paths.items()
-        )
-        return reduce(DataFrame.unionByName, scans)
+            return report_frame(self.spark, [], labelled.toDDL())
+
+        def scan(base: str) -> DataFrame:
+            reader = self.spark.read.options(**_DATA_FILES, **options)
+            if self.folder_key == self.label_column:
+                return reader.schema(labelled).option("basePath", base).parquet(*paths[base])
+            # Partition discovery would hide a column that is named like the folders.
+            rows = reader.schema(columns).parquet(*paths[base], recursiveFileLookup=True)
+            label = F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1)
+            return rows.withColumn(self.label_column, label)
+
+        return reduce(DataFrame.unionByName, map(scan, paths))
 
     def data_files(self, labels: Iterable[str] | None = None) -> DataFrame:
         """`label`, `file_name`, `uri` and `size_bytes` of each data file; none is opened."""
-        folders = [folder for group in self._paths(labels).values() for folder in group]
+        return self._files([folder for group in self._paths(labels).values() for folder in group])
+
+    def replaced_files(self) -> DataFrame:
+        """Like `data_files`, for the replaced partitions that are still stored."""
+        return self._files([str(self._superseded / n) for n in self._superseded.subfolder_names()])
+
+    def _files(self, folders: list[str]) -> DataFrame:
         if not folders:
             columns = "label string, file_name string, uri string, size_bytes bigint"
             return report_frame(self.spark, [], columns)
         reader = self.spark.read.format("binaryFile").options(**_DATA_FILES)
-        in_partition = f"/{self.label_column}=([^/]+)/([^/]+)$"
+        in_partition = f"/{self.folder_key}=([^/]+)/([^/]+)$"
         files = reader.load(folders, recursiveFileLookup="true").select(
             F.regexp_extract("path", in_partition, 1).alias("label"),
             F.regexp_extract("path", in_partition, 2).alias("file_name"),
@@ -94,12 +129,13 @@ class PartitionedTable:
 
     def _paths(self, labels: Iterable[str] | None) -> dict[str, list[str]]:
         """The paths to scan, under the folder from which their labels are read."""
-        folders = self.folders()
-        if folders and labels is None and not self._pending.exists():
+        places = self._places()
+        if places and labels is None and not self._pending.exists():
             return {str(self.root): [str(self.root)]}
         paths = defaultdict(list)
-        for label in folders if labels is None else sorted(folders.keys() & set(labels)):
-            paths[folders[label].uri.rpartition("/")[0]].append(folders[label].uri)
+        for label in places if labels is None else sorted(places.keys() & set(labels)):
+            for place in places[label]:
+                paths[place.uri.rpartition("/")[0]].append(place.uri)
         return paths
 
     def _merged_schema(self, paths: dict[str, list[str]]) -> StructType:
@@ -115,13 +151,15 @@ class PartitionedTable:
         self.finish_pending()
         workspace = (self.root / "_staging").new_folder("change")
         try:
-            yield PartitionedTable(workspace / "new", self.label_column)
+            yield self._alike(workspace / "new")
         finally:
             if not self._pending.read_json():
                 workspace.remove()
 
     def write(self, rows: DataFrame, file_format: FileFormat) -> None:
         """Write the first content of a table that does not exist yet."""
+        if self.folder_key != self.label_column:
+            raise ValueError(f"rows cannot be written into folders named '{self.folder_key}='")
         write_partitions(rows, self.root, self.label_column, file_format)
 
     def commit(
@@ -130,20 +168,41 @@ class PartitionedTable:
         install: Iterable[str],
         drop: Iterable[str] = (),
         name: str | None = None,
+        extend: Iterable[str] = (),
     ) -> None:
         """Put staged partitions in place and take others out, all or nothing.
 
-        A `name` lets `has_applied` recognise the change when it is offered a second time.
+        The staged files of the labels in `extend` join those that are there. A `name` lets
+        `has_applied` recognise the change when it is offered a second time.
         """
+        name, own = name or staged.root.parent.name, own_partitions(self.root)
+        present, extend = set(self.labels()), set(extend)
+        install, extend, drop = set(install) | extend - present, extend & present, set(drop)
+        ours = {label for label in install | extend | drop if own.holds(self.folder(label))}
         self._pending.write_json(
             {
-                "name": name or staged.root.parent.name,
+                "name": name,
                 "staged": staged.root.uri.removeprefix(f"{self.root}/"),
                 "install": sorted(install),
+                "extend": sorted(extend),
                 "drop": sorted(drop),
             }
         )
         self.finish_pending()
+        for label in ours - extend:
+            own.note_replaced(self._alike(self._superseded / name).folder(label))
+        for label in install | ours & extend:
+            own.note_written(self.folder(label))
+
+    def append(self, rows: DataFrame, file_format: FileFormat, name: str | None = None) -> None:
+        """Add rows in files of their own, all or nothing."""
+        with self.staging() as staged:
+            staged.write(rows, file_format)
+            self.commit(staged, (), name=name, extend=staged.labels())
+
+    def expire(self, retention: timedelta) -> None:
+        """Remove the partitions that this run wrote and replaced at least so long ago."""
+        own_partitions(self.root).expire(retention)
 
     def replace(
         self,
@@ -173,14 +232,16 @@ class PartitionedTable:
         """Carry out the decided change. Any step of it may have been done before."""
         if not (change := self._pending.read_json()):
             return
-        staged = PartitionedTable(self.root / change["staged"], self.label_column)
+        staged = self._alike(self.root / change["staged"])
         incoming = [label for label in change["install"] if staged.folder(label).exists()]
         outgoing = [self.folder(label) for label in incoming + change["drop"]]
-        superseded = self.root / "_superseded" / change["name"]
+        superseded = self._superseded / change["name"]
         for folder in filter(Location.exists, outgoing):
             superseded.make_folder()
             folder.move_to(superseded / folder.name)
         for label in incoming:
             staged.folder(label).move_to(self.folder(label))
+        for label in change.get("extend", ()):
+            _move_files(staged.folder(label), self.folder(label))
         (self.root / "_changes").make_folder()
         self._pending.move_to(self.root / "_changes" / f"{change['name']}.json")

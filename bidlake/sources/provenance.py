@@ -38,6 +38,16 @@ ENTRIES = (
 ROW_LIMIT = "row_limit"
 
 _SCRIPT = "plans/conversion.py"
+# Everything that decides a converted value.
+RULE_MODULES = (
+    _SCRIPT,
+    "plans/specs.py",
+    "functions/json_text.py",
+    "functions/numbers.py",
+    "functions/text.py",
+    "functions/times.py",
+    "operators/state_tagging.py",
+)
 
 
 def utc_now() -> str:
@@ -46,9 +56,9 @@ def utc_now() -> str:
 
 @cache
 def script_sha() -> str:
-    """The id that git gives the conversion plan's source file."""
-    source = (resources.files("bidlake") / _SCRIPT).read_bytes()
-    return hashlib.sha1(b"blob %d\0%b" % (len(source), source)).hexdigest()
+    """A hash of the source of all the `RULE_MODULES`."""
+    sources = ((resources.files("bidlake") / name).read_bytes() for name in RULE_MODULES)
+    return hashlib.sha1(b"\0".join(sources)).hexdigest()
 
 
 def run_entries(spark: SparkSession, zstd_level: int | None) -> dict[str, str]:
@@ -62,6 +72,20 @@ def run_entries(spark: SparkSession, zstd_level: int | None) -> dict[str, str]:
     }
 
 
+def combined(earlier: Mapping[str, str], later: Mapping[str, str]) -> dict[str, object]:
+    """The entries of a partition that holds the rows of two deliveries."""
+    timed = [entries for entries in (earlier, later) if entries["scraped_at_max"]]
+    differing = (n for n in ("source_db", "source_db_sha256") if earlier[n] != later[n])
+    return {
+        **earlier,
+        **later,
+        **dict.fromkeys(differing, UNKNOWN),
+        "row_count": int(earlier["row_count"]) + int(later["row_count"]),
+        "scraped_at_min": min((entries["scraped_at_min"] for entries in timed), default=""),
+        "scraped_at_max": max((entries["scraped_at_max"] for entries in timed), default=""),
+    }
+
+
 def check_names(entries: Mapping[str, object]) -> None:
     """Entry names become column names, so they are limited to letters, digits and '_'."""
     if refused := [name for name in entries if not re.fullmatch(r"\w+", name, re.ASCII)]:

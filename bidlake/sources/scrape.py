@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions.hashing import set_hash
 from bidlake.operators.state_tagging import StateDictionary
 from bidlake.plans.conversion import is_kept
 from bidlake.plans.specs import SOURCE_SCHEMAS
@@ -32,13 +33,29 @@ class Scrape:
         self.folder = Location.of(spark, folder)
         self.dictionary = StateDictionary(self._dictionary_tables)
 
-    def location(self, name: str) -> Location:
+    def _find(self, name: str) -> Location | None:
         for suffix in ("parquet", JSONL, CSV):
             if (candidate := self.folder / f"{name}.{suffix}").exists():
                 return candidate
         if (mount := self.folder.local_path) and (snapshot := find_snapshot(mount, name)):
             return self.folder / snapshot.name
-        raise FileNotFoundError(f"{self.folder} holds no table named {name}")
+        return None
+
+    def holds(self, name: str) -> bool:
+        return self._find(name) is not None
+
+    def location(self, name: str) -> Location:
+        if (location := self._find(name)) is None:
+            raise FileNotFoundError(f"{self.folder} holds no table named {name}")
+        return location
+
+    def stamp(self, name: str) -> str:
+        """A mark of the sizes and times of a table's files. While it stays, so do the rows."""
+        location = self.location(name)
+        if not location.is_folder():
+            return f"{location}|{location.stamp()}"
+        files = self.spark.read.format("binaryFile").load(str(location), recursiveFileLookup=True)
+        return files.agg(set_hash("path", "length", "modificationTime")).first()[0]
 
     def table(self, name: str) -> DataFrame:
         """Every raw row of a table."""

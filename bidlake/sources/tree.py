@@ -1,22 +1,39 @@
-"""The converted dataset: `<tree>/<table>/year_label=<label>/`, each folder with provenance."""
+"""The converted dataset: `<tree>/<table>/year_label=<label>/`, each folder with provenance.
+
+A downloaded tree may instead be in the published layout, `<table>/year=<label>/data.parquet`, with
+the provenance inside each file. It is read where it lies, but takes no new rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.errors import RowCountError
+from bidlake.errors import IncompleteTreeError, RowCountError
+from bidlake.functions.times import labels_of_years
 from bidlake.plans.specs import PERIOD_LABEL, TABLES, YEAR_LABEL, TableSpec
 from bidlake.session import concurrently
 from bidlake.sources import provenance
+from bidlake.sources.files import with_footers
 from bidlake.sources.locations import Location
 from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, FileFormat
 
+PUBLISHED_FOLDER_KEY = "year"
+
+
+@dataclass(frozen=True)
+class ConversionState:
+    """How a table's last conversion ended, and from what. `problem` says why rows are missing."""
+
+    problem: str | None = None
+    source_stamp: str | None = None
+    source_url: str | None = None
+
 
 @dataclass(frozen=True)
 class PartitionContent:
@@ -45,15 +62,59 @@ def measure(table: PartitionedTable, **read_options: str) -> dict[str, Partition
 class ConvertedTable(PartitionedTable):
     """One table of a tree."""
 
-    def __init__(self, tree: Location, spec: TableSpec, label_column: str = YEAR_LABEL):
-        super().__init__(tree / spec.name, label_column)
+    def __init__(
+        self,
+        tree: Location,
+        spec: TableSpec,
+        label_column: str = YEAR_LABEL,
+        folder_key: str | None = None,
+    ):
+        super().__init__(tree / spec.name, label_column, folder_key)
         self.spec = spec
+        self._state = self.root / "_conversion.json"
 
     @classmethod
     def open(cls, tree: Location, spec: TableSpec) -> ConvertedTable:
-        """The table as it is stored, be that by year or by quarter."""
-        by_quarter = cls(tree, spec, PERIOD_LABEL)
-        return by_quarter if by_quarter.labels() else cls(tree, spec)
+        """The table as it is stored: by year, by quarter, or in the published layout."""
+        layouts = (PERIOD_LABEL, None), (YEAR_LABEL, PUBLISHED_FOLDER_KEY)
+        tables = (cls(tree, spec, *layout) for layout in layouts)
+        return next((table for table in tables if table.labels()), cls(tree, spec))
+
+    @property
+    def is_published(self) -> bool:
+        return self.folder_key == PUBLISHED_FOLDER_KEY
+
+    def _places(self) -> dict[str, list[Location]]:
+        """A download may hold folders without any data file."""
+        return {
+            label: places
+            for label, places in super()._places().items()
+            if not self.is_published or any(n.endswith(".parquet") for n in places[0].file_names())
+        }
+
+    def state(self) -> ConversionState | None:
+        """None for a table that was copied or downloaded, and not converted here."""
+        if not self._state.exists():
+            return None
+        return ConversionState(**self._state.read_json() or {"problem": "its conversion stopped"})
+
+    def record(self, state: ConversionState) -> None:
+        self._state.write_json(asdict(state))
+
+    def exists(self) -> bool:
+        """Whether the table has partitions, or was converted and has none."""
+        return self._state.exists() or bool(self.labels())
+
+    def require_complete(self) -> None:
+        if (state := self.state()) and state.problem:
+            raise IncompleteTreeError(f"{self.root} is incomplete: {state.problem}")
+
+    def labels_of_years(self, first: int | None, last: int | None) -> list[str] | None:
+        """The labels that can hold these years; None, for all, if neither end is given."""
+        if first is None and last is None:
+            return None
+        years = labels_of_years(first, last)
+        return [label for label in self.labels() if label.partition("-q")[0] in years]
 
     def read_declared(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The converted columns by name, without the cost of looking at every file first."""
@@ -68,10 +129,13 @@ class ConvertedTable(PartitionedTable):
         return self.read(None if wanted == stored else wanted)
 
     def provenance(self) -> dict[str, dict[str, str]]:
-        """The stored entries of each label."""
-        folders = self.folders()
+        """The stored entries of each label; in the published layout, those of its first file."""
+        folders, inside = self.folders(), {}
         entries = concurrently(self.spark, provenance.read_provenance, folders.values())
-        return dict(zip(folders, entries))
+        if self.is_published:
+            files = with_footers(self.data_files().where("size_bytes > 0")).groupBy("label")
+            inside = dict(files.agg(F.min_by("entries", "file_name")).collect())
+        return {label: own or inside.get(label, {}) for label, own in zip(folders, entries)}
 
     def copy_provenance(self, labels: Iterable[str], target: PartitionedTable) -> None:
         """Give the same labels of another table this table's entries, unchanged."""
@@ -131,6 +195,19 @@ class ConvertedTable(PartitionedTable):
         concurrently(self.spark, describe, contents)
         return contents
 
+    def add_delivery(
+        self, rows: DataFrame, origin: Mapping[str, object], name: str | None = None
+    ) -> None:
+        """Append converted rows. A partition's provenance then covers its old and new rows."""
+        with self.staging() as staged:
+            contents = self.stage(staged, rows, FileFormat(), lambda _: origin)
+            for label in contents:
+                if earlier := provenance.read_provenance(self.folder(label)):
+                    later = provenance.read_provenance(staged.folder(label))
+                    both = provenance.combined(earlier, later)
+                    provenance.write_provenance(staged.folder(label), both)
+            self.commit(staged, (), name=name, extend=contents)
+
     def rewrite(self, row_changes: Mapping[str, int], rows: DataFrame) -> None:
         """Replace some partitions by `rows`, keeping the table's origin and its ZSTD level.
 
@@ -159,13 +236,34 @@ def open_tables(tree: Location, specs: Iterable[TableSpec] = TABLES) -> list[Con
     return [ConvertedTable.open(tree, spec) for spec in specs]
 
 
+def stored_tables(tree: Location, specs: Iterable[TableSpec] = TABLES) -> list[ConvertedTable]:
+    """Those tables that the tree really has. Having none is an error, not an empty answer."""
+    if tables := [table for table in open_tables(tree, specs) if table.exists()]:
+        return tables
+    raise FileNotFoundError(
+        f"{tree} has no data file of {', '.join(spec.name for spec in specs)} in a known layout,"
+        f" such as <table>/{YEAR_LABEL}=<label>/ or <table>/{PUBLISHED_FOLDER_KEY}=<label>/"
+    )
+
+
+def source_url(tables: Iterable[ConvertedTable]) -> str | None:
+    """Where the tables say that their source was published."""
+    for table in tables:
+        if (state := table.state()) and state.source_url:
+            return state.source_url
+        for entries in table.provenance().values():
+            if url := entries.get("source_url"):
+                return url
+    return None
+
+
 def tree_files(tables: Iterable[ConvertedTable]) -> DataFrame:
     """Each data file's `table_name`, `year_label`, `path` within the tree, `uri` and size."""
     listings = (
         table.data_files().selectExpr(
             f"'{table.spec.name}' AS table_name",
             "label AS year_label",
-            f"concat('{table.spec.name}/{table.label_column}=', label, '/', file_name) AS path",
+            f"concat('{table.spec.name}/{table.folder_key}=', label, '/', file_name) AS path",
             "uri",
             "size_bytes",
         )

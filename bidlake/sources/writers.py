@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from bidlake.functions.hashing import row_hash
+from bidlake.functions.hashing import row_checksum, row_hash
 from bidlake.functions.times import UNPARSED
 from bidlake.sources.files import new_file
 from bidlake.sources.locations import Location, file_writer
@@ -73,7 +74,8 @@ def write_partitions(
 ) -> None:
     """Write rows into the new `folder`, under `<label_column>=<label>`."""
     if file_format.order_by:
-        _write_repeatably(rows, folder, label_column, file_format)
+        ordered = _in_file_order(rows, label_column, file_format.order_by)
+        encode_files(ordered, folder, file_format.zstd_level).count()
         return
     writer = file_writer(gathered_by_label(rows, label_column)).partitionBy(label_column)
     writer.options(**file_format.options, maxRecordsPerFile=ROWS_PER_FILE).parquet(str(folder))
@@ -145,27 +147,30 @@ def _row_groups(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _write_repeatably(
-    rows: DataFrame, folder: Location, label_column: str, file_format: FileFormat
-) -> None:
-    """Let Spark shuffle and sort the rows, and encode each file with Arrow inside its task.
+def encode_files(rows: DataFrame, folder: Location, zstd_level: int | None) -> DataFrame:
+    """Encode each run of rows with one `file_name` into that file, with Arrow inside its task.
 
     Spark's own writer draws random file names, and at level 22 it sets up over half a gigabyte
-    of tables for every page, however small the page is.
+    of tables for every page, however small the page is. Nothing is shuffled. The files are written
+    when the result is read: their `file_name`, `rows`, and `checksum` as `row_checksum` gives it.
     """
-    root, level = str(folder), file_format.zstd_level
-    schema = to_arrow_schema(rows.drop(label_column).schema.toNullable())
-    options = {"compression": "zstd" if level else "none", "compression_level": level}
+    root, stored = str(folder), rows.drop("file_name")
+    schema = to_arrow_schema(stored.schema.toNullable())
+    options = {"compression": "zstd" if zstd_level else "none", "compression_level": zstd_level}
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, pieces in itertools.groupby(_pieces_by_file(batches), key=lambda pair: pair[0]):
+            count = checksum = 0
             with (
                 new_file(f"{root}/{name}") as stream,
                 pq.ParquetWriter(stream, schema, store_schema=False, **options) as writer,
             ):
                 for group in _row_groups(piece for _, piece in pieces):
-                    writer.write_table(group.cast(schema).combine_chunks())
-            yield pa.record_batch({"files": [1]})
-
-    ordered = _in_file_order(rows, label_column, file_format.order_by)
-    ordered.mapInArrow(write_files, "files bigint").count()
+                    writer.write_table(group.select(schema.names).cast(schema).combine_chunks())
+                    count += group.num_rows
+                    checksum += int(pc.sum(group["_checksum"]).as_py())
+            total = pa.array([checksum], pa.decimal128(28))
+            yield pa.record_batch({"file_name": [name], "rows": [count], "checksum": total})
+
+    summed = rows.withColumn("_checksum", row_checksum(stored.columns))
+    return summed.mapInArrow(write_files, "file_name string, rows bigint, checksum decimal(28)")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,18 +51,22 @@ def test_only_data_files_are_listed(table, tmp_path):
     assert sorted(table.read().collect()) == OLD
 
 
-@pytest.mark.parametrize("moves_before_stop", range(5))
-def test_a_change_stopped_at_any_move_is_seen_whole(spark, table, monkeypatch, moves_before_stop):
-    rows = frame(spark, [("x", "1"), ("y", "4")], COLUMNS)
-    move, allowed = Location.move_to, iter(range(moves_before_stop))
+def stop_after(moves: int, patch: pytest.MonkeyPatch) -> None:
+    move, allowed = Location.move_to, iter(range(moves))
 
     def move_until_stopped(source, target):
         if next(allowed, None) is None:
             raise KeyboardInterrupt
         move(source, target)
 
+    patch.setattr(Location, "move_to", move_until_stopped)
+
+
+@pytest.mark.parametrize("moves_before_stop", range(5))
+def test_a_change_stopped_at_any_move_is_seen_whole(spark, table, monkeypatch, moves_before_stop):
+    rows = frame(spark, [("x", "1"), ("y", "4")], COLUMNS)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Location, "move_to", move_until_stopped)
+        stop_after(moves_before_stop, patch)
         table.replace(["1", "2"], rows, FileFormat(), "v2")
     expected = [("c", "3"), ("x", "1"), ("y", "4")]
     assert sorted(table.read().collect()) == expected
@@ -69,6 +75,29 @@ def test_a_change_stopped_at_any_move_is_seen_whole(spark, table, monkeypatch, m
     assert sorted(table.read().collect()) == expected
 
 
+@pytest.mark.parametrize("moves_before_stop", range(4))
+def test_an_append_stopped_at_any_move_is_seen_whole(spark, table, monkeypatch, moves_before_stop):
+    new = [("x", "1"), ("y", "2"), ("z", "4")]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(moves_before_stop, patch)
+        table.append(frame(spark, new, COLUMNS), FileFormat(), "more")
+    assert sorted(table.read().collect()) == OLD + new
+    assert table.has_applied("more") and sorted(table.read().collect()) == OLD + new
+
+
+def test_only_this_runs_own_replaced_copies_expire(table, tmp_path):
+    def replaced() -> list[str]:
+        return sorted(row.label for row in table.replaced_files().collect())
+
+    shutil.copytree(tmp_path / "my table/label=1", tmp_path / "my table/label=found")
+    (tmp_path / "my table/label=2/notes.txt").write_text("added by somebody else")
+    table.drop(["1", "2", "found"])
+    table.expire(timedelta(hours=1))
+    assert replaced() == ["1", "2", "found"]
+    table.expire(timedelta(0))
+    assert replaced() == ["2", "found"] and table.read().collect() == [("c", "3")]
+
+
 def test_a_failed_write_changes_nothing_and_leaves_nothing(spark, table, tmp_path):
     failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS key", "'1' AS label")
     with pytest.raises(Exception, match="disk full"):
