@@ -1,83 +1,51 @@
-"""Which firm wins most of the tenders that a contact officer handles.
-
-Joining officers to winners through tenders would pair every officer of a tender with every one
-of its winners. For a framework tender with thousands of both, that is far more than the data.
-Such crowded tenders are set apart: officers who handle the same crowded tenders form a circle,
-and the circle's winners are counted once for all of them.
-"""
+"""Which firm wins most of the tenders that a contact officer handles."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.hashing import set_hash
+from bidlake.operators.circles import CROWD, meetings
 from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import union_all
-from bidlake.plans.records import Records
-from bidlake.sources.locations import PathLike
+from bidlake.plans.records import Records, Source
 from bidlake.sources.scratch import materialize
 
-CROWD = 16
-
-_OFFICER = ["buyer", "officer"]
-
-
-def _tender_parties(records: Records, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """The officers and the winners of each tender that has both, and whether it is `crowded`."""
-    parties = union_all(
-        [
-            records.notices("tender", *_OFFICER).dropna(),
-            records.wins("tender").select("tender", "winner").dropna(),
-        ]
-    )
-    parties = materialize(parties.distinct(), "tender-parties")
-    tenders = parties.groupBy("tender").agg(F.expr("least(count(officer), count(winner)) AS fewer"))
-    tenders = tenders.where("fewer > 0").select("tender", (F.col("fewer") > crowd).alias("crowded"))
-    parties = materialize(lookup(parties, tenders, ["tender"], "inner"), "awarded-parties")
-    return (
-        parties.where("officer IS NOT NULL").select("tender", "crowded", *_OFFICER),
-        parties.where("winner IS NOT NULL").select("tender", "crowded", "winner"),
-    )
-
 
 def _leader(tenders: str) -> Column:
-    return F.expr(f"min(struct(-({tenders}) AS lead, winner)) AS leader")
+    return F.expr(f"min(struct(-({tenders}) AS lead, other AS winner)) AS leader")
 
 
-def officer_winner_ties(spark: SparkSession, source_dir: PathLike, crowd: int = CROWD) -> DataFrame:
+def officer_winner_ties(spark: SparkSession, source_dir: Source, crowd: int = CROWD) -> DataFrame:
     """Each officer's awarded tenders and winners, and the firm that won most of those tenders.
 
-    `crowd` only chooses the plan: a tender with more officers and more winners than that is set
-    apart. The result is exact either way.
+    `crowd` only chooses the plan: a tender with more officers and more winners than that is not
+    expanded into their pairs where that can be avoided. The result is exact either way.
     """
-    officers, winners = _tender_parties(Records(spark, source_dir), crowd)
-    desks = officers.groupBy(*_OFFICER).agg(F.count("*").alias("awarded_tenders"))
-    members = officers.where("crowded").groupBy(*_OFFICER).agg(set_hash("tender").alias("circle"))
-
-    circle_tenders = lookup(officers.where("crowded"), members, _OFFICER, "inner")
-    circle_tenders = circle_tenders.select("circle", "tender").distinct()
-    circle_wins = lookup(winners.where("crowded"), circle_tenders, ["tender"], "inner")
-    circle_wins = circle_wins.groupBy("circle", "winner").agg(F.count("*").alias("in_circle"))
-    circles = circle_wins.groupBy("circle").agg(F.count("*").alias("winners"), _leader("in_circle"))
-
-    own_wins = lookup(
-        officers.where("NOT crowded"), winners.where("NOT crowded"), ["tender", "crowded"], "inner"
+    records = Records(spark, source_dir)
+    won = records.wins("tender").dropna().selectExpr("winner AS other", "tender AS group")
+    winners = materialize(won.distinct(), "tender-winners").withColumn("weight", F.lit(1))
+    handled = records.unfiltered.notices("tender", "buyer", "officer").dropna()
+    officers = handled.distinct().selectExpr("struct(buyer, officer) AS member", "tender AS group")
+    awarded = lookup(officers, winners.select("group").distinct(), ["group"], "left_semi")
+    officers = materialize(awarded, "tender-officers")
+
+    met = meetings(officers, winners, crowd)
+    desks = officers.groupBy("member").agg(F.count("*").alias("awarded_tenders"))
+    circles = met.of_circles.groupBy("circle").agg(
+        F.count("*").alias("winners"), _leader("in_circle")
     )
-    own_wins = own_wins.groupBy(*_OFFICER, "winner").agg(F.count("*").alias("own"))
-    own_wins = lookup(lookup(own_wins, members, _OFFICER), circle_wins, ["circle", "winner"])
-    beyond_circle = own_wins.groupBy(*_OFFICER).agg(
-        F.expr("count_if(in_circle IS NULL) AS winners"), _leader("own + coalesce(in_circle, 0)")
+    beyond_circle = met.of_members.groupBy("member").agg(
+        F.expr("count_if(in_circle = 0) AS winners"), _leader("own + in_circle")
     )
-
-    parts = union_all([desks, lookup(members, circles, ["circle"]), beyond_circle])
-    tallies = parts.groupBy(*_OFFICER).agg(
+    parts = union_all([desks, lookup(met.circles, circles, ["circle"]), beyond_circle])
+    tallies = parts.groupBy("member").agg(
         F.max("awarded_tenders").alias("awarded_tenders"),
         F.sum("winners").alias("winners"),
         F.min("leader").alias("leader"),
     )
     return tallies.selectExpr(
-        *_OFFICER,
+        "member.*",
         "awarded_tenders",
         "winners",
         "leader.winner AS top_winner",

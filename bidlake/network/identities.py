@@ -11,8 +11,7 @@ from bidlake.operators.graphs import connected_components
 from bidlake.operators.joins import lookup
 from bidlake.operators.near_names import one_slip_pairs
 from bidlake.operators.reuse import shared
-from bidlake.plans.records import Records
-from bidlake.sources.locations import PathLike
+from bidlake.plans.records import Records, Source
 from bidlake.sources.scratch import materialize
 
 # One slip in a shorter name too often gives another firm.
@@ -49,8 +48,10 @@ def core_name(winner: Column | str) -> Column:
     'M S K R ENGG PVT LTD' and 'KR ENGINEERING' both give 'KRENGINEERING'.
     """
     bare = F.regexp_replace(winner, " AND(?= )", "")
-    bare = F.regexp_replace(bare, rf"^(?:(?:{'|'.join(TITLES)}) ){{1,3}}", "")
-    bare = F.regexp_replace(bare, rf"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,4}}\z", "")
+    bare = F.regexp_replace(bare, rf"^(?:(?:{'|'.join(TITLES)}) )++", "")
+    # Read backwards, the end of the name is tried once and not from every word.
+    backwards = "|".join(form[::-1] for form in LEGAL_FORMS)
+    bare = F.reverse(F.regexp_replace(F.reverse(bare), f"^(?:(?:{backwards}) )++", ""))
     written_out = F.map_from_arrays(
         text_array(list(ABBREVIATIONS)), text_array(list(ABBREVIATIONS.values()))
     )
@@ -83,7 +84,7 @@ def _slips(ties: DataFrame, tie: str) -> DataFrame:
     )
 
 
-def similar_bidder_names(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def similar_bidder_names(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Pairs of winner names that one typing slip tells apart, and the buyers that used both."""
     wins = Records(spark, source_dir).wins("buyer")
     ties = wins.groupBy(F.col("winner").alias("name"), "buyer").agg(F.count("*").alias("awards"))
@@ -108,7 +109,7 @@ def _same_firm(ties: DataFrame) -> DataFrame:
     return confirmed.union(unplaced.agg(F.expr("min_by(neighbour, struct(-awards, neighbour))")))
 
 
-def resolve_bidder_identities(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def resolve_bidder_identities(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Give every spelling of a winner its `firm`, and the totals of that firm.
 
     Spellings are one firm if they have the same core name, or if their core names are one slip

@@ -1,9 +1,9 @@
-"""Circles of firms that keep winning together. Two firms that share two awards are partners.
+"""Firms that keep winning together. Two firms that share two awards are partners.
 
 Listing every pair of firms in every award would grow with the square of an award's size. Three
-exact reductions avoid that. Awards to the same firms are one *team*. Firms that sit in exactly the
-same teams are one *bloc*, and one node of the graph. And no bloc is paired within its largest
-one-off team, because partners always meet in some other team as well.
+exact reductions avoid that. Awards to the same firms are one *team*. A firm with a single joint
+award can have no partner and is left out. And the partners that large teams give are held once
+for all their firms, as `operators.circles` counts them, and are never written out as edges.
 """
 
 from __future__ import annotations
@@ -11,67 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.hashing import set_hash
-from bidlake.operators.graphs import degrees, k_core
+from bidlake.operators.circles import CROWD, meetings
+from bidlake.operators.graphs import Neighbours, k_core
 from bidlake.operators.joins import lookup
-from bidlake.plans.records import Records
-from bidlake.sources.locations import PathLike
+from bidlake.plans.records import Records, Source
 from bidlake.sources.scratch import materialize
 
 
 def _firm_seats(records: Records) -> DataFrame:
-    """One row per `winner` and `team`, with the team's `awards` and `team_size`."""
+    """One row per `winner` and `team`, with the team's `awards`."""
     joint = records.awards("winners").where("size(winners) > 1")
     teams = joint.groupBy("winners").agg(
-        F.count("*").alias("awards"),
-        F.expr("unhex(md5(array_join(winners, ','))) AS team"),
-        F.size("winners").alias("team_size"),
+        F.count("*").alias("awards"), F.expr("unhex(md5(array_join(winners, ','))) AS team")
     )
-    return teams.selectExpr("team", "awards", "team_size", "explode(winners) AS winner")
-
-
-def _firms(seats: DataFrame) -> DataFrame:
-    """Each `winner` with its `bloc`, its `joint_awards` and its `largest` one-off team."""
-    return seats.groupBy("winner").agg(
-        set_hash("team").alias("bloc"),
-        F.sum("awards").alias("joint_awards"),
-        F.expr("max_by(team, struct(team_size, team)) FILTER (WHERE awards = 1) AS largest"),
+    return teams.selectExpr("explode(winners) AS winner", "team", "awards")
+
+
+def _partners(seats: DataFrame, crowd: int) -> Neighbours:
+    members = seats.selectExpr("winner AS member", "team AS group")
+    others = seats.selectExpr("winner AS other", "team AS group", "awards AS weight")
+    met = meetings(members, others, crowd)
+    own = met.of_members.where("member <> other AND in_circle < 2 AND own + in_circle >= 2")
+    return Neighbours(
+        own=materialize(own.selectExpr("member AS node", "other AS neighbour"), "partners"),
+        circles=met.circles.withColumnRenamed("member", "node"),
+        shared=met.of_circles.where("in_circle >= 2").selectExpr("circle", "other AS neighbour"),
     )
 
 
-def _partnerships(seats: DataFrame) -> DataFrame:
-    """The edges between blocs of partners, and from each such bloc to itself.
+def joint_award_cores(
+    spark: SparkSession, source_dir: Source, k: int = 3, crowd: int = CROWD
+) -> DataFrame:
+    """The firms that are left when those with fewer than `k` partners are peeled off in turn.
 
-    `seats` has one row per bloc and team, with the number of the bloc's `firms`.
+    `crowd` only chooses the plan: teams up to that size are expanded into their pairs.
     """
-    active = seats.where("team IS DISTINCT FROM largest")
-    first, second = (
-        active.selectExpr(
-            "team", "awards", f"bloc AS {end}", f"firms AS {end}_firms", f"largest AS {end}_largest"
-        )
-        for end in "ab"
-    )
-    met = lookup(first, second, ["team", "awards"], "inner").where("a < b")
-    met = met.groupBy(*met.drop("team", "awards").columns).agg(F.sum("awards").alias("awards"))
-    for end, other in ("ab", "ba"):
-        seated = seats.selectExpr(f"bloc AS {end}", f"team AS {other}_largest", f"1 AS {end}_too")
-        met = lookup(met, seated, [end, f"{other}_largest"])
-    between = met.where("awards + coalesce(a_too, b_too, 0) > 1")
-    within = active.where("firms > 1").selectExpr("bloc AS a", "bloc AS b", "firms - 1", "0")
-    return between.selectExpr("a", "b", "b_firms AS to_a", "a_firms AS to_b").union(
-        within.distinct()
-    )
-
-
-def joint_award_cores(spark: SparkSession, source_dir: PathLike, k: int = 3) -> DataFrame:
-    """The firms that are left when those with fewer than `k` partners are peeled off in turn."""
     seats = materialize(_firm_seats(Records(spark, source_dir)), "firm-seats")
-    firms = _firms(seats)
-    seats = lookup(seats, firms, ["winner"], "inner").groupBy("bloc", "largest", "team", "awards")
-    seats = materialize(seats.agg(F.count("*").alias("firms")), "bloc-seats")
-    edges = materialize(_partnerships(seats), "partnerships")
-    core = degrees(k_core(edges, k)).toDF("bloc", "core_partners")
-    blocs = degrees(edges).toDF("bloc", "partners").join(core, "bloc")
-    return lookup(firms, blocs, ["bloc"], "inner").select(
-        "winner", "partners", "core_partners", "joint_awards"
-    )
+    firms = seats.groupBy("winner").agg(F.sum("awards").alias("joint_awards"))
+    repeaters = lookup(seats, firms.where("joint_awards > 1"), ["winner"], "left_semi")
+    core = k_core(_partners(materialize(repeaters, "repeated-seats"), crowd), k)
+    return core.toDF("winner", "partners", "core_partners").join(firms, "winner")

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from bidlake.operators.graphs import connected_components, link_by, page_rank
 from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import shared
-from bidlake.plans.records import Records
-from bidlake.sources.locations import PathLike
+from bidlake.plans.records import Records, Source
 from bidlake.sources.scratch import materialize
 
 # Anything shorter is a placeholder such as 'NA' or 'NOT GIVEN'.
 MIN_ADDRESS_LENGTH = 10
 
 
-def linked_bidder_groups(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def linked_bidder_groups(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Groups of firms that share addresses, directly or through others, and may only seem rivals.
 
     Only awards to a single firm count, since a joint award's address could be anyone's.
@@ -39,7 +38,7 @@ def linked_bidder_groups(spark: SparkSession, source_dir: PathLike) -> DataFrame
 
 
 def buyer_bidder_rank(
-    spark: SparkSession, source_dir: PathLike, steps: int = 10, damping: float = 0.85
+    spark: SparkSession, source_dir: Source, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """PageRank of buyers and firms, joined by their awards, to choose where an audit starts."""
     wins = Records(spark, source_dir).wins("buyer").dropna()

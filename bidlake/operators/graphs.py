@@ -9,6 +9,7 @@ on long chains.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.joins import lookup
-from bidlake.operators.reuse import shared
+from bidlake.operators.joins import lookup, lookup_known
+from bidlake.operators.reuse import shared, union_all
 from bidlake.sources.scratch import materialize, scratch_folder
 
 EDGES_PER_TASK = 250_000
@@ -125,45 +126,79 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(centres).withColumnRenamed("parent", "component")
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Each `node` with its `degree`. An edge (`a`, `b`) adds `to_a` and `to_b` to its ends."""
-    ends = edges.selectExpr("stack(2, a, to_a, b, to_b) AS (node, gain)")
-    return ends.groupBy("node").agg(F.sum("gain").alias("degree"))
+@dataclass(frozen=True)
+class Neighbours:
+    """An undirected graph in which many nodes may share one list of neighbours.
 
+    A clique of n nodes then takes 2n rows and not n squared. A node has each neighbour either as
+    its own or through its circle, and is passed over in its own circle's list.
 
-def _peel(edges: pa.Table, k: int) -> pa.Table:
-    """Drop the edges at hand whose ends fall below k. Drops elsewhere only lower degrees more."""
-    nodes, first, second = _number_nodes(edges)
-    degree = np.zeros(len(nodes), np.int64)
-    degree[first], degree[second] = edges["a_degree"], edges["b_degree"]
-    to_first, to_second = edges["to_a"].to_numpy(), edges["to_b"].to_numpy()
-    left = np.arange(edges.num_rows)
-    while (loose := np.minimum(degree[first[left]], degree[second[left]]) < k).any():
-        dropped, left = left[loose], left[~loose]
-        np.subtract.at(degree, first[dropped], to_first[dropped])
-        np.subtract.at(degree, second[dropped], to_second[dropped])
-    return edges.drop_columns(["a_degree", "b_degree"]).take(left)
+    Attributes:
+        own: `node` and `neighbour`.
+        circles: `node` and `circle`, for the nodes that have one.
+        shared: `circle` and `neighbour`.
+    """
 
+    own: DataFrame
+    circles: DataFrame
+    shared: DataFrame
+
+    def with_count(self, nodes: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Add the `count` of the entries in each node's lists: all, or those `among` some nodes."""
+        for key, lists in (("node", self.own), ("circle", self.shared)):
+            if among is not None:
+                lists = lookup(lists, among.toDF("neighbour"), ["neighbour"], "left_semi")
+            nodes = lookup_known(nodes, lists.groupBy(key).count().toDF(key, f"by_{key}"), [key])
+        count = F.zeroifnull("by_node") + F.zeroifnull("by_circle")
+        return nodes.withColumn("count", count).drop("by_node", "by_circle")
+
+    def degrees(self) -> DataFrame:
+        """Each `node` with its `circle` and its `degree`."""
+        nodes = union_all([self.own.select("node"), self.circles]).groupBy("node")
+        counted = self.with_count(nodes.agg(F.max("circle").alias("circle")))
+        listed = self.shared.selectExpr("neighbour AS node", "circle", "1 AS itself")
+        return lookup(counted, listed, ["node", "circle"]).selectExpr(
+            "node", "circle", "count - coalesce(itself, 0) AS degree"
+        )
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
-    """The edges among the largest set of nodes in which every node has a degree of `k` or more.
 
-    `edges` has the columns `a`, `b`, `to_a` and `to_b`, as for `degrees`. The last two are 1 in a
-    plain graph, and more where a node stands for several.
-    """
+def _peel(arcs: pa.Table, k: int) -> pa.RecordBatch:
+    """The nodes that the arcs at hand take below k. Losses elsewhere only lower degrees more."""
+    nodes, node, neighbour = _number_nodes(arcs)
+    degree = np.zeros(len(nodes), np.int64)
+    degree[node], degree[neighbour] = arcs["node_degree"], arcs["neighbour_degree"]
+    while (lost := degree[neighbour] < k).any():
+        np.subtract.at(degree, node[lost], 1)
+        node, neighbour = node[~lost], neighbour[~lost]
+    return pa.record_batch({"node": nodes.filter(degree < k)})
+
+
+def _doomed(graph: Neighbours, alive: DataFrame, k: int) -> DataFrame:
+    """The nodes below k, and those that tasks see follow them along chains of weak nodes."""
 
     def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield from _peel(chunk, k).to_batches()
+        return (_peel(chunk, k) for chunk in _chunks(batches))
+
+    weak, arcs = alive.where(F.col("live") < 3 * k).select("node", "live"), graph.own
+    for end in ("node", "neighbour"):
+        arcs = lookup(arcs, weak.toDF(end, f"{end}_degree"), [end], "inner")
+    below = weak.where(F.col("live") < k).select("node")
+    dealt = arcs.repartition(_task_count(graph.own), "node")
+    return below.union(dealt.mapInArrow(peel, below.schema)).distinct()
 
-    def step(current: DataFrame) -> DataFrame:
-        counts, annotated = degrees(current), current
-        for end in ("a", "b"):
-            annotated = lookup(annotated, counts.toDF(end, f"{end}_degree"), [end], "inner")
-        dealt = annotated.repartition(_task_count(current), "a", "b")
-        return dealt.mapInArrow(peel, current.schema)
 
-    return _until_settled(edges, step, lambda current: degrees(current).where(F.col("degree") < k))
+def k_core(graph: Neighbours, k: int) -> DataFrame:
+    """The largest set of nodes in which each has `k` neighbours or more.
+
+    Returns each such `node` with its `degree` in the whole graph and its `core_degree`. The lists
+    of neighbours are never rewritten: a step only lowers the counts around the nodes it removes.
+    """
+    alive = materialize(graph.degrees().withColumn("live", F.col("degree")), "nodes")
+    while not alive.where(F.col("live") < k).isEmpty():
+        doomed = materialize(_doomed(graph, alive, k), "removed")
+        rest = graph.with_count(alive.join(doomed, "node", "left_anti"), among=doomed)
+        alive = materialize(rest.withColumn("live", F.expr("live - count")).drop("count"), "nodes")
+    return alive.selectExpr("node", "degree", "live AS core_degree")
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -22,6 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def lookup_known(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which a null key matches nothing.
+
+    Rows with such a key are often the largest group of all, so they are spread by their content.
+    """
+    unknown = " OR ".join(f"{key} IS NULL" for key in keys)
+    slot = F.when(F.expr(unknown), F.hash(*rows.columns)).otherwise(F.hash(*keys))
+    known = table.dropna(subset=list(keys)).withColumn("_slot", F.hash(*keys))
+    return lookup(rows.withColumn("_slot", slot), known, [*keys, "_slot"]).drop("_slot")
+
+
 def latest_as_of(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str, event: str
 ) -> DataFrame:
@@ -35,4 +46,4 @@ def latest_as_of(
     daily = days.dropna(subset=[*keys, day]).groupBy(*keys, day).agg(F.max(event).alias(event))
     so_far = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     timeline = daily.withColumn(event, F.max(event).over(so_far)).where(f"{event} IS NOT NULL")
-    return lookup(rows, timeline, [*keys, day])
+    return lookup_known(rows, timeline, [*keys, day])

@@ -89,13 +89,11 @@ class StateDictionary:
         return lookup(words, needles, ["_word"], "inner").where(whole_words).drop("_word")
 
     def tag(self, rows: DataFrame, text: Column, column: str = "state") -> DataFrame:
-        """Set `column` to the state that `text` names, or to null."""
+        """Set `column` to the state that `text` names, or to null. Tag a stream batch by batch."""
         with self._compiling:
             ranked = self._inline_needles
         if ranked is not None:
             return rows.withColumn(column, _first_match(text, ranked))
-        if rows.isStreaming:
-            raise ValueError(f"a stream is tagged by at most {self._max_inline_entries} entries")
         rows = rows.withColumn("_form", normal_form(text))
         found = self.matches(rows.select("_form").distinct(), "_form")
         states = found.groupBy("_form").agg(F.min_by("state", "precedence").alias("_state"))

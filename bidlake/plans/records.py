@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from bidlake.functions.numbers import if_positive
 from bidlake.functions.text import empty_to_null, firm_names, normal_form, sole_firm_name
 from bidlake.functions.times import scrape_time, sound_day, sound_time, year_label
+from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import evaluated_once
 from bidlake.plans.conversion import convert_rows, raw_rows_where
 from bidlake.plans.specs import (
     AOC_DETAILS,
     AOC_TENDERS,
+    BACKLOG,
+    KEY,
     TENDER_DETAILS,
     TENDERS,
     YEAR_LABEL,
@@ -85,46 +89,130 @@ AWARD_LISTING_FACTS = {
 }
 
 
+def _facts(
+    read: Callable[..., DataFrame], facts: Mapping[str, Fact], names: Sequence[str]
+) -> DataFrame:
+    sources = dict.fromkeys(facts[name].source if name in facts else name for name in names)
+    values = [facts[name].value.alias(name) if name in facts else name for name in names]
+    return evaluated_once(read(*sources).select(*values))
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Part of a scrape or tree. Every analysis takes one in place of a plain folder.
+
+    A record is inside if its own state and year meet the filters that are given; a null meets
+    none. A notice has its own sector, and any other record the least one among all notices of its
+    tender. `allow_incomplete` admits trial output and tables whose conversion failed in part.
+    """
+
+    folder: PathLike
+    state: str | None = None
+    first_year: int | None = None
+    last_year: int | None = None
+    sector: str | None = None
+    sector_column: str = "product_category"
+    allow_incomplete: bool = False
+
+    @property
+    def filters(self) -> list[tuple[str, Column]]:
+        """Each condition on a record's own state and year, after the column that it needs."""
+        conditions = (
+            (self.state, "state", operator.eq),
+            (self.first_year, "year", operator.ge),
+            (self.last_year, "year", operator.le),
+        )
+        return [(c, meets(F.col(c), value)) for value, c, meets in conditions if value is not None]
+
+
+Source = PathLike | Scope
+
+
 class Records:
     """The kept records in a folder that holds either a raw scrape or a converted tree.
 
-    From a tree only the needed flat columns are read. From a scrape they are converted on the
-    fly. The methods take the names of the wanted facts, or of any converted columns.
+    From a tree only the needed flat columns and years are read. From a scrape they are converted
+    on the fly. The methods take the names of the wanted facts, or of any converted columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike):
-        self._folder = Location.of(spark, folder)
+    def __init__(self, spark: SparkSession, source: Source):
+        self._scope = source if isinstance(source, Scope) else Scope(source)
+        self._folder = Location.of(spark, self._scope.folder)
         self._scrape = Scrape(spark, self._folder)
 
+    @property
+    def unfiltered(self) -> Records:
+        """All records. A report looks things up in these, so its links may leave the scope."""
+        whole = Scope(self._scope.folder, allow_incomplete=self._scope.allow_incomplete)
+        return self if whole == self._scope else Records(self._folder.spark, whole)
+
+    def is_stored(self, spec: TableSpec) -> bool:
+        """Whether the table is there in converted form."""
+        return ConvertedTable.open(self._folder, spec).exists()
+
     def converted(self, spec: TableSpec, *columns: str) -> DataFrame:
         """The named converted columns, or all of them and the year label."""
-        stored = ConvertedTable.open(self._folder, spec)
-        if stored.labels():
-            rows = stored.read_declared()
-            if stored.label_column != YEAR_LABEL:
-                rows = rows.withColumn(YEAR_LABEL, year_label(F.col("year")))
-            return rows.select(*columns or (*spec.columns, YEAR_LABEL))
-        raw = self._scrape.for_parsing(spec.name)
-        return convert_rows(raw, spec, self._scrape.dictionary, columns)
+        stored, scope = ConvertedTable.open(self._folder, spec), self._scope
+        if not stored.exists():
+            return self._from_raw(self._scrape.for_parsing(spec.name), spec, columns)
+        if not scope.allow_incomplete:
+            stored.require_complete()
+        rows = stored.read_declared(stored.labels_of_years(scope.first_year, scope.last_year))
+        if stored.label_column != YEAR_LABEL:
+            rows = rows.withColumn(YEAR_LABEL, year_label(F.col("year")))
+        return self._inside(rows, spec).select(*columns or (*spec.columns, YEAR_LABEL))
 
     def matching(self, spec: TableSpec, tested: str, condition: Column, *columns: str) -> DataFrame:
         """Like `converted`, for only the rows that meet a condition on the column `tested`."""
-        if ConvertedTable.open(self._folder, spec).labels():
+        if self.is_stored(spec):
             return self.converted(spec).where(condition).select(*columns or "*")
         raw = raw_rows_where(self._scrape.for_parsing(spec.name), spec, tested, condition)
-        return convert_rows(raw, spec, self._scrape.dictionary, columns)
+        return self._from_raw(raw, spec, columns)
+
+    def _from_raw(self, raw: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
+        columns = columns or (*spec.columns, YEAR_LABEL)
+        tested = [name for name, _ in self._scope.filters]
+        if self._scope.sector is not None:
+            tested.append(self._scope.sector_column if spec is TENDER_DETAILS else "tender_id")
+        if not tested:
+            return convert_rows(raw, spec, self._scrape.dictionary, columns)
+        rows = convert_rows(raw, spec, self._scrape.dictionary, sorted({*columns, *tested}))
+        return self._inside(evaluated_once(rows), spec).select(*columns)
+
+    def _inside(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        scope = self._scope
+        for _, condition in scope.filters:
+            rows = rows.where(condition)
+        if scope.sector is None:
+            return rows
+        sector = empty_to_null(scope.sector_column)
+        if spec is TENDER_DETAILS:
+            return rows.where(sector == scope.sector)
+        notices = self.unfiltered.notices("tender", scope.sector_column).dropna()
+        sectors = notices.groupBy("tender").agg(F.min(sector).alias("sector"))
+        tenders = sectors.where(F.col("sector") == scope.sector).selectExpr("tender AS tender_id")
+        return lookup(rows.where("tender_id <> ''"), tenders, ["tender_id"], "left_semi")
+
+    def pooled_awards(self, *names: str) -> DataFrame:
+        """The awards, and the backlog's pages if the folder has any, each with its `table_name`."""
+        awards = self.awards(*names).withColumn("table_name", F.lit(AOC_DETAILS.name))
+        if not self._scrape.holds(BACKLOG):
+            return awards
+        pages = self._scrape.table(BACKLOG).withColumn(KEY, F.col("page_no").cast("string"))
+        backlog = _facts(lambda *c: self._from_raw(pages, AOC_DETAILS, c), AWARD_FACTS, names)
+        return awards.unionByName(backlog.withColumn("table_name", F.lit(BACKLOG)))
 
     def awards(self, *names: str) -> DataFrame:
-        return self._facts(AOC_DETAILS, AWARD_FACTS, names)
+        return _facts(partial(self.converted, AOC_DETAILS), AWARD_FACTS, names)
 
     def notices(self, *names: str) -> DataFrame:
-        return self._facts(TENDER_DETAILS, NOTICE_FACTS, names)
+        return _facts(partial(self.converted, TENDER_DETAILS), NOTICE_FACTS, names)
 
     def tender_listings(self, *names: str) -> DataFrame:
-        return self._facts(TENDERS, TENDER_LISTING_FACTS, names)
+        return _facts(partial(self.converted, TENDERS), TENDER_LISTING_FACTS, names)
 
     def award_listings(self, *names: str) -> DataFrame:
-        return self._facts(AOC_TENDERS, AWARD_LISTING_FACTS, names)
+        return _facts(partial(self.converted, AOC_TENDERS), AWARD_LISTING_FACTS, names)
 
     def wins(self, *names: str) -> DataFrame:
         """One row per award and `winner`, with the award's `winner_count`.
@@ -134,10 +222,3 @@ class Records:
         return self.awards(*names, "winners").selectExpr(
             *names, "size(winners) AS winner_count", "posexplode(winners) AS (winner_no, winner)"
         )
-
-    def _facts(
-        self, spec: TableSpec, facts: Mapping[str, Fact], names: tuple[str, ...]
-    ) -> DataFrame:
-        sources = dict.fromkeys(facts[name].source if name in facts else name for name in names)
-        values = [facts[name].value.alias(name) if name in facts else name for name in names]
-        return evaluated_once(self.converted(spec, *sources).select(*values))

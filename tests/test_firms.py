@@ -5,9 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from bidlake.network.identities import resolve_bidder_identities
+from bidlake.network.identities import core_name, resolve_bidder_identities
 from bidlake.network.joint_awards import joint_award_cores
-from tests.builders import award, write_scrape
+from tests.builders import award, frame, write_scrape
 from tests.compare import assert_matches_sql
 
 MILL, QUAY = "12 Mill Lane, Zeo", "4 Old Quay, Olvane"
@@ -52,6 +52,12 @@ def test_spellings_of_one_firm_merge_and_neighbours_do_not(spark, tmp_path):
     }
 
 
+def test_any_number_of_titles_and_legal_forms_is_stripped(spark):
+    names = zip(["THE M S MESSRS SHRI MR TEVA AND SONS CO PVT LTD INC LLP", "THE CO LTD", "TESCO"])
+    cores = frame(spark, names, "name string").select(core_name("name"))
+    assert cores.collect() == [("TEVA",), ("CO",), ("TESCO",)]
+
+
 def test_a_huge_joint_award_still_counts_towards_partnerships(spark, tmp_path):
     luck, firms = random.Random(12), [f"Firm {n}" for n in range(400)]
     teams = [firms, *(luck.sample(firms[:30], luck.randint(2, 5)) for _ in range(25))]
@@ -66,3 +72,16 @@ def test_a_huge_team_that_wins_twice_is_not_expanded_into_pairs(spark, tmp_path)
     pages = [award(f"k{n}", selected_bidders=team) for n, team in enumerate(teams)]
     core = joint_award_cores(spark, write_scrape(tmp_path, aoc_details=pages)).collect()
     assert Counter(row[1:] for row in core) == {(29_999, 29_999, 2): 29_999, (30_000, 29_999, 4): 1}
+
+
+def test_side_awards_do_not_break_up_a_huge_team(spark, tmp_path):
+    firms = [f"Firm {n}" for n in range(20_000)]
+    teams = [",".join(firms)] * 2 + [f"{firm}, Helper of {firm}" for firm in firms] * 2
+    pages = [award(f"k{n}", selected_bidders=team) for n, team in enumerate(teams)]
+    core = joint_award_cores(spark, write_scrape(tmp_path, aoc_details=pages)).collect()
+    assert Counter(row[1:] for row in core) == {(20_000, 19_999, 4): 20_000}
+
+
+def test_counting_every_team_through_circles_changes_nothing(spark, awkward_scrape):
+    core = joint_award_cores(spark, awkward_scrape, crowd=0)
+    assert_matches_sql(core, joint_award_cores, awkward_scrape)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from bidlake.operators import graphs
-from bidlake.operators.graphs import connected_components, k_core, page_rank
+from bidlake.operators.graphs import Neighbours, connected_components, k_core, page_rank
 from tests.builders import frame
 
 
@@ -42,8 +42,12 @@ def test_the_core_is_what_peeling_leaves(spark, monkeypatch, k):
     while size != len(expected):
         size, degree = len(expected), Counter(itertools.chain(*expected))
         expected = [(a, b) for a, b in expected if min(degree[a], degree[b]) >= k]
-    graph = frame(spark, edges, "a int, b int").selectExpr("*", "1 AS to_a", "1 AS to_b")
-    assert sorted(k_core(graph, k).select("a", "b").collect()) == sorted(expected)
+    own = [arc for a, b in [*strip, *scattered] for arc in ((a, b), (b, a))]
+    members = frame(spark, [(node, "clique") for node in range(5)], "node int, circle string")
+    shared = members.withColumnRenamed("node", "neighbour")
+    graph = Neighbours(frame(spark, own, "node int, neighbour int"), members, shared)
+    whole = Counter(itertools.chain(*edges))
+    assert sorted(k_core(graph, k).collect()) == sorted((n, whole[n], degree[n]) for n in degree)
 
 
 def test_page_rank_equals_the_plain_iteration(spark):

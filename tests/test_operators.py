@@ -10,8 +10,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from bidlake.operators.circles import meetings
 from bidlake.operators.digests import compare_partitions, content_digest
-from bidlake.operators.joins import latest_as_of, lookup
+from bidlake.operators.joins import latest_as_of, lookup, lookup_known
 from bidlake.operators.near_names import one_slip_pairs
 from bidlake.operators.ordering import OrderedGroups, exact_medians
 from bidlake.operators.sampling import least_draws
@@ -126,6 +127,35 @@ def test_slip_pairs_are_all_pairs_one_edit_apart(spark):
     assert sorted(one_slip_pairs(left, "one", right, "other").collect()) == sorted(expected)
 
 
+def test_a_slip_is_found_in_names_of_any_length(spark):
+    name = "".join(random.Random(5).choices("ABC ", k=300_000))
+    left = frame(spark, [(name,)], "one string")
+    right = frame(spark, [(name[:77] + name[78:],), (f"XX{name}",)], "other string")
+    assert one_slip_pairs(left, "one", right, "other").collect() == [(name, name[:77] + name[78:])]
+
+
+@pytest.mark.parametrize("size", [400, 1600])
+def test_meetings_in_crowded_groups_take_rows_in_proportion(spark, size):
+    def seats(name: str):
+        groups = "explode(array(-1, IF(id > 0, -2, -3), id DIV 20)) AS group"
+        return spark.range(size).selectExpr(f"id AS {name}", groups)
+
+    met = meetings(seats("member"), seats("other").withColumn("weight", F.lit(1)))
+    assert met.of_circles.count() + met.of_members.count() <= 23 * size
+    in_circle = met.circles.where("member = 1").join(met.of_circles, "circle")
+    weights = dict(in_circle.select("other", "in_circle").collect())
+    weights |= met.of_members.where("member = 1").selectExpr("other", "own + in_circle").collect()
+    assert weights == {other: 3 if 0 < other < 20 else 2 for other in range(size)}
+
+
+def test_null_keys_that_match_nothing_are_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(400).selectExpr("id", "IF(id = 0, 'a', NULL) AS key")
+    found = lookup_known(rows, frame(spark, [("a", 1), (None, 2)], "key string, n int"), ["key"])
+    assert dict(found.groupBy("n").count().collect()) == {1: 1, None: 399}
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_a_digest_ignores_order_but_no_change(spark):
     base = [("a", 1), ("b", None), ("b", None)]
     versions = {
