@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.operators.joins import lookup
+from bidlake.operators.joins import lookup, lookup_known
 from bidlake.operators.ordering import MEDIAN, OrderedGroups, bounded_histogram, value_at
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY
-from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
 
 # A buyer is taken to have this many further awards to other firms, so that a firm that won two
@@ -39,7 +38,7 @@ def _awards_in_context(records: Records) -> DataFrame:
     magnitude = F.expr("try_cast(floor(4 * log2(value)) AS INT)")
     awards = materialize(awards.withColumn("magnitude", magnitude), "awards")
 
-    notices = records.notices("tender", "published_day", "bids_end_at").where("tender IS NOT NULL")
+    notices = records.unfiltered.notices("tender", "published_day", "bids_end_at")
     tenders = notices.groupBy("tender").agg(
         F.min("published_day").alias("published_day"),
         F.max("bids_end_at").cast("date").alias("bids_end_day"),
@@ -51,8 +50,8 @@ def _awards_in_context(records: Records) -> DataFrame:
     buyers = dealings.groupBy("buyer").agg(F.count("*").alias("buyer_awards"))
     firms = dealings.groupBy("buyer", "sole_winner").agg(F.count("*").alias("firm_awards"))
 
-    awards = lookup(lookup(awards, tenders, ["tender"]), usual, ["buyer"])
-    return lookup(awards, lookup(firms, buyers, ["buyer"]), ["buyer", "sole_winner"])
+    awards = lookup_known(lookup_known(awards, tenders, ["tender"]), usual, ["buyer"])
+    return lookup_known(awards, lookup(firms, buyers, ["buyer"]), ["buyer", "sole_winner"])
 
 
 def _with_surprises(awards: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _with_surprises(awards: DataFrame) -> DataFrame:
     return awards.fillna(0.0, [f"{trait}_surprise" for trait in TRAITS])
 
 
-def award_anomaly_ranking(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def award_anomaly_ranking(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Every award with its score, its rank from 1, each trait's surprise and the largest one."""
     shown = (KEY, "buyer", "sole_winner", "contract_day", "value AS award_value", "bids")
     traits = (f"bigint({rule}) AS {trait}" for trait, rule in TRAITS.items())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.text import normal_form
 from bidlake.models.token_model import TEST, TRAIN, TokenModel, split_name, tag_tokens, word_tokens
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize, output_location
@@ -19,7 +19,6 @@ log = logging.getLogger(__name__)
 
 # A word has to be seen in about this many awards before half of its effect is believed.
 PRIOR_AWARDS = 20
-MAX_PERIOD_DAYS = 3650
 # A value with several hundred digits reads as infinity; its logarithm is held below this.
 MAX_LOG_VALUE = 700
 
@@ -28,7 +27,7 @@ def _period_tokens() -> Column:
     """A token for each third of a doubling that the period reaches, so near periods share most."""
     steps = "sequence(0, int(3 * log2(completion_period_days)))"
     return F.expr(
-        f"IF(completion_period_days BETWEEN 1 AND {MAX_PERIOD_DAYS},"
+        "IF(completion_period_days > 0,"
         f" transform({steps}, step -> 'period>' || step), array_repeat('period', 8))"
     )
 
@@ -84,7 +83,7 @@ def _within(value: Column, low: float, high: float) -> Column:
 
 
 def estimate_contract_value(
-    spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
+    spark: SparkSession, source_dir: Source, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `ContractValueModel`, and give every valued award its expected value."""
     awards = Records(spark, source_dir).awards(KEY, "value", *ContractValueModel.inputs)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.session import concurrently
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
@@ -35,7 +35,7 @@ def _buying_habits(records: Records, min_awards: int) -> DataFrame:
 
 def cluster_buyers(
     spark: SparkSession,
-    source_dir: PathLike,
+    source_dir: Source,
     clusters_path: PathLike | None = None,
     clusters: int = 4,
     min_awards: int = 5,

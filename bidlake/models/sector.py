@@ -3,50 +3,92 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidlake.functions.json_text import text_array
-from bidlake.models.token_model import TEST, TRAIN, TokenModel, split_name, word_tokens
+from bidlake.models.token_model import TEST, TRAIN, read_card, split_name, word_tokens, write_card
+from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import union_all
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import AOC_DETAILS, KEY, TENDER_DETAILS
-from bidlake.sources.locations import PathLike
+from bidlake.sources.locations import Location, PathLike, file_writer
 from bidlake.sources.scratch import materialize, output_location
 
 log = logging.getLogger(__name__)
 
-# Sectors are free text. The model answers with one of the most frequent, which bounds its size.
-MAX_SECTORS = 200
+# Each sector is credited with this many more words, spread as in all the titles together.
+PRIOR_WORDS = 200
 
 
-class SectorModel(TokenModel):
-    """Naive Bayes over the words of a row's `text`. Training takes one pass."""
+@dataclass(frozen=True)
+class SectorModel:
+    """Naive Bayes over the words of a row's `text`.
 
-    model_class = NaiveBayesModel
-    inputs = ("text",)
-    hash_slots = 1 << 14
+    Sectors are free text, so there may be any number of them. The model is therefore a table with
+    a row per `word` and `sector` that were seen together, and it is applied by a join.
+    """
 
-    @staticmethod
-    def tokens() -> Column:
-        return word_tokens("text")
+    weights: DataFrame
+    card: dict
 
     @classmethod
     def train(cls, rows: DataFrame) -> SectorModel:
-        """Learn from rows with a `text` and a `sector`."""
-        frequent = rows.groupBy("sector").count().orderBy(F.desc("count"), "sector")
-        sizes = dict(frequent.limit(MAX_SECTORS).collect())
-        sectors = list(sizes)
-        label = F.array_position(text_array(sectors), F.col("sector")) - 1
-        labelled = rows.withColumn("label", label).where("label >= 0")
-        return cls._fit(NaiveBayes(smoothing=0.05), labelled, sum(sizes.values()), sectors=sectors)
+        """Learn from all rows with a `text` and a `sector`."""
+        rows = rows.select("sector", word_tokens("text").alias("words"))
+        sectors = rows.groupBy("sector").agg(
+            F.count("*").alias("rows"), F.sum(F.size("words")).alias("size")
+        )
+        train_rows, all_words, commonest = sectors.selectExpr(
+            "sum(rows)", "sum(size)", "min_by(sector, struct(-rows, sector))"
+        ).first()
+        uses = rows.select("sector", F.explode("words").alias("word")).groupBy("word", "sector")
+        uses = uses.agg(F.count("*").alias("uses"))
+        words = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
+        weights = lookup(lookup(uses, words, ["word"]), sectors, ["sector"]).selectExpr(
+            "word",
+            "sector",
+            "uses / all_uses AS share",
+            f"log1p(uses / all_uses * {all_words or 0} / {PRIOR_WORDS}) AS evidence",
+            f"log1p(size / {PRIOR_WORDS}) AS cost_per_word",
+            "ln(rows) AS prior",
+        )
+        card = {"train_rows": train_rows or 0, "commonest_sector": commonest}
+        return cls(materialize(weights, "sector-weights"), card)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace each row's `text` by its `predicted_sector`."""
-        sector = F.get(text_array(self.card["sectors"]), F.col("prediction").cast("int"))
-        return self._predict(rows, "predicted_sector", sector, F.lit(None).cast("string"))
+        """Replace each row's `text` by its `predicted_sector`. Each set of words is judged once.
+
+        Unknown words are passed over, and a text without known ones gets the commonest sector.
+        """
+        worded = rows.withColumn("words", F.sort_array(word_tokens("text")))
+        worded = worded.withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
+        wordings = worded.select("wording", "words").distinct()
+        words = wordings.select("wording", F.explode("words").alias("word"))
+        known_words = F.round(F.sum("share").over(Window.partitionBy("wording")))
+        best = (
+            lookup(words, self.weights, ["word"], "inner")
+            .groupBy("wording", "sector", "prior", "cost_per_word")
+            .agg(F.sum("evidence").alias("evidence"), F.sum("share").alias("share"))
+            .withColumn("cost", known_words * F.col("cost_per_word") - F.expr("prior + evidence"))
+            .groupBy("wording")
+            .agg(F.expr("min(struct(cost, sector)).sector AS best_sector"))
+        )
+        predicted = F.coalesce("best_sector", F.lit(self.card["commonest_sector"]))
+        scored = lookup(worded, best, ["wording"])
+        return scored.select(*rows.drop("text").columns, predicted.alias("predicted_sector"))
+
+    def save(self, folder: Location, **test_figures: float | None) -> None:
+        """Store the model in a new folder, with its figures on held-out rows in its card."""
+        file_writer(self.weights).parquet(str(folder / "weights"))
+        write_card(folder, self.card | test_figures)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> SectorModel:
+        folder = Location.of(spark, path)
+        card = read_card(folder)
+        return cls(spark.read.parquet(str(folder / "weights")), card)
 
 
 def _texts(records: Records) -> DataFrame:
@@ -62,12 +104,12 @@ def _texts(records: Records) -> DataFrame:
 
 
 def predict_sector(
-    spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
+    spark: SparkSession, source_dir: Source, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `SectorModel`, and predict for every notice and award that has a text."""
-    texts = materialize(SectorModel.encode(_texts(Records(spark, source_dir))), "texts")
+    texts = materialize(_texts(Records(spark, source_dir)), "texts")
     model = SectorModel.train(texts.where(TRAIN))
-    scored = model.score(texts)
+    scored = materialize(model.score(texts), "sectors")
     (accuracy,) = scored.where(TEST).selectExpr("avg(int(predicted_sector <=> sector))").first()
     log.info("sector accuracy on held-out notices: %s", accuracy)
     model.save(output_location(spark, model_path, "sector-model"), test_accuracy=accuracy)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.text import normal_form
 from bidlake.models.token_model import TEST, TRAIN, TokenModel, split_name, tag_tokens, word_tokens
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize, output_location
@@ -64,7 +64,7 @@ def _area_under_roc(scored: DataFrame) -> float | None:
 
 
 def predict_single_bid(
-    spark: SparkSession, source_dir: PathLike, model_path: PathLike | None = None
+    spark: SparkSession, source_dir: Source, model_path: PathLike | None = None
 ) -> DataFrame:
     """Train and store a `SingleBidModel`, and give every award with a number of bids its risk."""
     awards = Records(spark, source_dir).awards(KEY, "bids", *SingleBidModel.inputs)

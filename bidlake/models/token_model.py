@@ -42,6 +42,16 @@ def tag_tokens(name: str, value: Column, weight: int) -> Column:
     return F.array_repeat(F.concat_ws("=", F.lit(name), value), weight)
 
 
+def write_card(folder: Location, card: dict) -> None:
+    (folder / "card.json").write_json(card)
+
+
+def read_card(folder: Location) -> dict:
+    if (card := (folder / "card.json").read_json()) is None:
+        raise FileNotFoundError(f"there is no model at {folder}")
+    return card
+
+
 @dataclass(frozen=True)
 class TokenModel(ABC):
     """Subclasses say which tokens a row has. `fitted` is None if there was nothing to learn."""
@@ -87,12 +97,11 @@ class TokenModel(ABC):
         """Store the model in a new folder, with its figures on held-out rows in `card.json`."""
         if self.fitted is not None:
             self.fitted.save(str(folder / "fitted"))
-        (folder / "card.json").write_json(self.card | test_figures)
+        write_card(folder, self.card | test_figures)
 
     @classmethod
     def load(cls, spark: SparkSession, path: PathLike) -> Self:
         folder = Location.of(spark, path)
-        if (card := (folder / "card.json").read_json()) is None:
-            raise FileNotFoundError(f"there is no model at {folder}")
+        card = read_card(folder)
         fitted = cls.model_class.load(str(folder / "fitted")) if card["train_rows"] else None
         return cls(fitted, card)

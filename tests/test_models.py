@@ -32,12 +32,22 @@ def test_sectors_are_right_for_most_held_out_notices(spark, sample_scrape, tmp_p
     assert card(tmp_path)["test_accuracy"] == pytest.approx(accuracy)
     assert set(rows.predicted_sector) <= set(train.sector)
 
-    texts = frame(spark, zip(["Repair of roof slab", " REPAIR of roof-slab!", "42"]), "text string")
-    first, respelled, wordless = SectorModel.load(spark, tmp_path).score(texts).collect()
+    titles = enumerate(["Repair of roof slab", " REPAIR of roof-slab!", "42"])
+    texts = frame(spark, titles, "n int, text string")
+    first, respelled, wordless = sorted(SectorModel.load(spark, tmp_path).score(texts).collect())
     assert first.predicted_sector == respelled.predicted_sector == "Civil Works"
     assert wordless.predicted_sector in set(train.sector)
 
 
+def test_any_number_of_sectors_is_learned(spark, tmp_path):
+    pages = [
+        notice(f"k{n}", tender_title=f"Supply of item{n % 340}", product_category=f"s{n % 340}")
+        for n in range(3400)
+    ]
+    rows = predict_sector(spark, write_scrape(tmp_path, tender_details=pages)).collect()
+    assert len(rows) == 3400 and all(row.predicted_sector == row.sector for row in rows)
+
+
 def test_single_bid_risk_ranks_held_out_awards(spark, sample_scrape, tmp_path):
     rows = predict_single_bid(spark, sample_scrape, tmp_path).toPandas()
     test = rows[rows.split_name == "test"]
