@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.errors import ChecksumError
+from bidlake.functions.hashing import set_hash
 from bidlake.sources.files import with_hashes
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.scrape import Scrape
@@ -16,6 +17,7 @@ from bidlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+LIST_NAME = "SHA256SUMS"
 NAMES_IN_MESSAGE = 5
 
 
@@ -76,17 +78,22 @@ class ChecksumGate:
 
     def require_passed(self) -> None:
         if not self.passed:
-            examples = self._some("mismatch")
+            wording = "{file_name} (listed {expected_sha256}, found {actual_sha256})"
+            examples = self._some("mismatch", wording)
             raise ChecksumError(f"{self.mismatches} files differ from the list, such as {examples}")
 
-    def confirmed_hash(self, file_name: str) -> str | None:
-        """The SHA-256 of a file that is listed and matches."""
-        confirmed = self.verdicts.where("status = 'ok'").where(F.col("file_name") == file_name)
-        return confirmed.agg(F.max("actual_sha256")).first()[0]
-
-    def _some(self, status: str) -> str:
-        names = self.verdicts.where(F.col("status") == status).select("file_name")
-        return ", ".join(row.file_name for row in names.sort("file_name").take(NAMES_IN_MESSAGE))
+    def confirmed_hash(self, name: str) -> str | None:
+        """The SHA-256 of a listed file that matches, or one over all such files in a folder."""
+        path = F.regexp_replace("file_name", r"^\./", "")
+        files = self.verdicts.where("status = 'ok'")
+        files = files.where((path == name) | path.startswith(f"{name}/"))
+        of_all = F.sha2(set_hash("file_name", "actual_sha256"), 256)
+        identity = F.when(F.count("*") > 1, of_all).otherwise(F.max("actual_sha256"))
+        return files.agg(identity).first()[0]
+
+    def _some(self, status: str, wording: str = "{file_name}") -> str:
+        files = self.verdicts.where(F.col("status") == status).sort("file_name")
+        return ", ".join(wording.format(**row.asDict()) for row in files.take(NAMES_IN_MESSAGE))
 
 
 def verify_source_checksums(spark: SparkSession, source_dir: PathLike) -> DataFrame:

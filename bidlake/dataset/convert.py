@@ -1,8 +1,8 @@
 """Convert a raw scrape into a tree of partitioned ZSTD Parquet without losing a row.
 
 A table takes one pass: all its missing partitions are written by a single job into staging,
-counted there, given provenance, and moved into place. Only if that job fails are the labels
-tried in smaller groups, so that one bad partition does not hold back the others.
+counted there, given provenance, and moved into place. Only if that job fails is the source read
+once more and laid out by label, so that one bad partition does not hold back the others.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.dataset.checksums import ChecksumGate, check_folder
+from bidlake.dataset.checksums import LIST_NAME, ChecksumGate, check_folder
 from bidlake.dataset.outcomes import (
     FAILED,
     JOB_ERRORS,
@@ -26,21 +26,25 @@ from bidlake.dataset.outcomes import (
     TableOutcome,
     error_text,
 )
+from bidlake.dataset.staleness import is_converted_from, stale_labels
 from bidlake.errors import RowCountError
 from bidlake.plans.conversion import convert_rows, raw_rows_where
 from bidlake.plans.specs import KEY, PERIOD_LABEL, YEAR_LABEL, TableSpec, choose_tables
 from bidlake.session import concurrently
 from bidlake.sources import provenance
 from bidlake.sources.locations import Location, PathLike
+from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.scrape import Scrape
-from bidlake.sources.scratch import output_location
-from bidlake.sources.tree import ConvertedTable, PartitionContent
+from bidlake.sources.scratch import output_location, scratch_folder
+from bidlake.sources.tree import ConversionState, ConvertedTable, PartitionContent, measure
 from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, FileFormat
 
 log = logging.getLogger(__name__)
 
 REPORT_NAME = "_conversion_report.json"
 
+_STALE = "the finished partitions come from other source rows; refresh the tree, or use force"
+
 
 @dataclass(frozen=True)
 class ConversionOptions:
@@ -51,7 +55,10 @@ class ConversionOptions:
         row_limit: convert only so many rows per table, as a trial; 0 means all.
         by_quarter: partition by quarter of publication and not by year.
         ordered: sort each file by key and make its bytes repeatable.
-        checksum_list: a file of 'hash  name' lines to check the source files against first.
+        checksum_list: a file of 'hash  name' lines to check the source files against first; by
+            default the SHA256SUMS beside them, if there is one.
+        verify_checksums: True always checks and False never. By default the files are not hashed
+            if all tables are already complete from them.
         provenance: further entries for each partition, such as `source_url`.
     """
 
@@ -62,6 +69,7 @@ class ConversionOptions:
     ordered: bool = False
     checksum_list: PathLike | None = None
     provenance: Mapping[str, str] = field(default_factory=dict)
+    verify_checksums: bool | None = None
 
     @property
     def label_column(self) -> str:
@@ -81,55 +89,74 @@ class TableWrite:
     convert: Callable[[DataFrame], DataFrame]
     file_format: FileFormat = FileFormat()
     origin: Mapping[str, object] = field(default_factory=dict)
+    source_stamp: str | None = None
 
     def run(self, source_rows: int, force: bool = False) -> TableOutcome:
         """Write what is not finished yet, or with `force` everything."""
-        finished = self.table.finished()
+        table, finished = self.table, self.table.finished()
         skipped = {} if force else finished
         outcomes = [
             PartitionOutcome(label, SKIPPED, content.row_count, content.file_count)
             for label, content in skipped.items()
         ]
-        if missing_rows := source_rows - sum(outcome.rows for outcome in outcomes):
-            pending = self._rows_of(skipped, wanted=False) if skipped else self.raw
+        missing_rows = source_rows - sum(outcome.rows for outcome in outcomes)
+        pending = self._rows_outside(skipped) if skipped else self.raw
+        if missing_rows < 0 or stale_labels(table, skipped, self.raw, self.source_stamp):
+            unwritten = convert_rows(pending, table.spec, columns=[table.label_column]).distinct()
+            outcomes += [PartitionOutcome(n, FAILED, error=_STALE) for (n,) in unwritten.collect()]
+            return TableOutcome(table.spec.name, source_rows, sorted(outcomes), _STALE)
+
+        table.record(ConversionState("its conversion has not ended"))
+        if missing_rows:
             outcomes += self._write_all(pending, missing_rows)
-
         # What is left of an earlier run goes, unless it is finished and could not be renewed.
         current = {o.label for o in outcomes if o.status != FAILED or o.label in finished}
-        self.table.drop(set(self.table.labels()) - current)
-        return TableOutcome(self.table.spec.name, source_rows, sorted(outcomes))
-
-    def _rows_of(self, labels: Iterable[str], wanted: bool = True) -> DataFrame:
+        table.drop(set(table.labels()) - current)
+        outcome = TableOutcome(table.spec.name, source_rows, sorted(outcomes))
+        table.record(self.state_after(outcome))
+        return outcome
+
+    def state_after(self, outcome: TableOutcome) -> ConversionState:
+        if not outcome.passed:
+            return ConversionState(f"it holds {outcome.stored_rows} of {outcome.source_rows} rows")
+        if limit := self.origin.get(provenance.ROW_LIMIT):
+            return ConversionState(f"it is the output of a trial with {limit} rows")
+        return ConversionState(None, self.source_stamp, self.origin.get("source_url"))
+
+    def _rows_outside(self, labels: Iterable[str]) -> DataFrame:
         label = self.table.label_column
-        among = F.col(label).isin(list(labels))
-        return raw_rows_where(self.raw, self.table.spec, label, among if wanted else ~among)
+        return raw_rows_where(self.raw, self.table.spec, label, ~F.col(label).isin(list(labels)))
 
     def _write_all(self, rows: DataFrame, row_count: int) -> list[PartitionOutcome]:
         try:
             return self._write(rows, row_count)
         except JOB_ERRORS as error:
             log.warning("%s: trying labels apart after %s", self.table.root, error_text(error))
-        label = self.table.label_column
-        labelled = convert_rows(rows, self.table.spec, columns=[label])
-        sizes = sorted(labelled.groupBy(label).count().collect())
-        if sum(size for _, size in sizes) != row_count:
-            stale = "the finished partitions come from other source rows; convert with force"
-            return [PartitionOutcome(name, FAILED, error=stale) for name, _ in sizes]
-        return self._write_in_halves(sizes)
-
-    def _write_in_halves(self, sizes: list[tuple[str, int]]) -> list[PartitionOutcome]:
-        """Close in on the labels that cannot be written, in few passes over the source."""
+        # If not even an empty write succeeds, the store is at fault and the whole table fails.
+        self._write(rows.limit(0), 0)
+        space = scratch_folder(self.table.spark, "by-label")
+        try:
+            return self._write_apart(rows, row_count, space)
+        finally:
+            space.remove()
+
+    def _write_apart(
+        self, rows: DataFrame, row_count: int, space: Location
+    ) -> list[PartitionOutcome]:
+        """Copy the raw rows by label, and convert each label from its own part of that copy."""
+        spec, label = self.table.spec, self.table.label_column
+        copy, whole = PartitionedTable(space / "raw", label), F.struct("*").alias("raw")
+        labelled = convert_rows(rows.select("*", whole), spec, columns=("raw.*", label))
+        copy.write(labelled, FileFormat(zstd_level=1))
+        sizes = {name: content.row_count for name, content in measure(copy).items()}
+        if sum(sizes.values()) != row_count:
+            return [PartitionOutcome(name, FAILED, error=_STALE) for name in sizes]
         outcomes = []
-        middle = len(sizes) // 2
-        for half in filter(None, (sizes[:middle], sizes[middle:])):
-            labels, counts = zip(*half)
+        for name, size in sizes.items():
             try:
-                outcomes += self._write(self._rows_of(labels), sum(counts))
+                outcomes += self._write(copy.read([name], spec.source_schema).drop(label), size)
             except JOB_ERRORS as error:
-                if len(half) > 1:
-                    outcomes += self._write_in_halves(half)
-                else:
-                    outcomes.append(PartitionOutcome(labels[0], FAILED, error=error_text(error)))
+                outcomes.append(PartitionOutcome(name, FAILED, error=error_text(error)))
         return outcomes
 
     def _write(self, rows: DataFrame, row_count: int) -> list[PartitionOutcome]:
@@ -149,22 +176,42 @@ class TableWrite:
         return PartitionOutcome(label, WRITTEN, content.row_count, content.file_count)
 
 
-def _convert_table(
+def plan_write(
     scrape: Scrape, table: ConvertedTable, options: ConversionOptions, gate: ChecksumGate | None
-) -> TableOutcome:
+) -> TableWrite:
+    """How a table's rows get from the scrape into the tree."""
     spec = table.spec
     source_file = scrape.location(spec.name).name
-    origin = {"source_url": scrape.folder, "source_db": source_file, **options.provenance}
+    origin = {"source_url": str(scrape.folder), "source_db": source_file, **options.provenance}
     if gate and (source_hash := gate.confirmed_hash(source_file)):
         origin["source_db_sha256"] = source_hash
-    counted, raw = scrape.kept(spec.name), scrape.for_parsing(spec.name)
+    raw = scrape.for_parsing(spec.name)
     if options.row_limit:
-        counted = raw = counted.limit(options.row_limit)
+        raw = scrape.kept(spec.name).limit(options.row_limit)
         origin[provenance.ROW_LIMIT] = options.row_limit
     columns = (*spec.columns, table.label_column)
     convert = partial(convert_rows, spec=spec, dictionary=scrape.dictionary, columns=columns)
-    write = TableWrite(table, raw, convert, options.file_format, origin)
-    return write.run(counted.count(), options.force)
+    return TableWrite(table, raw, convert, options.file_format, origin, scrape.stamp(spec.name))
+
+
+def check_source(
+    scrape: Scrape, tables: Iterable[ConvertedTable], options: ConversionOptions
+) -> ChecksumGate | None:
+    """Check the source files as the options say, and raise `ChecksumError` on a mismatch."""
+
+    def is_complete(table: ConvertedTable) -> bool:
+        name = table.spec.name
+        return scrape.holds(name) and is_converted_from(table, scrape.stamp(name))
+
+    listed = Location.of(scrape.spark, options.checksum_list or scrape.folder / LIST_NAME)
+    wanted = options.verify_checksums
+    if wanted is None and (options.checksum_list or listed.exists()):
+        wanted = options.force or not all(map(is_complete, tables))
+    if not wanted:
+        return None
+    gate = ChecksumGate.over(check_folder(scrape.spark, listed, scrape.folder))
+    gate.require_passed()
+    return gate
 
 
 def _check_request(tree: Location, specs: Iterable[TableSpec], options: ConversionOptions) -> None:
@@ -176,8 +223,8 @@ def _check_request(tree: Location, specs: Iterable[TableSpec], options: Conversi
         if options.by_quarter and spec.published_column is None:
             raise ValueError(f"{spec.name} has only a year and cannot be partitioned by quarter")
         stored = ConvertedTable.open(tree, spec)
-        if stored.label_column != options.label_column and stored.labels():
-            raise ValueError(f"{stored.root} is already partitioned by {stored.label_column}")
+        if stored.folder_key != options.label_column and stored.labels():
+            raise ValueError(f"{stored.root} is already partitioned by {stored.folder_key}")
         if options.row_limit and stored.finished():
             raise ValueError(f"a trial run would replace the full conversion in {stored.root}")
 
@@ -198,20 +245,19 @@ def convert_tree(
     scrape, tree = Scrape(spark, source_dir), output_location(spark, target, "tree")
     specs = choose_tables(tables)
     _check_request(tree, specs, options)
-    gate = None
-    if options.checksum_list:
-        gate = ChecksumGate.over(check_folder(spark, options.checksum_list, scrape.folder))
-        gate.require_passed()
+    targets = [ConvertedTable(tree, spec, options.label_column) for spec in specs]
+    gate = check_source(scrape, targets, options)
 
-    def convert(spec: TableSpec) -> TableOutcome:
-        table = ConvertedTable(tree, spec, options.label_column)
+    def convert(table: ConvertedTable) -> TableOutcome:
         try:
-            return _convert_table(scrape, table, options, gate)
+            write = plan_write(scrape, table, options, gate)
+            counted = write.raw if options.row_limit else scrape.kept(table.spec.name)
+            return write.run(counted.count(), options.force)
         except JOB_ERRORS as error:
-            return TableOutcome(spec.name, error=error_text(error))
+            return TableOutcome(table.spec.name, error=error_text(error))
 
     tree.make_folder()
-    report = ConversionReport(tree, concurrently(spark, convert, specs))
+    report = ConversionReport(tree, concurrently(spark, convert, targets), gate is not None)
     Location.of(spark, report_path or tree / REPORT_NAME).write_json(report.document())
     return report
 

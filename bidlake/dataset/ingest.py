@@ -1,45 +1,49 @@
 """Load downloaded JSON-lines files of tender listings, setting aside what cannot be trusted.
 
-    <folder>/load=<id>/part=listings/year_label=<label>/   converted listings
-    <folder>/load=<id>/part=quarantine/                    everything else, with its text
+    <folder>/tenders/      the converted listings, as in any tree
+    <folder>/quarantine/   everything else, with its text
+    <folder>/files/        the name and SHA-256 of each file that is dealt with
 
-A load gets its name only when both parts are complete. Every row names the file and line that it
-came from, which is also how a later load knows the files that are done.
+A file is entered last, and every row names the file that it came from. So a load that stopped
+halfway is simply run again, and stores only what is still missing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.dataset.checksums import check_contents
+from bidlake.dataset.checksums import listed_checksums
 from bidlake.functions.json_text import json_members
 from bidlake.functions.text import is_blank
+from bidlake.operators.joins import lookup
 from bidlake.operators.reuse import union_all
 from bidlake.operators.state_tagging import StateDictionary
 from bidlake.plans.conversion import convert_rows, is_kept
 from bidlake.plans.specs import KEY, TENDERS, YEAR_LABEL
-from bidlake.session import report_frame, together
-from bidlake.sources.locations import Location, PathLike, file_writer
+from bidlake.session import together
+from bidlake.sources.locations import Location, PathLike
+from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.scrape import Scrape
 from bidlake.sources.scratch import output_location, temporary_table
-from bidlake.sources.writers import FileFormat, write_partitions
+from bidlake.sources.tree import ConvertedTable
+from bidlake.sources.writers import FileFormat
 
 _LINE = ("file_name", "line_no")
 _LINE_SCHEMA = "file_name string, line_no bigint"
+_FILE = ["file_name", "sha256"]
 
 
-def _judged_lines(files: DataFrame, checksum_lines: DataFrame) -> DataFrame:
+def _judged_lines(files: DataFrame) -> DataFrame:
     """Each line that is not blank with its `outcome` and `members`.
 
-    A file with a wrong checksum is not split or parsed; it is one 'rejected' row, line 0.
+    A `rejected` file is not split or parsed; it is one row, line 0.
     """
-    mismatched = check_contents(checksum_lines, files).where("status = 'mismatch'")
-    texts = files.join(mismatched.select("file_name", "status"), "file_name", "left").selectExpr(
-        "file_name", "status IS NOT NULL AS rejected", "make_valid_utf8(string(content)) AS text"
-    )
+    texts = files.withColumn("text", F.expr("make_valid_utf8(string(content))"))
     lines = texts.selectExpr(
-        "file_name",
+        *_FILE,
         "rejected",
         r"posexplode(IF(rejected, array(text), split(text, '\n'))) AS (line_no, line_text)",
     )
@@ -55,75 +59,90 @@ def _judged_lines(files: DataFrame, checksum_lines: DataFrame) -> DataFrame:
         .hint("rebalance", *_LINE)
         .withColumn("members", F.when(~F.col("rejected"), json_members("line_text")))
         .withColumn(KEY, F.col("members")[KEY])
-        .select(*_LINE, outcome.alias("outcome"), "line_text", "members")
+        .select(*_LINE, "sha256", outcome.alias("outcome"), "line_text", "members")
     )
 
 
-def _write_load(lines: DataFrame, folder: Location, dictionary: StateDictionary) -> None:
-    members = (f"members.{name} AS {name}" for name in TENDERS.source_columns)
-    loaded = lines.where("outcome = 'loaded'").selectExpr(*_LINE, *members)
-    listings = convert_rows(loaded, TENDERS, dictionary, (*_LINE, *TENDERS.columns, YEAR_LABEL))
-    set_aside = lines.where("outcome <> 'loaded'").drop("members").hint("rebalance")
-    together(
-        folder.spark,
-        lambda: write_partitions(listings, folder / "part=listings", YEAR_LABEL, FileFormat()),
-        lambda: file_writer(set_aside).parquet(str(folder / "part=quarantine")),
-    )
+def _not_in(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
 class IngestedListings:
     """The listings and the quarantine of all loads into one folder."""
 
     def __init__(self, folder: Location):
-        self.spark, self.folder = folder.spark, folder
+        self.spark = folder.spark
+        self._listings = ConvertedTable(folder, TENDERS)
+        self._quarantine = PartitionedTable(folder / "quarantine", "outcome")
+        self._files = PartitionedTable(folder / "files", "status")
 
     def listings(self) -> DataFrame:
         """All converted columns of the loaded lines."""
-        return self._part("listings", f"{_LINE_SCHEMA}, {TENDERS.schema}, {YEAR_LABEL} string")
+        return self._listings.read(schema=f"{TENDERS.schema}, {_LINE_SCHEMA}")
 
     def quarantine(self) -> DataFrame:
         """Rejected files, malformed lines and lines without a usable key, with their text."""
-        return self._part("quarantine", f"{_LINE_SCHEMA}, outcome string, line_text string")
+        return self._quarantine.read(schema=f"{_LINE_SCHEMA}, sha256 string, line_text string")
+
+    def files(self) -> DataFrame:
+        """Each version of a file that has come, with the `status` 'read' or 'rejected'."""
+        return self._files.read(schema="file_name string, sha256 string")
 
     def outcomes(self) -> DataFrame:
         """One row per line that was read, and one per file that is still rejected."""
-        lines = self._read_lines()
-        rejected = self.quarantine().where("outcome = 'rejected'").drop("line_text").distinct()
-        read_since = lines.select("file_name").distinct()
-        return union_all([lines, rejected.join(read_since, "file_name", "left_anti")])
+        shown = (*_LINE, "'loaded' AS outcome", KEY, "title", YEAR_LABEL, "state")
+        set_aside = self.quarantine().select(*_LINE, "outcome")
+        rejected = set_aside.where("outcome = 'rejected'").distinct()
+        return union_all(
+            [
+                self.listings().where("file_name IS NOT NULL").selectExpr(*shown),
+                set_aside.where("outcome <> 'rejected'"),
+                _not_in(rejected, self.files().where("status = 'read'"), ["file_name"]),
+            ]
+        )
 
     def load(
-        self, files: DataFrame, checksum_lines: DataFrame, dictionary: StateDictionary
+        self,
+        files: DataFrame,
+        checksum_lines: DataFrame,
+        dictionary: StateDictionary,
+        origin: Mapping[str, object],
     ) -> None:
         """Take in the files (`file_name`, `content`) that no earlier load has read.
 
-        A rejected file is tried again, since it may have been downloaded anew.
+        A rejected file is judged again, but stored again only if its bytes have changed.
         """
-        done = self._read_lines().select("file_name").distinct()
-        judged = _judged_lines(files.join(done, "file_name", "left_anti"), checksum_lines)
-        workspace = (self.folder / "_staging").new_folder("batch")
-        try:
-            with temporary_table(self.spark, judged, "lines") as lines:
-                if lines.count():
-                    _write_load(lines, workspace / "load", dictionary)
-                    (workspace / "load").move_to(self.folder / f"load={workspace.name}")
-        finally:
-            workspace.remove()
-
-    def _read_lines(self) -> DataFrame:
-        loaded = self.listings().selectExpr(
-            *_LINE, "'loaded' AS outcome", KEY, "title", YEAR_LABEL, "state"
+        unread = _not_in(files, self.files().where("status = 'read'"), ["file_name"])
+        hashed = unread.select("file_name", F.sha2("content", 256).alias("sha256"))
+        verdicts = hashed.join(listed_checksums(checksum_lines), "file_name", "left").selectExpr(
+            *_FILE, "IF(sha256 <> expected_sha256, 'rejected', 'read') AS status"
+        )
+        news = _not_in(verdicts, self.files(), verdicts.columns)
+        with temporary_table(self.spark, news, "verdicts") as news:
+            if news.isEmpty():
+                return
+            judged = files.join(news, "file_name")
+            lines = _judged_lines(judged.withColumn("rejected", F.col("status") == "rejected"))
+            with temporary_table(self.spark, lines, "lines") as lines:
+                self._store(lines, dictionary, origin)
+            self._files.append(news, FileFormat())
+
+    def _store(
+        self, lines: DataFrame, dictionary: StateDictionary, origin: Mapping[str, object]
+    ) -> None:
+        for table in (self._listings, self._quarantine):
+            table.finish_pending()
+        members = (f"members.{name} AS {name}" for name in TENDERS.source_columns)
+        loaded = lines.where("outcome = 'loaded'").selectExpr(*_LINE, *members)
+        loaded = _not_in(loaded, self.listings(), ["file_name"])
+        listings = convert_rows(loaded, TENDERS, dictionary, (*TENDERS.columns, *_LINE, YEAR_LABEL))
+        set_aside = lines.where("outcome <> 'loaded'").drop("members")
+        set_aside = _not_in(set_aside, self.quarantine(), [*_FILE, "outcome"])
+        together(
+            self.spark,
+            lambda: self._listings.add_delivery(listings, origin),
+            lambda: self._quarantine.append(set_aside, FileFormat()),
         )
-        set_aside = self.quarantine().where("outcome <> 'rejected'").drop("line_text")
-        return union_all([loaded, set_aside])
-
-    def _part(self, part: str, schema: str) -> DataFrame:
-        loads = [name for name in self.folder.subfolder_names() if name.startswith("load=")]
-        if not loads:
-            return report_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, load string, part string")
-        paths = [str(self.folder / load / f"part={part}") for load in loads]
-        return reader.option("basePath", str(self.folder)).parquet(*paths).drop("load", "part")
 
 
 def ingest_export_files(
@@ -136,5 +155,7 @@ def ingest_export_files(
     """
     scrape = Scrape(spark, source_dir)
     store = IngestedListings(output_location(spark, target, "ingested"))
-    store.load(scrape.table("export_files"), scrape.table("checksum_lines"), scrape.dictionary)
+    files, checksum_lines = scrape.table("export_files"), scrape.table("checksum_lines")
+    origin = {"source_url": scrape.folder, "source_db": scrape.location("export_files").name}
+    store.load(files, checksum_lines, scrape.dictionary, origin)
     return store.outcomes()

@@ -78,6 +78,7 @@ class TableOutcome:
 class ConversionReport:
     tree: Location
     tables: list[TableOutcome]
+    source_verified: bool = False
 
     @property
     def passed(self) -> bool:
@@ -96,6 +97,7 @@ class ConversionReport:
             "as_of": provenance.utc_now(),
             "script_sha": provenance.script_sha(),
             "parquet_root": str(self.tree),
+            "source_verified": self.source_verified,
             "passed": self.passed,
             "tables": [
                 {**table.figures(), "partitions": [asdict(part) for part in table.partitions]}

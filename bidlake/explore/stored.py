@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import build_table, build_tree
-from bidlake.functions.times import TOO_LATE, labels_of_years
+from bidlake.functions.times import TOO_LATE
+from bidlake.operators.reuse import union_all
 from bidlake.plans.specs import AOC_TENDERS, KEY, TENDER_DETAILS, YEAR_LABEL, choose_tables
 from bidlake.session import concurrently
 from bidlake.sources.locations import Location, PathLike
-from bidlake.sources.tree import ConvertedTable, open_tables
+from bidlake.sources.tree import ConvertedTable, stored_tables, tree_files
 
 AWARD_MONEY_BY_STATE_AND_PORTAL = """
     SELECT listing.state, listing.portal_type,
@@ -24,9 +25,45 @@ AWARD_MONEY_BY_STATE_AND_PORTAL = """
 """
 
 
-def open_table(spark: SparkSession, tree: PathLike, name: str) -> ConvertedTable:
-    (table,) = open_tables(Location.of(spark, tree), choose_tables([name]))
-    return table
+def _readable_tables(
+    spark: SparkSession, tree: PathLike, names: list[str] | None, allow_incomplete: bool
+) -> list[ConvertedTable]:
+    tables = stored_tables(Location.of(spark, tree), choose_tables(names))
+    for table in [] if allow_incomplete else tables:
+        table.require_complete()
+    return tables
+
+
+def open_table(
+    spark: SparkSession, tree: PathLike, name: str, allow_incomplete: bool = False
+) -> ConvertedTable:
+    """A stored table. Trial output and a failed conversion are refused unless they are allowed."""
+    return _readable_tables(spark, tree, [name], allow_incomplete)[0]
+
+
+def describe_tree(spark: SparkSession, tree: PathLike) -> DataFrame:
+    """What each partition of a tree in any known layout holds, and the path of its first file."""
+    tables = stored_tables(Location.of(spark, tree))
+    rows = union_all(
+        table.read_declared().selectExpr(
+            f"'{table.spec.name}' AS table_name",
+            f"{table.label_column} AS {YEAR_LABEL}",
+            KEY,
+            "state",
+            "year",
+        )
+        for table in tables
+    )
+    partition = ["table_name", YEAR_LABEL]
+    contents = rows.groupBy(*partition).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(KEY).alias("distinct_keys"),
+        F.count("state").alias("state_rows"),
+        F.min("year").alias("min_year"),
+        F.max("year").alias("max_year"),
+    )
+    files = tree_files(tables).groupBy(*partition).agg(F.min("path").alias("file_path"))
+    return contents.join(files, partition)
 
 
 def read_partition(spark: SparkSession, tree: PathLike, table: str, label: str) -> DataFrame:
@@ -43,11 +80,7 @@ def filter_table(
     sector_column: str = "product_category",
 ) -> DataFrame:
     """The rows that meet every given filter. Only the partitions of those years are opened."""
-    labels = None
-    if first_year is not None or last_year is not None:
-        years = labels_of_years(first_year, last_year)
-        labels = [label for label in table.labels() if label.partition("-q")[0] in years]
-    rows = table.read_declared(labels)
+    rows = table.read_declared(table.labels_of_years(first_year, last_year))
     if first_year is not None:
         rows = rows.where(F.col("year") >= first_year)
     if last_year is not None:
@@ -59,16 +92,20 @@ def filter_table(
     return rows
 
 
-def register_views(spark: SparkSession, tree: PathLike) -> None:
-    """Offer the tree's four tables to SQL under their own names."""
-    tables = open_tables(Location.of(spark, tree))
+def register_views(spark: SparkSession, tree: PathLike, allow_incomplete: bool = False) -> None:
+    """Offer the tree's tables to SQL under their own names. One that it lacks gets no view."""
+    tables = _readable_tables(spark, tree, None, allow_incomplete)
+    for spec in choose_tables():
+        spark.catalog.dropTempView(spec.name)
     for table, rows in zip(tables, concurrently(spark, ConvertedTable.read_all_columns, tables)):
         rows.createOrReplaceTempView(table.spec.name)
 
 
-def run_sql(spark: SparkSession, tree: PathLike, statement: str) -> DataFrame:
+def run_sql(
+    spark: SparkSession, tree: PathLike, statement: str, allow_incomplete: bool = False
+) -> DataFrame:
     """Run any Spark SQL over the tree. A filter on `year_label` skips the other partitions."""
-    register_views(spark, tree)
+    register_views(spark, tree, allow_incomplete)
     return spark.sql(statement)
 
 

@@ -11,7 +11,7 @@ from bidlake.functions.text import is_blank, number_shape, time_shape
 from bidlake.functions.times import portal_time, scrape_time, strip_offset
 from bidlake.operators.reuse import evaluated_once, union_all
 from bidlake.plans.conversion import MEMBERS, field_text, with_members
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import DETAIL_TABLES, KEY, TABLES, YEAR_LABEL, TableSpec
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
@@ -21,7 +21,7 @@ def _known_keys(spec: TableSpec) -> Column:
     return text_array([field.key for field in spec.fields])
 
 
-def column_population(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def column_population(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How well each converted column is filled in each partition.
 
     Empty text counts as filled, and is also counted apart. A table is aggregated first and turned
@@ -45,7 +45,7 @@ def column_population(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     return profiles.withColumn("fraction", F.expr("non_null_rows / total_rows"))
 
 
-def json_key_census(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def json_key_census(spark: SparkSession, source_dir: Source) -> DataFrame:
     """The top-level keys that the pages really carry; one that is not `known` has no column."""
     records = Records(spark, source_dir)
     each_key = f"explode(array_distinct(map_keys({MEMBERS}))) AS json_key"
@@ -71,7 +71,7 @@ def json_key_census(spark: SparkSession, source_dir: PathLike) -> DataFrame:
 
 
 def unreadable_details(
-    spark: SparkSession, source_dir: PathLike, quarantine: PathLike | None = None
+    spark: SparkSession, source_dir: Source, quarantine: PathLike | None = None
 ) -> DataFrame:
     """The pages whose JSON yields no known field, with the reason, to be scraped again.
 
@@ -102,7 +102,7 @@ def unreadable_details(
     return materialize(unreadable.hint("rebalance"), "quarantine", quarantine).drop("raw_json")
 
 
-def numeric_cleaning_audit(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def numeric_cleaning_audit(spark: SparkSession, source_dir: Source) -> DataFrame:
     """What cleaning makes of each written shape of money and counts.
 
     Rows beyond `plain_rows` and within `cleaned_rows` were rescued, and the rest were lost. A
@@ -140,7 +140,7 @@ def numeric_cleaning_audit(spark: SparkSession, source_dir: PathLike) -> DataFra
     )
 
 
-def unparsed_time_shapes(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def unparsed_time_shapes(spark: SparkSession, source_dir: Source) -> DataFrame:
     """The written shapes of time that cannot be read, and how many fail only by a zone offset."""
     records = Records(spark, source_dir)
 

@@ -1,7 +1,7 @@
 """Check a converted tree against its source, and write the quality report.
 
-A table passes if it has as many rows as its source, no key twice, and no flat value in a sample
-of its pages that disagrees with the stored JSON. The share of rows with a state is reported but
+A table passes if it has the rows of its source, no key twice, and no flat value in a sample of
+its pages that disagrees with the stored JSON. The share of rows with a state is reported but
 fails nothing, because many buyers belong to no state.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import build_tree
 from bidlake.dataset.outcomes import JOB_ERRORS, error_text
+from bidlake.dataset.staleness import stale_labels
 from bidlake.operators.sampling import least_draws
 from bidlake.plans.specs import KEY, TableSpec, choose_tables
 from bidlake.quality.round_trip import EXAMPLES, with_bad_columns
@@ -23,7 +24,7 @@ from bidlake.session import concurrently, report_frame, together
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.provenance import utc_now
 from bidlake.sources.scrape import Scrape
-from bidlake.sources.tree import ConvertedTable, open_tables
+from bidlake.sources.tree import ConvertedTable, open_tables, source_url
 
 REPORT_NAME = "_quality_report.json"
 SAMPLE_SIZE = 100
@@ -47,6 +48,7 @@ class TableCheck:
     distinct_keys: int = 0
     state_rows: int = 0
     sample: SampleCheck | None = None
+    stale_labels: list[str] = field(default_factory=list)
     error: str | None = None
 
     @property
@@ -64,6 +66,7 @@ class TableCheck:
                 "parquet_rows": rows,
                 "passed": self.source_rows == rows > 0,
             },
+            "source_match": {"stale_labels": self.stale_labels, "passed": not self.stale_labels},
             "primary_key_unique": {
                 "distinct": self.distinct_keys,
                 "total": rows,
@@ -83,12 +86,13 @@ class TableCheck:
     @property
     def passed(self) -> bool:
         complete = self.source_rows == self.parquet_rows == self.distinct_keys > 0
-        return complete and not (self.sample and self.sample.total_mismatches)
+        mismatches = self.sample.total_mismatches if self.sample else 0
+        return complete and not self.stale_labels and not mismatches
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    source: Location
+    source_url: str
     tree: Location
     sample_size: int
     seed: int
@@ -101,7 +105,7 @@ class QualityReport:
     def document(self) -> dict:
         return {
             "as_of": utc_now(),
-            "source_url": str(self.source),
+            "source_url": self.source_url,
             "parquet_root": str(self.tree),
             "sample_size": self.sample_size,
             "sample_seed": self.seed,
@@ -152,13 +156,14 @@ def _check_table(scrape: Scrape, table: ConvertedTable, size: int, seed: int) ->
         error = f"{table.root} holds no partition"
         return TableCheck(spec.name, source.count(), sample=sample, error=error)
     rows = table.read_declared()
-    source_rows, stored, sample = together(
+    source_rows, stored, sample, stale = together(
         table.spark,
         source.count,
         rows.agg(F.count("*"), F.count_distinct(KEY), F.count("state")).first,
         lambda: _check_sample(rows, spec, size, seed) if spec.fields else None,
+        lambda: stale_labels(table, table.labels(), source, scrape.stamp(spec.name)),
     )
-    return TableCheck(spec.name, source_rows, *stored, sample)
+    return TableCheck(spec.name, source_rows, *stored, sample, stale)
 
 
 def validate_tree(
@@ -184,8 +189,9 @@ def validate_tree(
         except JOB_ERRORS as error:
             return TableCheck(table.spec.name, error=error_text(error))
 
-    checks = concurrently(spark, check, open_tables(tree, specs))
-    report = QualityReport(scrape.folder, tree, sample_size, seed, checks)
+    stored = open_tables(tree, specs)
+    publisher = source_url(stored) or str(scrape.folder)
+    report = QualityReport(publisher, tree, sample_size, seed, concurrently(spark, check, stored))
     Location.of(spark, report_path or tree / REPORT_NAME).write_json(report.document())
     return report
 

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bidlake.dataset.conversions import convert_tenders
+from bidlake.dataset.conversions import convert_aoc_details, convert_tender_details, convert_tenders
 from bidlake.dataset.convert import REPORT_NAME, ConversionOptions, TableWrite, convert_tree
+from bidlake.dataset.widen import promote_json_key
 from bidlake.errors import ChecksumError, ConversionError
 from bidlake.explore.stored import filter_table, open_table, read_partition
 from bidlake.plans.conversion import convert_rows
 from bidlake.plans.specs import TENDERS
+from bidlake.quality.validate import validate_tree
 from bidlake.sources.provenance import ENTRIES, read_provenance
 from bidlake.sources.scrape import Scrape
 from bidlake.sources.tree import ConvertedTable
@@ -120,6 +122,20 @@ def test_a_label_whose_tasks_fail_holds_back_no_other(spark, source, here):
     assert statuses(second) == dict.fromkeys(LABELS, "skipped") | {"2020": "written"}
 
 
+def test_a_fault_in_every_label_costs_two_passes_over_the_source(spark, source, here):
+    scrape, inputs = Scrape(spark, source), []
+
+    def fail(rows):
+        inputs.append(rows.inputFiles())
+        converted = convert_rows(rows, TENDERS, scrape.dictionary)
+        return converted.withColumn("title", F.expr("string(raise_error('bad disk'))"))
+
+    raw = scrape.kept("tenders")
+    outcome = TableWrite(ConvertedTable(here / "tree", TENDERS), raw, fail).run(5)
+    assert statuses(outcome) == dict.fromkeys(LABELS, "failed")
+    assert inputs.count(raw.inputFiles()) == 1 and max(map(len, inputs)) == 1
+
+
 def test_the_report_names_failed_partitions_and_tables(spark, source, stored):
     stored.mkdir(parents=True)
     (stored / "year_label=2020").touch()
@@ -147,6 +163,18 @@ def test_partitions_from_two_versions_of_a_source_are_not_mixed(convert, source,
     assert convert(force=True).stored_rows == 7
 
 
+def test_a_swapped_row_is_noticed_but_a_fresh_copy_of_the_source_is_fine(
+    spark, convert, source, stored
+):
+    convert()
+    write_scrape(source, tenders=LISTINGS[::-1])
+    assert convert().passed
+    write_scrape(source, tenders=[*LISTINGS[:3], listing("c", 2022), *LISTINGS[4:]])
+    assert "other source rows" in convert().error
+    (check,) = validate_tree(spark, source, stored.parent, tables=["tenders"]).tables
+    assert check.stale_labels == ["2021"]
+
+
 def test_a_trial_run_is_not_taken_for_finished_work(convert):
     assert convert(row_limit=3).stored_rows == 3
     full = convert()
@@ -172,6 +200,35 @@ def test_a_missing_file_only_warns_and_a_good_hash_is_recorded(
     assert read_provenance(here / "tree/tenders/year_label=2019")["source_db_sha256"] == digest
 
 
+def test_a_checksum_list_beside_the_source_is_checked_unasked(convert, source):
+    digest = hashlib.sha256((source / "tenders.parquet").read_bytes()).hexdigest()
+    (source / "SHA256SUMS").write_text("abc  tenders.parquet\n")
+    with pytest.raises(ChecksumError, match=rf"tenders.parquet \(listed abc, found {digest}\)"):
+        convert()
+    assert convert(verify_checksums=False).passed
+    assert convert().passed
+    with pytest.raises(ChecksumError):
+        convert(verify_checksums=True)
+
+
+def test_bare_numbers_reach_their_columns_as_written(spark, tmp_path):
+    pages = [
+        '{"Tender Ref. No.": 2024.10, "Tender Reference Number": 2024.10, "Remarks": 2024.10}',
+        '{"Tender Description": 12345678.50, "Tender Title": 12345678.50, "Remarks": 12345678.50}',
+        '{"x": {"Contract Value": 1, "EMD": 1, "Estimated Value (Rs.)": 1}, "EMD": 12345678.50,'
+        ' "Contract Value": 12345678.50, "Estimated Value (Rs.)": 12345678.50}',
+        r'{"Date of Completion\/Completion Period in Days": 4.00, "Tender F\u0065e": 4e00,'
+        r' "\u0045stimated Value (Rs.)": 4e00}',
+        '{"Tender Type": "Open", "Remarks": "Open"},{"bidlake:end":""}] junk',
+    ]
+    rows = [{"internal_id": str(n), "details_json": page} for n, page in enumerate(pages)]
+    source = write_scrape(tmp_path, aoc_details=rows, tender_details=rows)
+    for job in (convert_aoc_details, convert_tender_details, promote_json_key):
+        flat = job(spark, source).sort("internal_id").drop("internal_id", "raw_json", "year_label")
+        values = [set(row) - {None} for row in flat.collect()]
+        assert values == [{"2024.10"}, {"12345678.50"}, {12345678.5}, {400}, set()]
+
+
 def test_one_quarter_is_read_without_the_others(spark, convert, tmp_path):
     convert(by_quarter=True)
     by_label = read_partition(spark, tmp_path / "tree", "tenders", "2020-q2")

@@ -12,8 +12,10 @@ from bidlake.dataset.ingest import IngestedListings, ingest_export_files
 from bidlake.dataset.upsert import merge_visits
 from bidlake.dataset.widen import add_json_columns
 from bidlake.errors import RowCountError
+from bidlake.explore.stored import open_table
 from bidlake.plans.specs import AOC_DETAILS, TENDERS, JsonField
 from bidlake.sources.locations import Location
+from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.scrape import Scrape
 from bidlake.states.retag import retag_table
 from tests.builders import award, file_contents, listing, write_scrape
@@ -127,7 +129,9 @@ def test_json_keys_become_typed_columns_without_the_source(spark, tmp_path):
         add_json_columns(table, [JsonField("Urgent", "state")])
 
 
-def test_a_file_is_ingested_once_and_a_rejected_one_when_it_is_mended(spark, here, tmp_path):
+def test_a_file_is_ingested_once_and_a_rejected_one_when_it_is_mended(
+    spark, here, tmp_path, monkeypatch
+):
     # Made-up downloads; the first is cut off in the middle of a character.
     whole = {name: json.dumps(listing(name, 2020)).encode() for name in "abc"}
     whole["a"] += '\n\n{"title": "é'.encode()[:-1]
@@ -142,10 +146,16 @@ def test_a_file_is_ingested_once_and_a_rejected_one_when_it_is_mended(spark, her
         return sorted(row[:3] for row in ingest_export_files(spark, source, here / "in").collect())
 
     first = [("a", 1, "loaded"), ("a", 3, "malformed")]
+    with monkeypatch.context() as stopped_halfway, pytest.raises(TypeError):
+        stopped_halfway.setattr(PartitionedTable, "append", None)
+        ingest({"a": whole["a"]})
     assert ingest({"a": whole["a"], "b": b"{}"}) == [*first, ("b", 0, "rejected")]
+    stored = set((tmp_path / "in").rglob("*"))
     assert ingest({"a": whole["a"], "b": b"{}"}) == [*first, ("b", 0, "rejected")]
+    assert set((tmp_path / "in").rglob("*")) == stored
     assert ingest(whole) == [*first, ("b", 1, "loaded"), ("c", 1, "loaded")]
 
     store = IngestedListings(here / "in")
     assert set(store.listings().columns) > set(TENDERS.columns)
     assert {row.line_text for row in store.quarantine().collect()} == {"{}", '{"title": "\ufffd'}
+    assert open_table(spark, here / "in", "tenders").provenance()["2020"]["row_count"] == "3"
