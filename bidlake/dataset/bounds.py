@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import build_tree
 from bidlake.sources.locations import Location, PathLike
-from bidlake.sources.tree import open_tables, tree_files
+from bidlake.sources.tree import stored_tables, tree_files
 
 GIB = 1 << 30
 
@@ -26,7 +26,7 @@ class Bounds:
 
 def check_bounds(spark: SparkSession, tree: PathLike, bounds: Bounds = Bounds()) -> DataFrame:
     """One row with the tree's tables, partitions, files and bytes, and whether they `passed`."""
-    files = tree_files(open_tables(Location.of(spark, tree)))
+    files = tree_files(stored_tables(Location.of(spark, tree)))
     partitions = files.groupBy("table_name", "year_label").agg(
         F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")
     )

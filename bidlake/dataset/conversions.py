@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlake.dataset.convert import ConversionOptions, build_table, build_tree, convert_tree
 from bidlake.operators.reuse import union_all
 from bidlake.plans.conversion import publication_time
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import (
     AOC_DETAILS,
     AOC_TENDERS,
@@ -138,7 +138,7 @@ def convert_smoke_run(
     )
 
 
-def preview_partitions(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def preview_partitions(spark: SparkSession, source_dir: Source) -> DataFrame:
     """The partitions that a conversion would write, with their rows and scrape times.
 
     Nothing is written. `table_share` shows ahead of a long run whether one label dominates.

@@ -30,14 +30,13 @@ _PARTITION_STATUS = """
 
 
 def copy_table(table: ConvertedTable, target_tree: Location) -> ConvertedTable:
-    """Make the table in another tree an exact copy of this one, in one all-or-nothing change."""
-    copy = ConvertedTable(target_tree, table.spec, table.label_column)
-    with copy.staging() as staged:
-        target = F.concat(F.lit(str(staged.folder(""))), "label", F.lit("/"), "file_name")
-        copy_files(table.data_files().withColumn("target_uri", target))
-        labels = staged.labels()
-        table.copy_provenance(labels, staged)
-        copy.commit(staged, labels, set(copy.labels()) - set(labels))
+    """Copy the partitions, and nothing else, into a tree that does not have the table yet."""
+    copy = ConvertedTable(target_tree, table.spec, table.label_column, table.folder_key)
+    if copy.root.exists():
+        raise FileExistsError(f"{copy.root} is in the way")
+    target = F.concat(F.lit(str(copy.folder(""))), "label", F.lit("/"), "file_name")
+    copy_files(table.data_files().withColumn("target_uri", target))
+    table.copy_provenance(copy.labels(), copy)
     return copy
 
 

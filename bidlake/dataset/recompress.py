@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import build_tree
-from bidlake.operators.digests import content_digest
+from bidlake.functions.hashing import row_checksum
 from bidlake.plans.specs import KEY
 from bidlake.session import concurrently, report_frame, together
 from bidlake.sources.files import with_footers
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.partitioned import PartitionedTable
-from bidlake.sources.tree import ConvertedTable, open_tables
-from bidlake.sources.writers import FileFormat
+from bidlake.sources.provenance import utc_now
+from bidlake.sources.tree import ConvertedTable, stored_tables
+from bidlake.sources.writers import FileFormat, encode_files
 
 log = logging.getLogger(__name__)
 
+REPORT_NAME = "_recompression_report.json"
+
 
 def _file_figures(table: PartitionedTable) -> dict[str, Row]:
     """Per label, the bytes of its files and the codecs and column layouts that they state."""
@@ -32,30 +36,51 @@ def _file_figures(table: PartitionedTable) -> dict[str, Row]:
     return {row.label: row for row in figures.collect()}
 
 
-def _row_figures(rows: DataFrame, label_column: str, *more: str) -> dict[str, Row]:
-    figures = rows.groupBy(label_column).agg(
+def rewrite_splits(
+    table: PartitionedTable, labels: Iterable[str], target: Location, zstd_level: int | None
+) -> DataFrame:
+    """Write each split of the scan straight into a file of its own; see `encode_files`.
+
+    A file that is read in one split keeps its name.
+    """
+    stem = F.regexp_replace("_metadata.file_name", r"\.parquet$", "")
+    name = F.concat_ws("-", stem, F.nullifzero(F.col("_metadata.file_block_start")))
+    path = F.format_string(f"{table.folder_key}=%s/%s.parquet", table.label_column, name)
+    rows = table.read(labels).withColumn("file_name", path).drop(table.label_column)
+    return encode_files(rows, target, zstd_level)
+
+
+def _by_label(rows: DataFrame, label: Column, *figures: Column) -> dict[str, Row]:
+    return {row.label: row for row in rows.groupBy(label.alias("label")).agg(*figures).collect()}
+
+
+def _row_figures(table: PartitionedTable) -> dict[str, Row]:
+    if not table.labels():
+        return {}
+    rows = table.read()
+    return _by_label(
+        rows,
+        F.col(table.label_column),
         F.count("*").alias("rows"),
-        content_digest(rows, label_column).alias("digest"),
-        *map(F.expr, more),
+        F.sum(row_checksum(rows.drop(table.label_column).columns)).alias("checksum"),
+        F.count_distinct(KEY).alias("key_count"),
     )
-    return {row[label_column]: row for row in figures.collect()}
 
 
 def _recompress_alike(
     table: ConvertedTable, old_files: dict[str, Row], file_format: FileFormat
 ) -> list[dict]:
     """Rewrite partitions that have the same columns, and swap in those that came out equal."""
-    rows, label_column = table.read_all_columns(old_files), table.label_column
     with table.staging() as staged:
-        staged.write(rows, file_format)
-        rewritten = staged.read(schema=rows.drop(label_column).schema.toDDL())
-        before, after, new_files = together(
-            table.spark,
-            lambda: _row_figures(rows, label_column),
-            lambda: _row_figures(rewritten, label_column, f"count(DISTINCT {KEY}) AS key_count"),
-            lambda: _file_figures(staged),
+        before = _by_label(
+            rewrite_splits(table, old_files, staged.root, file_format.zstd_level),
+            F.regexp_extract("file_name", "=([^/]+)/", 1),
+            *(F.sum(name).alias(name) for name in ("rows", "checksum")),
         )
-        equal = [label for label in after if after[label].digest == before[label].digest]
+        after, new_files = together(
+            table.spark, lambda: _row_figures(staged), lambda: _file_figures(staged)
+        )
+        equal = [label for label, figures in after.items() if figures[:3] == before[label]]
         table.copy_provenance(equal, staged)
         table.commit(staged, equal)
 
@@ -97,19 +122,21 @@ def recompress_tree(
 ) -> DataFrame:
     """Rewrite every partition at a ZSTD level, or by default without compression.
 
-    Paths, labels, columns and provenance stay. A partition is replaced only if the digest of its
-    new files equals that of the old. Returns the figures before and after for each partition.
+    Paths, labels, columns and provenance stay. A partition is replaced only if the rows read
+    back from its new files have the checksum of the old. Returns the figures before and after for
+    each partition, and stores their totals as a JSON report in the tree.
     """
-    file_format = FileFormat(zstd_level)
-    tables = open_tables(Location.of(spark, tree))
+    file_format, tree = FileFormat(zstd_level), Location.of(spark, tree)
+    tables = stored_tables(tree)
     reports = concurrently(spark, lambda table: _recompress_table(table, file_format), tables)
     partitions = [partition for report in reports for partition in report]
-    log.info(
-        "recompressed %d partitions from %d to %d bytes",
-        len(partitions),
-        sum(partition["bytes_before"] for partition in partitions),
-        sum(partition.get("bytes_after", 0) for partition in partitions),
-    )
+    totals = {
+        "partitions": len(partitions),
+        "bytes_before": sum(partition["bytes_before"] for partition in partitions),
+        "bytes_after": sum(partition.get("bytes_after", 0) for partition in partitions),
+    }
+    log.info("recompressed: %s", totals)
+    (tree / REPORT_NAME).write_json({"as_of": utc_now(), "zstd_level": zstd_level, **totals})
     return report_frame(
         spark,
         partitions,

@@ -3,28 +3,36 @@
     <folder>/tree/                    every converted table
     <folder>/conversion_report.json
     <folder>/quality_report.json
-    <folder>/release/                 the tables that passed, and their manifest.json
+    <folder>/release/                 the tables that passed and their manifest, and nothing else
     <folder>/release_report.json
-    <folder>/progress.json            the stages that are finished
+    <folder>/candidate/               the next release, while it is put together
+    <folder>/withdrawn/               earlier releases and unfinished candidates
+    <folder>/progress.json            the stages that are finished, and for which source files
 
-A restart goes on after the last finished stage. A conversion with failures is taken up again.
+A restart goes on after the last finished stage. A conversion with failures is taken up again, and
+another source starts the build anew.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.dataset.convert import ConversionOptions, convert_tree
-from bidlake.dataset.manifest import Manifest, write_manifest
+from bidlake.dataset.manifest import Manifest, describe_tables
 from bidlake.dataset.mirror import OK, check_mirror, copy_table
 from bidlake.errors import ReleaseError
+from bidlake.plans.specs import TABLES
 from bidlake.quality.validate import validate_tree
 from bidlake.session import concurrently, report_frame
 from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.provenance import utc_now
+from bidlake.sources.scrape import Scrape
 from bidlake.sources.scratch import output_location
-from bidlake.sources.tree import open_tables
+from bidlake.sources.tree import open_tables, source_url
 
 
 class _Release:
@@ -32,21 +40,28 @@ class _Release:
         self.spark, self.source_dir, self.options = folder.spark, source_dir, options
         self.tree = folder / "tree"
         self.public = folder / "release"
+        self.candidate = folder / "candidate"
+        self.withdrawn = folder / "withdrawn"
         self.conversion_report = folder / "conversion_report.json"
         self.quality_report = folder / "quality_report.json"
-        self.manifest = self.public / "manifest.json"
+        self.manifest = self.public / "manifest"
         self.release_report = folder / "release_report.json"
         self.progress = folder / "progress.json"
 
     def run(self) -> list[dict]:
-        converted = (self.conversion_report.read_json() or {}).get("passed")
-        finished = self.progress.read_json() or [] if converted and not self.options.force else []
-        stages = (self.convert, self.validate, self.publish, self.describe, self.verify)
-        for stage in stages[len(finished) :]:
-            self.progress.write_json(finished)
+        scrape = Scrape(self.spark, self.source_dir)
+        source = {spec.name: scrape.stamp(spec.name) for spec in TABLES if scrape.holds(spec.name)}
+        progress = self.progress.read_json() or {"source": source, "finished": []}
+        if progress["source"] != source:
+            self.options = replace(self.options, force=True)
+        if self.options.force or not (self.conversion_report.read_json() or {}).get("passed"):
+            progress["finished"] = []
+        self.progress.write_json(progress)
+        stages = (self.convert, self.validate, self.copy, self.describe, self.publish, self.verify)
+        for stage in stages[len(progress["finished"]) :]:
             stage()
-            finished.append(stage.__name__)
-        self.progress.write_json(finished)
+            progress = {"source": source, "finished": [*progress["finished"], stage.__name__]}
+            self.progress.write_json(progress)
         return self.release_report.read_json()["tables"]
 
     def convert(self) -> None:
@@ -57,18 +72,28 @@ class _Release:
     def validate(self) -> None:
         validate_tree(self.spark, self.source_dir, self.tree, self.quality_report)
 
-    def publish(self) -> None:
-        """Copy the tables that passed, and withdraw an earlier copy of those that did not."""
+    def copy(self) -> None:
         passed = {name for name, entry in self._quality().items() if entry["passed"]}
-        self.public.make_folder()
-        for table in open_tables(self.public):
-            if table.spec.name not in passed:
-                table.drop(table.labels())
+        self._withdraw(self.candidate)
+        self.candidate.make_folder()
         tables = [table for table in open_tables(self.tree) if table.spec.name in passed]
-        concurrently(self.spark, lambda table: copy_table(table, self.public), tables)
+        concurrently(self.spark, lambda table: copy_table(table, self.candidate), tables)
 
     def describe(self) -> None:
-        write_manifest(self.spark, self.public, self.manifest)
+        manifest = self.candidate / self.manifest.name
+        self._withdraw(manifest)
+        publisher = source_url(open_tables(self.tree))
+        describe_tables(open_tables(self.candidate), manifest, self.public, publisher)
+
+    def publish(self) -> None:
+        if self.candidate.exists():
+            self._withdraw(self.public)
+            self.candidate.move_to(self.public)
+
+    def _withdraw(self, folder: Location) -> None:
+        if folder.exists():
+            self.withdrawn.make_folder()
+            folder.move_to(self.withdrawn / f"{folder.name}-{uuid.uuid4().hex}")
 
     def verify(self) -> None:
         verdicts = check_mirror(self.spark, self.manifest, self.public)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bidlake.dataset import release
+from bidlake.dataset import recompress, release
 from bidlake.dataset.bounds import Bounds, check_bounds
 from bidlake.dataset.convert import ConversionOptions, build_tree
 from bidlake.dataset.manifest import write_manifest
@@ -24,10 +24,11 @@ from bidlake.dataset.reproduce import (
     reproduce_content,
 )
 from bidlake.errors import ReproductionError
+from bidlake.explore.stored import open_table
 from bidlake.quality.keys import reconcile_tree
 from bidlake.quality.validate import validate_tree
-from bidlake.sources.partitioned import PartitionedTable
 from tests.builders import award, file_contents, listing, portal, write_scrape
+from tests.test_plans import final_plan
 
 AWARDS = [
     award(f"k{n}", published_date=portal(2019 + n % 3), contract_value=f"₹ {n}", tender_type="Open")
@@ -90,28 +91,38 @@ def test_a_lost_row_fails_validation_and_unbalances_its_partition(spark, source,
 
 def test_the_manifest_describes_each_file_as_it_is(spark, tree, tmp_path):
     (tree / "tenders/year_label=2001").mkdir()
-    manifest = write_manifest(spark, tree, tmp_path / "manifest.json")
+    manifest = write_manifest(spark, tree, tmp_path / "manifest")
     files = manifest.files().collect()
     assert {tree / file.path for file in files} == set(tree.glob("*/*/*.parquet"))
     for file in files:
         content = (tree / file.path).read_bytes()
         assert (file.size_bytes, file.sha256) == (len(content), hashlib.sha256(content).hexdigest())
         assert file.provenance["row_count"] == str(file.row_count)
-    document = json.loads((tmp_path / "manifest.json").read_text())
+    document = json.loads((tmp_path / "manifest/manifest.json").read_text())
     assert document["tables"] == ["aoc_details", "tenders"]
     size = sum(file.size_bytes for file in files)
     assert document["totals"] == {"partition_count": 6, "row_count": 12, "size_bytes": size}
 
 
+def test_a_manifest_copied_alone_verifies_a_mirror(spark, source, tree, tmp_path):
+    for _ in range(2):
+        manifest = write_manifest(spark, tree, tmp_path / "manifest")
+    alone = shutil.copytree(tmp_path / "manifest", tmp_path / "far/away")
+    assert [row.status for row in check_mirror(spark, alone, tree).collect()] == ["ok"] * 6
+    assert manifest.document["source_url"].endswith(str(source))
+    with pytest.raises(FileExistsError, match="not a manifest"):
+        write_manifest(spark, tree, tree)
+
+
 def test_a_mirror_check_names_each_kind_of_damage(spark, tree, tmp_path):
-    write_manifest(spark, tree, tmp_path / "manifest.json")
+    write_manifest(spark, tree, tmp_path / "manifest")
     damaged = [data_file(tree, label) for label in ("2019", "2020", "2021")]
     damaged[0].parent.rename(tree / "aoc_details/year_label=1900")
     damaged[1].write_bytes(b"")
     damaged[2].write_bytes(damaged[2].read_bytes()[::-1])
     shutil.copy(data_file(tree, "2019", "tenders"), tree / "tenders/year_label=2019/more.parquet")
 
-    verdicts = check_mirror(spark, tmp_path / "manifest.json", tree, tmp_path / "refetch")
+    verdicts = check_mirror(spark, tmp_path / "manifest", tree, tmp_path / "refetch")
     assert sorted(verdicts.collect()) == [
         ("aoc_details", "1900", "unlisted", None),
         ("aoc_details", "2019", "missing", 3),
@@ -152,16 +163,31 @@ def test_recompression_keeps_rows_layouts_and_provenance(spark, tree):
     assert snapshot() == before
     assert {(row.content_equal, row.codec_after) for row in report} == {(True, "UNCOMPRESSED")}
     sizes = (path.stat().st_size for path in tree.glob("*/year_label=*/*.parquet"))
-    assert sum(row.bytes_after for row in report) == sum(sizes)
+    totals = json.loads((tree / recompress.REPORT_NAME).read_text())
+    assert sum(row.bytes_after for row in report) == sum(sizes) == totals["bytes_after"]
+
+
+def test_recompression_shuffles_nothing(spark, tree, here):
+    table = open_table(spark, tree, "tenders")
+    assert "Exchange" not in final_plan(recompress.rewrite_splits(table, ["2019"], here / "new", 1))
+
+
+def test_the_highest_level_shrinks_a_real_table(spark, sample_scrape):
+    tree = build_tree(spark, sample_scrape, tables=["tenders"])
+    recompress_tree(spark, tree, 1)
+    report = recompress_tree(spark, tree, 22).collect()
+    assert all(row.content_equal and row.codec_after == "ZSTD" for row in report)
+    assert sum(row.bytes_after for row in report) < sum(row.bytes_before for row in report)
 
 
 def test_a_rewrite_that_alters_rows_is_not_swapped_in(spark, tree, monkeypatch):
-    write, before = PartitionedTable.write, file_contents(tree / "aoc_details")
+    encode, before = recompress.encode_files, file_contents(tree / "aoc_details")
 
-    def write_badly(table, rows, file_format):
-        write(table, rows.where("year IS DISTINCT FROM 2019").fillna("?"), file_format)
+    def write_badly(rows, folder, level):
+        encode(rows.where("year IS DISTINCT FROM 2019").fillna("?"), folder, level).count()
+        return encode(rows, folder.parent / "elsewhere", level)
 
-    monkeypatch.setattr(PartitionedTable, "write", write_badly)
+    monkeypatch.setattr(recompress, "encode_files", write_badly)
     assert not any(row.content_equal for row in recompress_tree(spark, tree, 5).collect())
     assert file_contents(tree / "aoc_details") == before
 
@@ -210,7 +236,7 @@ def test_a_stopped_release_goes_on_after_its_last_finished_stage(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(release, "write_manifest", stop)
+        patch.setattr(release, "describe_tables", stop)
         release.release_dataset(spark, source, tmp_path)
     for finished_stage in ("convert_tree", "validate_tree", "copy_table"):
         monkeypatch.setattr(release, finished_stage, None)
@@ -225,3 +251,18 @@ def test_a_stopped_release_goes_on_after_its_last_finished_stage(
     assert not (tmp_path / "release/tenders").exists()
     assert (tmp_path / "conversion_report.json").exists()
     assert (tmp_path / "quality_report.json").exists()
+
+
+def test_another_source_gets_a_new_verdict_and_a_failed_table_leaves_the_release(spark, tmp_path):
+    def released_rows(listings: list[dict]) -> dict[str, int]:
+        source = write_scrape(tmp_path / "source", aoc_details=AWARDS, tenders=listings)
+        tables = release.release_dataset(spark, source, tmp_path / "build").collect()
+        public = tmp_path / "build/release"
+        listed = spark.read.json(str(public / "manifest/files")).collect()
+        assert set(public.rglob("*.parquet")) == {public / file.path for file in listed}
+        folders = {path.name for path in public.iterdir()}
+        assert folders == {"manifest", *(file.table_name for file in listed)}
+        return {row.table_name: row.released_rows for row in tables if row.passed}
+
+    assert released_rows([listing("a"), listing("b")]) == {"aoc_details": 9, "tenders": 2}
+    assert released_rows([listing("a")] * 2) == {"aoc_details": 9}
