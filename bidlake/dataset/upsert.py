@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ from bidlake.sources.scratch import materialize
 from bidlake.sources.tree import ConvertedTable
 
 
-def newest_visit() -> Column:
+def newest_visit(columns: Iterable[str] = TENDERS.source_columns) -> Column:
     """Aggregate a key's visits to a struct of the newest one's other columns.
 
     That is the one with the greatest `scraped_at` as text, null lowest, then `arrival_no`.
     """
-    rest = [name for name in TENDERS.source_columns if name not in (KEY, "scraped_at")]
-    return F.max(F.struct("scraped_at", "arrival_no", *rest))
+    order = ("scraped_at", "arrival_no")
+    return F.max(F.struct(*order, *(name for name in columns if name not in (KEY, *order))))
 
 
 def _accepted_visits(

@@ -6,30 +6,24 @@ checkpoint and its tables together in one folder of its own.
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bidlake.operators.joins import lookup
 from bidlake.operators.state_tagging import StateDictionary
 from bidlake.plans.conversion import is_kept
 from bidlake.plans.specs import SOURCE_SCHEMAS
 from bidlake.session import concurrently
+from bidlake.sources.layered import LayeredTable
 from bidlake.sources.locations import Location, PathLike, file_writer
-from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.scrape import Scrape
-from bidlake.sources.scratch import scratch_folder, temporary_table
-from bidlake.sources.writers import FileFormat
+from bidlake.sources.scratch import scratch_folder
 
 BACKFILL_DELIVERIES = 3
-# Tables that are rewritten with every batch are compressed lightly.
-LIVE_FORMAT = FileFormat(zstd_level=1)
 
 _INBOX_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -38,19 +32,18 @@ _INBOX_OPTIONS = {
     "maxFileAge": "36500d",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+# State never expires, so it lies on disk and not on the heap, and a batch stores only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-@contextmanager
-def _partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A query takes its number of state stores from the session at the moment that it starts."""
-    with _starting:
-        usual = int(spark.conf.get(_PARTITIONS))
-        spark.conf.set(_PARTITIONS, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+def _read(spark: SparkSession, inbox: Location, table: str) -> DataFrame:
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**_INBOX_OPTIONS)
+    return reader.parquet(str(inbox / table)).where(is_kept())
 
 
 class StreamJob(ABC):
@@ -58,15 +51,22 @@ class StreamJob(ABC):
 
     Each state store writes files in every batch, even if it is empty. `max_partitions` keeps a
     small stream from getting as many of them as the session has shuffle partitions.
+
+    Files that a running job wrote and has since replaced stay for `retention`, for the sake of
+    readers, and are removed by the first batch after that.
     """
 
     reads: ClassVar[tuple[str, ...]]
 
     def __init__(
-        self, folder: Location, dictionary: StateDictionary, max_partitions: int | None = None
+        self,
+        folder: Location,
+        dictionary: StateDictionary,
+        max_partitions: int | None = None,
+        retention: timedelta = timedelta(0),
     ):
         self.spark, self.folder, self.dictionary = folder.spark, folder, dictionary
-        self.max_partitions = max_partitions
+        self.max_partitions, self.retention = max_partitions, retention
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -78,10 +78,10 @@ class StreamJob(ABC):
 
     def start(self, inbox: PathLike, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query. `trigger` is that of `DataStreamWriter.trigger`."""
-        streams = [self._read(Location.of(self.spark, inbox), table) for table in self.reads]
+        session, inbox = self._own_session(), Location.of(self.spark, inbox)
+        streams = [_read(session, inbox, table) for table in self.reads]
         writer = self.writer(*streams).option("checkpointLocation", str(self.folder / "checkpoint"))
-        with _partitions_at_most(self.spark, self.max_partitions):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: PathLike) -> None:
         """Work off what has arrived since the last run, and stop."""
@@ -114,34 +114,47 @@ class StreamJob(ABC):
             job.catch_up(inbox)
         return job.result()
 
-    def _read(self, inbox: Location, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**_INBOX_OPTIONS)
-        return reader.parquet(str(inbox / table)).where(is_kept())
+    def _own_session(self) -> SparkSession:
+        """A copy of the session, so that the stream's settings reach no other job."""
+        session, usual = self.spark.newSession(), int(self.spark.conf.get(_PARTITIONS))
+        own = {**_STATE_SETTINGS, _PARTITIONS: min(usual, self.max_partitions or usual)}
+        for name, value in (self.spark.conf.getAll | own).items():
+            if name in own or session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        return session
 
 
-def append_to(rows: DataFrame, table: Location) -> DataStreamWriter:
-    """Spark's file sink, whose log lets readers see each batch exactly once."""
-    return rows.writeStream.format("parquet").options(path=str(table), compression="zstd")
+class MergingJob(StreamJob):
+    """A job whose rows for any batches can be merged into its rows for all of them.
 
+    Its table is then all the state that it needs, a row may come however late, and a batch costs
+    about its own size; see `LayeredTable`.
+    """
 
-def upsert_into(
-    rows: DataFrame, table: PartitionedTable, keys: Sequence[str]
-) -> DataStreamWriter:
-    """Keep the newest state of each key of a streaming aggregate in `table`.
+    schema: ClassVar[str]
 
-    A batch holds whole states and not increments, so replaying it changes nothing. Only the
-    partitions that hold or receive one of its keys are rewritten.
-    """
-    label = table.label_column
-    schema = rows.drop(label).schema.toNullable().toDDL()
-
-    def upsert(updates: DataFrame, _batch_id: int) -> None:
-        table.finish_pending()
-        with temporary_table(table.spark, updates, "batch") as batch:
-            outdated = lookup(table.read(schema=schema), batch.select(*keys), keys, "left_semi")
-            reached = outdated.select(label).union(batch.select(label)).distinct()
-            if labels := [name for (name,) in reached.collect()]:
-                rest = lookup(table.read(labels, schema), batch.select(*keys), keys, "left_anti")
-                table.replace(labels, rest.unionByName(batch), LIVE_FORMAT)
-
-    return rows.writeStream.outputMode("update").foreachBatch(upsert)
+    def arrivals(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches are stored."""
+        return streams[0]
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """A batch as rows of the table's `schema`, which need not be merged yet."""
+        return batch
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Combine rows of the table that concern the same thing."""
+
+    @property
+    def table(self) -> LayeredTable:
+        return LayeredTable(self.folder / "table", self.schema, self.merge)
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.table.layers.expire(self.retention)
+            self.table.add(self.rows_of(batch), batch_id)
+
+        return self.arrivals(*streams).writeStream.foreachBatch(store)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

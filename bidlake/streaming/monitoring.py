@@ -1,29 +1,24 @@
 """Watch a running scrape: the quality of its pages, pages that never come, and its outages.
 
-None of these jobs has a watermark, because a row may be days late and must still count. Their
-tables are partitioned by scrape time or worker, so a batch rewrites only what it touches.
+None of these jobs has a watermark, because a row may be days late and must still count.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bidlake.functions.text import empty_to_null
 from bidlake.functions.times import UNPARSED, floor_to_minutes, scrape_time
 from bidlake.operators.joins import lookup
-from bidlake.operators.reuse import evaluated_once, union_all
+from bidlake.operators.reuse import evaluated_once, shared, union_all
 from bidlake.plans.conversion import MEMBERS, convert_rows
 from bidlake.plans.specs import KEY, TENDER_DETAILS, TENDERS, YEAR_LABEL
 from bidlake.sources.locations import PathLike
-from bidlake.sources.partitioned import PartitionedTable
-from bidlake.sources.scratch import temporary_table
-from bidlake.streaming.jobs import LIVE_FORMAT, StreamJob, upsert_into
+from bidlake.streaming.jobs import MergingJob
 
 
-class HourlyPageQuality(StreamJob):
+class HourlyPageQuality(MergingJob):
     """Per hour of scraping: tender pages, broken ones, undated ones, and those with a state."""
 
     reads = (TENDER_DETAILS.name,)
@@ -32,153 +27,95 @@ class HourlyPageQuality(StreamJob):
         " with_state bigint, state_fraction double"
     )
 
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "table", "month")
-
-    def writer(self, pages: DataFrame) -> DataStreamWriter:
+    def rows_of(self, batch: DataFrame) -> DataFrame:
         columns = ("scraped_at_parsed", MEMBERS, YEAR_LABEL, "state")
-        pages = convert_rows(pages, TENDER_DETAILS, self.dictionary, columns)
-        hour_start = floor_to_minutes(F.col("scraped_at_parsed"), 60).alias("hour_start")
-        hours = pages.groupBy(hour_start).agg(
-            F.count("*").alias("pages"),
-            F.expr(f"count_if({MEMBERS} IS NULL) AS bad_json"),
-            F.expr(f"count_if({YEAR_LABEL} = '{UNPARSED}') AS unparsed"),
-            F.count("state").alias("with_state"),
-        )
-        figures = hours.selectExpr(
-            "*",
-            "with_state / pages AS state_fraction",
-            f"coalesce(left(string(hour_start), 7), '{UNPARSED}') AS month",
+        pages = convert_rows(batch, TENDER_DETAILS, self.dictionary, columns)
+        pages = pages.withColumn("hour_start", floor_to_minutes(F.col("scraped_at_parsed"), 60))
+        return pages.selectExpr(
+            "hour_start",
+            "1L AS pages",
+            f"bigint({MEMBERS} IS NULL) AS bad_json",
+            f"bigint({YEAR_LABEL} = '{UNPARSED}') AS unparsed",
+            "bigint(state IS NOT NULL) AS with_state",
+            "double(NULL) AS state_fraction",
         )
-        return upsert_into(figures, self.table, ["hour_start"])
 
-    def result(self) -> DataFrame:
-        return self.table.read(schema=self.schema).drop("month")
+    def merge(self, rows: DataFrame) -> DataFrame:
+        counts = ("pages", "bad_json", "unparsed", "with_state")
+        hours = rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
+        return hours.withColumn("state_fraction", F.expr("with_state / pages"))
 
 
-class ListingPageMatches(StreamJob):
+class ListingPageMatches(MergingJob):
     """Each tender listing with its page, if that was scraped within a day after it.
 
     Spark's outer join of two streams needs a watermark, and would hold back the last unmatched
-    listings. Here a listing is stored at once, and judged again whenever a page arrives for its
-    day or the next. Both sides are stored by day, so a batch reads only the days near its own.
+    listings. Here a listing is stored at once, and judged again whenever its rows are merged. The
+    table also keeps each key's page, as a row without `listed_at`; of several, the earliest.
     """
 
     reads = (TENDERS.name, TENDER_DETAILS.name)
-    page_schema = f"{KEY} string, detailed_at timestamp_ntz, sector string"
     schema = (
         f"{KEY} string, listed_at timestamp_ntz, matched boolean, detailed_at timestamp_ntz,"
         " sector string"
     )
 
-    @property
-    def pages(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "pages", "day")
-
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "table", "day")
-
-    def writer(self, listings: DataFrame, pages: DataFrame) -> DataStreamWriter:
+    def arrivals(self, listings: DataFrame, pages: DataFrame) -> DataFrame:
         pages = convert_rows(pages, TENDER_DETAILS, columns=(KEY, "scraped_at", "product_category"))
         scraped_at = scrape_time("scraped_at")
         sector = empty_to_null("product_category").alias("sector")
         both = union_all(
             [
-                listings.select(KEY, scraped_at.alias("listed_at")),
+                listings.select(KEY, scraped_at.alias("listed_at"), F.lit(False).alias("matched")),
                 pages.select(KEY, scraped_at.alias("detailed_at"), sector),
             ]
         )
-        dated = both.withColumn("day", F.expr("string(date(coalesce(listed_at, detailed_at)))"))
-        return evaluated_once(dated).where("day IS NOT NULL").writeStream.foreachBatch(self._store)
-
-    def result(self) -> DataFrame:
-        return self.table.read(schema=self.schema).drop("day")
-
-    def _store(self, arrivals: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        if self.table.has_applied(change):
-            return
-        with temporary_table(self.spark, arrivals, "batch") as batch:
-            days = batch.selectExpr("day", "detailed_at IS NOT NULL").distinct().collect()
-            page_days = {day for day, is_page in days if is_page}
-            if page_days and not self.pages.has_applied(change):
-                arrived = batch.where("detailed_at IS NOT NULL").drop("listed_at")
-                pages = self.pages.read(page_days, self.page_schema).unionByName(arrived)
-                self.pages.replace(page_days, pages, LIVE_FORMAT, change)
-            if reached := {day for day, _ in days} | _shifted(page_days, -1):
-                judged = self._judge(reached, batch.where("listed_at IS NOT NULL"))
-                self.table.replace(reached, judged, LIVE_FORMAT, change)
-
-    def _judge(self, days: set[str], arrived: DataFrame) -> DataFrame:
-        columns = (KEY, "listed_at", "day")
-        stored = self.table.read(days, self.schema)
-        listings = stored.select(*columns).union(arrived.select(*columns))
-        pages = self.pages.read(days | _shifted(days, 1), self.page_schema).drop("day")
-        in_time = "(detailed_at BETWEEN listed_at AND listed_at + INTERVAL 24 HOURS) IS TRUE"
-        paired = lookup(listings, pages, [KEY]).withColumn("matched", F.expr(in_time))
-        return paired.selectExpr(
-            *columns,
-            "matched",
-            "IF(matched, detailed_at, NULL) AS detailed_at",
-            "IF(matched, sector, NULL) AS sector",
+        return evaluated_once(both).where("coalesce(listed_at, detailed_at) IS NOT NULL")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        rows = shared(rows, KEY, "listed_at")
+        pages = rows.where("listed_at IS NULL").groupBy(KEY)
+        pages = pages.agg(F.expr("min(struct(detailed_at, sector)) AS page"))
+        in_time = "(page.detailed_at BETWEEN listed_at AND listed_at + INTERVAL 24 HOURS) IS TRUE"
+        listings = lookup(rows.where("listed_at IS NOT NULL"), pages, [KEY]).selectExpr(
+            KEY, "listed_at", f"{in_time} AS matched", f"IF({in_time}, page, NULL) AS page"
         )
+        return union_all([listings, pages]).select(KEY, "listed_at", "matched", "page.*")
 
-
-def _shifted(days: set[str], step: int) -> set[str]:
-    return {str(np.datetime64(day) + step) for day in days}
+    def result(self) -> DataFrame:
+        return self.table.read().where("listed_at IS NOT NULL")
 
 
-class WorkerSessions(StreamJob):
+class WorkerSessions(MergingJob):
     """Each scraper worker's runs: stretches without a pause of more than half an hour.
 
-    A batch is first reduced to one span per worker and half hour, within which no pause can be
-    too long. Only those spans and the stored sessions are put in order, so the clock bounds a
-    worker's window and not the number of its rows.
+    Rows are first reduced to one span per worker and half hour, within which no pause can be too
+    long. Only those spans are put in order, so the clock bounds a worker's window and not the
+    number of its rows.
     """
 
     reads = (TENDERS.name,)
     max_pause_minutes = 30
-    worker_buckets = 8
     schema = (
         "partition_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
         " listings bigint, unparsed bigint"
     )
 
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "table", "bucket")
-
-    def writer(self, listings: DataFrame) -> DataStreamWriter:
+    def arrivals(self, listings: DataFrame) -> DataFrame:
         columns = ("partition_id", "scraped_at", YEAR_LABEL)
         listings = convert_rows(listings, TENDERS, columns=columns)
         timed = evaluated_once(listings.withColumn("scraped_at", scrape_time("scraped_at")))
-        moments = timed.where("scraped_at IS NOT NULL").selectExpr(
+        return timed.where("scraped_at IS NOT NULL").selectExpr(
             "partition_id",
             "scraped_at AS session_start",
             "scraped_at AS session_end",
             "1L AS listings",
             f"bigint({YEAR_LABEL} = '{UNPARSED}') AS unparsed",
-            f"string(pmod(hash(partition_id), {self.worker_buckets})) AS bucket",
         )
-        return moments.writeStream.foreachBatch(self._store)
 
-    def result(self) -> DataFrame:
-        return self.table.read(schema=self.schema).drop("bucket")
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        if self.table.has_applied(change):
-            return
+    def merge(self, rows: DataFrame) -> DataFrame:
         slot = floor_to_minutes(F.col("session_start"), self.max_pause_minutes)
-        half_hours = self._joined(batch.withColumn("part", slot))
-        with temporary_table(self.spark, half_hours, "batch") as spans:
-            if buckets := [bucket for (bucket,) in spans.select("bucket").distinct().collect()]:
-                known = self.table.read(buckets, self.schema).unionByName(spans)
-                self.table.replace(buckets, self._sessions(known), LIVE_FORMAT, change)
-
-    def _sessions(self, spans: DataFrame) -> DataFrame:
+        spans = self._joined(rows.withColumn("part", slot))
         in_order = Window.partitionBy("partition_id").orderBy("session_start")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         pause = F.col("session_start") - F.max("session_end").over(earlier)
@@ -189,7 +126,7 @@ class WorkerSessions(StreamJob):
     @staticmethod
     def _joined(spans: DataFrame) -> DataFrame:
         """One span for all those of a worker that have the same `part`."""
-        parts = spans.groupBy("partition_id", "bucket", "part")
+        parts = spans.groupBy("partition_id", "part")
         return parts.agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +16,8 @@ from bidlake.plans.conversion import convert_rows
 from bidlake.plans.specs import AOC_DETAILS, AOC_TENDERS, KEY, TENDERS, YEAR_LABEL
 from bidlake.sources.locations import PathLike
 from bidlake.sources.partitioned import PartitionedTable
-from bidlake.sources.writers import gathered_by_label
-from bidlake.streaming.jobs import StreamJob, append_to, upsert_into
+from bidlake.sources.writers import FileFormat
+from bidlake.streaming.jobs import MergingJob, StreamJob
 
 
 class ConvertedAwardPages(StreamJob):
@@ -21,60 +25,67 @@ class ConvertedAwardPages(StreamJob):
 
     reads = (AOC_DETAILS.name,)
 
+    @property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "table", YEAR_LABEL)
+
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        converted = gathered_by_label(convert_rows(pages, AOC_DETAILS, self.dictionary), YEAR_LABEL)
-        return append_to(converted, self.folder / "table").partitionBy(YEAR_LABEL)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if not self.table.has_applied(change := f"batch-{batch_id}"):
+                converted = convert_rows(batch, AOC_DETAILS, self.dictionary)
+                self.table.append(converted, FileFormat(), change)
+
+        return pages.writeStream.foreachBatch(append)
 
     def result(self) -> DataFrame:
-        schema = f"{AOC_DETAILS.schema}, {YEAR_LABEL} string"
-        return self.spark.read.schema(schema).parquet(str(self.folder / "table"))
+        return self.table.read(schema=AOC_DETAILS.schema)
+
+
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each `content` in each batch of a task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["content"]), batch["content"]))
 
 
 class DistinctAwardListings(StreamJob):
     """Append each award listing the first time that it is seen, however late a repeat comes.
 
-    The state holds a 128-bit hash per listing. Repeats are dropped first within each of many
-    lanes and then across them, so that a flood of copies does not all go to one task.
+    The one state store holds a 128-bit hash per listing. Tasks drop the repeats among the rows at
+    hand before the shuffle, so that a flood of copies does not all go to one of them.
     """
 
     reads = (AOC_TENDERS.name,)
-    lanes = 1024
     visit_columns = ("sl_no", "detail_url", "partition_id")
 
     def writer(self, listings: DataFrame) -> DataStreamWriter:
         listings = listings.drop(*self.visit_columns)
-        marks = {"content": row_hash(listings.columns), "lane": F.spark_partition_id() % self.lanes}
-        thinned = listings.withColumns(marks).dropDuplicates(list(marks))
-        return append_to(thinned.dropDuplicates(["content"]).drop(*marks), self.folder / "table")
+        hashed = row_hash(listings.columns)
+        halves = (F.lpad(F.hex(hashed[half]), 16, "0") for half in ("high", "low"))
+        marked = listings.withColumn("content", F.unhex(F.concat(*halves)))
+        new = marked.mapInArrow(_thinned, marked.schema).dropDuplicates(["content"]).drop("content")
+        writer = new.writeStream.format("parquet")
+        return writer.options(path=str(self.folder / "table"), compression="zstd")
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema(AOC_TENDERS.source_schema)
         return reader.parquet(str(self.folder / "table")).drop(*self.visit_columns)
 
 
-class CurrentTenders(StreamJob):
-    """One converted row per tender listing from its newest visit, with the `deliveries` so far.
-
-    Visits concern recent tenders, so a batch rewrites only the latest years of the table.
-    """
+class CurrentTenders(MergingJob):
+    """One converted row per tender listing from its newest visit, with the `deliveries` so far."""
 
     reads = ("tender_rescrapes",)
+    columns = (*TENDERS.columns, "arrival_no", YEAR_LABEL)
+    schema = f"{TENDERS.schema}, arrival_no bigint, {YEAR_LABEL} string, deliveries bigint"
 
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "table", YEAR_LABEL)
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        return convert_rows(batch, TENDERS, self.dictionary, (*self.columns, "1L AS deliveries"))
 
-    def writer(self, visits: DataFrame) -> DataStreamWriter:
-        keys = visits.groupBy(KEY).agg(
-            newest_visit().alias("visit"), F.count("*").alias("deliveries")
+    def merge(self, rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy(KEY).agg(
+            newest_visit(self.columns).alias("visit"), F.sum("deliveries").alias("deliveries")
         )
-        columns = (*TENDERS.columns, "arrival_no", "deliveries", YEAR_LABEL)
-        newest = keys.select(KEY, "visit.*", "deliveries")
-        converted = convert_rows(newest, TENDERS, self.dictionary, columns)
-        return upsert_into(converted, self.table, [KEY])
-
-    def result(self) -> DataFrame:
-        return self.table.read(schema=f"{TENDERS.schema}, arrival_no bigint, deliveries bigint")
+        return keys.select(KEY, "visit.*", "deliveries").select(*self.columns, "deliveries")
 
 
 def stream_convert_details(spark: SparkSession, source_dir: PathLike) -> DataFrame:

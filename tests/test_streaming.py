@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from bidlake.sources.layered import LayeredTable
 from bidlake.sources.scrape import Scrape
 from bidlake.streaming.jobs import StreamJob
 from bidlake.streaming.monitoring import HourlyPageQuality, ListingPageMatches, WorkerSessions
@@ -64,7 +65,7 @@ def test_a_small_stream_gets_few_state_stores(spark, feed, tmp_path):
     listings, usual = feed(DistinctAwardListings), spark.conf.get("spark.sql.shuffle.partitions")
     listings.job.max_partitions = 2
     assert listings.deliver("internal_id", aoc_tenders=[{"internal_id": "a"}]) == [("a",)]
-    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 2
+    assert len(list(tmp_path.glob("job/checkpoint/state/*/[0-9]*/1.changelog"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
@@ -110,6 +111,7 @@ def test_either_side_of_a_match_may_come_first(feed):
     late_listing = listing("page first", scraped_at=at(8, "02:00:00.0"))
     stored = matches.deliver(*columns, tenders=[late_listing], tender_details=pages)
     assert stored == [("just", True), ("just", True), ("page first", True), ("slow", False)]
+    assert matches.deliver(*columns, tender_details=pages * 2) == stored
 
 
 def test_a_late_listing_joins_two_sessions(feed):
@@ -119,3 +121,56 @@ def test_a_late_listing_joins_two_sessions(feed):
     assert sessions.deliver(*columns, tenders=apart) == [(1, 0)] * 3
     bridge = listing("b", scraped_at=at(1, "10:30:00.0"))
     assert sessions.deliver(*columns, tenders=[bridge]) == [(1, 0), (3, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (ConvertedAwardPages, "state", {"Zeo", None}),
+        (CurrentTenders, "state", {"Zeo", None}),
+        (HourlyPageQuality, "state_fraction", {0.5}),
+    ],
+)
+def test_a_dictionary_of_any_size_tags_a_stream(spark, tmp_path, job, column, expected):
+    names = {"a": "Depot of Town2499", "b": "Depot of Town2500"}
+    source = write_scrape(
+        tmp_path,
+        state_synonyms=[
+            {"spelling": f"Town{n}", "state_name": "Zeo", "list_pos": n} for n in range(2500)
+        ],
+        aoc_details=[award(key, organisation_name=name) for key, name in names.items()],
+        tender_details=[notice(key, organisation_name=name) for key, name in names.items()],
+        tender_rescrapes=[listing(key, organisation_name=name) for key, name in names.items()],
+    )
+    assert {row[column] for row in job.backfill(spark, source, 1).collect()} == expected
+
+
+def test_a_job_removes_the_files_that_it_replaced_once_their_time_is_up(feed):
+    tenders, replaced = feed(CurrentTenders), []
+    for number, hours in enumerate((1, 1, 1, 0)):
+        tenders.job.retention = timedelta(hours=hours)
+        visit = listing("a", 2020, arrival_no=number)
+        assert tenders.deliver("deliveries", tender_rescrapes=[visit]) == [(number + 1,)]
+        replaced.append(tenders.job.table.layers.replaced_files().count())
+    assert replaced == [0, 0, 2, 0]
+
+
+def test_small_batches_leave_a_large_layer_alone_and_take_bounded_room(spark, here, tmp_path):
+    def rows(count: int):
+        return spark.range(count).selectExpr("sha2(string(id), 256) AS key", "1L AS n")
+
+    def total(parts):
+        return parts.groupBy("key").sum("n").toDF("key", "n")
+
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    table = LayeredTable(here, "key string, n bigint", total)
+    table.add(rows(5000), 0)
+    first_files, merged_bytes = list(tmp_path.rglob("*.parquet")), stored_bytes()
+    for batch_id in range(1, 21):
+        table.layers.expire(timedelta(0))
+        table.add(rows(500), batch_id)
+        assert len(table.layers.labels()) <= 4 and stored_bytes() < 2 * merged_bytes
+    assert all(path.exists() for path in first_files)
+    assert dict(table.read().groupBy("n").count().collect()) == {21: 500, 1: 4500}
