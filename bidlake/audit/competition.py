@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bidlake.operators.joins import lookup
 from bidlake.operators.ordering import OrderedGroups, first_per_group
 from bidlake.operators.reuse import shared
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY
-from bidlake.sources.locations import PathLike
+from bidlake.sources.scratch import materialize
 
 
-def single_bid_rates(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def single_bid_rates(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How often each buyer awards after a single bid, beside the rate of all buyers.
 
     Buyers are ranked by their number of such awards. The ranks are read off a histogram of those
@@ -49,7 +49,7 @@ def single_bid_rates(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def buyer_concentration(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def buyer_concentration(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How much of each buyer's money goes to its top firms, and the Herfindahl index of it."""
     wins = Records(spark, source_dir).wins("buyer", "value").dropna()
     payments = wins.groupBy("buyer", "winner").agg(
@@ -77,7 +77,7 @@ def buyer_concentration(spark: SparkSession, source_dir: PathLike) -> DataFrame:
 
 
 def repeat_winner_streaks(
-    spark: SparkSession, source_dir: PathLike, min_awards: int = 3
+    spark: SparkSession, source_dir: Source, min_awards: int = 3
 ) -> DataFrame:
     """Unbroken runs of a buyer's awards, in order of contract day, that went to one firm alone."""
     needed = ["buyer", "contract_day", "sole_winner"]
@@ -104,29 +104,52 @@ def repeat_winner_streaks(
     )
 
 
-def winner_rotation(spark: SparkSession, source_dir: PathLike, min_turns: int = 2) -> DataFrame:
-    """Pairs of firms that keep handing a buyer's next award to each other, in both directions.
+def _against_chance(pairs: DataFrame) -> DataFrame:
+    """Add the handovers expected if the buyer's awards came in random order, and a `score`.
 
-    That is how a ring shares out work. `handover_share` is the pair's part of all the times that
-    one of the buyer's awards followed another.
+    The score is the signed root of the count's deviance, scaled to its exact variance under random
+    order. It reads like a number of standard deviations, also where few handovers are expected.
     """
-    awards = Records(spark, source_dir).awards("buyer", "contract_day", KEY, "sole_winner").dropna()
-    in_order = OrderedGroups.of(shared(awards, KEY), ["buyer"], ["contract_day", KEY])
+    a, b, n = (F.col(name).cast("double") for name in ("awards_a", "awards_b", "buyer_awards"))
+    seen, expected = F.col("a_to_b") + F.col("b_to_a"), 2 * a * b / n
+    dispersion = 1 - expected + (a + b - 2 + 2 * (a - 1) * (b - 1)) / (n - 1)
+    deviance = 2 * (seen * F.ln(seen / expected) - seen + expected)
+    score = F.signum(seen - expected) * F.sqrt(F.abs(deviance) / F.nullifzero(dispersion))
+    return pairs.withColumns({"expected_handovers": expected, "score": F.zeroifnull(score)})
+
+
+def winner_rotation(
+    spark: SparkSession, source_dir: Source, min_turns: int = 2, min_score: float = 4.0
+) -> DataFrame:
+    """Pairs of firms that hand a buyer's next award to each other more often than chance would.
+
+    That is how a ring shares out work. Every pair with `min_turns` handovers each way is listed,
+    highest `score` first, and `flagged` from `min_score` on. `handover_share` is the pair's part
+    of all the times that one of the buyer's awards followed another.
+    """
+    awards = Records(spark, source_dir).pooled_awards("buyer", "contract_day", KEY, "sole_winner")
+    awards = materialize(awards.dropna(), "sole-awards")
+    in_order = OrderedGroups.of(awards, ["buyer"], ["contract_day", KEY, "table_name"])
     handovers = in_order.numbered(carry=["sole_winner"]).selectExpr(
         "buyer", "group_size", "previous.sole_winner AS giver", "sole_winner AS taker"
     )
     firms = (F.expr("least(giver, taker) AS firm_a"), F.expr("greatest(giver, taker) AS firm_b"))
     pairs = handovers.where("giver <> taker").groupBy("buyer", *firms)
-    turns = pairs.agg(
+    pairs = pairs.agg(
         F.expr("count_if(giver < taker) AS a_to_b"),
         F.expr("count_if(giver > taker) AS b_to_a"),
         F.expr("count(*) / (max(group_size) - 1) AS handover_share"),
-    )
-    return turns.where(F.least("a_to_b", "b_to_a") >= min_turns)
+        F.max("group_size").alias("buyer_awards"),
+    ).where(F.least("a_to_b", "b_to_a") >= min_turns)
+    wins = awards.groupBy("buyer", "sole_winner").count()
+    for firm, count in (("firm_a", "awards_a"), ("firm_b", "awards_b")):
+        pairs = lookup(pairs, wins.toDF("buyer", firm, count), ["buyer", firm], "inner")
+    scored = _against_chance(pairs).withColumn("flagged", F.col("score") >= min_score)
+    return scored.orderBy(F.desc("score"), "buyer", "firm_a", "firm_b")
 
 
 def bidder_peak_workload(
-    spark: SparkSession, source_dir: PathLike, max_period_days: int = 3650
+    spark: SparkSession, source_dir: Source, max_period_days: int = 3650
 ) -> DataFrame:
     """The most contracts that each firm had running at once, to spot firms that are overloaded.
 

@@ -10,7 +10,7 @@ from bidlake.functions.times import minutes_between, scrape_time, sound_time
 from bidlake.operators.joins import lookup
 from bidlake.operators.ordering import OrderedGroups
 from bidlake.operators.reuse import evaluated_once, union_all
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY, TENDERS
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scrape import Scrape
@@ -54,13 +54,13 @@ def tender_change_history(
     return materialize(history, "history", target)
 
 
-def awards_of_cancelled_tenders(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def awards_of_cancelled_tenders(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Awards made under a tender that every one of its listings shows as cancelled.
 
     Either the portal's status is wrong, or money was committed without a live call for bids.
     """
     records = Records(spark, source_dir)
-    listings = records.tender_listings("tender", "status").where("tender IS NOT NULL")
+    listings = records.unfiltered.tender_listings("tender", "status").where("tender IS NOT NULL")
     tenders = listings.groupBy("tender").agg(
         F.count("*").alias("listings"),
         F.every(normal_form("status").eqNullSafe("CANCELLED")).alias("cancelled"),

@@ -11,11 +11,10 @@ from bidlake.functions.numbers import clean_amount
 from bidlake.functions.text import normal_form
 from bidlake.operators.joins import lookup
 from bidlake.operators.ordering import exact_medians
-from bidlake.operators.reuse import evaluated_once
+from bidlake.operators.reuse import evaluated_once, union_all
 from bidlake.plans.conversion import field_text, with_members
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import AOC_DETAILS, KEY
-from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
 
 # A purchase above this value needs approval from higher up.
@@ -27,7 +26,7 @@ FISCAL_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
 
 def split_purchases(
     spark: SparkSession,
-    source_dir: PathLike,
+    source_dir: Source,
     approval_limit: float = APPROVAL_LIMIT,
     span_days: int = 30,
     min_awards: int = 3,
@@ -59,7 +58,7 @@ def split_purchases(
 
 def values_below_limit(
     spark: SparkSession,
-    source_dir: PathLike,
+    source_dir: Source,
     approval_limit: float = APPROVAL_LIMIT,
     margin: float = 50_000,
 ) -> DataFrame:
@@ -78,7 +77,7 @@ def values_below_limit(
     return buyers.withColumn("z_score", z_score)
 
 
-def duplicate_awards(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def duplicate_awards(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Awards posted under several keys, and the money that the extra copies add to totals."""
     same = ["tender", "contract_day", "value", "winners"]
     awards = Records(spark, source_dir).awards(KEY, *same).dropna().where("size(winners) > 0")
@@ -94,9 +93,9 @@ def duplicate_awards(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def _values_as_written(records: Records) -> DataFrame:
+def _values_as_written(pages: DataFrame) -> DataFrame:
     """The awards with a buyer and a value. Only the page's JSON still has the `raw_value`."""
-    pages = with_members(records.converted(AOC_DETAILS, KEY, "raw_json")).select(
+    pages = with_members(pages).select(
         KEY,
         normal_form(field_text(AOC_DETAILS.field("organisation_name"))).alias("buyer"),
         field_text(AOC_DETAILS.field("contract_value")).alias("raw_value"),
@@ -106,13 +105,14 @@ def _values_as_written(records: Records) -> DataFrame:
 
 
 def value_outliers(
-    spark: SparkSession, source_dir: PathLike, factor: float = 50, min_awards: int = 10
+    spark: SparkSession, source_dir: Source, factor: float = 50, min_awards: int = 10
 ) -> DataFrame:
     """Awards worth many times more or less than their buyer's exact median.
 
     `raw_value` is the value as written, which tells a typing or cleaning slip from a real price.
     """
-    awards = materialize(_values_as_written(Records(spark, source_dir)), "valued-awards")
+    pages = Records(spark, source_dir).converted(AOC_DETAILS, KEY, "raw_json")
+    awards = materialize(_values_as_written(pages), "valued-awards")
     medians = exact_medians(awards, ["buyer"], "value").where(F.col("group_size") >= min_awards)
     value, median = F.col("value"), F.col("median")
     direction = F.when(value > median * factor, "high").when(value * factor < median, "low")
@@ -129,11 +129,27 @@ def value_outliers(
     )
 
 
-def first_digit_test(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def _first_digits(records: Records) -> DataFrame:
+    """The `buyer` and first `digit` of each award worth 1 or more.
+
+    From 1 up, a double's text starts with its first digit. A value too large for a double has it
+    only on its page, so in a tree the JSON of just those awards is read.
+    """
+    if records.is_stored(AOC_DETAILS):
+        endless = F.col("contract_value") == math.inf
+        pages = records.matching(AOC_DETAILS, "contract_value", endless, KEY, "raw_json")
+        finite = records.awards("buyer", "value").dropna().where(F.col("value") < math.inf)
+        awards = union_all([finite, _values_as_written(pages)])
+    else:
+        awards = _values_as_written(records.converted(AOC_DETAILS, KEY, "raw_json"))
+    written = F.when(F.col("value") < math.inf, F.col("value").cast("string"))
+    digit = F.regexp_extract(F.coalesce(written, "raw_value"), "[1-9]", 0).cast("int")
+    return awards.where("value >= 1").select("buyer", digit.alias("digit"))
+
+
+def first_digit_test(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Each buyer's first digits against Benford's law; a large `chi_square` asks for a look."""
-    awards = Records(spark, source_dir).awards("buyer", "value").dropna().where("value >= 1")
-    # From 1 up, a double's text starts with its first digit, with or without an exponent.
-    digits = awards.selectExpr("buyer", "try_cast(left(string(value), 1) AS INT) AS digit").dropna()
+    digits = _first_digits(Records(spark, source_dir))
     counts = ", ".join(f"count_if(digit = {digit})" for digit in DIGITS)
     buyers = digits.groupBy("buyer").agg(
         F.count("*").alias("awards"), F.expr(f"array({counts}) AS digit_counts")
@@ -147,7 +163,7 @@ def first_digit_test(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def year_end_rush(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def year_end_rush(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How much of each buyer's fiscal year was signed in March, before its budget lapsed."""
     awards = Records(spark, source_dir).awards("buyer", "contract_day", "value").dropna()
     dated = awards.selectExpr(

@@ -17,9 +17,8 @@ from bidlake.operators.ordering import (
     value_at,
 )
 from bidlake.operators.reuse import shared
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import KEY, YEAR_LABEL
-from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
 
 MINUTES_PER_DAY = 24 * 60
@@ -32,7 +31,7 @@ NOTICE_RULES = {
 }
 
 
-def short_bid_windows(spark: SparkSession, source_dir: PathLike, days: int = 7) -> DataFrame:
+def short_bid_windows(spark: SparkSession, source_dir: Source, days: int = 7) -> DataFrame:
     """Tenders that closed less than so many days after publication, beside their buyer's median."""
     shown = (KEY, "tender_id", "buyer", "state")
     notices = Records(spark, source_dir).notices(*shown, "published_at", "bids_end_at")
@@ -43,7 +42,7 @@ def short_bid_windows(spark: SparkSession, source_dir: PathLike, days: int = 7)
     return lookup(short, medians.selectExpr("buyer", "median AS buyer_median_minutes"), ["buyer"])
 
 
-def award_delays(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def award_delays(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Days from the close of bidding to the award, per state and year, with exact percentiles.
 
     They are read off a histogram of whole days, whose length the calendar bounds.
@@ -62,7 +61,7 @@ def award_delays(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def date_order_violations(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def date_order_violations(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Pages whose own times contradict each other, and awards signed before bidding ended."""
     records = Records(spark, source_dir)
     times = dict.fromkeys(time for pair in NOTICE_RULES.values() for time in pair)
@@ -70,6 +69,8 @@ def date_order_violations(spark: SparkSession, source_dir: PathLike) -> DataFram
     early = [minutes_between(later, first).alias(r) for r, (first, later) in NOTICE_RULES.items()]
     in_notices = notices.unpivot([KEY, "tender_id"], early, "rule_name", "minutes_early")
 
+    if records.unfiltered is not records:
+        notices = records.unfiltered.notices("tender_id", "bids_end_at")
     deadlines = notices.where("tender_id <> ''").groupBy("tender_id")
     deadlines = deadlines.agg(F.min("bids_end_at").cast("date").alias("bids_end_day"))
     awards = records.awards(KEY, "tender_id", "contract_day").dropna()
@@ -84,7 +85,7 @@ def date_order_violations(spark: SparkSession, source_dir: PathLike) -> DataFram
 
 
 def retendered_notices(
-    spark: SparkSession, source_dir: PathLike, within_days: int = 365
+    spark: SparkSession, source_dir: Source, within_days: int = 365
 ) -> DataFrame:
     """Calls for work that the same buyer had put out under another tender id not long before."""
     work = ["buyer", "title_key"]
@@ -102,14 +103,14 @@ def retendered_notices(
     return repeats.where(F.col("gap_days") <= within_days)
 
 
-def award_notice_as_of(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def award_notice_as_of(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Link each award to the latest notice up to its contract day with the buyer's own number.
 
     Buyers reuse their numbers, so time decides which notice is meant. The ratio of that notice's
     deposit to the contract value shows awards that grew far beyond what was tendered.
     """
     records, same = Records(spark, source_dir), ["buyer", "buyer_ref"]
-    notices = records.notices(*same, "published_at", KEY, "emd_amount").selectExpr(
+    notices = records.unfiltered.notices(*same, "published_at", KEY, "emd_amount").selectExpr(
         *same, "date(published_at) AS day", f"struct(published_at, {KEY}, emd_amount) AS notice"
     )
     awards = records.awards(KEY, *same, "contract_day", "value")

@@ -6,26 +6,33 @@ The exit status is 0 if the job did all that it was asked and every check passed
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bidlake.audit.scoped import audit, findings_by_buyer
 from bidlake.dataset import bounds, mirror, reproduce
+from bidlake.dataset.compact import TARGET_FILE_BYTES, compact_table, open_any_table
 from bidlake.dataset.convert import ConversionOptions, convert_tree
+from bidlake.dataset.download import build_traceable
 from bidlake.dataset.ingest import ingest_export_files
 from bidlake.dataset.manifest import write_manifest
 from bidlake.dataset.recompress import recompress_tree
+from bidlake.dataset.refresh import refresh_tree
 from bidlake.dataset.release import release_dataset
 from bidlake.dataset.upsert import merge_visits
 from bidlake.dataset.widen import add_json_columns
 from bidlake.errors import CheckFailed
-from bidlake.explore.stored import filter_table, open_table, run_sql
+from bidlake.explore.stored import describe_tree, filter_table, open_table, run_sql
 from bidlake.operators.digests import compare_partitions
+from bidlake.plans.records import Scope
 from bidlake.plans.specs import TENDER_DETAILS, TENDERS, JsonField
 from bidlake.quality.validate import SAMPLE_SIZE, validate_tree
-from bidlake.reports import REPORTS
+from bidlake.reports import ANALYSES, REPORTS
 from bidlake.session import build_session
 from bidlake.sources.locations import Location, file_writer
 from bidlake.sources.scrape import Scrape
@@ -49,10 +56,12 @@ STREAM_JOBS = {
 ARGUMENTS = {
     "source": {"help": "folder of the raw scrape"},
     "tree": {"help": "folder of the converted tables"},
+    "source_url": {"help": "where the scrape was published"},
+    "table_folder": {"help": "folder of one partitioned table"},
     "newer_tree": {"help": "folder of a later release"},
     "folder": {"help": "folder in which the job keeps all its output"},
     "inbox": {"help": "folder into which the scraper delivers Parquet files"},
-    "manifest": {"help": "path of the manifest document"},
+    "manifest": {"help": "folder of the manifest"},
     "baseline": {"help": "path of the baseline document"},
     "table": {"help": "name of a converted table"},
     "key": {"help": "JSON key, exactly as on the page"},
@@ -67,7 +76,8 @@ ARGUMENTS = {
     "--limit": {"type": int, "default": 0, "help": "rows per table for a trial; 0 for all"},
     "--by-quarter": {"action": "store_true", "help": "partition by quarter of publication"},
     "--ordered": {"action": "store_true", "help": "sort by key and write repeatable bytes"},
-    "--checksums": {"help": "file of 'hash  name' lines that the source must match"},
+    "--checksums": {"help": "file of 'hash  name' lines; by default the source's SHA256SUMS"},
+    "--verify-checksums": {"action": BooleanOptionalAction, "help": "always, or never"},
     "--source-url": {"help": "where the scrape was published, for the provenance"},
     "--report-path": {"help": "where to write the JSON report; by default into the tree"},
     "--sample": {"type": int, "default": SAMPLE_SIZE, "help": "pages to check per table"},
@@ -84,10 +94,14 @@ ARGUMENTS = {
     "--last-year": {"type": int},
     "--sector": {},
     "--sector-column": {"default": "product_category"},
+    "--allow-incomplete": {"action": "store_true", "help": "also read a trial or failed run"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of merged files"},
+    "--retention-minutes": {"type": float, "default": 0, "help": "how long replaced files stay"},
     "--every": {"help": "keep running with this pause, such as '5 minutes'; else catch up once"},
     "--out": {"help": "write all result rows as Parquet into this new folder"},
 }
-HOW_TO_CONVERT = ("--zstd-level", "--force", "--ordered", "--checksums", "--source-url")
+HOW_TO_WRITE = ("--zstd-level", "--ordered", "--checksums", "--verify-checksums")
+HOW_TO_CONVERT = (*HOW_TO_WRITE, "--force", "--source-url")
 FILTERS = ("--state", "--first-year", "--last-year", "--sector", "--sector-column")
 
 Command = Callable[[SparkSession, Namespace], bool]
@@ -109,28 +123,37 @@ def _present(rows: DataFrame, out: str | None = None) -> bool:
         file_writer(rows).parquet(out)
     else:
         rows.show(ROWS_SHOWN, truncate=64)
+        log.info("up to %d rows are shown; --out stores them all", ROWS_SHOWN)
     return True
 
 
-def _present_verdicts(rows: DataFrame, passed: str) -> bool:
-    return _present(rows) and rows.where(f"NOT ({passed})").isEmpty()
+def _present_verdicts(rows: DataFrame, passed: str, out: str | None = None) -> bool:
+    """Show the rows that did not pass first, and say whether all did."""
+    return _present(rows.orderBy(F.expr(passed)), out) and rows.where(f"NOT ({passed})").isEmpty()
 
 
 def _conversion_options(args: Namespace, **more: int | bool) -> ConversionOptions:
     return ConversionOptions(
         zstd_level=DEFAULT_ZSTD_LEVEL if args.zstd_level is None else args.zstd_level,
-        force=args.force,
         ordered=args.ordered,
         checksum_list=args.checksums,
+        verify_checksums=args.verify_checksums,
         provenance={"source_url": args.source_url} if args.source_url else {},
         **more,
     )
 
 
+def _scope(folder: str, args: Namespace) -> Scope:
+    filters = args.state, args.first_year, args.last_year, args.sector, args.sector_column
+    return Scope(folder, *filters, args.allow_incomplete)
+
+
 @command("source", "tree", "--tables", "--limit", "--by-quarter", "--report-path", *HOW_TO_CONVERT)
 def convert(spark: SparkSession, args: Namespace) -> bool:
     """Convert a scrape into a tree, going on where an earlier run stopped."""
-    options = _conversion_options(args, row_limit=args.limit, by_quarter=args.by_quarter)
+    options = _conversion_options(
+        args, force=args.force, row_limit=args.limit, by_quarter=args.by_quarter
+    )
     outcome = convert_tree(spark, args.source, args.tree, args.tables, options, args.report_path)
     for table in outcome.tables:
         log.info("%s", table.figures())
@@ -139,6 +162,34 @@ def convert(spark: SparkSession, args: Namespace) -> bool:
     return outcome.passed
 
 
+@command("source", "source_url", "folder", "--force", *HOW_TO_WRITE)
+def build(spark: SparkSession, args: Namespace) -> bool:
+    """Check a download, convert it, and write its quality report and manifest."""
+    options = _conversion_options(args, force=args.force)
+    return _present(build_traceable(spark, args.source, args.source_url, args.folder, options))
+
+
+@command("source", "tree", *HOW_TO_WRITE, "--source-url", "--out")
+def refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Bring a tree up to date with a newer whole snapshot, rewriting only what changed."""
+    changes = refresh_tree(spark, args.source, args.tree, _conversion_options(args))
+    return _present(changes, args.out)
+
+
+@command("table_folder", "--target-bytes", "--retention-minutes", "--out")
+def compact(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the small files of a table's partitions."""
+    table = open_any_table(spark, args.table_folder)
+    retention = timedelta(minutes=args.retention_minutes)
+    return _present(compact_table(table, args.target_bytes, retention), args.out)
+
+
+@command("tree", "--out")
+def describe(spark: SparkSession, args: Namespace) -> bool:
+    """List what each partition of a converted or downloaded tree holds."""
+    return _present(describe_tree(spark, args.tree), args.out)
+
+
 @command("source", "tree", "--tables", "--sample", "--seed", "--report-path")
 def validate(spark: SparkSession, args: Namespace) -> bool:
     """Check a tree against its source and write the quality report."""
@@ -161,17 +212,18 @@ def verify_bounds(spark: SparkSession, args: Namespace) -> bool:
     return _present_verdicts(bounds.check_bounds(spark, args.tree, allowed), "passed")
 
 
-@command("manifest", "tree", "--refetch")
+@command("manifest", "tree", "--refetch", "--out")
 def verify_mirror(spark: SparkSession, args: Namespace) -> bool:
     """Check a copy of a tree against its manifest."""
     verdicts = mirror.check_mirror(spark, args.manifest, args.tree, args.refetch)
-    return _present_verdicts(verdicts, f"status = '{mirror.OK}'")
+    return _present_verdicts(verdicts, f"status = '{mirror.OK}'", args.out)
 
 
-@command("tree", "--zstd-level")
+@command("tree", "--zstd-level", "--out")
 def recompress(spark: SparkSession, args: Namespace) -> bool:
     """Rewrite a tree in place at a ZSTD level, or without one uncompressed."""
-    return _present_verdicts(recompress_tree(spark, args.tree, args.zstd_level), "content_equal")
+    partitions = recompress_tree(spark, args.tree, args.zstd_level)
+    return _present_verdicts(partitions, "content_equal", args.out)
 
 
 @command("tree", "baseline")
@@ -180,25 +232,26 @@ def capture_baseline(spark: SparkSession, args: Namespace) -> bool:
     return reproduce.capture_baseline(spark, args.tree, args.baseline).exists()
 
 
-@command("source", "baseline", "tree", "--zstd-level")
+@command("source", "baseline", "tree", "--zstd-level", "--out")
 def reproduce_content(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild into a new tree and compare its content with a baseline."""
     level = MAX_ZSTD_LEVEL if args.zstd_level is None else args.zstd_level
     comparison = reproduce.reproduce_content(spark, args.source, args.baseline, args.tree, level)
-    return _present(comparison)
+    return _present(comparison, args.out)
 
 
-@command("source", "manifest", "tree")
+@command("source", "manifest", "tree", "--out")
 def reproduce_bytes(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild into a new tree and compare each file with the manifest of an ordered conversion."""
-    return _present(reproduce.reproduce_bytes(spark, args.source, args.manifest, args.tree))
+    files = reproduce.reproduce_bytes(spark, args.source, args.manifest, args.tree)
+    return _present(files, args.out)
 
 
 @command("source", "folder", *HOW_TO_CONVERT)
 def release(spark: SparkSession, args: Namespace) -> bool:
     """Convert, validate, and publish the tables that passed with a verified manifest."""
-    outcome = release_dataset(spark, args.source, args.folder, _conversion_options(args))
-    return _present_verdicts(outcome, "passed")
+    options = _conversion_options(args, force=args.force)
+    return _present_verdicts(release_dataset(spark, args.source, args.folder, options), "passed")
 
 
 @command("source", "folder")
@@ -238,32 +291,45 @@ def diff(spark: SparkSession, args: Namespace) -> bool:
     return _present(changes, args.out)
 
 
-@command("tree", "--table", *FILTERS, "--out")
+@command("tree", "--table", *FILTERS, "--allow-incomplete", "--out")
 def explore(spark: SparkSession, args: Namespace) -> bool:
     """Filter a stored table by state, years and sector."""
-    table = open_table(spark, args.tree, args.table)
+    table = open_table(spark, args.tree, args.table, args.allow_incomplete)
     years = (args.first_year, args.last_year)
     rows = filter_table(table, args.state, *years, args.sector, args.sector_column)
     return _present(rows, args.out)
 
 
-@command("tree", "statement", "--out")
+@command("tree", "statement", "--allow-incomplete", "--out")
 def sql(spark: SparkSession, args: Namespace) -> bool:
     """Run your own SQL over a tree."""
-    return _present(run_sql(spark, args.tree, args.statement), args.out)
+    return _present(run_sql(spark, args.tree, args.statement, args.allow_incomplete), args.out)
 
 
-@command("report", "source", "--out")
+@command("report", "source", *FILTERS, "--allow-incomplete", "--out")
 def report(spark: SparkSession, args: Namespace) -> bool:
-    """Run a report on a scrape. The analyses also take a converted tree."""
-    return _present(REPORTS[args.report](spark, args.source), args.out)
+    """Run a report on a scrape. The analyses also take a converted tree, and filters."""
+    chosen, scope = REPORTS[args.report], _scope(args.source, args)
+    if chosen in ANALYSES:
+        findings = audit(spark, scope, chosen, args.out)
+        return bool(args.out) or _present(findings)
+    if scope != Scope(args.source):
+        raise ValueError(f"{args.report} works on a whole scrape and takes no filter")
+    return _present(chosen(spark, args.source), args.out)
+
+
+@command("tree", "folder", *FILTERS, "--allow-incomplete", "--out")
+def audit_buyers(spark: SparkSession, args: Namespace) -> bool:
+    """Store the main audits' findings for a state, years and sector, and sum them up per buyer."""
+    return _present(findings_by_buyer(spark, _scope(args.tree, args), args.folder), args.out)
 
 
-@command("job", "source", "inbox", "folder", "--every")
+@command("job", "source", "inbox", "folder", "--every", "--retention-minutes")
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Run a stream job on an inbox, with the state dictionary in the source folder."""
     dictionary = Scrape(spark, args.source).dictionary
-    job = STREAM_JOBS[args.job](Location.of(spark, args.folder), dictionary)
+    retention = timedelta(minutes=args.retention_minutes)
+    job = STREAM_JOBS[args.job](Location.of(spark, args.folder), dictionary, retention=retention)
     if args.every:
         job.start(args.inbox, processingTime=args.every).awaitTermination()
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.text import normal_form, padded_form
 from bidlake.operators.reuse import union_all
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import (
     AOC_DETAILS,
     AOC_TENDERS,
@@ -18,13 +18,12 @@ from bidlake.plans.specs import (
     YEAR_LABEL,
     TableSpec,
 )
-from bidlake.sources.locations import PathLike
 
 LISTINGS_AND_PAGES = {"award": (AOC_TENDERS, AOC_DETAILS), "tender": (TENDERS, TENDER_DETAILS)}
 
 
 def search_records(
-    spark: SparkSession, source_dir: PathLike, phrase: str = "pump house"
+    spark: SparkSession, source_dir: Source, phrase: str = "pump house"
 ) -> DataFrame:
     """The records whose title or description holds the phrase as whole words, in any case."""
     records = Records(spark, source_dir)
@@ -39,7 +38,7 @@ def search_records(
     return union_all(map(hits, TABLES))
 
 
-def tender_lifecycle(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def tender_lifecycle(spark: SparkSession, source_dir: Source) -> DataFrame:
     """One record per tender, from its first publication to its last award.
 
     The four tables are stacked and aggregated once. A join would multiply their rows.
@@ -62,7 +61,7 @@ def tender_lifecycle(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     ).withColumn("days_to_award", F.datediff("first_contract", "first_published"))
 
 
-def listing_detail_agreement(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def listing_detail_agreement(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How listings and their pages line up: orphans, different partitions, conflicting states.
 
     A full outer join cannot be split by Spark when a key is hot, so the listings of a key are

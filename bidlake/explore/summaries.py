@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.functions.numbers import if_positive
-from bidlake.operators.joins import lookup
+from bidlake.operators.joins import lookup, lookup_known
 from bidlake.operators.ordering import first_per_group
 from bidlake.operators.reuse import shared
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import YEAR_LABEL
-from bidlake.sources.locations import PathLike
 
 
-def state_year_summary(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def state_year_summary(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Awards, money and competition per state and year of publication."""
     awards = Records(spark, source_dir).awards(YEAR_LABEL, "state", "value", "bids")
     return awards.groupBy(YEAR_LABEL, "state").agg(
@@ -27,7 +26,7 @@ def state_year_summary(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def facet_counts(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def facet_counts(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Tenders, buyers and deposits for every setting of the state, year and sector filters.
 
     A flag such as `any_state` marks a filter that is not set, as opposed to a state that is
@@ -47,7 +46,7 @@ def facet_counts(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     return cube.select(*facets.values(), *facets, "notices", "buyers", "total_emd")
 
 
-def top_winners_by_state(spark: SparkSession, source_dir: PathLike, count: int = 10) -> DataFrame:
+def top_winners_by_state(spark: SparkSession, source_dir: Source, count: int = 10) -> DataFrame:
     """The firms with the most awards in each state. A joint award's value is split equally."""
     wins = Records(spark, source_dir).wins("state", "buyer", "value")
     winners = wins.groupBy("state", "winner").agg(
@@ -61,17 +60,17 @@ def top_winners_by_state(spark: SparkSession, source_dir: PathLike, count: int =
     )
 
 
-def sector_spend_growth(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def sector_spend_growth(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Awarded money per sector and year, as a share of the year and against the year before.
 
     Award pages name no sector, so an award takes the least one among its tender's pages.
     """
     records = Records(spark, source_dir)
-    notices = records.notices("tender", "sector").dropna()
+    notices = records.unfiltered.notices("tender", "sector").dropna()
     sectors = notices.groupBy("tender").agg(F.min("sector").alias("sector"))
     awards = records.awards("tender", "value", "contract_day")
     spend = (
-        lookup(awards.dropna(subset=["value", "contract_day"]), sectors, ["tender"])
+        lookup_known(awards.dropna(subset=["value", "contract_day"]), sectors, ["tender"])
         .groupBy("sector", F.year("contract_day").alias("contract_year"))
         .agg(F.count("*").alias("awards"), F.sum("value").alias("total_value"))
     )
@@ -90,7 +89,7 @@ def sector_spend_growth(spark: SparkSession, source_dir: PathLike) -> DataFrame:
     )
 
 
-def open_tenders_daily(spark: SparkSession, source_dir: PathLike) -> DataFrame:
+def open_tenders_daily(spark: SparkSession, source_dir: Source) -> DataFrame:
     """How many tenders were open for bids on each day and portal.
 
     A listing is not spread over its days. It adds one on its first day and takes one off after its

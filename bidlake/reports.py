@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bidlake.audit import competition, history, money, officers, timing
+from bidlake.audit import competition, history, money, officers, scoped, timing
 from bidlake.dataset import (
     bounds,
     checksums,
@@ -108,6 +108,7 @@ SCRAPE_JOBS = (
     stored.explore_tenders,
     stored.custom_sql,
     history.tender_change_history,
+    scoped.audit_by_filter,
     tables.stream_convert_details,
     tables.stream_distinct_awards,
     tables.stream_latest_tenders,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.plans.records import Records
+from bidlake.plans.records import Records, Source
 from bidlake.plans.specs import YEAR_LABEL
 from bidlake.sources.locations import PathLike
 from bidlake.sources.scratch import materialize
@@ -31,7 +31,7 @@ def _lane() -> Column:
 
 
 def winner_sketches(
-    spark: SparkSession, source_dir: PathLike, target: PathLike | None = None
+    spark: SparkSession, source_dir: Source, target: PathLike | None = None
 ) -> DataFrame:
     """Store the number of awards and a HyperLogLog sketch of their winners per state and year."""
     wins = Records(spark, source_dir).wins("state", YEAR_LABEL)
@@ -56,14 +56,14 @@ def roll_up_winners(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_winners(
-    spark: SparkSession, source_dir: PathLike, target: PathLike | None = None
+    spark: SparkSession, source_dir: Source, target: PathLike | None = None
 ) -> DataFrame:
     """About how many different firms win per state and year, per state, and overall."""
     return roll_up_winners(winner_sketches(spark, source_dir, target))
 
 
 def approx_value_quantiles(
-    spark: SparkSession, source_dir: PathLike, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
+    spark: SparkSession, source_dir: Source, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Typical and extreme contract values per state, without sorting the values."""
     awards = Records(spark, source_dir).awards("state", "value").where("value IS NOT NULL")
@@ -87,7 +87,7 @@ def approx_value_quantiles(
 
 
 def approx_frequent_winners(
-    spark: SparkSession, source_dir: PathLike, min_share: float = 0.005
+    spark: SparkSession, source_dir: Source, min_share: float = 0.005
 ) -> DataFrame:
     """Every firm that holds `min_share` of all wins, and perhaps some just short of it."""
     cut_off = min_share - 3.5 / FREQUENT_COUNTERS

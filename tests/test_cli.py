@@ -26,7 +26,7 @@ def run(spark):
 
 
 def test_building_and_checking_a_tree(run, source, tmp_path):
-    tree, manifest, baseline = (tmp_path / name for name in ("tree", "m.json", "b.json"))
+    tree, manifest, baseline = (tmp_path / name for name in ("tree", "manifest", "b.json"))
     assert run("verify-bounds", tree) == 1
     assert run("convert", source, tree, "--tables", "tenders", "--ordered") == 0
     assert run("validate", source, tree, "--tables", "tenders") == 0
@@ -61,9 +61,15 @@ def test_releasing_changing_and_reading_a_tree(spark, run, source, tmp_path):
     assert result("sql", tree, "SELECT remarks FROM aoc_details") == [("late",)]
     assert [row.internal_id for row in result("explore", tree, "--state", "Zeo")] == ["t"]
     assert result("report", "state_year_summary", tree)[0].total_value == 5
+    assert run("report", "duplicate_keys", source, "--state", "Zeo") == 1
+    assert not result("audit-buyers", tree, tmp_path / "findings", "--state", "Zeo")
+    assert [row.files_after for row in result("compact", tree / "tenders")] == [1, 1]
+    assert [row.action for row in result("refresh", source, tree)].count("removed") == 1
+    assert len(result("describe", tree)) == 5
 
 
 def test_taking_in_deliveries(spark, run, source, tmp_path):
+    assert run("build", source, "https://example.org/", tmp_path / "build") == 0
     assert run("ingest", source, tmp_path / "ingested") == 0
     write_table(tmp_path / "inbox/aoc_details/1.parquet", "aoc_details", [award("a")])
     assert run("stream", "award-pages", source, tmp_path / "inbox", tmp_path / "job") == 0
