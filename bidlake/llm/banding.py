@@ -14,29 +14,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.arrays import regrouped, run_starts
+from bidlake.llm.arrays import binaries, regrouped, run_starts, utf8
 from bidlake.llm.frames import settled, shuffle_partitions
 from bidlake.operators.joins import lookup
 
 ENTRIES_PER_TASK = 2_000_000
 
 _CHUNK_BYTES = 8 << 20
-_PACKETS = "shard int, is_shared boolean, buckets array<long>, tags array<long>"
+_ENTRY = ["bucket", "tag"]
+_PACKETS = "shard int, is_shared boolean, buckets binary, tags binary"
 
 
-def _packets(
-    buckets: np.ndarray, tags: np.ndarray, is_shared: bool, shards: int
-) -> pa.RecordBatch:
+def _integers(packed: pa.Array) -> np.ndarray:
+    return utf8(packed)[0].view(np.int64)
+
+
+def _packets(buckets: np.ndarray, tags: np.ndarray, is_shared: bool, shards: int) -> pa.RecordBatch:
     """A row per shard, from entries in order of what they are dealt by: tag if `is_shared`."""
     shard = (((tags if is_shared else buckets) >> 32) + 2**31) * shards >> 32
     starts = np.flatnonzero(run_starts(shard))
-    offsets = np.append(starts, len(shard))
+    offsets = np.append(starts, len(shard)) * tags.itemsize
     return pa.record_batch(
         {
             "shard": shard[starts].astype(np.int32),
             "is_shared": np.full(len(starts), is_shared),
-            "buckets": pa.ListArray.from_arrays(offsets, buckets),
-            "tags": pa.ListArray.from_arrays(offsets, tags),
+            "buckets": binaries(buckets, offsets),
+            "tags": binaries(tags, offsets),
         }
     )
 
@@ -48,10 +51,9 @@ def _deal(signed: pa.RecordBatch, shards: int) -> Iterator[pa.RecordBatch]:
     a bucket that holds a third of all texts still burdens no shard.
     """
     signed = signed.take(np.unique(signed["tag"], return_index=True)[1])
-    buckets = signed["buckets"].flatten().to_numpy()
-    order = np.argsort(buckets)
-    tags = np.repeat(signed["tag"].to_numpy(), signed["buckets"].value_lengths())[order]
-    buckets = buckets[order]
+    buckets = _integers(signed["buckets"])
+    order, bands = np.argsort(buckets), len(buckets) // signed.num_rows
+    buckets, tags = buckets[order], signed["tag"].to_numpy()[order // bands]
     surplus = np.flatnonzero(buckets[2:] == buckets[:-2]) + 2
     yield _packets(np.delete(buckets, surplus), np.delete(tags, surplus), False, shards)
     surplus = surplus[np.argsort(tags[surplus])]
@@ -65,7 +67,7 @@ def _in_company(buckets: np.ndarray) -> np.ndarray:
 
 def _keep_shared(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"bucket": rows["buckets"].flatten(), "tag": rows["tags"].flatten()})
+        return pa.record_batch([_integers(rows["buckets"]), _integers(rows["tags"])], _ENTRY)
 
     held = []
     for batch in packets:
@@ -96,7 +98,8 @@ def shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
             yield from _deal(chunk, shards)
 
     shared = (
-        signed.select("tag", "buckets")
+        signed.where("n_shingles > 0")
+        .select("tag", "buckets")
         .mapInArrow(deal, _PACKETS)
         .repartitionById(shards, "shard")
         .mapInArrow(_keep_shared, "bucket long, tag long")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlake.llm.frames import settled, shuffle_partitions, text_of
+from bidlake.llm.frames import eight_bytes, settled, shuffle_partitions, text_of
 
 SAMPLES_PER_RANGE = 50
 
@@ -32,10 +32,6 @@ def normalised(text: Column | str = "text") -> Column:
     return F.regexp_replace(text_of(text), _IRREGULAR_SPACE, " ")
 
 
-def _eight_bytes(number: Column) -> Column:
-    return F.unhex(F.lpad(F.hex(F.zeroifnull(number)), 16, "0"))
-
-
 def _keyed(documents: DataFrame) -> DataFrame:
     """Each document's `content` and range `key`. A row's number spreads even repeated ids."""
     rows = documents.select(
@@ -45,7 +41,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
     )
     head = F.rpad(F.col("content").cast("binary"), _HEAD_BYTES, F.lit(b"\0"))
     parts = F.xxhash64("content"), F.col("doc_id"), F.xxhash64("number")
-    return rows.select("doc_id", "content", F.concat(head, *map(_eight_bytes, parts)).alias("key"))
+    return rows.select("doc_id", "content", F.concat(head, *map(eight_bytes, parts)).alias("key"))
 
 
 def _splitters(documents: DataFrame, ranges: int) -> list[bytes]:

@@ -34,10 +34,19 @@ def readable_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(text_of(column))
 
 
+def eight_bytes(number: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(F.zeroifnull(number)), 16, "0"))
+
+
 def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")]
 
 
+def place(*within: str) -> Column:
+    """What orders keyed documents, or things `within` them: by id, with a null id last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, *within).alias("place")
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """Each document's key and its whole `row`, inside which no name can clash with a helper's."""
     return documents.select(*document_key(), F.struct("*").alias("row"))

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from bidlake.llm.frames import (
     DOCUMENT_KEY,
     document_key,
+    place,
     readable_text,
     settled,
     unpacked,
     with_facts,
 )
 from bidlake.llm.shingles import character_shingles
-from bidlake.llm.similarity import Similarity, sign, with_classes
+from bidlake.llm.similarity import Similarity, first_places, sign
 from bidlake.operators.joins import lookup
+from bidlake.sources.scratch import temporary_table
 
 # Banding finds 99.96% of the pairs right at the threshold, and 99.999% of those at 85%.
 NEAR_LINES = Similarity(character_shingles, width=7, percent=80, bands=20, rows=5)
@@ -31,46 +33,44 @@ def _lines(text: Column | str) -> Column:
 
 def repeated_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) -> DataFrame:
     """The key of each document that loses lines, with their numbers from 0 as `removed_lines`."""
-    lines = documents.select(*document_key(), _lines("text").alias("lines")).select(
-        *DOCUMENT_KEY, F.posexplode("lines").alias("line", "text")
-    )
-    place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line").alias("place")
-    classed = with_classes(sign(lines, similarity).where("n_shingles > 0"), lines, similarity)
-    places = classed.select("class", place)
-    firsts = places.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return settled(
-        lookup(places, firsts.where("size > 1"), ["class"], "inner")
-        .where("place > first")
-        .select("place.*")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines")),
-        "repeated-lines",
+    lines = (
+        documents.select(*document_key(), _lines("text").alias("lines"))
+        .select(*DOCUMENT_KEY, F.posexplode("lines").alias("line", "text"))
+        .select(place("line"), "text")
     )
+    with temporary_table(documents.sparkSession, sign(lines, similarity), "signatures") as signed:
+        return settled(
+            lookup(signed, first_places(signed, lines, similarity), ["digest"], "inner")
+            .where("place > first")
+            .select("place.*")
+            .groupBy(*DOCUMENT_KEY)
+            .agg(F.sort_array(F.collect_set("line")).alias("removed_lines")),
+            "repeated-lines",
+        )
 
 
 def _thinned(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each packed `row` with its `n_lines`, its `removed_lines` and the `text` that is left."""
-    removed = F.coalesce("removed_lines", F.array())
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    """Each packed `row` with its `removed_lines` and the `text` that is left."""
+    loses_lines = F.isnotnull("removed_lines")
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rest = F.array_join(F.transform(stay, lambda line: F.col("lines")[line]), "\n")
     rows = with_facts(documents, repeated_lines(documents, similarity))
-    return rows.withColumn("lines", _lines("row.text")).select(
+    return rows.withColumn("lines", F.when(loses_lines, _lines("row.text"))).select(
         "row",
-        F.size("lines").cast("long").alias("n_lines"),
-        removed.alias("removed_lines"),
-        F.when(F.size(removed) > 0, rest).otherwise(F.col("row.text")).alias("text"),
+        F.coalesce("removed_lines", F.array()).alias("removed_lines"),
+        F.when(loses_lines, rest).otherwise(F.col("row.text")).alias("text"),
     )
 
 
 def dedup_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) -> DataFrame:
-    """Every row, its `text` without the repeated lines, its `n_lines` and its `removed_lines`.
+    """Every row with its `text` less the repeated lines, and their numbers as `removed_lines`.
 
     Lines end at a line feed. Case and outer white space do not count in the comparison, and a
     line shorter than a shingle is like its equals only. Blank lines stay, and so do null and empty
     texts. A null id comes after all others. Rows equal in id and text are one document and lose
     the same lines. An empty table stays empty.
     """
-    added = "text", "n_lines", "removed_lines"
+    added = "text", "removed_lines"
     return unpacked(_thinned(documents, similarity), {name: F.col(name) for name in added})
 
 

@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.frames import DOCUMENT_KEY, document_key, packed, settled, text_of, unpacked
+from bidlake.llm.frames import DOCUMENT_KEY, document_key, packed, place, settled, text_of, unpacked
 from bidlake.llm.shingles import word_shingles
-from bidlake.llm.similarity import Similarity, sign, with_classes
+from bidlake.llm.similarity import Similarity, first_places, sign
 from bidlake.operators.joins import lookup
+from bidlake.sources.scratch import materialize
 
 # Of pairs right at the threshold, banding misses fewer than one in a hundred million.
 NEAR_DOCUMENTS = Similarity(word_shingles, width=5, percent=85, bands=40, rows=6)
 
 
-def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key and `n_shingles`, and the key of its component's first row as `keeper`."""
-    texts = documents.select(*document_key(), text_of().alias("text"))
-    rows = with_classes(sign(texts, similarity), texts, similarity)
-    own = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY)
-    keepers = rows.where("n_shingles > 0").groupBy("class").agg(F.min(own).alias("keeper"))
-    return lookup(rows, keepers, ["class"]).select(
-        *DOCUMENT_KEY, "n_shingles", F.coalesce("keeper", own).alias("keeper")
-    )
+def _placed(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `place` and `n_shingles`, and the `first` place of its component."""
+    texts = documents.select(*document_key(), text_of().alias("text")).select(place(), "text")
+    signed = materialize(sign(texts, similarity), "signatures")
+    rows = lookup(signed, first_places(signed, texts, similarity), ["digest"])
+    return rows.selectExpr("place", "n_shingles", "coalesce(first, place) AS first")
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DOCUMENTS) -> DataFrame:
@@ -33,8 +31,11 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DOCUMENT
     all as its one shingle; a null or blank text has none and is linked with nothing. Repeated rows
     each get a row, an empty table gives none, and other columns are ignored.
     """
-    return _with_keepers(documents, similarity).selectExpr(
-        "doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc_id <=> keeper.doc_id AS kept"
+    return _placed(documents, similarity).selectExpr(
+        "place.doc_id",
+        "n_shingles",
+        "first.doc_id AS component_id",
+        "place.doc_id <=> first.doc_id AS kept",
     )
 
 
@@ -46,7 +47,7 @@ def drop_near_duplicates(
     Also where the smallest id is repeated, or whole rows are, exactly one row stays.
     """
     key = F.struct(*DOCUMENT_KEY).alias("key")
-    rows = _with_keepers(documents, similarity)
-    dropped = settled(rows.where(key != F.col("keeper").dropFields("no_id")).select(key), "dropped")
+    later = _placed(documents, similarity).where("place > first").select("place.*")
+    dropped = settled(later.select(key), "dropped")
     distinct = packed(documents).select(key, "row").dropDuplicates(["key"])
     return unpacked(distinct.join(dropped.distinct(), "key", "left_anti"))

@@ -95,10 +95,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `text` without the lines that nearly repeat an earlier one, and those."""
+    """Each document's `text` less the lines that nearly repeat earlier ones, and their numbers."""
     removed = F.size("removed_lines").cast("long").alias("n_removed")
     thinned = dedup_lines(read_table(spark, folder, "documents"))
-    return thinned.select("doc_id", "n_lines", removed, "removed_lines", "text")
+    return thinned.select("doc_id", removed, "removed_lines", "text")
 
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:

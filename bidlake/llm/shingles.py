@@ -32,15 +32,16 @@ class Sets(NamedTuple):
 
 
 def _shingle_sets(units: np.ndarray, offsets: np.ndarray, width: int) -> Sets:
-    """The distinct runs of `width` hashed units. A shorter sequence is one shingle as a whole."""
+    """The distinct runs of `width` units. A shorter sequence is one shingle as a whole."""
     lengths = np.diff(offsets)
-    rolled = units.copy()
-    for step in range(1, width):
-        rolled *= ODD
-        rolled[:-step] += units[step:]
+    rolled, covered = np.append(units, np.zeros(width, np.uint64)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        rolled = rolled[:-step] * np.uint64(pow(int(ODD), covered, 2**64)) + rolled[step:]
+        covered += step
     short = np.flatnonzero((lengths > 0) & (lengths < width))
     places = ranges(0, lengths[short]).astype(np.uint64)
-    parts = scramble(units[ranges(offsets[short], lengths[short])] + places)
+    parts = scramble(scramble(units[ranges(offsets[short], lengths[short])]) + places)
     rolled[offsets[short]] = np.add.reduceat(parts, offsets_of(lengths[short])[:-1])
 
     counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -63,6 +64,5 @@ def word_shingles(texts: pa.Array, width: int) -> Sets:
 def character_shingles(texts: pa.Array, width: int) -> Sets:
     """Runs of code points, in lower case and without the white space at both ends."""
     plain = [text.strip().lower() for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4")
-    hashed = scramble(np.arange(codes.max(initial=0) + 1, dtype=np.uint64))
-    return _shingle_sets(hashed.take(codes), offsets_of(np.array(list(map(len, plain)))), width)
+    codes = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return _shingle_sets(codes, offsets_of(np.array(list(map(len, plain)))), width)

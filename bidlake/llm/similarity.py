@@ -17,18 +17,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.arrays import offsets_of, slices
+from bidlake.llm.arrays import binaries, offsets_of, slices
 from bidlake.llm.banding import cells, shared_buckets
-from bidlake.llm.frames import settled
+from bidlake.llm.frames import eight_bytes, settled
 from bidlake.llm.shingles import Sets
 from bidlake.llm.superminhash import band_buckets, signatures
 from bidlake.llm.union_find import roots, union_find, unite
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize
 
+_SLICE_BYTES = 1 << 17
 _SHINGLES_AT_ONCE = 4096
 _LINKS_AT_ONCE = 10_000
 
@@ -51,7 +53,7 @@ class Similarity:
     block_bytes: int = 1 << 20
 
     def sets(self, texts: pa.Array) -> Iterator[Sets]:
-        return (self.shingles(part, self.width) for part in slices(texts))
+        return (self.shingles(part, self.width) for part in slices(texts, _SLICE_BYTES))
 
 
 def _tag() -> Column:
@@ -59,28 +61,33 @@ def _tag() -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest")
+    halves = (F.xxhash64(F.lit(seed), "text") for seed in (1, 2))
+    return F.concat(*map(eight_bytes, halves)).alias("digest")
 
 
 def sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored table with each `text` replaced by its `tag`, `digest`, `n_shingles` and `buckets`.
+    """Replace each `text` by its `tag`, `digest`, `n_shingles` and `buckets`.
 
-    The digest has 128 bits and stands for the text. A text without shingles is in no bucket.
+    The digest has 128 bits and stands for the text. The buckets are packed 64-bit integers, one
+    per band; a text without shingles has none.
     """
     bands = similarity.bands
 
     def banded(sets: Sets) -> pa.Array:
         sizes = np.diff(sets.offsets)
         buckets = band_buckets(signatures(sets, bands * similarity.rows)[sizes > 0], bands)
-        lists = pa.ListArray.from_arrays(offsets_of((sizes > 0) * bands), buckets.ravel())
-        return pa.StructArray.from_arrays([pa.array(sizes), lists], ["n_shingles", "buckets"])
+        packed = binaries(buckets, offsets_of((sizes > 0) * bands * buckets.itemsize))
+        return pa.StructArray.from_arrays([pa.array(sizes), packed], ["n_shingles", "buckets"])
 
-    @F.arrow_udf("n_shingles long, buckets array<long>")
+    @F.arrow_udf("n_shingles long, buckets binary")
     def signature(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([banded(sets) for sets in similarity.sets(batch)])
+        # Sets of a size stop at about the same offer, so they are signed together.
+        order = np.argsort(pc.binary_length(batch))
+        parts = [banded(sets) for sets in similarity.sets(batch.take(order))]
+        return pa.concat_arrays(parts).take(np.argsort(order))
 
     signed = texts.select("*", _tag(), _digest(), signature("text").alias("signature"))
-    return materialize(signed.select("*", "signature.*").drop("text", "signature"), "signatures")
+    return signed.select("*", "signature.*").drop("text", "signature")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -164,8 +171,8 @@ def _stray_tiles(members: DataFrame, forest: DataFrame, similarity: Similarity)
     )
 
 
-def with_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add a `class` to `sign(texts)`: the least digest that a chain of links leads to."""
+def _linked_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `digest` that is linked to another, with the least one of its `class`."""
     candidates = settled(cells(shared_buckets(signed, similarity.bands)), "candidates")
     fetched = lookup(texts.select(_tag(), "text"), candidates, ["tag"], "inner").distinct()
     members = settled(fetched.select("*", _digest()), "members")
@@ -177,5 +184,21 @@ def with_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     if not crowded.isEmpty():
         tiles = _stray_tiles(lookup(members, crowded, ["cell"], "inner"), forest, similarity)
         forest = union_find(forest.union(_verified_links(tiles, similarity)))
-    classed = lookup(signed, forest.toDF("digest", "class"), ["digest"])
-    return classed.withColumn("class", F.coalesce("class", "digest"))
+    return forest.union(forest.select("parent", "parent").distinct()).toDF("digest", "class")
+
+
+def first_places(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `digest` whose class has several rows, with the least `place` among them as `first`.
+
+    `signed` is the stored result of `sign(texts)`, and has a column `place` to order rows by.
+    """
+    copies = signed.where("n_shingles > 0").groupBy("digest")
+    copies = copies.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    classed = settled(
+        copies.join(_linked_classes(signed, texts, similarity), "digest", "left")
+        .where("copies > 1 OR class IS NOT NULL")
+        .selectExpr("digest", "place", "coalesce(class, digest) AS class"),
+        "classes",
+    )
+    firsts = classed.groupBy("class").agg(F.min("place").alias("first"))
+    return lookup(classed, firsts, ["class"], "inner").select("digest", "first")
