@@ -30,6 +30,8 @@ from bidlake.llm.union_find import roots, union_find, unite
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize
 
+MAX_FILTER_WORDS = 1 << 19
+
 _SLICE_BYTES = 1 << 17
 _SHINGLES_AT_ONCE = 4096
 _LINKS_AT_ONCE = 10_000
@@ -171,10 +173,24 @@ def _stray_tiles(members: DataFrame, forest: DataFrame, similarity: Similarity)
     )
 
 
+def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `tag` is wanted, and a few more, by a Bloom filter of bounded size.
+
+    Most texts are like no other, and this keeps them out of a shuffle. With more than some ten
+    million wanted tags, ever more of them pass.
+    """
+    word = F.pmod("tag", F.lit(min(wanted.count() // 4 + 1, MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(tag >>> {shift}))" for shift in (46, 52, 58)))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _linked_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `digest` that is linked to another, with the least one of its `class`."""
     candidates = settled(cells(shared_buckets(signed, similarity.bands)), "candidates")
-    fetched = lookup(texts.select(_tag(), "text"), candidates, ["tag"], "inner").distinct()
+    likely = _probably_among(texts.select(_tag(), "text"), candidates)
+    fetched = lookup(likely, candidates, ["tag"], "inner").distinct()
     members = settled(fetched.select("*", _digest()), "members")
     members = members.select("tag", "digest", "text", F.explode("cells").alias("cell"))
     sizes = members.groupBy("cell").agg(_blocks(similarity, F.lit(True)).alias("blocks"))

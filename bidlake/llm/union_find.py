@@ -64,10 +64,10 @@ def union_find(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 
     `links` has two columns of one orderable type, without nulls.
     """
-    forest = materialize(links.toDF("node", "parent"), "links")
-    schema, tasks = forest.schema, forest.count() // links_per_task + 1
-    while True:
-        forest = materialize(forest.repartition(tasks, "node").mapInArrow(unite, schema), "forest")
-        if _is_flat(forest):
-            return forest
-        forest = _halve_paths(forest)
+    links = materialize(links.toDF("node", "parent"), "links")
+    tasks = links.count() // links_per_task + 1
+    forest = materialize(links.coalesce(tasks).mapInArrow(unite, links.schema), "forest")
+    while not _is_flat(forest):
+        dealt = _halve_paths(forest).repartition(tasks, "node")
+        forest = materialize(dealt.mapInArrow(unite, links.schema), "forest")
+    return forest
