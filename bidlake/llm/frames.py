@@ -83,5 +83,7 @@ def settled(rows: DataFrame, name: str) -> DataFrame:
     for only every half hour. Without this, the disk needs of successive steps would add up.
     """
     table = materialize(rows, name)
+    # The scheduler refers to its last job until another one has run.
+    table.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return table

@@ -19,7 +19,7 @@ windows are sorted one by one instead, and those can be split anywhere.
 from __future__ import annotations
 
 from bisect import bisect
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby, islice
@@ -45,8 +45,10 @@ from bidlake.sources.scratch import materialize
 
 PASSAGE_BYTES = 200
 # A range takes the suffixes of this much text. The bound on ranges bounds the splitters.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 MAX_RANGES = 1 << 20
+# Beyond this many ranges, a task merges several, one after another.
+MAX_TASKS = 1 << 16
 SAMPLES_PER_RANGE = 128
 SUFFIXES_PER_RUN = 100_000
 
@@ -159,25 +161,36 @@ def _layout(documents: DataFrame, length: int) -> _Layout:
     return _Layout(length, crowded, tuple(sorted(splitters)))
 
 
+def _joined(spans: list[Span]) -> list[Span]:
+    """The same bytes in spans that do not overlap."""
+    joined: list[Span] = []
+    for span in sorted(spans, key=lambda span: (span[1], span[0] or 0, span[2])):
+        if joined and joined[-1][:2] == span[:2] and joined[-1][3] >= span[2]:
+            joined[-1] = *joined[-1][:3], max(joined[-1][3], span[3])
+        else:
+            joined.append(span)
+    return joined
+
+
 def _parcels(suffixes: list[Suffix], layout: _Layout) -> list[tuple]:
     """A sorted run for each range.
 
     Suffixes that are equal on both sides of their anchors are repeats already. One of them goes on
-    for all, and their spans are dealt out by document, so copies burden no single range.
+    for all, and their spans are dealt out in turn, so copies burden no single range.
     """
     suffixes.sort(key=itemgetter(1))
     suffixes.sort(key=itemgetter(0))
-    distinct, spans = [], {}
+    distinct, repeats, spans = [], [], defaultdict(list)
     for (text, before), (first, *copies) in groupby(suffixes, itemgetter(0, 1)):
         distinct.append(first)
         for _, _, doc_id, text_hash, at in (first, *copies) if copies else ():
-            span = doc_id, text_hash, at - len(before), at + len(text)
-            slot = (text_hash + (doc_id or 0) + at // _SEGMENT_BYTES) % (len(layout.splitters) + 1)
-            spans.setdefault(slot, set()).add(span)
+            repeats.append((doc_id, text_hash, at - len(before), at + len(text)))
+    for number, span in enumerate(_joined(repeats), hash(suffixes[0][3:])):
+        spans[number % (len(layout.splitters) + 1)].append(span)
     runs = groupby(distinct, lambda suffix: bisect(layout.splitters, suffix[0]))
     return [
         *((number, pack_run(list(run)), []) for number, run in runs),
-        *((number, None, list(found)) for number, found in spans.items()),
+        *((number, None, found) for number, found in spans.items()),
     ]
 
 
@@ -249,7 +262,7 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
 
     segments = _segments(documents, length, _SEGMENT_BYTES)
     parcels = segments.mapInArrow(sort, f"range int, run binary, spans array<struct<{_SPANS}>>")
-    dealt = parcels.repartitionById(shuffle_partitions(documents.sparkSession), "range")
+    dealt = parcels.repartitionById(min(len(layout.splitters) + 1, MAX_TASKS), "range")
     return dealt.sortWithinPartitions("range").mapInArrow(merge, _SPANS)
 
 
