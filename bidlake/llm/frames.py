@@ -59,10 +59,12 @@ def with_facts(documents: DataFrame, facts: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, outputs: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of `row` again, with `outputs` in place of their namesakes or at the end."""
-    outputs = dict(outputs or {})
+    # The outputs are worked out first, or they could pick up a namesake from `row`.
+    rows = rows.select("row", *(column.alias(name) for name, column in (outputs or {}).items()))
+    added = {name: rows[name] for name in outputs or ()}
     names = rows.schema["row"].dataType.names
-    own = [outputs.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
-    return rows.select(*own, *(column.alias(name) for name, column in outputs.items()))
+    own = [added.pop(name.lower(), rows["row"][name]).alias(name) for name in names]
+    return rows.select(*own, *added.values())
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
