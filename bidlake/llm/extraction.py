@@ -210,8 +210,13 @@ def main_text(markup: str) -> str:
         if element.tag in ("div", "ol", "section", "table", "ul")
         and scores.link_density(element) > MOSTLY_LINKS
     }
-    kept = (kept - _with_descendants(page, link_lists)) | {parent}
-    return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.box in kept)
+    among_links = _with_descendants(page, link_lists)
+    return "\n".join(
+        text
+        for box, text, linked in paragraphs
+        if (box in kept or box is parent)
+        and not (box in among_links and linked > MOSTLY_LINKS * len(text))
+    )
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
