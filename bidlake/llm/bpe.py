@@ -191,7 +191,8 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([vocabulary.encode(part) for part in slices(texts, _SLICE_BYTES)])
 
-    return documents.withColumn("token_ids", encode(readable_text()))
+    # Catalyst would paste a deterministic call into every later use, and so encode several times.
+    return documents.withColumn("token_ids", encode.asNondeterministic()(readable_text()))
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
