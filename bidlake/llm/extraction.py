@@ -40,11 +40,12 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 
 # Block elements that are paragraphs themselves, and those that only arrange paragraphs.
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
-ARRANGEMENTS = frozenset("blockquote dl figure hgroup ol ul".split())
+ARRANGEMENTS = frozenset("blockquote dl figure header hgroup ol ul".split())
 
 # What a paragraph's container, that container's parent, and so on, get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 1.5
+HEADLINE_BONUS = 2
 SIBLING_SHARE = 0.2
 MOSTLY_LINKS = 0.5
 
@@ -112,7 +113,7 @@ def _furniture(page: Page) -> set[Element]:
         hints = _hints(element) if element.attributes else {element.tag}
         if _is_surely_furniture(element):
             tops.add(element)
-        elif mains[element]:
+        elif mains[element] or element.box.tag == "pre":
             continue
         elif "header" in hints:
             (own_headers if element in in_article else tops).add(element)
@@ -147,6 +148,7 @@ class _Scores:
         self.length = _subtree_sums(page, [(each.box, len(each.text)) for each in paragraphs])
         self._linked = _subtree_sums(page, [(each.box, each.linked) for each in paragraphs])
         self._points: Counter[Element] = Counter()
+        self._own_points: Counter[Element] = Counter()
         containers: dict[Element, Element] = {}
         for element in page.elements:
             passes_on = element.tag in PARAGRAPHS or element.tag in ARRANGEMENTS
@@ -154,25 +156,32 @@ class _Scores:
             containers[element] = containers[element.parent] if passes_on or inline else element
         for paragraph in paragraphs:
             points, container = _points(paragraph.text), containers[paragraph.box]
+            self._own_points[container] += points
             for share in ANCESTOR_SHARES:
                 self._points[container] += points * share
                 if not (container := containers.get(container.parent)):
                     break
+        self._headed = {containers[each.box] for each in paragraphs if each.box.tag == "h1"}
 
     def link_density(self, element: Element) -> float:
         return self._linked[element] / max(self.length[element], 1)
 
     def of(self, element: Element) -> float:
         bonus = 1 if _hints(element).isdisjoint(ARTICLE_WORDS) else ARTICLE_BONUS
+        bonus *= HEADLINE_BONUS if element in self._headed else 1
         return self._points[element] * bonus * (1 - self.link_density(element))
 
+    def own(self, element: Element) -> float:
+        """The score from the container's own paragraphs alone, without any bonus."""
+        return self._own_points[element] * (1 - self.link_density(element))
+
     def best(self) -> Element:
         return max(self._points, key=self.of)
 
 
 def _article_parts(page: Page, scores: _Scores) -> tuple[set[Element], Element | None]:
-    """The best container and its chosen siblings, and the parent whose loose text goes with them."""
-    best = enclosing = scores.best()
+    """The best container and its chosen siblings, and their parent if its loose text counts."""
+    best = top = enclosing = scores.best()
     while enclosing and enclosing.tag != "article":
         enclosing = enclosing.parent
     if enclosing:
@@ -182,16 +191,17 @@ def _article_parts(page: Page, scores: _Scores) -> tuple[set[Element], Element |
     if best.tag == "main" or not best.parent:
         return {best}, None
 
-    # A sibling may wrap its paragraphs, so it counts with the best container inside it.
-    bar = SIBLING_SHARE * scores.of(scores.best())
-    strong = _subtree_sums(page, [(each, 1) for each in page.elements if scores.of(each) >= bar])
+    # The parts of one article nest their paragraphs alike, while comments and teasers lie deeper.
+    bar = SIBLING_SHARE * max(map(scores.own, _with_descendants(page, {top})))
+    peers = (each for each in page.elements if each.depth <= top.depth and scores.own(each) >= bar)
+    strong = _subtree_sums(page, [(each, 1) for each in peers])
 
     def belongs(sibling: Element) -> bool:
-        plain = sibling.tag in PARAGRAPHS or sibling.tag in ARRANGEMENTS or sibling.tag == "header"
+        plain = sibling.tag in PARAGRAPHS or sibling.tag in ARRANGEMENTS
         return (plain or sibling in strong) and scores.link_density(sibling) < MOSTLY_LINKS
 
     siblings = {each for each in page.elements if each.parent is best.parent and belongs(each)}
-    return siblings | {best}, best.parent if scores.of(best.parent) >= bar else None
+    return siblings | {best}, best.parent if scores.own(best.parent) >= bar else None
 
 
 def main_text(markup: str) -> str:

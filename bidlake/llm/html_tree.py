@@ -43,9 +43,12 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """`box` is the nearest block element around it, or the element itself if it is one."""
+
     tag: str
     attributes: dict[str, str]
     parent: Element | None
+    depth: int = 0
     box: Element | None = None
     in_link: bool = False
 
@@ -130,10 +133,10 @@ class Page:
             return
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         parent = self._open[-1]
-        element = Element(tag, named, parent)
+        element = Element(tag, named, parent, len(self._open))
         element.box = element if tag in BLOCKS else parent.box
         element.in_link = parent.in_link or (tag == "a" and "href" in named)
-        self._depths[tag].append(len(self._open))
+        self._depths[tag].append(element.depth)
         self._open.append(element)
         self.elements.append(element)
 
