@@ -65,7 +65,7 @@ def awards_of_cancelled_tenders(spark: SparkSession, source_dir: Source) -> Data
         F.count("*").alias("listings"),
         F.every(normal_form("status").eqNullSafe("CANCELLED")).alias("cancelled"),
     )
-    awards = records.awards(KEY, "tender", "buyer", "contract_day", "value")
+    awards = records.awards(KEY, "tender", "buyer", "contract_day", "value").dropna(subset="tender")
     return lookup(awards, tenders.where("cancelled"), ["tender"], "inner").selectExpr(
         KEY, "tender AS tender_id", "buyer", "contract_day", "value AS award_value", "listings"
     )

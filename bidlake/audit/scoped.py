@@ -30,13 +30,14 @@ SUMMED_REPORTS = {
 }
 
 
-def _with_state(findings: DataFrame, records: Records, scope: Scope) -> DataFrame:
-    """A finding has the state of the buyer or record that it names, or else that of the scope."""
+def findings_in(spark: SparkSession, scope: Scope, report: Report) -> DataFrame:
+    """Run any analysis on a scope. A finding gets the `state` of the scope, its buyer or record."""
+    findings, records = report(spark, scope), Records(spark, scope)
     key = next((name for name in ("state", "buyer", KEY) if name in findings.columns), None)
-    if key == "state":
+    if key != "state" and scope.state is not None:
+        return findings.withColumn("state", F.lit(scope.state))
+    if key in ("state", None):
         return findings
-    if key is None or scope.state is not None:
-        return findings.withColumn("state", F.lit(scope.state).cast("string"))
     readers = {
         AOC_DETAILS: records.awards,
         TENDER_DETAILS: records.notices,
@@ -50,9 +51,8 @@ def _with_state(findings: DataFrame, records: Records, scope: Scope) -> DataFram
 def audit(
     spark: SparkSession, scope: Scope, report: Report, target: PathLike | None = None
 ) -> DataFrame:
-    """Run any analysis on a scope, and store its findings with their `state` in a new folder."""
-    findings = _with_state(report(spark, scope), Records(spark, scope), scope)
-    return materialize(findings, report.__name__, target)
+    """Store the `findings_in` a scope in a new folder, and return them."""
+    return materialize(findings_in(spark, scope, report), report.__name__, target)
 
 
 def findings_by_buyer(

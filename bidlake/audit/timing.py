@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.times import minutes_between
-from bidlake.operators.joins import latest_as_of, lookup
+from bidlake.operators.joins import latest_as_of, lookup, lookup_known
 from bidlake.operators.ordering import (
     MEDIAN,
     OrderedGroups,
@@ -39,7 +39,8 @@ def short_bid_windows(spark: SparkSession, source_dir: Source, days: int = 7) ->
     windows = materialize(notices.select(*shown, minutes).where("window_minutes >= 0"), "windows")
     medians = exact_medians(windows.where("buyer IS NOT NULL"), ["buyer"], "window_minutes")
     short = windows.where(F.col("window_minutes") < days * MINUTES_PER_DAY)
-    return lookup(short, medians.selectExpr("buyer", "median AS buyer_median_minutes"), ["buyer"])
+    usual = medians.selectExpr("buyer", "median AS buyer_median_minutes")
+    return lookup_known(short, usual, ["buyer"])
 
 
 def award_delays(spark: SparkSession, source_dir: Source) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.audit.scoped import audit, findings_by_buyer
+from bidlake.audit.scoped import findings_by_buyer, findings_in
 from bidlake.dataset import bounds, mirror, reproduce
 from bidlake.dataset.compact import TARGET_FILE_BYTES, compact_table, open_any_table
 from bidlake.dataset.convert import ConversionOptions, convert_tree
@@ -311,8 +311,7 @@ def report(spark: SparkSession, args: Namespace) -> bool:
     """Run a report on a scrape. The analyses also take a converted tree, and filters."""
     chosen, scope = REPORTS[args.report], _scope(args.source, args)
     if chosen in ANALYSES:
-        findings = audit(spark, scope, chosen, args.out)
-        return bool(args.out) or _present(findings)
+        return _present(findings_in(spark, scope, chosen), args.out)
     if scope != Scope(args.source):
         raise ValueError(f"{args.report} works on a whole scrape and takes no filter")
     return _present(chosen(spark, args.source), args.out)

@@ -1,8 +1,11 @@
-"""Compare a report with its plain DuckDB statement: names, types, and rows with their repeats."""
+"""Compare a report with its plain DuckDB statement, row for row, and look at the plan it ran."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -55,3 +58,13 @@ def assert_matches_sql(result: DataFrame, report: Callable, folder: Path | str)
     stated = actual.select(expected.column_names) if PARTIAL_MARK in statement else actual
     assert_same_table(stated, expected)
     return actual
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The operators that really ran, each with its details."""
+    rows.toArrow()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    outline, *details = re.split(r"\n\n+(?=\(\d+\) )", printed.getvalue())
+    ran = set(re.findall(r"\(\d+\)", outline.partition("== Initial Plan ==")[0]))
+    return "\n".join(detail for detail in details if detail.split()[0] in ran)

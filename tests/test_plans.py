@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from bidlake.dataset.convert import build_tree
 from bidlake.plans.records import Records
 from bidlake.plans.specs import TABLES
 from bidlake.reports import REPORTS
+from tests.compare import final_plan
 
 # How many of the detail tables each report reads.
 PARSED_TABLES = {
@@ -39,16 +37,6 @@ PARSED_TABLES = {
 }
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The operators that really ran, each with its details."""
-    rows.toArrow()
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    outline, *details = re.split(r"\n\n+(?=\(\d+\) )", printed.getvalue())
-    ran = set(re.findall(r"\(\d+\)", outline.partition("== Initial Plan ==")[0]))
-    return "\n".join(detail for detail in details if detail.split()[0] in ran)
-
-
 @pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.name)
 def test_converting_is_one_stage_with_one_parse_and_no_python(spark, awkward_scrape, spec):
     plan = final_plan(Records(spark, awkward_scrape).converted(spec))

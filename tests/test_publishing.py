@@ -28,7 +28,7 @@ from bidlake.explore.stored import open_table
 from bidlake.quality.keys import reconcile_tree
 from bidlake.quality.validate import validate_tree
 from tests.builders import award, file_contents, listing, portal, write_scrape
-from tests.test_plans import final_plan
+from tests.compare import final_plan
 
 AWARDS = [
     award(f"k{n}", published_date=portal(2019 + n % 3), contract_value=f"₹ {n}", tender_type="Open")
