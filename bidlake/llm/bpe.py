@@ -9,9 +9,10 @@ pair leave the matrix. Both directions are column expressions, so nothing is shu
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -19,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.llm.arrays import ODD, binaries, offsets_of, ranges, slices, utf8
-from bidlake.llm.frames import readable_text
+from bidlake.llm.frames import readable_text, with_fields
 
 # The usual split of byte-level vocabularies: contractions, letters, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +35,6 @@ WIDEST_ROW = 256
 
 _NO_RANK = np.iinfo(np.int32).max
 _PADDING = -1
-_SLICE_BYTES = 2 << 20
 
 
 class PairRanks:
@@ -188,8 +188,8 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.encode(part) for part in slices(texts, _SLICE_BYTES)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (vocabulary.encode(texts) for batch in batches for texts in slices(batch))
 
     # Catalyst would paste a deterministic call into every later use, and so encode several times.
     return documents.withColumn("token_ids", encode.asNondeterministic()(readable_text()))
@@ -210,13 +210,29 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def id_bytes(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, as training code reads them."""
+def _sha256(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array(hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:]))
 
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().to_numpy().astype("<i4", copy=False)
-        counts = id_lists.value_lengths().fill_null(0).to_numpy()
-        return binaries(ids.view(np.uint8), 4 * offsets_of(counts))
 
-    return pack(token_ids)
+def with_round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As `with_token_ids`, with `n_tokens` and the proof that the ids give back the text.
+
+    `ids_sha256` hashes the ids as little-endian unsigned 32-bit integers, and `decoded_sha256` the
+    bytes that they decode to. One pass does both directions, so a task needs one Python process.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        columns = {
+            "token_ids": ids,
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _sha256(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()),
+            "decoded_sha256": _sha256(*utf8(vocabulary.decode(ids))),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf("token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (there_and_back(texts) for batch in batches for texts in slices(batch))
+
+    return with_fields(documents, round_trip.asNondeterministic()(readable_text()))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -241,14 +242,11 @@ def fit_quality(
         describe("text", "metadata").alias("features"),
     )
     sample = materialize(described, "sample")
-    if sample.count() > max_training_rows:
-        sample = sample.orderBy("draw").limit(max_training_rows)
-    table = sample.toArrow().sort_by("draw")
-    slots, values = table["features"].combine_chunks().flatten()
+    table = sample.orderBy("draw").limit(max_training_rows).toArrow()
+    slots, values = table["features"].flatten()
     rows = Features(
-        offsets_of(slots.value_lengths().to_numpy()),
-        slots.flatten().to_numpy(),
-        values.flatten().to_numpy(),
+        offsets_of(pc.list_value_length(slots).to_numpy()),
+        *(pc.list_flatten(cells).to_numpy() for cells in (slots, values)),
     )
     machine = FactorisationMachine.fit(rows, table["quality"].to_numpy())
     return QualityModel(machine, tuple(metadata))

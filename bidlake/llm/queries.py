@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.llm.bpe import Vocabulary, id_bytes, with_decoded, with_token_ids
+from bidlake.llm.bpe import Vocabulary, with_round_trip
 from bidlake.llm.exact_dedup import exact_duplicates
 from bidlake.llm.extraction import with_main_text
 from bidlake.llm.frames import read_table, text_of
@@ -40,16 +40,6 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return fit_quality(read_table(spark, folder, "documents"), labels, metadata=["n_chars"])
 
 
-def with_round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and the SHA-256 of the ids and of the bytes they decode to."""
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(id_bytes("token_ids"), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return with_decoded(with_token_ids(documents, vocabulary), vocabulary).withColumns(digests)
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component among those that share 85% of their five-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"))
