@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.llm.bpe import Vocabulary
+from bidlake.llm.bpe import Vocabulary, with_round_trip
 from bidlake.llm.frames import read_table, settled
 from bidlake.llm.line_dedup import drop_repeated_lines
 from bidlake.llm.mixing import mix_sources
 from bidlake.llm.near_dedup import drop_near_duplicates
 from bidlake.llm.quality import drop_low_quality
-from bidlake.llm.queries import STANDARD_MIX, quality_model, with_round_trip
+from bidlake.llm.queries import STANDARD_MIX, quality_model
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
