@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidlake.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Drawn anew by each process, so that no page can contain it. It never reaches a result.
 _MARK = f"m{uuid.uuid4().hex}"
@@ -18,11 +19,6 @@ _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Give a value a name, so that it is worked out once and not per use."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _object_members(text: Column) -> Column:
     """Spark stops reading after the first value and so accepts trailing junk.
 
@@ -34,7 +30,7 @@ def _object_members(text: Column) -> Column:
     def if_complete(items: Column) -> Column:
         return F.when((F.size(items) == 2) & F.get(items, 1)[_MARK].isNotNull(), F.get(items, 0))
 
-    return _let(F.from_json(framed, "array<map<string,string>>", _STRICT), if_complete)
+    return let(F.from_json(framed, "array<map<string,string>>", _STRICT), if_complete)
 
 
 def json_members(text: Column | str) -> Column:
@@ -51,9 +47,9 @@ def json_members(text: Column | str) -> Column:
 
     def read(has_number: Column) -> Column:
         parsed = _object_members(F.when(has_number, marked).otherwise(text))
-        return _let(parsed, lambda found: F.when(has_number, unmarked(found)).otherwise(found))
+        return let(parsed, lambda found: F.when(has_number, unmarked(found)).otherwise(found))
 
-    return _let(text.rlike(_MAY_HOLD_NUMBER), read)
+    return let(text.rlike(_MAY_HOLD_NUMBER), read)
 
 
 def is_json_value(text: Column | str) -> Column:
