@@ -29,9 +29,20 @@ def _integers(packed: pa.Array) -> np.ndarray:
     return utf8(packed)[0].view(np.int64)
 
 
+def _repeated(buckets: np.ndarray, times: int) -> np.ndarray:
+    """Where the buckets stand that occur at least so many times, in order of bucket."""
+    in_order = np.sort(buckets)
+    later = in_order[times - 1 :]
+    frequent = pa.array(later[later == in_order[: len(later)]])
+    places = np.flatnonzero(pc.is_in(buckets, frequent))
+    return places[np.argsort(buckets[places])]
+
+
 def _packets(buckets: np.ndarray, tags: np.ndarray, is_shared: bool, shards: int) -> pa.RecordBatch:
-    """A row per shard, from entries in order of what they are dealt by: tag if `is_shared`."""
+    """A row per shard. Entries are dealt by their tag if `is_shared`, and else by their bucket."""
     shard = (((tags if is_shared else buckets) >> 32) + 2**31) * shards >> 32
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    shard, buckets, tags = shard[order], buckets[order], tags[order]
     starts = np.flatnonzero(run_starts(shard))
     offsets = np.append(starts, len(shard)) * tags.itemsize
     return pa.record_batch(
@@ -52,19 +63,13 @@ def _deal(signed: pa.RecordBatch, shards: int) -> Iterator[pa.RecordBatch]:
     """
     signed = signed.take(np.unique(signed["tag"], return_index=True)[1])
     buckets = _integers(signed["buckets"])
-    order, bands = np.argsort(buckets), len(buckets) // signed.num_rows
-    buckets, tags = buckets[order], signed["tag"].to_numpy()[order // bands]
-    surplus = np.flatnonzero(buckets[2:] == buckets[:-2]) + 2
+    tags = np.repeat(signed["tag"].to_numpy(), len(buckets) // signed.num_rows)
+    crowded = _repeated(buckets, 3)
+    surplus = crowded[2:][buckets[crowded[2:]] == buckets[crowded[:-2]]]
     yield _packets(np.delete(buckets, surplus), np.delete(tags, surplus), False, shards)
-    surplus = surplus[np.argsort(tags[surplus])]
     yield _packets(buckets[surplus], tags[surplus], True, shards)
 
 
-def _in_company(buckets: np.ndarray) -> np.ndarray:
-    starts = run_starts(buckets)
-    return ~(starts & np.roll(starts, -1))
-
-
 def _keep_shared(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries(rows: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([_integers(rows["buckets"]), _integers(rows["tags"])], _ENTRY)
@@ -76,16 +81,15 @@ def _keep_shared(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held:
         buckets, tags = (column.to_numpy() for column in pa.concat_batches(held).columns)
         held.clear()
-        kept = np.argsort(buckets)
-        kept = kept[_in_company(buckets[kept])]
+        kept = _repeated(buckets, 2)
         kept = kept[np.lexsort((tags[kept], buckets[kept]))]
         kept = kept[run_starts(buckets[kept]) | run_starts(tags[kept])]
-        kept = kept[_in_company(buckets[kept])]
+        kept = kept[_repeated(buckets[kept], 2)]
         yield pa.record_batch({"bucket": buckets[kept], "tag": tags[kept]})
 
 
 def shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
-    """Each `tag` with those of its `buckets` that hold another tag too.
+    """Each `tag` with those of its `buckets` that hold another tag too. Each has one per band.
 
     Nearly all buckets hold one text. They are weeded out in packed arrays, as a row per entry
     would cost several times the rest of the job.
@@ -98,8 +102,7 @@ def shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
             yield from _deal(chunk, shards)
 
     shared = (
-        signed.where("n_shingles > 0")
-        .select("tag", "buckets")
+        signed.select("tag", "buckets")
         .mapInArrow(deal, _PACKETS)
         .repartitionById(shards, "shard")
         .mapInArrow(_keep_shared, "bucket long, tag long")

@@ -19,9 +19,9 @@ from bidlake.llm.frames import (
     with_facts,
 )
 from bidlake.llm.shingles import character_shingles
-from bidlake.llm.similarity import Similarity, first_places, sign
+from bidlake.llm.similarity import Similarity, first_places, probably_among, sign
 from bidlake.operators.joins import lookup
-from bidlake.sources.scratch import temporary_table
+from bidlake.sources.scratch import materialize, temporary_table
 
 # Banding finds 99.96% of the pairs right at the threshold, and 99.999% of those at 85%.
 NEAR_LINES = Similarity(character_shingles, width=7, percent=80, bands=20, rows=5)
@@ -39,8 +39,9 @@ def repeated_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) ->
         .select(place("line"), "text")
     )
     with temporary_table(documents.sparkSession, sign(lines, similarity), "signatures") as signed:
+        firsts = materialize(first_places(signed, lines, similarity), "first-lines")
         return settled(
-            lookup(signed, first_places(signed, lines, similarity), ["digest"], "inner")
+            lookup(probably_among(signed, firsts), firsts, ["tag", "digest"], "inner")
             .where("place > first")
             .select("place.*")
             .groupBy(*DOCUMENT_KEY)

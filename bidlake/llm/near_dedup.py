@@ -19,7 +19,7 @@ def _placed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `place` and `n_shingles`, and the `first` place of its component."""
     texts = documents.select(*document_key(), text_of().alias("text")).select(place(), "text")
     signed = materialize(sign(texts, similarity), "signatures")
-    rows = lookup(signed, first_places(signed, texts, similarity), ["digest"])
+    rows = lookup(signed, first_places(signed, texts, similarity), ["tag", "digest"])
     return rows.selectExpr("place", "n_shingles", "coalesce(first, place) AS first")
 
 

@@ -37,7 +37,7 @@ def _shingle_sets(units: np.ndarray, offsets: np.ndarray, width: int) -> Sets:
     rolled, covered = np.append(units, np.zeros(width, np.uint64)), 1
     while covered < width:
         step = min(covered, width - covered)
-        rolled = rolled[:-step] * np.uint64(pow(int(ODD), covered, 2**64)) + rolled[step:]
+        rolled = rolled[:-step] * pow(int(ODD), covered, 2**64) + rolled[step:]
         covered += step
     short = np.flatnonzero((lengths > 0) & (lengths < width))
     places = ranges(0, lengths[short]).astype(np.uint64)
@@ -45,7 +45,8 @@ def _shingle_sets(units: np.ndarray, offsets: np.ndarray, width: int) -> Sets:
     rolled[offsets[short]] = np.add.reduceat(parts, offsets_of(lengths[short])[:-1])
 
     counts = np.maximum(lengths - width + 1, lengths > 0)
-    shingles = Sets(scramble(rolled[ranges(offsets[:-1], counts)]), offsets_of(counts))
+    overhanging = ranges(offsets[:-1] + counts, lengths - counts)
+    shingles = Sets(np.delete(rolled[: len(units)], overhanging), offsets_of(counts))
     for hashes in shingles.each():
         hashes.sort()
     firsts = run_starts(shingles.hashes)
@@ -64,5 +65,5 @@ def word_shingles(texts: pa.Array, width: int) -> Sets:
 def character_shingles(texts: pa.Array, width: int) -> Sets:
     """Runs of code points, in lower case and without the white space at both ends."""
     plain = [text.strip().lower() for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4").astype(np.uint64)
+    codes = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4")
     return _shingle_sets(codes, offsets_of(np.array(list(map(len, plain)))), width)

@@ -32,7 +32,7 @@ from bidlake.sources.scratch import materialize
 
 MAX_FILTER_WORDS = 1 << 19
 
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 16
 _SHINGLES_AT_ONCE = 4096
 _LINKS_AT_ONCE = 10_000
 
@@ -112,6 +112,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _first_of_class(sets: list[np.ndarray], percent: int) -> list[int]:
+    """For each set, the first one that links among them lead to. Most cells are one pair."""
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return [0, int(100 * common < percent * (len(sets[0]) + len(sets[1]) - common))]
+    common = overlaps(sets)
+    union = common.diagonal()[:, None] + common.diagonal() - common
+    return roots(len(sets), *np.nonzero(100 * common >= percent * union)).tolist()
+
+
 def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between digests that connect all the similar texts within each `tile`."""
 
@@ -123,10 +133,7 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, bytes]]:
         for _, tile in groupby(members(batches), itemgetter(0)):
             _, digests, sets = zip(*tile)
-            common = overlaps(sets)
-            union = common.diagonal()[:, None] + common.diagonal() - common
-            linked = np.nonzero(100 * common >= similarity.percent * union)
-            for node, root in enumerate(roots(len(sets), *linked).tolist()):
+            for node, root in enumerate(_first_of_class(sets, similarity.percent)):
                 if node != root:
                     yield {"node": digests[node], "parent": digests[root]}
 
@@ -158,8 +165,8 @@ def _stray_tiles(members: DataFrame, forest: DataFrame, similarity: Similarity)
     rooted = lookup(members, forest.toDF("digest", "root"), ["digest"])
     rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
     centres = rooted.where("tag = cell").groupBy("cell").agg(F.min("root").alias("centre"))
-    marked = lookup(rooted, centres, ["cell"], "inner")
-    marked = settled(marked.selectExpr("cell", "digest", "text", "root <> centre AS stray"), "cells")
+    centred = lookup(rooted, centres, ["cell"], "inner")
+    marked = settled(centred.selectExpr("cell", "digest", "text", "root <> centre stray"), "cells")
     layout = marked.groupBy("cell").agg(
         _blocks(similarity, F.col("stray")).alias("strays"),
         _blocks(similarity, ~F.col("stray")).alias("others"),
@@ -173,7 +180,7 @@ def _stray_tiles(members: DataFrame, forest: DataFrame, similarity: Similarity)
     )
 
 
-def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose `tag` is wanted, and a few more, by a Bloom filter of bounded size.
 
     Most texts are like no other, and this keeps them out of a shuffle. With more than some ten
@@ -186,10 +193,9 @@ def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def _linked_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked_classes(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `digest` that is linked to another, with the least one of its `class`."""
-    candidates = settled(cells(shared_buckets(signed, similarity.bands)), "candidates")
-    likely = _probably_among(texts.select(_tag(), "text"), candidates)
+    likely = probably_among(texts.select(_tag(), "text"), candidates)
     fetched = lookup(likely, candidates, ["tag"], "inner").distinct()
     members = settled(fetched.select("*", _digest()), "members")
     members = members.select("tag", "digest", "text", F.explode("cells").alias("cell"))
@@ -204,17 +210,22 @@ def _linked_classes(signed: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def first_places(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `digest` whose class has several rows, with the least `place` among them as `first`.
+    """Each `tag` and `digest` whose class has several rows, with their least place as `first`.
 
     `signed` is the stored result of `sign(texts)`, and has a column `place` to order rows by.
     """
-    copies = signed.where("n_shingles > 0").groupBy("digest")
-    copies = copies.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    signed = signed.where("n_shingles > 0")
+    candidates = settled(cells(shared_buckets(signed, similarity.bands)), "candidates")
+    copied = signed.groupBy("tag").count().where("count > 1")
+    involved = materialize(copied.select("tag").union(candidates.select("tag")), "involved")
     classed = settled(
-        copies.join(_linked_classes(signed, texts, similarity), "digest", "left")
+        probably_among(signed, involved)
+        .groupBy("digest")
+        .agg(*(F.min(name).alias(name) for name in ("tag", "place")), F.count("*").alias("copies"))
+        .join(_linked_classes(candidates, texts, similarity), "digest", "left")
         .where("copies > 1 OR class IS NOT NULL")
-        .selectExpr("digest", "place", "coalesce(class, digest) AS class"),
+        .selectExpr("tag", "digest", "place", "coalesce(class, digest) AS class"),
         "classes",
     )
     firsts = classed.groupBy("class").agg(F.min("place").alias("first"))
-    return lookup(classed, firsts, ["class"], "inner").select("digest", "first")
+    return lookup(classed, firsts, ["class"], "inner").select("tag", "digest", "first")

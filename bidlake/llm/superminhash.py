@@ -11,14 +11,20 @@ from __future__ import annotations
 
 import numpy as np
 
-from bidlake.llm.arrays import scramble
+from bidlake.llm.arrays import ODD, scramble
 from bidlake.llm.shingles import Sets
 
 MAX_SLOTS = 255
 
-_FRACTION_BITS = 56
-_EMPTY = np.uint64(2**64 - 1)
-_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_FRACTION_BITS = 24
+_EMPTY = np.uint32(2**32 - 1)
+_MULTIPLIER = 0x915F77F5
+
+
+def _advance(states: np.ndarray) -> None:
+    """The next random number of each element, in place."""
+    states ^= states >> 15
+    states *= _MULTIPLIER
 
 
 def signatures(sets: Sets, slots: int) -> np.ndarray:
@@ -31,18 +37,17 @@ def signatures(sets: Sets, slots: int) -> np.ndarray:
         raise ValueError(f"a signature has 1 to {MAX_SLOTS} slots")
     sizes = np.diff(sets.offsets)
     table = np.full((len(sizes), slots), _EMPTY)
-    busy, states = np.flatnonzero(sizes), sets.hashes | np.uint64(1)
+    busy, states = np.flatnonzero(sizes), (sets.hashes * ODD >> 32).astype(np.uint32)
     swaps: list[np.ndarray] = []
     for rank in range(slots):
-        states *= _MULTIPLIER
-        draws = (states >> np.uint64(32)) * np.uint64(slots - rank) >> np.uint64(32)
-        swaps.append(draws.astype(np.uint8) + np.uint8(rank))
+        _advance(states)
+        swaps.append(((states >> 8) * (slots - rank) >> 24).astype(np.uint8) + rank)
 
         # A Fisher-Yates shuffle without its table: undoing the swaps finds the drawn slot.
         slot = swaps[rank].copy()
         for earlier in reversed(range(rank)):
             np.putmask(slot, slot == swaps[earlier], earlier)
-        offers = states & np.uint64(2**_FRACTION_BITS - 1) | np.uint64(rank << _FRACTION_BITS)
+        offers = states & (2**_FRACTION_BITS - 1) | rank << _FRACTION_BITS
         np.minimum.at(table.ravel(), np.repeat(busy * slots, sizes[busy]) + slot, offers)
 
         unfinished = (table[busy] == _EMPTY).any(axis=1)
