@@ -33,14 +33,17 @@ def normalised(text: Column | str = "text") -> Column:
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    """Each document's `content` and range `key`. A row's number spreads even repeated ids."""
+    """Each document's `content` and range `key`, which a retried task works out alike.
+
+    The number of the input partition comes last, and spreads even rows that repeat one id.
+    """
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         normalised().alias("content"),
-        F.monotonically_increasing_id().alias("number"),
+        F.spark_partition_id().alias("origin"),
     )
     head = F.rpad(F.col("content").cast("binary"), _HEAD_BYTES, F.lit(b"\0"))
-    parts = F.xxhash64("content"), F.col("doc_id"), F.xxhash64("number")
+    parts = F.xxhash64("content"), F.col("doc_id"), F.col("origin")
     return rows.select("doc_id", "content", F.concat(head, *map(eight_bytes, parts)).alias("key"))
 
 

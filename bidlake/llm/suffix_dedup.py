@@ -260,7 +260,9 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(chunk, _SPAN) for chunk in _chunks(spans(batches), 10_000))
 
+    # A retried task has to cut the same runs, in whatever order its rows reach it.
     segments = _segments(documents, length, _SEGMENT_BYTES)
+    segments = segments.sortWithinPartitions("text_hash", "offset", "doc_id")
     parcels = segments.mapInArrow(sort, f"range int, run binary, spans array<struct<{_SPANS}>>")
     dealt = parcels.repartitionById(min(len(layout.splitters) + 1, MAX_TASKS), "range")
     return dealt.sortWithinPartitions("range").mapInArrow(merge, _SPANS)
@@ -288,8 +290,8 @@ def repeated_spans(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFra
 def _without(content: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.octet_length(content).cast("long"))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
-    return F.array_join(pieces, "").cast("binary")
+    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a))
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
