@@ -7,6 +7,7 @@ Many short sequences are held as one flat array and its `offsets`: sequence i is
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def chunks(items: Iterable, size: int) -> Iterator[list]:
+    items = iter(items)
+    return iter(lambda: list(islice(items, size)), [])
+
+
 def regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes."""
     held, held_bytes = [], 0

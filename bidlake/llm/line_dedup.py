@@ -19,7 +19,8 @@ from bidlake.llm.frames import (
     with_facts,
 )
 from bidlake.llm.shingles import character_shingles
-from bidlake.llm.similarity import Similarity, first_places, probably_among, sign
+from bidlake.llm.signing import Similarity, sign
+from bidlake.llm.similarity import first_places, probably_among
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize, temporary_table
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bidlake.llm.frames import DOCUMENT_KEY, document_key, packed, place, settled, text_of, unpacked
 from bidlake.llm.shingles import word_shingles
-from bidlake.llm.similarity import Similarity, first_places, sign
+from bidlake.llm.signing import Similarity, sign
+from bidlake.llm.similarity import first_places
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize
 

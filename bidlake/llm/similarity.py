@@ -1,184 +1,23 @@
-"""Classes of similar texts: signatures, banding, exact verification and union-find.
+"""Classes of similar texts, for documents and for lines alike.
 
-Only texts that share a band bucket are looked at again. They are compared on their full sets of
-shingles, cell by cell, and a task hands on a spanning forest of what it found, never the pairs.
-
-A cell too large for one task is cut into blocks, each with a copy of the cell's pivot. That settles
-a group of near copies of any size in linear work. The cell's strays, which are not yet in their
-pivot's class, then meet every other block in a tile of two blocks, so that no link is lost.
+`signing` gives each text a SuperMinHash signature, `banding` deals the texts that share a band into
+cells, `verification` confirms links on full sets of shingles, and `union_find` groups them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.arrays import binaries, offsets_of, slices
 from bidlake.llm.banding import cells, shared_buckets
-from bidlake.llm.frames import eight_bytes, settled
-from bidlake.llm.shingles import Sets
-from bidlake.llm.superminhash import band_buckets, signatures
-from bidlake.llm.union_find import roots, union_find, unite
+from bidlake.llm.frames import settled
+from bidlake.llm.signing import Similarity, text_digest, text_tag
+from bidlake.llm.verification import link_cells
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize
 
 MAX_FILTER_WORDS = 1 << 19
 
-_SLICE_BYTES = 1 << 16
-_SHINGLES_AT_ONCE = 4096
-_LINKS_AT_ONCE = 10_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how such pairs are looked for.
-
-    They are linked if their sets of `shingles` of this `width` have `percent` of their union in
-    common. A pair of similarity s is missed with a chance of about (1 - s ** rows) ** bands. A
-    block holds about `block_bytes` of text in at most about `block_texts` texts.
-    """
-
-    shingles: Callable[[pa.Array, int], Sets]
-    width: int
-    percent: int
-    bands: int
-    rows: int
-    block_texts: int = 512
-    block_bytes: int = 1 << 20
-
-    def sets(self, texts: pa.Array) -> Iterator[Sets]:
-        return (self.shingles(part, self.width) for part in slices(texts, _SLICE_BYTES))
-
-
-def _tag() -> Column:
-    return F.xxhash64("text").alias("tag")
-
-
-def _digest() -> Column:
-    halves = (F.xxhash64(F.lit(seed), "text") for seed in (1, 2))
-    return F.concat(*map(eight_bytes, halves)).alias("digest")
-
-
-def sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each `text` by its `tag`, `digest`, `n_shingles` and `buckets`.
-
-    The digest has 128 bits and stands for the text. The buckets are packed 64-bit integers, one
-    per band; a text without shingles has none.
-    """
-    bands = similarity.bands
-
-    def banded(sets: Sets) -> pa.Array:
-        sizes = np.diff(sets.offsets)
-        buckets = band_buckets(signatures(sets, bands * similarity.rows)[sizes > 0], bands)
-        packed = binaries(buckets, offsets_of((sizes > 0) * bands * buckets.itemsize))
-        return pa.StructArray.from_arrays([pa.array(sizes), packed], ["n_shingles", "buckets"])
-
-    @F.arrow_udf("n_shingles long, buckets binary")
-    def signature(batch: pa.Array) -> pa.Array:
-        # Sets of a size stop at about the same offer, so they are signed together.
-        order = np.argsort(pc.binary_length(batch))
-        parts = [banded(sets) for sets in similarity.sets(batch.take(order))]
-        return pa.concat_arrays(parts).take(np.argsort(order))
-
-    signed = texts.select("*", _tag(), _digest(), signature("text").alias("signature"))
-    return signed.select("*", "signature.*").drop("text", "signature")
-
-
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of each two sets' intersection, as the square of their incidence matrix."""
-    sizes = [len(each) for each in sets]
-    hashes = np.concatenate(sets)
-    order = np.argsort(hashes)
-    again = np.diff(hashes[order]) == 0
-    before, after = np.append(False, again), np.append(again, False)
-    rows = np.repeat(np.arange(len(sets)), sizes)[order[before | after]]
-    columns = np.cumsum(~before[before | after]) - 1
-
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, columns[-1] + 1 if len(columns) else 0, _SHINGLES_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [start, start + _SHINGLES_AT_ONCE]))
-        incidence = np.zeros((len(sets), columns[part][-1] - start + 1), np.float32)
-        incidence[rows[part], columns[part] - start] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
-    return common
-
-
-def _first_of_class(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set, the first one that links among them lead to. Most cells are one pair."""
-    if len(sets) == 2:
-        common = len(np.intersect1d(*sets, assume_unique=True))
-        return [0, int(100 * common < percent * (len(sets[0]) + len(sets[1]) - common))]
-    common = overlaps(sets)
-    union = common.diagonal()[:, None] + common.diagonal() - common
-    return roots(len(sets), *np.nonzero(100 * common >= percent * union)).tolist()
-
-
-def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between digests that connect all the similar texts within each `tile`."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, np.ndarray]]:
-        for batch in batches:
-            sets = (each for part in similarity.sets(batch["text"]) for each in part.each())
-            yield from zip(batch["tile"].to_pylist(), batch["digest"].to_pylist(), sets)
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, bytes]]:
-        for _, tile in groupby(members(batches), itemgetter(0)):
-            _, digests, sets = zip(*tile)
-            for node, root in enumerate(_first_of_class(sets, similarity.percent)):
-                if node != root:
-                    yield {"node": digests[node], "parent": digests[root]}
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = links(batches)
-        parts = iter(lambda: list(islice(found, _LINKS_AT_ONCE)), [])
-        return unite(map(pa.RecordBatch.from_pylist, parts))
-
-    dealt = tiles.select("tile", "digest", "text").repartition("tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(verify, "node binary, parent binary")
-
-
-def _blocks(similarity: Similarity, counted: Column) -> Column:
-    """Aggregate the counted members of a cell to the number of blocks that they fill."""
-    share = F.octet_length("text") / similarity.block_bytes
-    share = F.greatest(F.least(share, F.lit(1 / 4)), F.lit(1 / similarity.block_texts))
-    return F.ceil(F.sum(F.when(counted, F.ceil(share * 2**20)).otherwise(0)) / 2**20)
-
-
-def _pivot_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A tile per block, with the pivot in each block of its cell."""
-    own = "IF(tag = cell, sequence(0, blocks - 1), array(pmod(xxhash64(digest), blocks)))"
-    placed = lookup(members, crowded, ["cell"]).withColumn("block", F.explode_outer(F.expr(own)))
-    return placed.withColumn("tile", F.xxhash64("cell", "block"))
-
-
-def _stray_tiles(members: DataFrame, forest: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that pair each block of a cell's strays with each block of that cell."""
-    rooted = lookup(members, forest.toDF("digest", "root"), ["digest"])
-    rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
-    centres = rooted.where("tag = cell").groupBy("cell").agg(F.min("root").alias("centre"))
-    centred = lookup(rooted, centres, ["cell"], "inner")
-    marked = settled(centred.selectExpr("cell", "digest", "text", "root <> centre stray"), "cells")
-    layout = marked.groupBy("cell").agg(
-        _blocks(similarity, F.col("stray")).alias("strays"),
-        _blocks(similarity, ~F.col("stray")).alias("others"),
-    )
-    own = "IF(stray, pmod(xxhash64(digest), strays), strays + pmod(xxhash64(digest), others))"
-    return (
-        lookup(marked, layout.where("strays > 0"), ["cell"], "inner")
-        .withColumn("block", F.expr(own))
-        .withColumn("met", F.expr("explode(sequence(0, strays + IF(stray, others, 0) - 1))"))
-        .withColumn("tile", F.expr("xxhash64(cell, least(block, met), greatest(block, met))"))
-    )
-
 
 def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose `tag` is wanted, and a few more, by a Bloom filter of bounded size.
@@ -195,17 +34,11 @@ def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _linked_classes(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `digest` that is linked to another, with the least one of its `class`."""
-    likely = probably_among(texts.select(_tag(), "text"), candidates)
+    likely = probably_among(texts.select(text_tag(), "text"), candidates)
     fetched = lookup(likely, candidates, ["tag"], "inner").distinct()
-    members = settled(fetched.select("*", _digest()), "members")
+    members = settled(fetched.select("*", text_digest()), "members")
     members = members.select("tag", "digest", "text", F.explode("cells").alias("cell"))
-    sizes = members.groupBy("cell").agg(_blocks(similarity, F.lit(True)).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded")
-
-    forest = union_find(_verified_links(_pivot_tiles(members, crowded), similarity))
-    if not crowded.isEmpty():
-        tiles = _stray_tiles(lookup(members, crowded, ["cell"], "inner"), forest, similarity)
-        forest = union_find(forest.union(_verified_links(tiles, similarity)))
+    forest = link_cells(members, similarity)
     return forest.union(forest.select("parent", "parent").distinct()).toDF("digest", "class")
 
 

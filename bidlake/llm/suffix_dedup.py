@@ -22,7 +22,7 @@ from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlake.llm.arrays import ODD, leftmost_minima, octets, ranges, regrouped, run_starts, utf8
+from bidlake.llm.arrays import (
+    ODD,
+    chunks,
+    leftmost_minima,
+    octets,
+    ranges,
+    regrouped,
+    run_starts,
+    utf8,
+)
 from bidlake.llm.frames import (
     DOCUMENT_KEY,
     document_key,
@@ -82,11 +91,6 @@ class _Layout:
         return self.length - self.core + 1
 
 
-def _chunks(items: Iterable, size: int) -> Iterator[list]:
-    items = iter(items)
-    return iter(lambda: list(islice(items, size)), [])
-
-
 def _batch(rows: list[tuple], kind: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
@@ -129,7 +133,7 @@ def _evenly_spaced(sample: DataFrame, layout: _Layout) -> list[bytes]:
 
     def draw(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct({"suffix": pa.binary(), "before": pa.binary()})
-        for chunk in _chunks(_suffixes(segments, layout), SUFFIXES_PER_RUN):
+        for chunk in chunks(_suffixes(segments, layout), SUFFIXES_PER_RUN):
             yield _batch(sorted({suffix[:2] for suffix in chunk}), kind)
 
     drawn = sample.mapInArrow(draw, "suffix binary, before binary").distinct().select("suffix")
@@ -243,7 +247,7 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     length, core = layout.length, layout.core
 
     def sort(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _chunks(_suffixes(segments, layout), SUFFIXES_PER_RUN):
+        for suffixes in chunks(_suffixes(segments, layout), SUFFIXES_PER_RUN):
             yield _batch(_parcels(suffixes, layout), _PARCEL)
             suffixes.clear()
 
@@ -258,7 +262,7 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
             yield from _repeats(merge_runs(runs), length, core)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(chunk, _SPAN) for chunk in _chunks(spans(batches), 10_000))
+        return (_batch(chunk, _SPAN) for chunk in chunks(spans(batches), 10_000))
 
     # A retried task has to cut the same runs, in whatever order its rows reach it.
     segments = _segments(documents, length, _SEGMENT_BYTES)
