@@ -60,6 +60,7 @@ MAX_RANGES = 1 << 20
 MAX_TASKS = 1 << 16
 SAMPLES_PER_RANGE = 128
 SUFFIXES_PER_RUN = 100_000
+RUNS_AT_ONCE = 1024
 
 _HASHED_BYTES = 8
 _SEGMENT_BYTES = 1 << 16
@@ -176,20 +177,26 @@ def _joined(spans: list[Span]) -> list[Span]:
     return joined
 
 
-def _parcels(suffixes: list[Suffix], layout: _Layout) -> list[tuple]:
-    """A sorted run for each range.
+def _without_copies(suffixes: list[Suffix]) -> tuple[list[Suffix], list[Span]]:
+    """Sort suffixes, and keep one of those that are equal on both sides of their anchors.
 
-    Suffixes that are equal on both sides of their anchors are repeats already. One of them goes on
-    for all, and their spans are dealt out in turn, so copies burden no single range.
+    Such copies are repeats already, so their spans are returned too.
     """
     suffixes.sort(key=itemgetter(1))
     suffixes.sort(key=itemgetter(0))
-    distinct, repeats, spans = [], [], defaultdict(list)
+    distinct, repeats = [], []
     for (text, before), (first, *copies) in groupby(suffixes, itemgetter(0, 1)):
         distinct.append(first)
         for _, _, doc_id, text_hash, at in (first, *copies) if copies else ():
             repeats.append((doc_id, text_hash, at - len(before), at + len(text)))
-    for number, span in enumerate(_joined(repeats), hash(suffixes[0][3:])):
+    return distinct, _joined(repeats)
+
+
+def _parcels(suffixes: list[Suffix], layout: _Layout) -> list[tuple]:
+    """A sorted run for each range. The spans of copies are dealt out in turn, and burden none."""
+    distinct, repeats = _without_copies(suffixes)
+    spans = defaultdict(list)
+    for number, span in enumerate(repeats, hash(distinct[0][3:])):
         spans[number % (len(layout.splitters) + 1)].append(span)
     runs = groupby(distinct, lambda suffix: bisect(layout.splitters, suffix[0]))
     return [
@@ -242,6 +249,24 @@ def _repeats(entries: Iterable[Entry], length: int, core: int) -> Iterator[Span]
     yield from _matches(group, length)
 
 
+def _merge_range(parcels: Iterable[tuple], length: int, core: int) -> Iterator[Span]:
+    """The spans that one range's parcels give.
+
+    A passage that is all over the corpus comes once in every run. So many runs are first merged
+    into one without its copies, and memory follows the range's distinct suffixes.
+    """
+    runs, most_runs = [], RUNS_AT_ONCE
+    for _, run, known in parcels:
+        yield from zip(*(field.to_pylist() for field in known.values.flatten()))
+        if run.is_valid:
+            runs.append(unpack_run(run.as_py()))
+        if len(runs) >= most_runs:
+            distinct, repeats = _without_copies([suffix for _, suffix in merge_runs(runs)])
+            yield from repeats
+            runs, most_runs = [unpack_run(pack_run(distinct))], RUNS_AT_ONCE + len(distinct) // 8
+    yield from _repeats(merge_runs(runs), length, core)
+
+
 def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     """Spans that may overlap, and together cover exactly the repeated bytes."""
     length, core = layout.length, layout.core
@@ -254,12 +279,7 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Span]:
         parcels = (parcel for batch in batches for parcel in zip(*batch.columns))
         for _, of_range in groupby(parcels, itemgetter(0)):
-            runs = []
-            for _, run, known in of_range:
-                yield from zip(*(field.to_pylist() for field in known.values.flatten()))
-                if run.is_valid:
-                    runs.append(unpack_run(run.as_py()))
-            yield from _repeats(merge_runs(runs), length, core)
+            yield from _merge_range(of_range, length, core)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(chunk, _SPAN) for chunk in chunks(spans(batches), 10_000))
