@@ -113,10 +113,10 @@ class TableWrite:
         current = {o.label for o in outcomes if o.status != FAILED or o.label in finished}
         table.drop(set(table.labels()) - current)
         outcome = TableOutcome(table.spec.name, source_rows, sorted(outcomes))
-        table.record(self.state_after(outcome))
+        table.record(self._state_after(outcome))
         return outcome
 
-    def state_after(self, outcome: TableOutcome) -> ConversionState:
+    def _state_after(self, outcome: TableOutcome) -> ConversionState:
         if not outcome.passed:
             return ConversionState(f"it holds {outcome.stored_rows} of {outcome.source_rows} rows")
         if limit := self.origin.get(provenance.ROW_LIMIT):

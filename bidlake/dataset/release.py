@@ -50,7 +50,8 @@ class _Release:
 
     def run(self) -> list[dict]:
         scrape = Scrape(self.spark, self.source_dir)
-        source = {spec.name: scrape.stamp(spec.name) for spec in TABLES if scrape.holds(spec.name)}
+        names = (*(spec.name for spec in TABLES), "state_names", "state_synonyms")
+        source = {name: scrape.stamp(name) for name in filter(scrape.holds, names)}
         progress = self.progress.read_json() or {"source": source, "finished": []}
         if progress["source"] != source:
             self.options = replace(self.options, force=True)

@@ -30,13 +30,16 @@ class OwnPartitions:
         return stamp is not None and partition.exists() and stamp == partition.stamp()
 
     def note_replaced(self, copy: Location) -> None:
-        """A partition that this run `holds` was set aside as `copy`."""
+        """A partition that this run `holds` was set aside as `copy`, in a folder made for that."""
         self._replaced.append((time.monotonic(), OwnFolder.written_at(copy)))
 
     def expire(self, retention: timedelta) -> None:
         deadline = time.monotonic() - retention.total_seconds()
         while self._replaced and self._replaced[0][0] <= deadline:
-            self._replaced.popleft()[1].remove()
+            _, copy = self._replaced.popleft()
+            copy.remove()
+            if not copy.parent.subfolder_names() and not copy.parent.file_names():
+                OwnFolder.written_at(copy.parent).remove()
 
 
 _BY_TABLE: dict[str, OwnPartitions] = defaultdict(OwnPartitions)

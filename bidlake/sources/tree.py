@@ -106,8 +106,12 @@ class ConvertedTable(PartitionedTable):
         return self._state.exists() or bool(self.labels())
 
     def require_complete(self) -> None:
+        """Refuse a table that lacks rows. Copied partitions of a trial say so themselves."""
         if (state := self.state()) and state.problem:
             raise IncompleteTreeError(f"{self.root} is incomplete: {state.problem}")
+        copied = () if state else map(provenance.read_provenance, self.folders().values())
+        if any(provenance.ROW_LIMIT in entries for entries in copied):
+            raise IncompleteTreeError(f"{self.root} is incomplete: it holds output of a trial")
 
     def labels_of_years(self, first: int | None, last: int | None) -> list[str] | None:
         """The labels that can hold these years; None, for all, if neither end is given."""

@@ -11,9 +11,10 @@ from bidlake.audit.timing import award_notice_as_of
 from bidlake.dataset.bounds import check_bounds
 from bidlake.dataset.convert import ConversionOptions, build_tree, convert_tree
 from bidlake.dataset.manifest import write_manifest
+from bidlake.dataset.mirror import copy_table
 from bidlake.dataset.recompress import recompress_tree
 from bidlake.errors import IncompleteTreeError
-from bidlake.explore.stored import describe_tree, run_sql
+from bidlake.explore.stored import describe_tree, open_table, run_sql
 from bidlake.explore.summaries import state_year_summary
 from bidlake.plans.records import Records, Scope
 from bidlake.quality.validate import validate_tree
@@ -106,6 +107,13 @@ def test_trial_output_and_failed_partitions_are_refused_unless_allowed(
     assert run_sql(spark, tmp_path, COUNT_AWARDS, allow_incomplete=True).first()[0] == stored_rows
 
 
+def test_a_copy_of_trial_output_is_refused_too(spark, source, here):
+    trial = build_tree(spark, source, None, ["aoc_details"], ConversionOptions(row_limit=2))
+    copy_table(open_table(spark, trial, "aoc_details", allow_incomplete=True), here)
+    with pytest.raises(IncompleteTreeError, match="trial"):
+        state_year_summary(spark, here)
+
+
 def test_a_tree_in_no_known_layout_is_an_error(spark, tmp_path):
     (tmp_path / "aoc_details/2020").mkdir(parents=True)
     (tmp_path / "aoc_details/year=1900").mkdir()
