@@ -8,7 +8,7 @@ Machines", 2010). The machine is fitted on a bounded sample and then scores ever
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,7 +31,6 @@ from bidlake.llm.arrays import (
     word_spans,
 )
 from bidlake.llm.frames import text_of
-from bidlake.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
@@ -57,6 +56,8 @@ STATISTICS = len(BYTE_KINDS) + 6
 LEVELS = 12
 FEATURES = STATISTICS * LEVELS + METADATA_SLOTS + WORD_SLOTS
 
+_MACHINE = "bias double, weights array<double>, factors array<double>"
+
 
 class Features(NamedTuple):
     """A sparse row of features per document. No row is empty."""
@@ -156,8 +157,6 @@ class FactorisationMachine:
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         parameters = np.zeros((rank + 1, FEATURES))
         machine = cls(float(np.log(odds)), parameters[0], parameters[1:])
-        if not len(labels):
-            return machine
         machine.factors[:] = random.normal(0, 0.01, machine.factors.shape)
         history = np.full_like(parameters, 1e-3)
         for _ in range(steps):
@@ -205,6 +204,22 @@ def _feature_slices(texts: pa.Array, metadata: pa.ListArray) -> list[Features]:
     return list(map(features, parts, np.split(hashes, np.cumsum([len(x) for x in parts]))))
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The machine for a sample as one row; none for an empty sample."""
+    if not (held := [batch for batch in batches if batch.num_rows]):
+        return
+    sample = pa.Table.from_batches(held)
+    slots, values = sample["features"].flatten()
+    rows = Features(
+        offsets_of(pc.list_value_length(slots).to_numpy()),
+        *(pc.list_flatten(cells).to_numpy() for cells in (slots, values)),
+    )
+    fitted = FactorisationMachine.fit(rows, sample["quality"].to_numpy())
+    yield pa.record_batch(
+        {"bias": [fitted.bias], "weights": [fitted.weights], "factors": [fitted.factors.ravel()]}
+    )
+
+
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -214,8 +229,8 @@ def fit_quality(
     """Fit a model to `labels` (`doc_id`, `quality`), of which only 0 and 1 count.
 
     At most `max_training_rows` documents, chosen by a hash of the id, are used. That bounds the
-    broadcast labels and, with at most `FEATURES` numbers a row, the collected features. A document
-    with both labels teaches both. Without any labelled document, every text will score 0.5.
+    broadcast labels and, with at most `FEATURES` numbers a row, what the fitting task holds. A
+    document with both labels teaches both. Without any labelled one, every text will score 0.5.
     """
 
     @F.arrow_udf("slots array<smallint>, values array<float>")
@@ -241,14 +256,10 @@ def fit_quality(
         "quality",
         describe("text", "metadata").alias("features"),
     )
-    sample = materialize(described, "sample")
-    table = sample.orderBy("draw").limit(max_training_rows).toArrow()
-    slots, values = table["features"].flatten()
-    rows = Features(
-        offsets_of(pc.list_value_length(slots).to_numpy()),
-        *(pc.list_flatten(cells).to_numpy() for cells in (slots, values)),
-    )
-    machine = FactorisationMachine.fit(rows, table["quality"].to_numpy())
+    sample = described.orderBy("draw").limit(max_training_rows)
+    machine = FactorisationMachine(0.0, np.zeros(FEATURES), np.zeros((1, FEATURES)))
+    for bias, weights, factors in sample.coalesce(1).mapInArrow(_fit_sample, _MACHINE).collect():
+        machine = FactorisationMachine(bias, np.array(weights), np.reshape(factors, (-1, FEATURES)))
     return QualityModel(machine, tuple(metadata))
 
 
