@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlake.functions.binding import let
 from bidlake.llm.frames import (
     DOCUMENT_KEY,
     document_key,
@@ -22,6 +23,7 @@ from bidlake.llm.shingles import character_shingles
 from bidlake.llm.signing import Similarity, sign
 from bidlake.llm.similarity import first_places, probably_among
 from bidlake.operators.joins import lookup
+from bidlake.operators.reuse import evaluated_once
 from bidlake.sources.scratch import materialize, temporary_table
 
 # Banding finds 99.96% of the pairs right at the threshold, and 99.999% of those at 85%.
@@ -51,16 +53,18 @@ def repeated_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) ->
         )
 
 
+def _remaining(lines: Column) -> Column:
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    return F.array_join(F.transform(stay, lambda line: lines[line]), "\n")
+
+
 def _thinned(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each packed `row` with its `removed_lines` and the `text` that is left."""
-    loses_lines = F.isnotnull("removed_lines")
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    rest = F.array_join(F.transform(stay, lambda line: F.col("lines")[line]), "\n")
-    rows = with_facts(documents, repeated_lines(documents, similarity))
-    return rows.withColumn("lines", F.when(loses_lines, _lines("row.text"))).select(
+    shortened = F.when(F.isnotnull("removed_lines"), let(_lines("row.text"), _remaining))
+    return with_facts(documents, repeated_lines(documents, similarity)).select(
         "row",
+        shortened.otherwise(F.col("row.text")).alias("text"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
-        F.when(loses_lines, rest).otherwise(F.col("row.text")).alias("text"),
     )
 
 
@@ -79,4 +83,5 @@ def dedup_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) -> Da
 def drop_repeated_lines(documents: DataFrame, similarity: Similarity = NEAR_LINES) -> DataFrame:
     """As `dedup_lines`, but with no added column, and without the rows that it leaves blank."""
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return unpacked(_thinned(documents, similarity).where(~emptied), {"text": F.col("text")})
+    rows = evaluated_once(_thinned(documents, similarity))
+    return unpacked(rows.where(~emptied), {"text": F.col("text")})

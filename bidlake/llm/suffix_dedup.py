@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlake.functions.binding import let
 from bidlake.llm.arrays import (
     ODD,
     chunks,
@@ -328,7 +329,6 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     empty.
     """
     spans = F.coalesce("removed_spans", F.array())
-    kept = _without(F.col("content"), spans)
+    kept = let(text_of("row.text").cast("binary"), lambda content: _without(content, spans))
     rows = with_facts(documents, repeated_spans(documents, length))
-    rows = rows.withColumn("content", text_of("row.text").cast("binary"))
     return unpacked(rows, {"removed_spans": spans, "kept_bytes": kept})
