@@ -35,12 +35,16 @@ FURNITURE_WORDS = frozenset(
     "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
-# Words in a tag, role, class or id that mark an article.
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Words in a tag, role, class or id that mark an article itself, and those that only suggest one.
+POST_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = POST_WORDS | frozenset("body content main text".split())
 
 # Block elements that are paragraphs themselves, and those that only arrange paragraphs.
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 ARRANGEMENTS = frozenset("blockquote dl figure header hgroup ol ul".split())
+# What heads a section or a table, and so may be called a header without being the page's.
+SUBHEADINGS = HEADINGS - {"h1"}
+INNER_HEADERS = SUBHEADINGS | frozenset("th thead tr".split())
 
 # What a paragraph's container, that container's parent, and so on, get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -50,6 +54,15 @@ SIBLING_SHARE = 0.2
 MOSTLY_LINKS = 0.5
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Furniture words that also count as part of a longer one, such as 'commentlist'.
+_JOINED_WORD = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sidebar")
+# Classes that file an element under a topic or describe what lies around it.
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|comments-open)")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|reader|user) (?:comments?|replies|responses)|comments \(\d+\)"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,8 +73,13 @@ class _Paragraph(NamedTuple):
 
 
 def _hints(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    return {element.tag, *(word.lower() for word in _WORD.findall(names))}
+    """The tag and the words of an element's names. A subheading's id only echoes its text."""
+    if not element.attributes:
+        return {element.tag}
+    sources = ("class", "role") if element.tag in SUBHEADINGS else ("class", "id", "role")
+    names = _MODIFIER.sub("", " ".join(element.attributes.get(name, "") for name in sources))
+    words = _WORD.findall(names) + _JOINED_WORD.findall(names)
+    return {element.tag, *(word.lower() for word in words)}
 
 
 def _is_surely_furniture(element: Element) -> bool:
@@ -95,30 +113,48 @@ def _subtree_sums(page: Page, amounts: list[tuple[Element, float]]) -> Counter[E
     return sums
 
 
+def _announced_comments(page: Page) -> set[Element]:
+    """Each subheading like '3 comments', and the siblings that follow it."""
+    found = {
+        block.box
+        for block in page.blocks
+        if block.box.tag in SUBHEADINGS
+        and _COMMENTS_HEADING.fullmatch(collapse_space("".join(text for _, text in block.pieces)))
+    }
+    ended = set()
+    for element in page.elements if found else ():
+        if element in found or element.parent in ended:
+            found.add(element)
+            ended.add(element.parent)
+    return found
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are no part of the article.
 
-    Layouts also put forms and names like 'has-sidebar' around the whole article, so those are
-    spared if they hold the main element, or the headline together with paragraphs. Of an
-    article's own header, the headings stay.
+    Layouts also put forms and names like 'sidebar-left' around the whole article, so those are
+    spared if they hold the main element, or the headline together with paragraphs. A form is also
+    spared if it holds the menu. Of an article's own header, the headings stay.
     """
 
-    def holders(*tags: str) -> Counter[Element]:
-        return _subtree_sums(page, [(each, 1) for each in page.elements if each.tag in tags])
+    def holders(tag: str) -> Counter[Element]:
+        return _subtree_sums(page, [(each, 1) for each in page.elements if each.tag == tag])
 
-    mains, headlines, paragraphs = holders("main"), holders("h1"), holders("p")
+    mains, menus, headlines, paragraphs = map(holders, ("main", "nav", "h1", "p"))
     in_article = _with_descendants(page, {e for e in page.elements if e.tag in ("article", "main")})
-    tops, own_headers = set(), set()
+    tops, own_headers = _announced_comments(page), set()
     for element in page.elements:
-        hints = _hints(element) if element.attributes else {element.tag}
+        hints = _hints(element)
         if _is_surely_furniture(element):
             tops.add(element)
         elif mains[element] or element.box.tag == "pre":
             continue
-        elif "header" in hints:
-            (own_headers if element in in_article else tops).add(element)
+        elif "header" in hints and element.tag not in INNER_HEADERS:
+            of_post = not POST_WORDS.isdisjoint(hints | _hints(element.parent))
+            (own_headers if of_post or element in in_article else tops).add(element)
         elif "form" in hints or not hints.isdisjoint(FURNITURE_WORDS):
-            if not (headlines[element] and paragraphs[element] > 1):
+            frames_page = headlines[element] or (element.tag == "form" and menus[element])
+            if not (frames_page and paragraphs[element] > 1):
                 tops.add(element)
     in_header = _with_descendants(page, {e for e in own_headers if e.tag != "article"})
     return _with_descendants(page, tops) | {e for e in in_header if e.box.tag not in HEADINGS}
@@ -204,6 +240,15 @@ def _article_parts(page: Page, scores: _Scores) -> tuple[set[Element], Element |
     return siblings | {best}, best.parent if scores.own(best.parent) >= bar else None
 
 
+def _detached_headline(paragraphs: list[_Paragraph], kept: set[Element]) -> set[Element]:
+    """The headline right before an article that opens without a heading, unless it is a link."""
+    first = next(number for number, each in enumerate(paragraphs) if each.box in kept)
+    if not first or paragraphs[first].box.tag in HEADINGS:
+        return set()
+    before = paragraphs[first - 1]
+    return {before.box} if before.box.tag == "h1" and not before.linked else set()
+
+
 def main_text(markup: str) -> str:
     """The article of one page, one block per line; empty if there is none."""
     page = Page(markup)
@@ -221,6 +266,7 @@ def main_text(markup: str) -> str:
         and scores.link_density(element) > MOSTLY_LINKS
     }
     among_links = _with_descendants(page, link_lists)
+    kept |= _detached_headline(paragraphs, kept)
     return "\n".join(
         text
         for box, text, linked in paragraphs

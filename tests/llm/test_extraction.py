@@ -35,6 +35,23 @@ LAYOUTS = {
     "links inside": f"<article><h1>Title</h1>{BODY}<ul>{LINKS}</ul><p hidden>{NOISE}</article>",
     "scripts": f"""<title>{NOISE}</title><STYLE>p {{}}</STYLE><script>x = "</p><p>{NOISE}"</script>
         <!-- <p>{NOISE} --><h1 title="a > b">Title</h2><p><b>{ONE}<br><p>{TWO}<div class="cut""",
+    "topic classes": f"""<nav>{LINKS}</nav><article class="post category-social tag-ads">
+        <h2>Title</h2>{BODY}</article><div>Printed today</div>""",
+    "layout classes": f"""<div class="wrap with-sidebar no-ads comments-open"><div><h2>Title</h2>
+        {BODY}</div><div class=sidebar>{NOISE}</div></div>""",
+    "header of a post": f"""<div id=page><header><h1>Site</h1></header><div class=post>
+        <header><h2>Title</h2><p>By A. Writer</header>{BODY}</div></div>""",
+    "named header of a post": f"""<div class=site-header><h1>Site</h1></div><div>
+        <div class=entry-header><h1>Title</h1>By A. Writer</div><div>{BODY}</div></div>""",
+    "wrapped headline": f"<div><div><h1>Title</h1></div><div>{BODY}</div><div>Print</div></div>",
+    "anchored heading": f"<div><h2 id=related-work class=section-header>Title</h2>{BODY}</div>",
+    "joined names": f"""<article><div id=cookiebar>{NOISE}</div><h1>Title</h1>{BODY}
+        <ol class=commentlist><li>{NOISE}</ol><div class=postfooter>{NOISE}</div></article>""",
+    "commentary": f"<div class=commentary><h2>Title</h2>{BODY}</div><div class=ad>{NOISE}</div>",
+    "counted comments": f"""<article><h1>Title</h1>{BODY}<section><h3>2 Comments</h3>
+        <p>{NOISE * 4}<p>{NOISE}</section></article>""",
+    "form around a lesser heading": f"""<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div>
+        <div class=comments>{NOISE}</div></form>""",
 }
 
 
@@ -49,6 +66,11 @@ def test_blocks_are_decoded_and_joined_in_page_order():
     assert main_text(page) == "Lead\xa0in\na bc &lt; é中 1 < 2\nafter\nx\ny and more\n1\n2\nNo. Yes."
 
 
+def test_the_header_row_of_a_table_is_no_page_header():
+    page = f"<article>{BODY}<table><tr class=header><th>Year<tr><td>2020</table></article>"
+    assert main_text(page) == f"{ONE}\n{TWO}\nYear\n2020"
+
+
 def test_a_comment_in_a_code_listing_is_no_reader_comment():
     assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
 
