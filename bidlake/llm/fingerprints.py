@@ -8,12 +8,16 @@ After Roussev, "Data Fingerprinting with Similarity Digests" (2010):
 3. The features fill a chain of small Bloom filters, which are the digest.
 4. Two digests are alike as far as their filters share more bits than chance would give.
 
+A sentence has too few such windows for two versions of it to share one. So short texts also get
+features from windows of 8 bytes. These thin out as a text grows, and no length makes a sudden step.
+
 A digest depends on its text alone, so digests from different runs and corpora can be compared.
 """
 
 from __future__ import annotations
 
 import base64
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +35,24 @@ from bidlake.llm.arrays import (
 )
 from bidlake.llm.frames import text_of
 
-WINDOW = 32
-MIN_VOTES = 8
-# In bits per byte: the commonest entropy of a window of prose, and the least of a usable feature.
-TYPICAL_ENTROPY = 3.6
+
+class Scale(NamedTuple):
+    """Windows of a size: a feature is the rarest in `min_votes` stretches of `stretch` windows.
+
+    `typical_entropy` is the commonest one of such a window of prose, in bits per byte.
+    """
+
+    window: int
+    stretch: int
+    min_votes: int
+    typical_entropy: float
+
+
+COARSE = Scale(window=32, stretch=32, min_votes=8, typical_entropy=3.6)
+FINE = Scale(window=8, stretch=4, min_votes=1, typical_entropy=2.5)
+# A text keeps all its fine features up to the first size in bytes, and none from the second on.
+FINE_SIZES = (96, 320)
+# The least entropy of a usable feature, in bits per byte.
 WEAKEST_ENTROPY = 1.0
 
 FILTER_BITS = 2048
@@ -49,44 +67,58 @@ _SLICE_BYTES = 1 << 18
 _FILTERS_AT_ONCE = 128
 
 
-def window_entropies(data: np.ndarray) -> np.ndarray:
-    """The entropy of every window, in whole `1 / (WINDOW * _UNIT)` bits.
+def window_entropies(data: np.ndarray, window: int) -> np.ndarray:
+    """The entropy of every window, in whole `1 / (window * _UNIT)` bits.
 
     A step of the window changes two counts, that of the byte which leaves and that of the byte
     which enters. The first window is reached by sliding in from one full of zeros.
     """
-    padded = np.concatenate([np.zeros(WINDOW, np.uint8), data])
+    padded = np.concatenate([np.zeros(window, np.uint8), data])
     like_leaving, like_entering = np.zeros((2, len(data)), np.uint8)
-    for distance in range(1, WINDOW):
+    for distance in range(1, window):
         equal = (padded[distance:] == padded[:-distance]).view(np.uint8)
         like_leaving += equal[: len(data)]
-        like_entering += equal[WINDOW - distance :]
-    counts = np.arange(WINDOW + 1)
+        like_entering += equal[window - distance :]
+    counts = np.arange(window + 1)
     gain = np.diff(np.rint(_UNIT * counts * np.log2(np.maximum(counts, 1)))).astype(np.int32)
     steps = gain.take(like_leaving) - gain.take(like_entering)
-    return np.cumsum(steps, dtype=np.int32)[WINDOW - 1 :]
+    return np.cumsum(steps, dtype=np.int32)[window - 1 :]
 
 
-def select_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def select_features(data: np.ndarray, offsets: np.ndarray, scale: Scale) -> np.ndarray:
     """Where the features of the texts start. Only a stretch within one text has a vote."""
-    entropies, bit = window_entropies(data), WINDOW * _UNIT
-    rarity = np.abs(entropies - round(TYPICAL_ENTROPY * bit))
+    entropies, bit = window_entropies(data, scale.window), scale.window * _UNIT
+    rarity = np.abs(entropies - round(scale.typical_entropy * bit))
     ranks = np.where(entropies < round(WEAKEST_ENTROPY * bit), _UNFIT, _UNFIT - 1 - rarity)
-    voters = ranges(offsets[:-1], np.maximum(np.diff(offsets) - 2 * WINDOW + 2, 0))
-    elected = np.flatnonzero(np.bincount(leftmost_minima(ranks, WINDOW)[voters]) >= MIN_VOTES)
+    stretches = np.maximum(np.diff(offsets) - scale.window - scale.stretch + 2, 0)
+    votes = np.bincount(leftmost_minima(ranks, scale.stretch)[ranges(offsets[:-1], stretches)])
+    elected = np.flatnonzero(votes >= scale.min_votes)
     return elected[ranks[elected] != _UNFIT]
 
 
+def _fine_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the fine features of the short texts start. Their hashes say which of them stay."""
+    sizes = np.diff(offsets)
+    sizes = np.where(sizes < FINE_SIZES[1], sizes, 0)
+    places = ranges(offsets[:-1], sizes)
+    chosen = select_features(data[places], offsets_of(sizes), FINE)
+    shares = np.repeat(np.interp(sizes, FINE_SIZES, (1, 0)), sizes)[chosen]
+    draws = span_hashes(data, places[chosen], np.full(len(chosen), FINE.window)) / 2.0**64
+    return places[chosen[draws <= shares]]
+
+
 def _feature_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features in order of appearance, hashed, and how many it has.
 
-    A text that is too short or too plain to have any is a single feature as a whole.
+    A text that is too short or too plain to have coarse ones is also a feature as a whole.
     """
-    starts, sizes = select_features(data, offsets), np.diff(offsets)
-    bare = np.flatnonzero((np.diff(np.searchsorted(starts, offsets)) == 0) & (sizes > 0))
-    lengths = np.concatenate([np.full(len(starts), WINDOW), sizes[bare]])
-    starts = np.concatenate([starts, offsets[bare]])
-    order = np.argsort(starts)
+    coarse, fine = select_features(data, offsets, COARSE), _fine_features(data, offsets)
+    sizes = np.diff(offsets)
+    bare = np.flatnonzero((np.diff(np.searchsorted(coarse, offsets)) == 0) & (sizes > 0))
+    widths = np.repeat([COARSE.window, FINE.window], [len(coarse), len(fine)])
+    lengths = np.concatenate([widths, sizes[bare]])
+    starts = np.concatenate([coarse, fine, offsets[bare]])
+    order = np.argsort(starts, kind="stable")
     hashes = span_hashes(data, starts[order], lengths[order])
     text = np.searchsorted(offsets, starts[order], side="right") - 1
     firsts = np.sort(np.unique(hashes + text.astype(np.uint64), return_index=True)[1])

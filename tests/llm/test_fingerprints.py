@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from statistics import mean
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -12,25 +14,27 @@ from hypothesis import strategies as st
 
 from bidlake.llm import fingerprints
 from bidlake.llm.arrays import utf8
-from bidlake.llm.fingerprints import WINDOW, compare_versions, digests, likeness
+from bidlake.llm.fingerprints import COARSE, FINE, compare_versions, digests, likeness
 from tests.llm.corpus import documents, prose
 
 
 def entropy(window: bytes) -> float:
-    return -sum(n / WINDOW * math.log2(n / WINDOW) for n in Counter(window).values())
+    return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
 
-def test_features_are_the_windows_that_most_often_have_the_rarest_entropy():
+@pytest.mark.parametrize("scale", [COARSE, FINE])
+def test_features_are_the_windows_that_most_often_have_the_rarest_entropy(scale):
+    window, stretch, min_votes, typical = scale
     data, offsets = utf8(pa.array([f"{prose(1, 150)} {'=' * 100} {prose(2, 50)}"]))
-    entropies = fingerprints.window_entropies(data) / WINDOW / 1024
-    windows = (data[at : at + WINDOW].tobytes() for at in range(len(data) - WINDOW + 1))
+    entropies = fingerprints.window_entropies(data, window) / window / 1024
+    windows = (data[at : at + window].tobytes() for at in range(len(data) - window + 1))
     assert entropies == pytest.approx(list(map(entropy, windows)), abs=0.001)
 
-    rarity = [abs(each - fingerprints.TYPICAL_ENTROPY) if each >= 1 else -1 for each in entropies]
-    stretches = (range(at, at + WINDOW) for at in range(len(rarity) - WINDOW + 1))
-    votes = Counter(max(stretch, key=rarity.__getitem__) for stretch in stretches)
-    expected = sorted(at for at, count in votes.items() if count >= 8 and rarity[at] >= 0)
-    assert fingerprints.select_features(data, offsets).tolist() == expected
+    rarity = [abs(each - typical) if each >= 1 else -1 for each in entropies]
+    stretches = (range(at, at + stretch) for at in range(len(rarity) - stretch + 1))
+    votes = Counter(max(places, key=rarity.__getitem__) for places in stretches)
+    expected = sorted(at for at, count in votes.items() if count >= min_votes and rarity[at] >= 0)
+    assert fingerprints.select_features(data, offsets, scale).tolist() == expected
 
 
 @given(st.lists(st.text(max_size=150), min_size=1, max_size=5))
@@ -48,6 +52,22 @@ def test_likeness_is_about_the_share_of_common_text(words, share):
     assert likeness(ours, theirs) == pytest.approx(share, abs=0.08)
 
 
+@pytest.mark.parametrize("size", [30, 60, 100, 200])
+def test_short_texts_are_like_their_half_rewritten_versions_and_no_others(size):
+    texts = [prose(n, 100, ascii_lowercase)[:size] for n in range(100)]
+    others = [*texts[1:], texts[0]]
+    halved = [text[: size // 2] + other[: size // 2] for text, other in zip(texts, others)]
+    ours, near, far = (digests(pa.array(each)) for each in (texts, halved, others))
+    assert min(map(likeness, ours, near)) > max(map(likeness, ours, far))
+    assert 0.25 < mean(map(likeness, ours, near)) < 0.55
+
+
+def test_no_length_parts_a_text_from_one_a_byte_longer():
+    text = prose("growing", 200, ascii_lowercase)
+    chain = digests(pa.array([text[:size] for size in range(40, 400)]))
+    assert min(map(likeness, chain, chain[1:])) > 0.8
+
+
 def test_odd_texts_have_defined_digests(spark):
     cases = {
         (None, None): 1,
