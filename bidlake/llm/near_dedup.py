@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from bidlake.llm.similarity import first_places
 from bidlake.operators.joins import lookup
 from bidlake.sources.scratch import materialize
 
-# Of pairs right at the threshold, banding misses fewer than one in a hundred million.
-NEAR_DOCUMENTS = Similarity(word_shingles, width=5, percent=85, bands=40, rows=6)
+# Banding misses about five in a million pairs at 80%, and fewer than one in 100 million at 85%.
+NEAR_DOCUMENTS = Similarity(word_shingles, width=5, percent=80, bands=40, rows=6)
+CLOSE_COPIES = replace(NEAR_DOCUMENTS, percent=85)
 
 
 def _placed(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,7 +18,7 @@ from bidlake.llm.frames import read_table, text_of
 from bidlake.llm.language import learn_languages, with_language
 from bidlake.llm.line_dedup import dedup_lines
 from bidlake.llm.mixing import Recipe, cyclic_weights, plan_mix
-from bidlake.llm.near_dedup import near_duplicates
+from bidlake.llm.near_dedup import CLOSE_COPIES, near_duplicates
 from bidlake.llm.quality import THRESHOLD, QualityModel, fit_quality, with_quality
 from bidlake.llm.suffix_dedup import remove_repeated_passages
 
@@ -42,7 +42,7 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component among those that share 85% of their five-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), CLOSE_COPIES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from bidlake.llm import banding, superminhash, verification
 from bidlake.llm.arrays import ODD, binaries, offsets_of, scramble
 from bidlake.llm.line_dedup import NEAR_LINES, dedup_lines, drop_repeated_lines
-from bidlake.llm.near_dedup import NEAR_DOCUMENTS, drop_near_duplicates, near_duplicates
+from bidlake.llm.near_dedup import CLOSE_COPIES, drop_near_duplicates, near_duplicates
 from bidlake.llm.shingles import Sets
 from bidlake.llm.signing import text_digest, text_tag
 from bidlake.llm.superminhash import signatures
@@ -88,7 +88,7 @@ def test_components_are_those_of_all_pairs_even_if_cells_are_cut_into_blocks(
     sets = list(map(brute_force.word_set, texts))
     firsts = brute_force.classes(sets, 85)
     expected = [(n, len(sets[n]), first, n == first) for n, first in enumerate(firsts)]
-    small_blocks = replace(NEAR_DOCUMENTS, block_texts=8)
+    small_blocks = replace(CLOSE_COPIES, block_texts=8)
     found = near_duplicates(documents(spark, enumerate(texts)), small_blocks)
     assert sorted(found.collect()) == expected
     whole, just_enough, too_little = (firsts[texts.index(text)] for text in at_the_threshold)
@@ -99,10 +99,17 @@ def test_pages_that_only_share_a_template_are_never_compared(spark):
     pages = [f"{prose('template', 100)} {prose(n, 12 + n % 30, 'abcdefgh')}" for n in range(2000)]
     texts = frame(spark, zip([*pages, f"{pages[7]} more"]), "text string")
     texts = texts.select("text", text_tag(), text_digest(), text_digest().alias("root"))
-    members = verification.cells_by_rare_shingles(texts, NEAR_DOCUMENTS).collect()
+    members = verification.cells_by_rare_shingles(texts, CLOSE_COPIES).collect()
     assert sorted(row.text for row in members) == [pages[7], f"{pages[7]} more"]
 
 
+def test_by_default_four_fifths_of_the_shingles_make_a_near_copy(spark):
+    words = [f"w{n}" for n in range(104)]
+    texts = map(" ".join, [words, words[:84], words[21:]])
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_null_and_repeated_ids_leave_exactly_one_row_of_each_component(spark):
     one, two, three = (prose(seed, 80) for seed in range(3))
     rows = [(5, one), (5, one), (5, two), (None, one), (9, two), (None, three)]
