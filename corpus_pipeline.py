@@ -23,27 +23,44 @@ from bidlake.llm.queries import STANDARD_MIX, quality_model
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's labelled documents, rejects."""
+    """Drop what a classifier, fitted on the folder's labelled documents, rejects.
+
+    A null text is scored as an empty one, and equal rows stay or go together.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of similar lines, and drop the documents that lose all of theirs."""
+    """Keep one of each class of similar lines, and drop the documents that lose all of theirs.
+
+    The first by id and line number stays, with a null id last. Null, empty and blank texts pass,
+    and rows equal in id and text lose the same lines. `n_chars` is that of the text left.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the smallest id, a null id last, and a single row even if it is repeated.
+    A null or blank text is like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet their sources' targets. Copies keep their id."""
+    """Repeat or leave out documents to meet their sources' targets. Copies keep their id.
+
+    A null source is one of its own, a null text has no words, and repeated rows each count.
+    """
     return mix_sources(docs, STANDARD_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, with digests by which the encoding can be checked."""
+    """Give each row's token ids, with digests by which the encoding can be checked.
+
+    A null or empty text has no tokens, and each copy of a document gets its own, equal row.
+    """
     return with_round_trip(docs, Vocabulary.load()).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids"
     )
