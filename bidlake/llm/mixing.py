@@ -4,6 +4,10 @@ Each source is given a target number of words, and so a rate at which its docume
 document appears floor(rate) times, and once more if a hash of it falls below the rate's fraction.
 Reruns and retried tasks therefore agree, however the rows are partitioned.
 
+One such draw can leave a source of few or very unequal documents far from its target. So each
+source tries several seeds and keeps the one whose words come nearest (rejective sampling). The
+trials read a narrow table of sizes and hashes, never the texts.
+
 Documents are never grouped by source. Sizes are summed before the shuffle, and the table of rates
 is broadcast if Spark finds it small; if not, adaptive execution splits the join's large sources.
 """
@@ -54,13 +58,19 @@ class Recipe:
 
     No source is repeated more than `max_repeats` times. What it cannot give is shared among the
     others by weight; if none can give more, the mix stays smaller. A source whose weight is not
-    positive gives nothing.
+    positive gives nothing. Each source keeps the best of `trials` draws. That can favour or pass
+    over a document which alone is much of its source; with one trial, all draws are independent.
     """
 
     weighting: Weighting
     share: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
+    trials: int = 32
+
+    def __post_init__(self) -> None:
+        if self.trials < 1:
+            raise ValueError("a mix needs one trial at least")
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -85,11 +95,21 @@ def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
         level = raised
 
 
-def source_rates(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each `source` with its `source_size` and `target` in words, and its `rate` of repetition."""
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).agg(
-        F.sum(word_count()).alias("source_size")
-    )
+def _measures(recipe: Recipe) -> list[Column]:
+    """A document's `source` and `size`, and the `ticket` from which its draws are made."""
+    return [
+        F.col("source").cast("string").alias("source"),
+        word_count().alias("size"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", text_of()).alias("ticket"),
+    ]
+
+
+def source_rates(measured: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each `source` with its `source_size` and `target` in words, and its `rate` of repetition.
+
+    `measured` has each document's `source` and `size`.
+    """
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = recipe.weighting(sizes).withColumn("weight", F.greatest("weight", F.lit(0.0)))
     sources = materialize(weighted.hint("rebalance"), "sources")
     size, most = F.col("source_size"), F.lit(float(recipe.max_repeats))
@@ -102,16 +122,31 @@ def source_rates(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _with_copies(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", text_of()), 11) / 2.0**53
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        F.col("source").cast("string").alias("source"),
-        word_count().alias("size"),
-        draw.alias("draw"),
+def _copies() -> Column:
+    """How often the document with this `ticket` appears at its `rate` in a `trial`."""
+    draw = F.shiftrightunsigned(F.xxhash64("ticket", "trial"), 11) / 2.0**53
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+
+
+def _with_best_trial(rates: DataFrame, measured: DataFrame, trials: int) -> DataFrame:
+    """Add to each source the first `trial` of those that miss its target least."""
+    miss = F.abs(F.sum(F.col("size") * _copies()) - F.max("target"))
+    best = (
+        lookup(measured, rates, ["source"])
+        .withColumn("trial", F.explode(F.lit(list(range(trials)))))
+        .groupBy("source", "trial")
+        .agg(miss.alias("miss"))
+        .groupBy("source")
+        .agg(F.min(F.struct("miss", "trial"))["trial"].alias("trial"))
     )
-    copies = F.expr("floor(rate) + IF(draw < rate - floor(rate), 1, 0)")
-    return lookup(rows, source_rates(documents, recipe), ["source"]).withColumn("copies", copies)
+    return materialize(lookup(rates, best, ["source"]), "rates")
+
+
+def _with_copies(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    measured = materialize(documents.select(*_measures(recipe)), "sizes")
+    rates = _with_best_trial(source_rates(measured, recipe), measured, recipe.trials)
+    rows = documents.select(F.struct("*").alias("row"), *_measures(recipe))
+    return lookup(rows, rates, ["source"]).withColumn("copies", _copies())
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -41,6 +42,21 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == copies
 
 
+def test_trials_bring_small_and_unequal_sources_near_their_targets(spark):
+    rows = [(n, "w " * (1 + n * n % 97), f"s{n % 20}") for n in range(600)]
+    table = documents(spark, rows, "source string")
+
+    def worst_miss(recipe: Recipe) -> float:
+        reached = Counter()
+        for row in plan_mix(table, recipe).collect():
+            reached[row.source] += row.size * row.copies / row.target
+        return max(abs(share - 1) for share in reached.values())
+
+    assert worst_miss(ONE_TWO_THREE) < 0.04 < 0.15 < worst_miss(replace(ONE_TWO_THREE, trials=1))
+    with pytest.raises(ValueError, match="one trial"):
+        replace(ONE_TWO_THREE, trials=0)
+
+
 def test_wordless_and_unweighted_sources_give_nothing(spark):
     rows = [(1, None, "blank"), (2, " ", "blank"), (3, "w w", "unnamed"), (4, None, None)]
     rows += [(None, "w", None)] * 2
