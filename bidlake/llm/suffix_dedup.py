@@ -14,6 +14,11 @@ result is still exact, and hashes never decide a match.
 
 Suffixes that begin alike must meet in one range. Where the sample shows too many for that, their
 windows are sorted one by one instead, and those can be split anywhere.
+
+With very many ranges, a task would have only a suffix or two for each, and nothing to front-code.
+Runs then travel in two steps: first to relays, which each serve a stretch of neighbouring ranges,
+merge what they get and cut it again (Kurpicz, Mehnert, Sanders and Schimek, "Scalable Distributed
+String Sorting", 2024).
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
@@ -59,6 +65,8 @@ RANGE_BYTES = 8 << 20
 MAX_RANGES = 1 << 20
 # Beyond this many ranges, a task merges several, one after another.
 MAX_TASKS = 1 << 16
+# Beyond this many ranges, sending long runs twice costs less than sending short ones once.
+DIRECT_RANGES = 1 << 12
 SAMPLES_PER_RANGE = 128
 SUFFIXES_PER_RUN = 100_000
 RUNS_AT_ONCE = 1024
@@ -92,6 +100,10 @@ class _Layout:
         """How many places of a window can be its anchor."""
         return self.length - self.core + 1
 
+    @property
+    def ranges(self) -> int:
+        return len(self.splitters) + 1
+
 
 def _batch(rows: list[tuple], kind: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, kind))
@@ -178,34 +190,44 @@ def _joined(spans: list[Span]) -> list[Span]:
     return joined
 
 
-def _without_copies(suffixes: list[Suffix]) -> tuple[list[Suffix], list[Span]]:
-    """Sort suffixes, and keep one of those that are equal on both sides of their anchors.
+def _without_copies(suffixes: Iterable[Suffix]) -> tuple[list[Suffix], list[Span]]:
+    """Of sorted suffixes, keep one of those that are equal on both sides of their anchors.
 
     Such copies are repeats already, so their spans are returned too.
     """
-    suffixes.sort(key=itemgetter(1))
-    suffixes.sort(key=itemgetter(0))
-    distinct, repeats = [], []
-    for (text, before), (first, *copies) in groupby(suffixes, itemgetter(0, 1)):
-        distinct.append(first)
-        for _, _, doc_id, text_hash, at in (first, *copies) if copies else ():
-            repeats.append((doc_id, text_hash, at - len(before), at + len(text)))
+    distinct, repeats, by_before = [], [], itemgetter(1)
+    for text, alike in groupby(suffixes, itemgetter(0)):
+        for before, (first, *copies) in groupby(sorted(alike, key=by_before), by_before):
+            distinct.append(first)
+            for _, _, doc_id, text_hash, at in (first, *copies) if copies else ():
+                repeats.append((doc_id, text_hash, at - len(before), at + len(text)))
     return distinct, _joined(repeats)
 
 
-def _parcels(suffixes: list[Suffix], layout: _Layout) -> list[tuple]:
-    """A sorted run for each range. The spans of copies are dealt out in turn, and burden none."""
+def _parcels(suffixes: Iterable[Suffix], layout: _Layout, stride: int = 1) -> list[tuple]:
+    """Cut sorted suffixes into a run for each `stride` ranges, addressed to one of those.
+
+    The spans of copies are dealt out in turn, and burden no range.
+    """
     distinct, repeats = _without_copies(suffixes)
-    spans = defaultdict(list)
-    for number, span in enumerate(repeats, hash(distinct[0][3:])):
-        spans[number % (len(layout.splitters) + 1)].append(span)
-    runs = groupby(distinct, lambda suffix: bisect(layout.splitters, suffix[0]))
+    turn, spans = hash(distinct[0][3:]), defaultdict(list)
+    for number, span in enumerate(repeats, turn):
+        spans[number % layout.ranges].append(span)
+    runs = groupby(distinct, lambda suffix: bisect(layout.splitters, suffix[0]) // stride)
     return [
-        *((number, pack_run(list(run)), []) for number, run in runs),
+        *((stretch * stride + turn % stride, pack_run(list(run)), []) for stretch, run in runs),
         *((number, None, found) for number, found in spans.items()),
     ]
 
 
+def _relayed(parcels: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Merge about a range's worth of runs at a time, and cut the result into one run per range."""
+    for batch in regrouped(parcels, RANGE_BYTES):
+        yield batch.filter(batch["run"].is_null()).cast(pa.schema(_PARCEL))
+        if runs := [unpack_run(run) for run in batch["run"].drop_null().to_pylist()]:
+            yield _batch(_parcels((suffix for _, suffix in merge_runs(runs)), layout), _PARCEL)
+
+
 def _matches(group: list[Entry], length: int) -> Iterator[Span]:
     """The repeated bytes around each of some neighbours in the suffix array.
 
@@ -262,7 +284,7 @@ def _merge_range(parcels: Iterable[tuple], length: int, core: int) -> Iterator[S
         if run.is_valid:
             runs.append(unpack_run(run.as_py()))
         if len(runs) >= most_runs:
-            distinct, repeats = _without_copies([suffix for _, suffix in merge_runs(runs)])
+            distinct, repeats = _without_copies(suffix for _, suffix in merge_runs(runs))
             yield from repeats
             runs, most_runs = [unpack_run(pack_run(distinct))], RUNS_AT_ONCE + len(distinct) // 8
     yield from _repeats(merge_runs(runs), length, core)
@@ -271,10 +293,13 @@ def _merge_range(parcels: Iterable[tuple], length: int, core: int) -> Iterator[S
 def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     """Spans that may overlap, and together cover exactly the repeated bytes."""
     length, core = layout.length, layout.core
+    stride = isqrt(layout.ranges) if layout.ranges > DIRECT_RANGES else 1
+    tasks = min(layout.ranges, MAX_TASKS)
 
     def sort(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in chunks(_suffixes(segments, layout), SUFFIXES_PER_RUN):
-            yield _batch(_parcels(suffixes, layout), _PARCEL)
+            suffixes.sort(key=itemgetter(0))
+            yield _batch(_parcels(suffixes, layout, stride), _PARCEL)
             suffixes.clear()
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Span]:
@@ -289,8 +314,11 @@ def _covered(documents: DataFrame, layout: _Layout) -> DataFrame:
     segments = _segments(documents, length, _SEGMENT_BYTES)
     segments = segments.sortWithinPartitions("text_hash", "offset", "doc_id")
     parcels = segments.mapInArrow(sort, f"range int, run binary, spans array<struct<{_SPANS}>>")
-    dealt = parcels.repartitionById(min(len(layout.splitters) + 1, MAX_TASKS), "range")
-    return dealt.sortWithinPartitions("range").mapInArrow(merge, _SPANS)
+    if stride > 1:
+        at_relays = parcels.repartitionById(tasks, "range").sortWithinPartitions(*parcels.columns)
+        parcels = at_relays.mapInArrow(lambda batches: _relayed(batches, layout), parcels.schema)
+    dealt = parcels.repartitionById(tasks, "range").sortWithinPartitions("range")
+    return dealt.mapInArrow(merge, _SPANS)
 
 
 def repeated_spans(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
@@ -70,7 +72,12 @@ def assert_like_brute_force(spark, rows: list[tuple], length: int) -> None:
     assert in_order(found) == in_order(expected)
 
 
-def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, monkeypatch):
+@pytest.mark.parametrize("direct_ranges", [99, 0], ids=["direct", "relayed"])
+def test_exactly_the_bytes_of_repeated_windows_are_removed(
+    spark, monkeypatch, configure, direct_ranges
+):
+    configure({"spark.sql.shuffle.partitions": "10"})
+    monkeypatch.setattr(suffix_dedup, "DIRECT_RANGES", direct_ranges)
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_RUN", 200)
     monkeypatch.setattr(suffix_dedup, "RUNS_AT_ONCE", 5)
     passage, long = prose("passage", 60), prose("long", 30_000)
@@ -94,12 +101,32 @@ def test_a_line_in_most_documents_is_split_over_ranges_without_loss(spark, confi
     table = documents(spark, rows)
     layout = suffix_dedup._layout(table, 200)
     segments = suffix_dedup._segments(table, 200, 1000).toArrow().to_batches()
-    parcels = suffix_dedup._parcels(list(suffix_dedup._suffixes(segments, layout)), layout)
+    parcels = suffix_dedup._parcels(sorted(suffix_dedup._suffixes(segments, layout)), layout)
     sizes = Counter({number: len(list(unpack_run(run))) for number, run, _ in parcels if run})
     assert layout.crowded and max(sizes.values()) < sizes.total() / 10
     assert_like_brute_force(spark, rows, 200)
 
 
+def test_relays_keep_runs_long_when_a_task_has_one_suffix_per_range():
+    suffixes = [(prose(n, 9).encode(), b"", n, n, 0) for n in range(40_000)]
+    layout = suffix_dedup._Layout(200, splitters=tuple(s[0] for s in sorted(suffixes)[100::100]))
+    tasks = [sorted(suffixes[task::100]) for task in range(100)]
+    sent = sorted(parcel for task in tasks for parcel in suffix_dedup._parcels(task, layout, 20))
+    relayed = [
+        parcel
+        for _, of_relay in groupby(sent, itemgetter(0))
+        for batch in suffix_dedup._relayed(
+            [suffix_dedup._batch(list(of_relay), suffix_dedup._PARCEL)], layout
+        )
+        for parcel in batch.to_pylist()
+    ]
+    direct = [parcel for task in tasks for parcel in suffix_dedup._parcels(task, layout)]
+    assert len(sent) + len(relayed) < len(direct) / 2
+    assert sorted((p["range"], s) for p in relayed for _, s in unpack_run(p["run"])) == sorted(
+        (number, suffix) for number, run, _ in direct for _, suffix in unpack_run(run)
+    )
+
+
 def test_a_passage_too_short_for_an_anchor_is_refused(spark):
     with pytest.raises(ValueError, match="8 bytes"):
         remove_repeated_passages(documents(spark, []), 7)
