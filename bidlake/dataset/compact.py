@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from bidlake.errors import RowCountError
 from bidlake.session import report_frame, together
-from bidlake.sources.locations import Location, PathLike, file_writer
+from bidlake.sources.locations import Location, PathLike
 from bidlake.sources.partitioned import PartitionedTable
 from bidlake.sources.provenance import read_provenance, write_provenance
 from bidlake.sources.tree import PUBLISHED_FOLDER_KEY
-from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, FileFormat
+from bidlake.sources.writers import DEFAULT_ZSTD_LEVEL, write_as_dealt
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,7 @@ def _merge_files(table: PartitionedTable, file_counts: Mapping[str, int], target
     entries = {name: read_provenance(table.folder(name)) for name in file_counts}
     level = max(int(found.get("zstd_level") or DEFAULT_ZSTD_LEVEL) for found in entries.values())
     with table.staging() as staged:
-        writer = file_writer(dealt.drop("_file")).options(**FileFormat(level).options)
-        writer.partitionBy(label).parquet(str(staged.root))
+        write_as_dealt(dealt.drop("_file"), staged.root, label, level)
         merged = staged.read(schema=rows.drop(label).schema.toDDL())
         before, after, files = together(
             table.spark,

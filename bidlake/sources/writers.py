@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from bidlake.sources.locations import Location, file_writer
 
 DEFAULT_ZSTD_LEVEL = 9
 MAX_ZSTD_LEVEL = 22
+# From this level on, files are encoded by Arrow; see `encode_files`.
+ULTRA_ZSTD_LEVEL = 20
 ROWS_PER_FILE = 2_000_000
 SALTS = 12
 
@@ -69,6 +72,30 @@ def gathered_by_label(rows: DataFrame, label_column: str) -> DataFrame:
     return rows.withColumn("_salt", salt).hint("rebalance", label_column, "_salt").drop("_salt")
 
 
+def write_as_dealt(
+    rows: DataFrame,
+    folder: Location,
+    label_column: str,
+    zstd_level: int | None,
+    rows_per_file: int = 0,
+) -> None:
+    """Write each task's rows of a label into a file, or into several of at most `rows_per_file`.
+
+    Names are new with every call, so the files can be moved in among others.
+    """
+    if (zstd_level or 0) < ULTRA_ZSTD_LEVEL:
+        options = FileFormat(zstd_level).options | {"maxRecordsPerFile": rows_per_file}
+        file_writer(rows).partitionBy(label_column).options(**options).parquet(str(folder))
+        return
+    piece = F.expr(f"monotonically_increasing_id() DIV {rows_per_file}" if rows_per_file else "0")
+    pattern = f"{label_column}=%s/part-%05d-{uuid.uuid4().hex}-%d.parquet"
+    file_name = F.format_string(pattern, label_column, F.spark_partition_id(), piece)
+    # A retried task has to put the same rows into each file, in whatever order they reach it.
+    in_order = rows.sortWithinPartitions(label_column, *rows.drop(label_column).columns)
+    named = in_order.withColumn("file_name", file_name).drop(label_column)
+    encode_files(named, folder, zstd_level).count()
+
+
 def write_partitions(
     rows: DataFrame, folder: Location, label_column: str, file_format: FileFormat
 ) -> None:
@@ -77,8 +104,8 @@ def write_partitions(
         ordered = _in_file_order(rows, label_column, file_format.order_by)
         encode_files(ordered, folder, file_format.zstd_level).count()
         return
-    writer = file_writer(gathered_by_label(rows, label_column)).partitionBy(label_column)
-    writer.options(**file_format.options, maxRecordsPerFile=ROWS_PER_FILE).parquet(str(folder))
+    gathered = gathered_by_label(rows, label_column)
+    write_as_dealt(gathered, folder, label_column, file_format.zstd_level, ROWS_PER_FILE)
 
 
 def _file_count(rows: int) -> int:

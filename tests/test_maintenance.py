@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+
 from bidlake.dataset.compact import compact_table
 from bidlake.dataset.convert import build_table, convert_tree
 from bidlake.dataset.refresh import refresh_tree
 from bidlake.plans.records import Records
 from bidlake.plans.specs import TENDERS
+from bidlake.sources import writers
 from bidlake.sources.tree import ConvertedTable
 from tests.builders import file_contents, listing, write_scrape
 
@@ -59,3 +62,21 @@ def test_compaction_merges_scattered_partitions_once_and_keeps_every_row(spark,
     assert compacted.items() >= compact.items()
     assert compact_table(table, half).select(*figures).first() == ("2020", 2, 2, 0)
     assert file_contents(tmp_path / "tenders") == compacted
+
+
+def test_the_highest_level_is_converted_and_compacted_by_arrow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 40)
+    source = write_scrape(tmp_path / "source", tenders=[listing(f"k{n}", 2020) for n in range(100)])
+    table = build_table(spark, source, TENDERS, tmp_path / "tree", zstd_level=22)
+
+    def rows_of_files() -> list[int]:
+        files = (tmp_path / "tree/tenders/year_label=2020").glob("*.parquet")
+        footers = list(map(pq.read_metadata, files))
+        assert all("arrow" in footer.created_by for footer in footers)
+        return sorted(footer.num_rows for footer in footers)
+
+    assert rows_of_files() == [20, 40, 40]
+    compact_table(table)
+    assert rows_of_files() == [100]
+    expected = Records(spark, source).converted(TENDERS)
+    assert sorted(table.read_declared().collect()) == sorted(expected.collect())
