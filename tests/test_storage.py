@@ -152,6 +152,25 @@ def test_ordered_files_depend_on_the_rows_alone(spark, here, tmp_path, configure
     assert max(in_file.count("copy") for in_file in keys) < 4500
 
 
+def test_large_ordered_files_do_not_share_a_task(spark, here, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(writers, "encode_files", lambda rows, *_: dealt.append(rows) or rows)
+    monkeypatch.setattr(writers, "ORDERED_ROWS_PER_FILE", 1000)
+    label = "string(IF(id < 20000, 0, id DIV 10)) AS label"
+    rows = spark.range(20_300).selectExpr("string(id) AS key", label)
+    writers.write_partitions(rows, here, "label", FileFormat(3, "key"))
+    tasks = dealt[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 20_300 and max(sizes) < 1500
+
+
+def test_a_slow_level_cuts_a_large_partition_into_short_files(spark, here, tmp_path):
+    rows = spark.range(1_200_000).selectExpr("id DIV 500 AS key", "id % 500 AS n", "'1' AS label")
+    writers.write_partitions(rows, here, "label", FileFormat(22, "key"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/*.parquet")]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 110_000
+
+
 def test_row_groups_do_not_follow_the_cuts_of_their_input(monkeypatch):
     monkeypatch.setattr(writers, "ORDERED_ROWS_PER_GROUP", 4)
     pieces = [pa.record_batch({"n": piece}) for piece in ([0], [1, 2, 3, 4, 5, 6, 7, 8], [9])]
