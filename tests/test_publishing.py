@@ -167,6 +167,21 @@ def test_recompression_keeps_rows_layouts_and_provenance(spark, tree):
     assert sum(row.bytes_after for row in report) == sum(sizes) == totals["bytes_after"]
 
 
+def group_lengths(path: Path) -> list[int]:
+    footer = pq.read_metadata(path)
+    return [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
+
+
+def test_recompression_holds_only_a_part_of_a_file_of_long_pages(spark, tmp_path):
+    # Made-up pages of a megabyte each.
+    pages = {"internal_id": [f"k{n}" for n in range(80)], "raw_json": ["x" * (1 << 20)] * 80}
+    (tmp_path / "aoc_details/year_label=2019").mkdir(parents=True)
+    pq.write_table(pa.table(pages), tmp_path / "aoc_details/year_label=2019/long.parquet")
+    (partition,) = recompress_tree(spark, tmp_path).collect()
+    assert partition.content_equal and partition.keys_after == 80
+    assert group_lengths(data_file(tmp_path, "2019")) == [32, 32, 16]
+
+
 def test_recompression_shuffles_nothing(spark, tree, here):
     table = open_table(spark, tree, "tenders")
     assert "Exchange" not in final_plan(recompress.rewrite_splits(table, ["2019"], here / "new", 1))
