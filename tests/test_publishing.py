@@ -244,6 +244,17 @@ def test_two_builds_of_awkward_rows_have_the_same_bytes(spark, awkward_scrape):
     assert all(file.baseline_sha256 == file.rebuilt_sha256 for file in files)
 
 
+def test_long_pages_are_rebuilt_in_parts_that_do_not_follow_the_batches(spark, tmp_path, configure):
+    # Made-up pages of a megabyte each.
+    pages = [award(f"k{n}", filler="x" * (1 << 20)) for n in range(80)]
+    source = write_scrape(tmp_path / "source", aoc_details=pages)
+    tree = build_tree(spark, source, options=ConversionOptions(zstd_level=1, ordered=True))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    files = reproduce_bytes(spark, source, write_manifest(spark, tree).location, tmp_path / "again")
+    assert [(file.row_count, file.status) for file in files.collect()] == [(80, "same")]
+    assert group_lengths(data_file(tmp_path / "again", "unparsed")) == [32, 32, 16]
+
+
 def test_a_stopped_release_goes_on_after_its_last_finished_stage(
     spark, source, tmp_path, monkeypatch
 ):
