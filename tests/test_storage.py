@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import shutil
+import weakref
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -178,6 +180,23 @@ def test_row_groups_do_not_follow_the_cuts_of_their_input(monkeypatch):
     assert groups == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
 
+def test_a_row_group_does_not_keep_the_batches_that_it_came_from():
+    sources = []
+
+    def batch(start: int) -> pa.RecordBatch:
+        values = np.arange(start, start + 7_000)
+        sources.append(weakref.ref(values))
+        return pa.record_batch({"n": values})
+
+    groups = []
+    for group in writers._row_groups(map(batch, range(0, 210_000, 7_000))):
+        assert sum(source() is not None for source in sources) <= 1
+        assert group["n"].num_chunks == 1
+        groups.append(group["n"].to_pylist())
+    assert list(map(len, groups)) == [100_000, 100_000, 10_000]
+    assert sum(groups, []) == list(range(210_000))
+
+
 @pytest.mark.parametrize("name", ["", "two words", "semi;colon", "naïve", "line\n"])
 def test_odd_provenance_names_are_refused(here, name):
     with pytest.raises(ValueError, match="provenance names"):
